@@ -7,7 +7,8 @@ condition that selects its training rows, and is known by its position, `subset`
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import astuple
+from dataclasses import astuple, replace
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -65,13 +66,19 @@ def fit_scalings(
     table: DataFrame, names: Sequence[str], subsets: Sequence[Column] | None = None
 ) -> list[tuple[NumericScaling, ...]]:
     """Per subset, the scaling of each numeric feature that has values, with exact medians."""
-    subsets = subsets or [F.lit(True)]
     numbers = [finite(name) for name in names]
-    values = [F.when(subset, number) for subset in subsets for number in numbers]
-    summaries = iter(summarize(table, values, shares=[0.5]))
+    if subsets is None:
+        per_subset = [summarize(table, numbers, shares=[0.5])]
+    else:
+        # Rows outside a subset look like missing values. A constant column counts them.
+        values = [F.when(subset, x) for subset in subsets for x in (F.lit(0.0), *numbers)]
+        per_subset = [
+            [replace(found, n_missing=found.n_missing - constant.n_missing) for found in summaries]
+            for constant, *summaries in batched(summarize(table, values, [0.5]), len(names) + 1)
+        ]
     return [
         tuple(scaling_from(name, found) for name, found in zip(names, summaries) if found.n_present)
-        for _ in subsets
+        for summaries in per_subset
     ]
 
 
@@ -157,7 +164,7 @@ def fit_preprocessor_tables(
 def fit_preprocessors(
     table: DataFrame,
     features: FeatureColumns,
-    subsets: Sequence[Column],
+    subsets: Sequence[Column] | None,
     max_categories: int = MAX_CATEGORIES,
 ) -> list[Preprocessor]:
     """Fit a preprocessor per subset, ready to apply."""
@@ -165,9 +172,9 @@ def fit_preprocessors(
     scalings, counted = concurrently(
         table.sparkSession,
         lambda: fit_scalings(table, features.numerics, subsets),
-        counts.limit(max_categories * len(subsets) + 1).collect,
+        counts.limit(max_categories * len(subsets or [None]) + 1).collect,
     )
-    vocabularies = [defaultdict(dict) for _ in subsets]
+    vocabularies = [defaultdict(dict) for _ in scalings]
     for row in counted:
         vocabularies[row.subset][row.feature][row.category] = row.n_rows
     if any(sum(map(len, found.values())) > max_categories for found in vocabularies):
@@ -187,7 +194,7 @@ def fit_preprocessor(
     table: DataFrame, features: FeatureColumns, max_categories: int = MAX_CATEGORIES
 ) -> Preprocessor:
     """Fit a preprocessor on all rows of the table."""
-    return fit_preprocessors(table, features, [F.lit(True)], max_categories)[0]
+    return fit_preprocessors(table, features, None, max_categories)[0]
 
 
 def _feature_no(features: FeatureColumns) -> Column:
