@@ -4,15 +4,16 @@ This is the library's only use of RDDs. Boosting makes about a thousand passes a
 state between them; planning and caching a DataFrame each time takes longer than a pass itself.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ VISITS_PER_TASK = 100_000
 FAN_IN = 32
 UPDATES_PER_CHECKPOINT = 10
 
+_MANY_OBJECTS = 20_000
+
 Block = SimpleNamespace
 
 
@@ -60,10 +63,13 @@ class Blocks:
         self._superseded.append(self._blocks)
         self._release()
 
-    def total(self, measure: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
-        """One pass: the sum over all blocks of each array that `measure` returns."""
-        subtotals = self._blocks.mapPartitions(partial(_subtotal, measure))
-        totals = subtotals.treeReduce(_add, self._depth)
+    def total(self, measure: Callable[..., list[np.ndarray]], *arguments) -> list[np.ndarray]:
+        """One pass: the sum over all blocks of each array from `measure(block, *arguments)`."""
+        subtotals = self._blocks.mapPartitions(partial(_subtotal, _pickled(measure), arguments))
+        if self._depth == 1:
+            totals = reduce(_add, subtotals.collect())
+        else:
+            totals = subtotals.treeReduce(_add, self._depth)
         self._release()
         return totals
 
@@ -124,8 +130,18 @@ def _updated(next_state: Callable[[Block], dict], block: Block) -> Block:
     return Block(**(vars(block) | {"state": next_state(block)}))
 
 
-def _subtotal(measure: Callable, blocks: Iterator[Block]) -> Iterator[list[np.ndarray]]:
-    measured = map(measure, blocks)
+@cache
+def _pickled(function: Callable) -> bytes:
+    return cloudpickle.dumps(function)
+
+
+def _subtotal(pickled: bytes, arguments: tuple, blocks: Iterator[Block]) -> Iterator[list]:
+    # A worker collects garbage after every task, and going through the objects of the imported
+    # libraries takes longer than a small pass. Frozen once, they are left alone.
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.freeze()
+    measure = pickle.loads(pickled)
+    measured = (measure(block, *arguments) for block in blocks)
     first = next(measured, None)
     if first is not None:
         yield reduce(_add, measured, first)

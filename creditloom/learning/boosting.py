@@ -207,7 +207,7 @@ def _boost(
                 (no, set_numbers[no], newest[no], booster.question())
                 for no, booster in active.items()
             ]
-            answers = blocks.total(partial(_gradient_histograms, bins.offsets, questions))
+            answers = blocks.total(_gradient_histograms, bins.offsets, questions)
             for booster, measured in zip(active.values(), answers):
                 booster.learn(measured)
 
@@ -218,22 +218,23 @@ def _smaller_child(parent: _Node) -> _Node:
 
 def _margins(intercepts: list[float], newest: dict[int, list], block: Block) -> dict:
     """Each unfinished model's log-odds for a block's rows, with its newest trees added."""
-    return {
-        no: sum(
-            (leaf_values(tree, block.features) for tree in trees),
-            block.state[no] if block.state else np.full(len(block.label), intercepts[no]),
-        )
-        for no, trees in newest.items()
-    }
+    margins = block.state or [np.full(len(block.label), start, np.float32) for start in intercepts]
+    return {no: _plus_trees(margins[no].copy(), trees, block.features) for no, trees in newest.items()}
 
 
-def _gradient_histograms(offsets: np.ndarray, questions: list, block: Block) -> list[np.ndarray]:
+def _plus_trees(margin: np.ndarray, trees: Sequence[np.ndarray], codes: np.ndarray) -> np.ndarray:
+    for tree in trees:
+        margin += leaf_values(tree, codes)
+    return margin
+
+
+def _gradient_histograms(block: Block, offsets: np.ndarray, questions: list) -> list[np.ndarray]:
     answers = []
     for no, set_no, newest, question in questions:
         node = leaf_values(question, block.features)
         rows = np.flatnonzero((node >= 0) & (block.copies[set_no] > 0))
         codes = block.features.take(rows, axis=1)
-        p = sigmoid(sum((leaf_values(tree, codes) for tree in newest), block.state[no][rows]))
+        p = sigmoid(_plus_trees(block.state[no][rows], newest, codes).astype(np.float64))
         copies = block.copies[set_no][rows].astype(np.float64)
         amounts = (copies * (p - block.label[rows]), copies * p * (1 - p), copies)
         n_nodes = int(question["value"].max()) + 1

@@ -119,7 +119,7 @@ def _grow_trunks(
     while len(large):
         for batch in np.split(large, range(nodes_per_pass, len(large), nodes_per_pass)):
             questions = _questions(trunk, bins, batch)
-            answers = blocks.total(partial(_label_histograms, sampling, bins.offsets, questions))
+            answers = blocks.total(_label_histograms, sampling, bins.offsets, questions)
             measured = np.concatenate(answers)
             sums = measured[:, :, : bins.widths[0]].sum(axis=2)
             trunk["weight"][batch], trunk["positive"][batch] = sums.T
@@ -155,7 +155,7 @@ def _sampled_rows(sampling: _Sampling, block: Block, tree: int, router: np.ndarr
 
 
 def _label_histograms(
-    sampling: _Sampling, offsets: np.ndarray, questions: list[tuple], block: Block
+    block: Block, sampling: _Sampling, offsets: np.ndarray, questions: list[tuple]
 ) -> list[np.ndarray]:
     answers = []
     for tree, router, node_numbers in questions:

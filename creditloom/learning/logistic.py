@@ -5,7 +5,6 @@ the minimum to rounding error, however ill-conditioned the collinear indicators
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 
@@ -54,7 +53,7 @@ def fit_logistic(sets: TrainingSets, fits: Sequence[Fit]) -> dict[Fit, LinearMod
             if not unfinished:
                 break
             points = [(sets.set_no(fit.held_out), descents[fit].coefficients) for fit in unfinished]
-            sums = blocks.total(partial(_derivatives, *encoding, points))
+            sums = blocks.total(_derivatives, *encoding, points)
             for index, fit in enumerate(unfinished):
                 descents[fit].advance(*sums[3 * index : 3 * index + 3])
         else:
@@ -68,10 +67,10 @@ def fit_logistic(sets: TrainingSets, fits: Sequence[Fit]) -> dict[Fit, LinearMod
 
 
 def _derivatives(
+    block: Block,
     n_numerics: int,
     vocabulary_sizes: Sequence[int],
     points: list[tuple[int, np.ndarray]],
-    block: Block,
 ) -> list[np.ndarray]:
     """A block's loss, gradient and Hessian at each pair of training set and coefficients."""
     indexes = zip(block.features[n_numerics:], vocabulary_sizes)
