@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,13 @@ def text_array(values: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def row_array(rows: Iterable[Sequence], columns: str) -> Column:
+    """Rows of columns and constants as an array of structs, for `inline` to unfold."""
+    row_type = f"struct<{columns}>"
+    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
+    return F.array(*structs) if structs else F.array().cast(f"array<{row_type}>")
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order, joined by ', '; null if none does."""
     listed = F.concat_ws(", ", *[F.when(holds, name) for name, holds in conditions.items()])

@@ -53,6 +53,7 @@ class Blocks:
         self._spark = packed.sparkSession
         self._superseded: list[RDD] = []
         self._n_updates = 0
+        self._pickled = cache(cloudpickle.dumps)
         self._keep(packed.rdd.map(lambda row: pickle.loads(row.block)))
         self._depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), FAN_IN)))
 
@@ -65,7 +66,7 @@ class Blocks:
 
     def total(self, measure: Callable[..., list[np.ndarray]], *arguments) -> list[np.ndarray]:
         """One pass: the sum over all blocks of each array from `measure(block, *arguments)`."""
-        subtotals = self._blocks.mapPartitions(partial(_subtotal, _pickled(measure), arguments))
+        subtotals = self._blocks.mapPartitions(partial(_subtotal, self._pickled(measure), arguments))
         if self._depth == 1:
             totals = reduce(_add, subtotals.collect())
         else:
@@ -130,11 +131,6 @@ def _updated(next_state: Callable[[Block], dict], block: Block) -> Block:
     return Block(**(vars(block) | {"state": next_state(block)}))
 
 
-@cache
-def _pickled(function: Callable) -> bytes:
-    return cloudpickle.dumps(function)
-
-
 def _subtotal(pickled: bytes, arguments: tuple, blocks: Iterator[Block]) -> Iterator[list]:
     # A worker collects garbage after every task, and going through the objects of the imported
     # libraries takes longer than a small pass. Frozen once, they are left alone.

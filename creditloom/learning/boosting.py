@@ -29,8 +29,8 @@ from creditloom.learning.trees import leaf_values, sigmoid
 PASSES_PER_UPDATE = 16
 PASSES_PER_SAVE = 64
 
-# A smaller share of a node's own score is rounding error, not gain.
-_MIN_RELATIVE_GAIN = 1e-9
+# Scores that differ by less than this share count as equal.
+_ROUNDING = 1e-9
 _TINY = 1e-12
 GRADIENT, HESSIAN, ROWS = range(3)
 
@@ -104,8 +104,10 @@ class _Booster:
             allowed &= lesser[:, HESSIAN] >= settings.min_child_hessian
         unsplit = self._score(whole)
         gains = np.where(allowed, (self._score(left) + self._score(right) - unsplit) / 2, 0)
-        for index, (node, best) in enumerate(zip(nodes, gains.argmax(axis=1))):
-            if gains[index, best] > _MIN_RELATIVE_GAIN * unsplit[index, 0] + _TINY:
+        # The first of equal gains wins, so the order in which tasks summed them does not matter.
+        tied = gains >= gains.max(axis=1, keepdims=True) * (1 - _ROUNDING)
+        for index, (node, best) in enumerate(zip(nodes, tied.argmax(axis=1))):
+            if gains[index, best] > _ROUNDING * unsplit[index, 0] + _TINY:
                 node.cut_bin, node.gain = best, gains[index, best]
                 node.children = tuple(
                     _Node(side[index, :, best].copy(), node.depth + 1) for side in (left, right)

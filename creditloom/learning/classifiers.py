@@ -154,12 +154,12 @@ class StoredTrees:
         loads = visits.groupBy(*subtree).agg(
             F.ceil(F.count("*") / ROWS_PER_SUBTREE_TASK).alias("n_shares")
         )
-        shares = visits.join(loads, subtree).withColumn(
-            "share", F.pmod(F.xxhash64(*columns), F.col("n_shares"))
-        )
-        copies = self.nodes.join(loads, subtree).withColumn(
-            "share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
-        )
+        share = F.pmod(F.xxhash64(*columns), F.col("n_shares")).alias("share")
+        # Both sides stem from `loads`; new aliases let Spark tell their keys apart.
+        keys = [F.col(name).alias(name) for name in subtree]
+        shares = visits.join(loads, subtree).select(*keys, share, *columns)
+        every_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
+        copies = self.nodes.join(loads, subtree).withColumn("share", every_share).drop("n_shares")
 
         def descend(key: tuple, visitors: pa.Table, nodes: pa.Table) -> pa.Table:
             visitors = visitors.select(columns)

@@ -5,6 +5,8 @@ from dataclasses import dataclass, replace
 from itertools import product
 from typing import ClassVar, NamedTuple
 
+from pyspark.ml import Estimator
+
 # As good as unlimited, and node numbers of this depth still fit 32 bits.
 DEEPEST = 30
 
@@ -50,7 +52,15 @@ class Boosting:
     max_leaves: int | None = None
 
 
-Settings = Logistic | Forest | Boosting
+@dataclass(frozen=True)
+class Plugin:
+    """An MLlib estimator under a family name of its own; see `creditloom.learning.mllib`."""
+
+    family: str
+    estimator: Estimator
+
+
+Settings = Logistic | Forest | Boosting | Plugin
 
 
 class Family(NamedTuple):

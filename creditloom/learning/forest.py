@@ -70,7 +70,6 @@ def fit_forests(
         unfinished = (trunk["cut_bin"] < 0) & may_split(trunk, max_depth)
         # A large node without a cut has identical rows throughout, and stays a leaf.
         unfinished &= trunk["weight"] <= limit
-        trunk["subtree_no"] = np.where(trunk["cut_bin"] < 0, trunk["node_no"], -1)
         finished = pa.Table.from_batches([_node_batch(trunk[~unfinished], bins)])
         nodes = spark.createDataFrame(finished, _GROWN_COLUMNS).coalesce(1)
         if unfinished.any():
@@ -104,7 +103,8 @@ def _pruned(grown: DataFrame, settings: Forest) -> DataFrame:
         F.when(is_split, 2 * node_no + 2).alias("right_no"),
         F.when(is_split, F.col("gain")).alias("gain"),
         F.when(~is_split, F.col("share")).alias("leaf_value"),
-        "subtree_no",
+        # A leaf in the trunk counts as a subtree of one node.
+        F.coalesce("subtree_no", F.when(~is_split, node_no)).alias("subtree_no"),
     )
 
 

@@ -2,19 +2,27 @@
 
 Each pass sums the loss, gradient and Hessian of every unfinished model. About seven passes reach
 the minimum to rounding error, however ill-conditioned the collinear indicators make the problem.
+A Hessian grows with the square of the slots, so wide vectors go to MLlib's quasi-Newton solver.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from creditloom.learning.blocks import Block, Blocks
 from creditloom.learning.classifiers import LinearModel
 from creditloom.learning.examples import Fit, TrainingSets
 from creditloom.learning.families import Logistic
+from creditloom.learning.mllib import weighted_vectors
 from creditloom.learning.trees import sigmoid
 
-MAX_PASSES = 100
+NEWTON_SLOTS = 256
+MAX_PASSES = 1000
 # A model is finished when its next step promises less than this share of the objective.
 TOLERANCE = 1e-12
 
@@ -44,8 +52,13 @@ class _Descent:
         self.converged = slope @ self.step < TOLERANCE * objective
 
 
-def fit_logistic(sets: TrainingSets, fits: Sequence[Fit]) -> dict[Fit, LinearModel]:
+def fit_logistic(
+    sets: TrainingSets, fits: Sequence[Fit], newton_slots: int = NEWTON_SLOTS
+) -> dict[Fit, LinearModel]:
+    """Minimise each fit's objective on its training set."""
     encoding = sets.preprocessor.encoding
+    if encoding.n_slots > newton_slots:
+        return {fit: _fit_wide(sets, fit) for fit in fits}
     descents = {fit: _Descent(fit.settings, encoding.n_slots) for fit in fits}
     with Blocks(sets, visits=2 * len(fits)) as blocks:
         for _ in range(MAX_PASSES):
@@ -66,6 +79,35 @@ def fit_logistic(sets: TrainingSets, fits: Sequence[Fit]) -> dict[Fit, LinearMod
     return {fit: model(descent) for fit, descent in descents.items()}
 
 
+def _fit_wide(sets: TrainingSets, fit: Fit) -> LinearModel:
+    settings, encoding = fit.settings, sets.preprocessor.encoding
+    rows, weight = weighted_vectors(sets, fit.held_out), sum(sets.training_sizes(fit.held_out))
+    ballast = 0
+    if settings.penalize_intercept:
+        # The intercept becomes the weight of a slot of ones. MLlib ignores constant slots, so a row
+        # of zeros is added, whose loss is ln 2 whatever the weights are.
+        ballast = weight
+        extend = VectorAssembler(inputCols=["features", "one"], outputCol="extended")
+        zeros = array_to_vector(F.array_repeat(F.lit(0.0), encoding.n_slots + 1))
+        rows = (
+            extend.transform(rows.withColumn("one", F.lit(1.0)))
+            .select(F.col("extended").alias("features"), "label", "n_copies")
+            .union(rows.sparkSession.range(1).select(zeros, F.lit(0), F.lit(ballast)))
+        )
+    scale = settings.c * (weight + ballast)
+    fitted = LogisticRegression(
+        weightCol="n_copies",
+        regParam=1 / scale,
+        fitIntercept=not settings.penalize_intercept,
+        standardization=False,
+        maxIter=MAX_PASSES,
+        tol=TOLERANCE,
+    ).fit(rows)
+    *weights, intercept = [*fitted.coefficients.toArray().tolist(), fitted.intercept][: encoding.n_slots + 1]
+    objective = scale * fitted.summary.objectiveHistory[-1] - settings.c * ballast * math.log(2)
+    return LinearModel(encoding, intercept, tuple(weights), objective)
+
+
 def _derivatives(
     block: Block,
     n_numerics: int,

@@ -1,7 +1,7 @@
 """Training any mix of models together, and measuring them on folds."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from creditloom.functions.values import named, text_array
 from creditloom.learning.boosting import fit_boosting
 from creditloom.learning.classifiers import Classifier, StoredTrees
 from creditloom.learning.examples import Fit, TrainingSets
-from creditloom.learning.families import Boosting, Family, Forest, Logistic, Settings
+from creditloom.learning.families import Boosting, Family, Forest, Logistic, Plugin, Settings
 from creditloom.learning.forest import fit_forests
 from creditloom.learning.logistic import fit_logistic
+from creditloom.learning.mllib import fit_plugins
 from creditloom.operators.metrics import evaluate
 from creditloom.operators.selection import mean_over_folds
 from creditloom.sources.storage import materialize
@@ -45,7 +46,8 @@ def fit_models(
     learners = {
         Logistic: fit_logistic,
         Forest: fit_forests,
-        Boosting: lambda sets, own: fit_boosting(sets, own, progress_dir),
+        Plugin: fit_plugins,
+        Boosting: partial(fit_boosting, progress_dir=progress_dir),
     }
     models = {}
     for kind in dict.fromkeys(type(fit.settings) for fit in fits):

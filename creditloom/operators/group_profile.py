@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.values import finite, named
+from creditloom.functions.values import finite, named, row_array
 from creditloom.operators.profile import fences
 from creditloom.operators.quantiles import QUARTILES, summarize
 from creditloom.operators.ranges import running_totals, with_value_ranges
@@ -56,20 +56,19 @@ def estimate_group_quartiles(
     # Half the allowed error goes to the sketches, which leaves room for merging them.
     accuracy = round(2 / rank_error)
 
-    def figures(name: str) -> Column:
+    def figures(name: str) -> tuple:
         x = finite(name)
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count(x).alias("n_present"),
-            F.min(x).alias("min_value"),
-            F.percentile_approx(x, QUARTILES, accuracy).alias("quartiles"),
-            F.max(x).alias("max_value"),
-        )
+        return name, F.count(x), F.min(x), F.percentile_approx(x, QUARTILES, accuracy), F.max(x)
 
+    features = row_array(
+        map(figures, names),
+        "feature string, n_present bigint, min_value double, quartiles array<double>,"
+        " max_value double",
+    )
     quartiles = [F.get("quartiles", index).alias(f"q{index + 1}") for index in range(3)]
     return (
         table.groupBy(*by)
-        .agg(F.array(*map(figures, names)).alias("features"))
+        .agg(features.alias("features"))
         .select(*by, F.inline("features"))
         .select(*by, "feature", "n_present", "min_value", *quartiles, "max_value")
     )

@@ -9,29 +9,24 @@ from creditloom.functions.values import finite, named
 
 
 def numbers_by_feature(
-    table: DataFrame, names: Sequence[str], keep: Sequence[Column | str] = ()
+    table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """The `keep` columns, `feature` and `value`, which is null where the number is missing."""
-    return _stack(table, {name: finite(name) for name in names}, keep, "value", "double")
+    return _unpivot(table, {name: finite(name) for name in names}, keep, "value", "double")
 
 
 def categories_by_feature(
-    table: DataFrame, names: Sequence[str], keep: Sequence[Column | str] = ()
+    table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """The `keep` columns, `feature` and `category`, nulls included."""
-    return _stack(table, {name: named(name) for name in names}, keep, "category", "string")
+    return _unpivot(table, {name: named(name) for name in names}, keep, "category", "string")
 
 
-def _stack(
-    table: DataFrame,
-    values: dict[str, Column],
-    keep: Sequence[Column | str],
-    output: str,
-    data_type: str,
+def _unpivot(
+    table: DataFrame, values: dict[str, Column], keep: Sequence[str], output: str, data_type: str
 ) -> DataFrame:
-    cells = [
-        F.struct(F.lit(name).alias("feature"), value.alias(output))
-        for name, value in values.items()
-    ]
-    typed = F.array(*cells).cast(f"array<struct<feature: string, {output}: {data_type}>>")
-    return table.select(*keep, F.inline(typed))
+    if not values:
+        nulls = {"feature": F.lit(None).cast("string"), output: F.lit(None).cast(data_type)}
+        return table.select(*keep).withColumns(nulls).where(F.lit(False))
+    wide = table.select(*keep, *[value.alias(name) for name, value in values.items()])
+    return wide.unpivot(list(keep), [named(name) for name in values], "feature", output)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.decisions import decision
+from creditloom.functions.values import row_array
 from creditloom.schema import require_columns
 from creditloom.sources.bundles import Bundle
 
@@ -40,11 +41,9 @@ def score_with_each(rows: DataFrame, bundles: Sequence[Bundle], keep: Sequence[s
     results = []
     for no, bundle in enumerate(bundles):
         rows = with_probability(rows, bundle, f"_probability{no}")
-        identity = F.lit(bundle.bundle_id), F.lit(bundle.classifier.family)
-        results.append(F.struct(*identity, F.col(f"_probability{no}").alias("score")))
-    row_type = "struct<bundle_id: bigint, family: string, score: double>"
-    listed = F.array(*[result.cast(row_type) for result in results]).cast(f"array<{row_type}>")
-    return rows.select(*keep, F.inline(listed))
+        results.append((bundle.bundle_id, bundle.classifier.family, F.col(f"_probability{no}")))
+    columns = "bundle_id bigint, family string, score double"
+    return rows.select(*keep, F.inline(row_array(results, columns)))
 
 
 def score_as_of(rows: DataFrame, bundles: Sequence[Bundle], time: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from creditloom.functions.decisions import is_approved, percentage_text, verdict
 from creditloom.operators import scoring, typed_input, uploads
 from creditloom.operators.scoring import PREDICTION, PROBABILITY
+from creditloom.plans.prediction_files import predict_files
 from creditloom.schema import LOAN_ID
 from creditloom.sources.bundles import Bundle, current_bundle
-from creditloom.sources.csv_files import write_prediction_files, write_upload_copies
-from creditloom.sources.storage import materialize, new_folder
+from creditloom.sources.csv_files import write_upload_copies
+from creditloom.sources.storage import new_folder
 from creditloom.sources.tables import read_table, write_table
 
 
@@ -80,14 +81,16 @@ def intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = _current(spark, data_dir)
     files = read_table(spark, data_dir, "csv_uploads")
     ledger = uploads.summarize_uploads(uploads.score_uploads(uploads.split_uploads(files), bundle))
-    single = {
+    lines = answer_records(read_table(spark, data_dir, "text_records"), bundle)
+    entries = answer_form_entries(read_table(spark, data_dir, "form_entries"), bundle)
+    one_each = {
         "n_scored": F.isnotnull(PROBABILITY).cast("long"),
         "n_approved": F.zeroifnull(is_approved(F.col(PROBABILITY)).cast("long")),
     }
     channels = {
         "upload": ledger.join(files.select("upload_id", "branch_id"), "upload_id"),
-        "record": answer_records(read_table(spark, data_dir, "text_records"), bundle).withColumns(single),
-        "form": answer_form_entries(read_table(spark, data_dir, "form_entries"), bundle).withColumns(single),
+        "record": lines.withColumns(one_each),
+        "form": entries.withColumns(one_each),
     }
     requests = [
         rows.select("branch_id", F.lit(channel).alias("channel"), "n_scored", "n_approved")
@@ -117,35 +120,6 @@ def answer_form_entries(entries: DataFrame, bundle: Bundle) -> DataFrame:
     return _worded(scoring.score(parsed, bundle, F.isnull("invalid_fields")))
 
 
-def predict_files(
-    files: DataFrame, bundle: Bundle, output_dir: str, id_column: str = LOAN_ID
-) -> DataFrame:
-    """Write `<name>_predictions.csv` for each accepted file, and return those files' records.
-
-    Of an office's accepted files with the same output name, only the one sent last counts. The
-    table `rejected_files` gives the reason and all absent columns for each file that was refused.
-    """
-    chunks = uploads.split_uploads(files)
-    checked = uploads.check_uploads(chunks, bundle.features)
-    checked = materialize(checked.join(files.drop("csv_text"), "upload_id"))
-    accepted = F.col("status") == uploads.ACCEPTED
-    rejected = checked.where(~accepted).select(
-        "upload_id", "branch_id", "file_name", F.col("status").alias("reason"), "missing_columns"
-    )
-    write_table(rejected, output_dir, "rejected_files")
-
-    place = ["branch_id", "output_name"]
-    named = checked.where(accepted).withColumn("output_name", uploads.output_name(F.col("file_name")))
-    latest = scoring.first_rows(named, place, [F.desc("sent_at"), F.desc("upload_id")], 1)
-    records = uploads.read_records(
-        chunks, latest.select("upload_id", "offsets", *place), bundle.features, [id_column]
-    )
-    predictions = scoring.score(records, bundle).select(
-        *place, "record_no", "upload_id", id_column, PREDICTION, PROBABILITY
-    )
-    return write_prediction_files(predictions, output_dir)
-
-
 def _current(spark: SparkSession, data_dir: str) -> Bundle:
     return current_bundle(read_table(spark, data_dir, "model_bundles"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.decisions import is_approved
 from creditloom.learning import validation
 from creditloom.learning.examples import Fit, TrainingSets, labelled, prepare, prepare_per_fold
-from creditloom.learning.families import DEPTHWISE, LOGISTIC, REGISTRY, Settings
+from creditloom.learning.families import LOGISTIC, REGISTRY, Settings
 from creditloom.operators import importance, metrics, scoring, selection
 from creditloom.operators.sampling import N_FOLDS, ORDERED_FOLDS, SHUFFLED_FOLDS, UNSPLIT, Folds
 from creditloom.operators.scoring import PREDICTION, PROBABILITY
@@ -121,7 +121,8 @@ def boosting_loss_by_round(
     Trees are saved as they grow. Run again with the same `output_dir`, the fit goes on from them.
     """
     sets = _prepare(spark, data_dir, UNSPLIT, ALL_ROWS, balance=False)
-    bundle = _fit_bundle(sets, DEPTHWISE.untuned, output_dir or new_folder(spark, "boosting"))
+    folder = output_dir or new_folder(spark, "boosting")
+    bundle = _fit_bundle(sets, REGISTRY["depthwise"].untuned, folder)
     return bundle.classifier.staged_log_loss(sets.encoded())
 
 
@@ -134,7 +135,8 @@ def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 slots that a shallow depthwise model, trained on all rows, leans on most."""
-    bundle = _fit_bundle(_prepare(spark, data_dir, SHUFFLED_FOLDS, ALL_ROWS), DEPTHWISE.grid[0])
+    sets = _prepare(spark, data_dir, SHUFFLED_FOLDS, ALL_ROWS)
+    bundle = _fit_bundle(sets, REGISTRY["depthwise"].grid[0])
     return importance.model_importances(spark, bundle).drop("family")
 
 

@@ -11,6 +11,7 @@ from dataclasses import astuple, dataclass
 from datetime import datetime
 
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from creditloom.learning.classifiers import (
     StoredTrees,
     TreeEnsemble,
 )
+from creditloom.learning.mllib import MllibClassifier
 from creditloom.learning.trees import NODE_COLUMNS, trees_from_nodes
 from creditloom.operators.fitting import MAX_CATEGORIES, PreprocessorTables, VocabularyTooLargeError
 from creditloom.operators.preprocessor import CategoryEncoding, NumericScaling, Preprocessor
@@ -39,10 +41,11 @@ _TABLES = {
         " spread double, fill_category string, n_categories bigint"
     ),
     "preprocessor/categories": "feature string, category string",
-    "classifier/model": "family string, intercept double, weights array<double>",
+    "classifier/model": "family string, intercept double, weights array<double>, in_mllib boolean",
     "classifier/nodes": f"{NODE_COLUMNS}, subtree_no int",
     "feature_columns/names": "numerics array<string>, categoricals array<string>",
 }
+_MLLIB_MODEL = "classifier/mllib"
 _VERSION_PREFIX = "version-"
 
 
@@ -141,22 +144,21 @@ def complete_bundles(
 
 def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
     """Make this the folder's bundle, in place of any earlier one."""
-    classifier = bundle.classifier
-    model = (classifier.family, classifier.intercept, classifier.weights)
-    _save_version(
-        folder,
-        _preprocessor_tables(spark, bundle.preprocessor),
-        bundle.features,
-        {
-            "classifier/model": local_table(spark, [model], _TABLES["classifier/model"]),
-            "classifier/nodes": _in_subtrees(classifier.node_table(spark)),
-        },
-    )
+    classifier, version = bundle.classifier, _next_version(spark, folder)
+    in_mllib = isinstance(classifier, MllibClassifier)
+    if in_mllib:
+        classifier.model.save(f"{version}/{_MLLIB_MODEL}")
+    model = (classifier.family, classifier.intercept, classifier.weights, in_mllib)
+    tables = {
+        "classifier/model": local_table(spark, [model], _TABLES["classifier/model"]),
+        "classifier/nodes": _in_subtrees(classifier.node_table(spark)),
+    }
+    _save_version(version, _preprocessor_tables(spark, bundle.preprocessor), bundle.features, tables)
 
 
 def load_bundle(spark: SparkSession, folder: str) -> Bundle:
     """The folder's bundle. Fails before reading anything if artifacts are missing."""
-    tables = _open_version(spark, folder, ARTIFACTS)
+    version, tables = _open_version(spark, folder, ARTIFACTS)
     preprocessor, (model,), (names,) = concurrently(
         spark,
         lambda: _collect_preprocessor(tables),
@@ -164,7 +166,10 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
         tables["feature_columns/names"].collect,
     )
     encoding = preprocessor.encoding
-    if model.family == LinearModel.family:
+    if model.in_mllib:
+        fitted = PipelineModel.load(f"{version}/{_MLLIB_MODEL}")
+        classifier = MllibClassifier(model.family, encoding, fitted)
+    elif model.family == LinearModel.family:
         classifier = LinearModel(encoding, model.intercept, tuple(model.weights))
     else:
         classifier = StoredTrees(model.family, encoding, model.intercept, tables["classifier/nodes"])
@@ -178,18 +183,19 @@ def missing_artifacts(spark: SparkSession, folder: str) -> list[str]:
 
 def save_preprocessor(fitted: PreprocessorTables, features: FeatureColumns, folder: str) -> None:
     """Store a preprocessor and its feature columns without a classifier."""
-    _save_version(folder, fitted, features, {})
+    _save_version(_next_version(fitted.features.sparkSession, folder), fitted, features, {})
 
 
 def load_preprocessor_tables(spark: SparkSession, folder: str) -> PreprocessorTables:
     """The folder's preprocessor as tables, whatever the size of its vocabularies."""
-    tables = _open_version(spark, folder, ["preprocessor"])
+    _, tables = _open_version(spark, folder, ["preprocessor"])
     return PreprocessorTables(tables["preprocessor/features"], tables["preprocessor/categories"])
 
 
 def load_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
     """The folder's preprocessor, ready to apply."""
-    return _collect_preprocessor(_open_version(spark, folder, ["preprocessor"]))
+    _, tables = _open_version(spark, folder, ["preprocessor"])
+    return _collect_preprocessor(tables)
 
 
 def _newest_first(bundles: DataFrame) -> DataFrame:
@@ -205,17 +211,20 @@ def _in_subtrees(nodes: DataFrame) -> DataFrame:
     return nodes if "subtree_no" in nodes.columns else nodes.withColumn("subtree_no", F.lit(0))
 
 
+def _next_version(spark: SparkSession, folder: str) -> str:
+    earlier = [n for n in storage.child_names(spark, folder) if n.startswith(_VERSION_PREFIX)]
+    number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
+    # The suffix keeps two jobs that save at the same moment out of each other's files.
+    return f"{folder}/{_VERSION_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
+
+
 def _save_version(
-    folder: str,
+    version: str,
     preprocessor: PreprocessorTables,
     features: FeatureColumns,
     classifier: Mapping[str, DataFrame],
 ) -> None:
     spark = preprocessor.features.sparkSession
-    earlier = [n for n in storage.child_names(spark, folder) if n.startswith(_VERSION_PREFIX)]
-    number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
-    # The suffix keeps two jobs that save at the same moment out of each other's files.
-    version = f"{folder}/{_VERSION_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
     names = local_table(spark, [astuple(features)], _TABLES["feature_columns/names"])
     tables = {
         "preprocessor/features": preprocessor.features,
@@ -236,12 +245,12 @@ def _missing(spark: SparkSession, version: str | None, artifacts: Sequence[str])
 
 def _open_version(
     spark: SparkSession, folder: str, artifacts: Sequence[str]
-) -> dict[str, DataFrame]:
+) -> tuple[str, dict[str, DataFrame]]:
     version = storage.last_committed(spark, folder, _VERSION_PREFIX)
     missing = _missing(spark, version, artifacts)
     if missing:
         raise MissingArtifactsError(folder, missing)
-    return {
+    return version, {
         name: spark.read.schema(columns).parquet(table_path(version, name))
         for name, columns in _TABLES.items()
         if name.split("/")[0] in artifacts

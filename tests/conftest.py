@@ -2,7 +2,11 @@ import os
 
 import pytest
 
+from creditloom.learning.examples import TrainingSets, prepare
+from creditloom.operators.sampling import SHUFFLED_FOLDS
+from creditloom.schema import LOAN_LAYOUT
 from creditloom.session import get_spark
+from creditloom.sources.tables import read_table
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -35,3 +39,10 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(small_dir, folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def training_sets(spark, small_dir) -> TrainingSets:
+    """The small training table, balanced, once without fold 0 and once whole."""
+    applications = read_table(spark, small_dir, "loan_applications")
+    return prepare(applications, LOAN_LAYOUT, SHUFFLED_FOLDS, [0, None])

@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from creditloom.schema import LOAN_FEATURES
+
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -35,6 +37,53 @@ def auc(label, score) -> float:
     return (ranks[label].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
 
 
+def read_frame(data_dir: str, table: str) -> pd.DataFrame:
+    """A table in pandas, with NaN for every missing number and a `label` where it has a status."""
+    frame = pd.read_parquet(f"{data_dir}/{table}.parquet").replace([np.inf, -np.inf], np.nan)
+    if "loan_status" in frame:
+        frame["label"] = (frame["loan_status"] == "Y").astype(int)
+    return frame
+
+
+def vectors(training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    """The feature vectors of `rows` under a preprocessor fitted on `training`."""
+    slots = []
+    for name in LOAN_FEATURES.numerics:
+        if training[name].notna().any():
+            median = training[name].median()
+            filled = training[name].fillna(median)
+            spread = filled.std(ddof=0) if filled.nunique() > 1 else 1
+            slots.append((rows[name].fillna(median) - filled.mean()) / spread)
+    for name in LOAN_FEATURES.categoricals:
+        for category in sorted(training[name].dropna().unique()):
+            slots.append(rows[name].fillna(min(training[name].mode())) == category)
+    return np.array(slots, float).T
+
+
+def solve_logistic(x, label, weight=1.0, c=1.0, penalize_intercept=False) -> tuple:
+    """The weights, followed by the intercept, and the objective at the minimum."""
+    x, label, weight = np.c_[x, np.ones(len(x))], np.asarray(label), c * np.asarray(weight)
+    penalty = np.diag([1.0] * (x.shape[1] - 1) + [float(penalize_intercept)])
+    beta = np.zeros(x.shape[1])
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-x @ beta))
+        hessian = x.T @ (x * (weight * p * (1 - p))[:, None]) + penalty
+        beta -= np.linalg.solve(hessian, x.T @ (weight * (p - label)) + penalty @ beta) / 4
+    loss = np.sum(weight * (np.logaddexp(0, x @ beta) - label * (x @ beta)))
+    return beta, loss + beta @ penalty @ beta / 2
+
+
+def predict_logistic(beta: np.ndarray, x: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-(x @ beta[:-1] + beta[-1])))
+
+
+def balancing_weights(label: pd.Series) -> np.ndarray:
+    """Weights that raise the smaller class to the size of the larger."""
+    sizes = np.bincount(label)
+    return sizes.max() / sizes[label]
+
+
 def _sorted_rows(table: pa.Table) -> list[list]:
     def order(row: list) -> tuple:
         exact = [repr(value) for value, inexact in zip(row, is_float) if not inexact]
