@@ -8,7 +8,6 @@ subtree. The nodes are written to a table and never need to fit in one process.
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.learning import subtrees
 from creditloom.learning.bins import Bins, find_bins, histograms
 from creditloom.learning.blocks import Block, Blocks
 from creditloom.learning.classifiers import MAX_BROADCAST_NODES, StoredTrees
 from creditloom.learning.examples import Fit, TrainingSets
 from creditloom.learning.families import Forest
 from creditloom.learning.gini import CutChooser, children, may_split, new_level
+from creditloom.learning.subtrees import parcels
 from creditloom.learning.trees import leaf_values
 from creditloom.sources.storage import new_folder
 
@@ -30,12 +31,7 @@ SUBTREE_ROWS = 2_000_000
 SUBTREE_SHARE = 0.5
 
 _CELLS_PER_PASS = 2_000_000
-_ROWS_GROWN_TOGETHER = 50_000
-_ROWS_PER_TASK = 4_000_000
-
-_GROWN_COLUMNS = (
-    "tree int, node_no int, subtree_no int, slot int, threshold double, gain double, share double"
-)
+_ROWS_PER_TASK = 2_000_000
 
 
 class _Sampling(NamedTuple):
@@ -65,16 +61,16 @@ def fit_forests(
 
     path = new_folder(spark, "forest")
     with Blocks(sets, len(held_out) * n_trees, bins.coder) as blocks:
-        limit = min(subtree_rows, SUBTREE_SHARE * smallest_set)
+        limit = min(subtree_rows, SUBTREE_SHARE * smallest_set, subtrees.MAX_WEIGHT - 1)
         trunk = _grow_trunks(blocks, bins, sampling, max_depth, limit)
         unfinished = (trunk["cut_bin"] < 0) & may_split(trunk, max_depth)
         # A large node without a cut has identical rows throughout, and stays a leaf.
         unfinished &= trunk["weight"] <= limit
-        finished = pa.Table.from_batches([_node_batch(trunk[~unfinished], bins)])
-        nodes = spark.createDataFrame(finished, _GROWN_COLUMNS).coalesce(1)
+        finished = pa.Table.from_batches([subtrees.node_batch(trunk[~unfinished], bins)])
+        nodes = spark.createDataFrame(finished, subtrees.GROWN_COLUMNS).coalesce(1)
         if unfinished.any():
-            subtrees = _grow_subtrees(blocks, bins, sampling, max_depth, trunk, unfinished)
-            nodes = subtrees.union(nodes)
+            rest = _grow_subtrees(blocks, bins, sampling, max_depth, trunk, unfinished)
+            nodes = nodes.union(rest)
         nodes = nodes.withColumns(
             {"forest_no": F.expr(f"int(tree div {n_trees})"), "tree_no": F.col("tree") % n_trees}
         ).drop("tree")
@@ -182,131 +178,26 @@ def _grow_subtrees(
     unfinished: np.ndarray,
 ) -> DataFrame:
     """Shuffle each unfinished leaf's rows to one task and grow the nodes from that leaf down."""
-    code_type = np.min_scalar_type(bins.widths.max())
-    record = np.dtype([("codes", code_type, len(bins.widths)), ("label", "u1"), ("weight", "u4")])
     questions = _questions(trunk, bins, np.flatnonzero(unfinished))
-    parcels = blocks.flat_map(
-        partial(_parcels, sampling, record, questions),
-        "tree int, node_no int, records binary",
-    )
+    record = subtrees.record_type(bins)
+
+    def send(block: Block) -> Iterator[pa.RecordBatch]:
+        records = np.empty(len(block.label), record)
+        records["codes"], records["label"] = block.features.T, block.label
+        for tree, router, node_numbers in questions:
+            rows, leaf, weight = _sampled_rows(sampling, block, tree, router)
+            sample = records.take(rows)
+            sample["weight"] = weight
+            yield parcels(tree, node_numbers, leaf, sample)
+
+    sent = blocks.flat_map(send, subtrees.PARCEL_COLUMNS)
     n_tasks = max(
-        2 * parcels.sparkSession.sparkContext.defaultParallelism,
+        2 * sent.sparkSession.sparkContext.defaultParallelism,
         math.ceil(trunk["weight"][unfinished].sum() / _ROWS_PER_TASK),
     )
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chooser = CutChooser(bins, sampling.seed)
-        for samples in _gather_samples(batches, record):
-            yield _node_batch(_finish_subtrees(samples, bins, chooser, max_depth), bins)
-
+    grow = partial(subtrees.grow, bins, sampling.seed, max_depth)
     return (
-        parcels.repartition(n_tasks, "tree", "node_no")
+        sent.repartition(n_tasks, "tree", "node_no")
         .sortWithinPartitions("tree", "node_no")
-        .mapInArrow(grow, _GROWN_COLUMNS)
-    )
-
-
-def _parcels(
-    sampling: _Sampling, record: np.dtype, questions: list[tuple], block: Block
-) -> Iterator[pa.RecordBatch]:
-    """A block's sampled rows, packed into one parcel per unfinished leaf that they reach."""
-    for tree, router, node_numbers in questions:
-        rows, leaf, weight = _sampled_rows(sampling, block, tree, router)
-        order = np.argsort(leaf.astype(np.min_scalar_type(len(node_numbers))), kind="stable")
-        records = np.empty(len(rows), record)
-        records["codes"] = block.features.take(rows[order], axis=1).T
-        records["label"], records["weight"] = block.label[rows[order]], weight[order]
-        sizes = np.bincount(leaf, minlength=len(node_numbers))
-        reached = np.flatnonzero(sizes)
-        ends = np.cumsum([0, *sizes[reached]], dtype=np.int32) * np.int32(record.itemsize)
-        buffers = [None, pa.py_buffer(ends), pa.py_buffer(records.tobytes())]
-        yield pa.record_batch(
-            {
-                "tree": np.full(len(reached), tree, np.int32),
-                "node_no": node_numbers[reached].astype(np.int32),
-                "records": pa.Array.from_buffers(pa.binary(), len(reached), buffers),
-            }
-        )
-
-
-def _gather_samples(batches: Iterator[pa.RecordBatch], record: np.dtype) -> Iterator[dict]:
-    """Sorted parcels as records by tree and node, a few whole subtrees at a time."""
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    samples, n_rows = {}, 0
-    for top, group in groupby(parcels, lambda parcel: (parcel["tree"], parcel["node_no"])):
-        samples[top] = np.frombuffer(b"".join(parcel["records"] for parcel in group), record)
-        n_rows += len(samples[top])
-        if n_rows >= _ROWS_GROWN_TOGETHER:
-            yield samples
-            samples, n_rows = {}, 0
-    if samples:
-        yield samples
-
-
-def _finish_subtrees(samples: dict, bins: Bins, chooser: CutChooser, max_depth: int) -> np.ndarray:
-    """All nodes of some subtrees, grown level by level from their rows."""
-    records = np.concatenate(list(samples.values()))
-    codes = np.ascontiguousarray(records["codes"].T)
-    weight = records["weight"].astype(np.float64)
-    positive = weight * records["label"]
-    node = np.repeat(np.arange(len(samples)), [len(sample) for sample in samples.values()])
-    tree, top = np.array(list(samples)).T
-    level = new_level(tree, top, top, np.bincount(node, weight), np.bincount(node, positive))
-    levels, going_on = [], np.ones(len(node), bool)
-    while len(level):
-        mixed = may_split(level, max_depth)
-        rows = np.flatnonzero(going_on & mixed[node])
-        node = (np.cumsum(mixed) - 1)[node[rows]]
-        codes, weight, positive = codes.take(rows, axis=1), weight[rows], positive[rows]
-        cells = partial(_row_cells, bins.widths, node, codes, weight, positive)
-        level[mixed] = chooser.choose(level[mixed], cells)
-        levels.append(level)
-
-        cut_bins = level["cut_bin"][mixed]
-        cut = cut_bins[node]
-        code = codes.take(bins.feature[cut] * len(node) + np.arange(len(node)))
-        right = np.where(bins.is_category[cut], code == bins.code[cut], code > bins.code[cut])
-        going_on = cut >= 0
-        node = 2 * (np.cumsum(cut_bins >= 0) - 1)[node] + right
-        level = children(level)
-    return np.concatenate(levels)
-
-
-def _row_cells(
-    widths: np.ndarray,
-    node: np.ndarray,
-    codes: np.ndarray,
-    weight: np.ndarray,
-    positive: np.ndarray,
-    feature: int,
-    wanted: np.ndarray,
-) -> tuple:
-    rows, width = np.flatnonzero(wanted[node]), widths[feature]
-    keys = node[rows] * width + codes[feature][rows]
-    # Few, large nodes fill their cells and are counted directly. Many small ones are sorted.
-    if len(wanted) * width <= 8 * len(rows):
-        weights = np.bincount(keys, weight[rows])
-        cells = np.flatnonzero(weights > 0)
-        sums = weights[cells], np.bincount(keys, positive[rows])[cells]
-    else:
-        cells, keys = np.unique(keys, return_inverse=True)
-        sums = np.bincount(keys, weight[rows]), np.bincount(keys, positive[rows])
-    owner = cells // width
-    return owner, cells - owner * width, *sums
-
-
-def _node_batch(nodes: np.ndarray, bins: Bins) -> pa.RecordBatch:
-    is_leaf = nodes["cut_bin"] < 0
-    weight = nodes["weight"]
-    return pa.record_batch(
-        {
-            "tree": pa.array(nodes["tree"], pa.int32()),
-            "node_no": pa.array(nodes["node_no"], pa.int32()),
-            "subtree_no": pa.array(nodes["subtree_no"], pa.int32(), mask=nodes["subtree_no"] < 0),
-            "slot": pa.array(bins.slot[nodes["cut_bin"]], pa.int32(), mask=is_leaf),
-            "threshold": pa.array(bins.threshold[nodes["cut_bin"]], mask=is_leaf),
-            "gain": pa.array(nodes["gain"], mask=is_leaf),
-            # On a handful of rows a bootstrap sample can be empty; its tree abstains.
-            "share": np.where(weight > 0, nodes["positive"] / np.maximum(weight, 1), 0.5),
-        }
+        .mapInArrow(grow, subtrees.GROWN_COLUMNS)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.values import named, text_array
 from creditloom.learning.boosting import fit_boosting
-from creditloom.learning.classifiers import Classifier, StoredTrees
+from creditloom.learning.classifiers import Classifier
 from creditloom.learning.examples import Fit, TrainingSets
 from creditloom.learning.families import Boosting, Family, Forest, Logistic, Plugin, Settings
 from creditloom.learning.forest import fit_forests
@@ -16,6 +16,7 @@ from creditloom.learning.logistic import fit_logistic
 from creditloom.learning.mllib import fit_plugins
 from creditloom.operators.metrics import evaluate
 from creditloom.operators.selection import mean_over_folds
+from creditloom.session import concurrently
 from creditloom.sources.storage import materialize
 
 # Settings by family name and candidate: 0 for the untuned model, else its place in the grid.
@@ -91,32 +92,27 @@ def _scores(
     folds: Sequence[int | None],
 ) -> DataFrame:
     """The key, label and fold of the scored rows, with `family`, `candidate` and `score`."""
-    scorers = [
-        (name, fold, models[Fit(settings, fold)])
-        for name, settings in candidates.items()
-        for fold in folds
-    ]
-
-    def one_pass(group: list[tuple]) -> DataFrame:
-        rows = sets.encoded()
-        outputs = [f"_score{no}" for no in range(len(group))]
-        for output, (_, fold, model) in zip(outputs, group):
-            where = F.lit(True) if fold is None else F.col("fold") == fold
-            rows = model.with_probability(rows, output, where)
-        families, numbers = zip(*(name for name, _, _ in group))
-        kept = [named(sets.key), "label", "fold"]
-        return materialize(
-            rows.select(*kept, F.posexplode(F.array(*outputs)).alias("_no", "score"))
-            .where(F.isnotnull("score"))
-            .select(
-                *kept,
-                F.get(text_array(families), "_no").alias("family"),
-                F.get(F.lit(list(numbers)), "_no").alias("candidate"),
-                "score",
-            )
+    encoded, kept = sets.encoded(), [named(sets.key), "label", "fold"]
+
+    def scored(fold: int | None, names: list[tuple[str, int]]) -> DataFrame:
+        rows = encoded if fold is None else encoded.where(F.col("fold") == fold)
+        outputs = [f"_score{no}" for no in range(len(names))]
+        for name, output in zip(names, outputs):
+            rows = models[Fit(candidates[name], fold)].with_probability(rows, output, F.lit(True))
+        families, numbers = zip(*names)
+        return rows.select(*kept, F.posexplode(F.array(*outputs)).alias("_no", "score")).select(
+            *kept,
+            F.get(text_array(families), "_no").alias("family"),
+            F.get(F.lit(list(numbers)), "_no").alias("candidate"),
+            "score",
         )
 
-    # Small models share one pass. A forest may be large, so only one at a time is in memory.
-    small = [scorer for scorer in scorers if not isinstance(scorer[2], StoredTrees)]
-    groups = [small, *([scorer] for scorer in scorers if isinstance(scorer[2], StoredTrees))]
-    return reduce(DataFrame.union, [one_pass(group) for group in groups if group])
+    def store(names: list[tuple[str, int]], some_folds: Sequence[int | None]) -> DataFrame:
+        return materialize(reduce(DataFrame.union, [scored(fold, names) for fold in some_folds]))
+
+    # Small models share a pass. A forest may be large, so a task only ever holds one of them.
+    forests = [name for name, settings in candidates.items() if isinstance(settings, Forest)]
+    small = [name for name in candidates if name not in forests]
+    passes = [partial(store, small, folds)] if small else []
+    passes += [partial(store, [name], [fold]) for name in forests for fold in folds]
+    return reduce(DataFrame.union, concurrently(encoded.sparkSession, *passes))

@@ -18,6 +18,8 @@ from creditloom.sources.storage import materialize
 RANGE = "_range"
 RANGES_PER_TASK = 4
 
+_BOUNDARY_SAMPLE = 0.05
+
 
 def range_count(spark: SparkSession) -> int:
     """Enough ranges that even a group holding every row keeps all tasks busy."""
@@ -34,6 +36,8 @@ def with_value_ranges(rows: DataFrame, value: Column, like: DataFrame | None = N
     number = value.cast("double")
     shares = [i / n_ranges for i in range(1, n_ranges)]
     sampled = (rows if like is None else like).select(number.alias("_value"))
+    # Only the boundaries come from a sample. Results are the same wherever they fall.
+    sampled = sampled.sample(_BOUNDARY_SAMPLE, seed=0)
     cuts = sampled.approxQuantile("_value", shares, 0.25 / n_ranges)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket")

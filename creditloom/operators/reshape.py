@@ -28,5 +28,5 @@ def _unpivot(
     if not values:
         nulls = {"feature": F.lit(None).cast("string"), output: F.lit(None).cast(data_type)}
         return table.select(*keep).withColumns(nulls).where(F.lit(False))
-    wide = table.select(*keep, *[value.alias(name) for name, value in values.items()])
-    return wide.unpivot(list(keep), [named(name) for name in values], "feature", output)
+    cells = [part for name, value in values.items() for part in (F.lit(name), value)]
+    return table.select(*keep, F.stack(F.lit(len(values)), *cells).alias("feature", output))

@@ -60,12 +60,11 @@ def bundle_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         for bundle, output in zip(latest, outputs):
             rows = scoring.with_probability(rows, bundle, output)
     old, new = (decision(F.col(output)) for output in outputs)
-    # Redelivered rows are equal throughout, so only the changes need to be shuffled to drop them.
-    return (
-        rows.select("application_id", LOAN_ID, old.alias("old_pred"), new.alias("new_pred"), *outputs)
-        .where("old_pred != new_pred")
-        .distinct()
-    )
+    change = F.struct(old.alias("old_pred"), new.alias("new_pred"), *outputs)
+    # A filter here would be pushed below the scoring, and every row would be scored twice.
+    changes = rows.select("application_id", LOAN_ID, F.inline(F.when(old != new, F.array(change))))
+    # Redelivered rows are equal throughout, so only the changes need a shuffle to drop them.
+    return changes.distinct()
 
 
 def score_as_of_sent_time(spark: SparkSession, data_dir: str) -> DataFrame:

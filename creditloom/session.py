@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column expression triples the cost of building one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+CONCURRENT_ACTIONS = 6
 
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,7 +38,7 @@ def task_count(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         # Without pinned threads there is nothing to inherit, and Spark hands the session back.
         running = [pool.submit(inherit(act) if callable(inherit) else act) for act in actions]
         return [future.result() for future in running]
