@@ -47,7 +47,8 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The functions of `creditloom.plans` that need nothing but a session and a data folder."""
     found = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+        imported = importlib.import_module(module.name)
+        for name, job in inspect.getmembers(imported, inspect.isfunction):
             parameters = inspect.signature(job).parameters.values()
             required = [p.name for p in parameters if p.default is p.empty]
             if required == ["spark", "data_dir"] and not name.startswith("_"):
@@ -109,7 +110,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """compare and tune model families, and save the best model"""
     families = [family for name, family in REGISTRY.items() if name in options.families]
     source = _source(spark, options.source)
-    ranked = workflow.train(spark, source, options.report, options.model, _layout(options), families)
+    layout = _layout(options)
+    ranked = workflow.train(spark, source, options.report, options.model, layout, families)
     _show(ranked.orderBy("auc_rank"))
 
 
@@ -133,7 +135,8 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     elif not output:
         raise ValueError("--files and --table need an --output folder")
     elif options.files:
-        _show(prediction_files.predict_folder(spark, options.files, model, output, options.id_column))
+        files, id_column = options.files, options.id_column
+        _show(prediction_files.predict_folder(spark, files, model, output, id_column))
         _show(read_table(spark, output, "rejected_files"))
     elif isinstance(table := _source(spark, options.table), DataFrame):
         _show(write_table(score(table, load_bundle(spark, model)), output, "scored"))

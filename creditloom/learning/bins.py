@@ -26,7 +26,8 @@ class Bins:
 
     def __init__(self, encoding: Encoding, thresholds: Sequence[Sequence[float]]):
         self.thresholds = [list(cuts) for cuts in thresholds]
-        self.widths = np.array([*(len(cuts) + 1 for cuts in thresholds), *encoding.vocabulary_sizes])
+        numeric_widths = [len(cuts) + 1 for cuts in thresholds]
+        self.widths = np.array([*numeric_widths, *encoding.vocabulary_sizes])
         self.offsets = np.cumsum([0, *self.widths])
         self.feature = np.repeat(np.arange(len(self.widths)), self.widths)
         self.code = np.arange(self.offsets[-1]) - self.offsets[self.feature]

@@ -66,7 +66,8 @@ class Blocks:
 
     def total(self, measure: Callable[..., list[np.ndarray]], *arguments) -> list[np.ndarray]:
         """One pass: the sum over all blocks of each array from `measure(block, *arguments)`."""
-        subtotals = self._blocks.mapPartitions(partial(_subtotal, self._pickled(measure), arguments))
+        subtotal = partial(_subtotal, self._pickled(measure), arguments)
+        subtotals = self._blocks.mapPartitions(subtotal)
         if self._depth == 1:
             totals = reduce(_add, subtotals.collect())
         else:

@@ -173,7 +173,8 @@ def fit_boosting(
     progress = Progress(sets, longest, progress_dir) if progress_dir else None
     bins, grown = (progress and progress.restore()) or (find_bins(sets), [[] for _ in longest])
     boosters = [_Booster(fit.settings, bins, trees) for fit, trees in zip(longest, grown)]
-    _boost(sets, bins, boosters, [sets.set_no(fit.held_out) for fit in longest], intercepts, progress)
+    set_numbers = [sets.set_no(fit.held_out) for fit in longest]
+    _boost(sets, bins, boosters, set_numbers, intercepts, progress)
 
     def model(fit: Fit) -> TreeEnsemble:
         no = [series_of(each) for each in longest].index(series_of(fit))
@@ -221,7 +222,9 @@ def _smaller_child(parent: _Node) -> _Node:
 def _margins(intercepts: list[float], newest: dict[int, list], block: Block) -> dict:
     """Each unfinished model's log-odds for a block's rows, with its newest trees added."""
     margins = block.state or [np.full(len(block.label), start, np.float32) for start in intercepts]
-    return {no: _plus_trees(margins[no].copy(), trees, block.features) for no, trees in newest.items()}
+    return {
+        no: _plus_trees(margins[no].copy(), trees, block.features) for no, trees in newest.items()
+    }
 
 
 def _plus_trees(margin: np.ndarray, trees: Sequence[np.ndarray], codes: np.ndarray) -> np.ndarray:

@@ -103,7 +103,10 @@ class TreeEnsemble:
             .mapInArrow(losses, "n_rows bigint, losses array<double>")
             .select("n_rows", F.posexplode("losses").alias("round_no", "loss"))
             .groupBy("round_no")
-            .agg(F.sum("n_rows").alias("n_rows"), (F.sum("loss") / F.sum("n_rows")).alias("log_loss"))
+            .agg(
+                F.sum("n_rows").alias("n_rows"),
+                (F.sum("loss") / F.sum("n_rows")).alias("log_loss"),
+            )
             .withColumn("n_leaves", F.get(leaf_counts, "round_no"))
         )
 

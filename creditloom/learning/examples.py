@@ -120,10 +120,13 @@ def _prepare(
     def sets(stored: DataFrame, preprocessor: Preprocessor, own: Sequence) -> TrainingSets:
         if not preprocessor.slots:
             raise ValueError("The table has no numeric or text feature with a value")
-        return TrainingSets(stored, key, features, preprocessor, folds, tuple(own), sizes, resampled)
+        return TrainingSets(
+            stored, key, features, preprocessor, folds, tuple(own), sizes, resampled
+        )
 
     if not per_fold:
-        return [sets(*concurrently(spark, store, lambda: fit_preprocessor(rows, features)), held_out)]
+        stored, preprocessor = concurrently(spark, store, lambda: fit_preprocessor(rows, features))
+        return [sets(stored, preprocessor, held_out)]
     stored = store()
     fitted = fit_preprocessors(stored, features, [F.col("fold") != fold for fold in held_out])
     return [

@@ -75,7 +75,8 @@ class CutChooser:
             total, cut_bin = weights[node], bins.offsets[feature] + code
             excess = positive - weight * positives[node] / total
             decrease = 2 * excess * excess / (weight * (total - weight))
-            merit = np.minimum(decrease, _MAX_GINI) - self._handicap[order[node], bins.slot[cut_bin]]
+            handicap = self._handicap[order[node], bins.slot[cut_bin]]
+            merit = np.minimum(decrease, _MAX_GINI) - handicap
             np.maximum.at(best, node, merit)
             won = np.flatnonzero(merit == best[node])
             winners = node[won]

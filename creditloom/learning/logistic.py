@@ -103,7 +103,8 @@ def _fit_wide(sets: TrainingSets, fit: Fit) -> LinearModel:
         maxIter=MAX_PASSES,
         tol=TOLERANCE,
     ).fit(rows)
-    *weights, intercept = [*fitted.coefficients.toArray().tolist(), fitted.intercept][: encoding.n_slots + 1]
+    weights = fitted.coefficients.toArray().tolist()
+    intercept = weights.pop() if settings.penalize_intercept else fitted.intercept
     objective = scale * fitted.summary.objectiveHistory[-1] - settings.c * ballast * math.log(2)
     return LinearModel(encoding, intercept, tuple(weights), objective)
 

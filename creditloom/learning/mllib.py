@@ -75,7 +75,8 @@ def weighted_vectors(sets: TrainingSets, held_out: int | None) -> DataFrame:
 
 def with_vector(encoded: DataFrame, encoding: Encoding) -> DataFrame:
     """Add `features`, the MLlib vector of encoded rows. It is sparse if that is smaller."""
-    numbers, indexes = encoding.columns[: encoding.n_numerics], encoding.columns[encoding.n_numerics :]
+    numbers = encoding.columns[: encoding.n_numerics]
+    indexes = encoding.columns[encoding.n_numerics :]
     indicators = [f"{name}_indicators" for name in indexes]
     if indexes:
         # With the sizes in the metadata, fitting the encoder reads no rows.

@@ -16,9 +16,10 @@ from creditloom.sources import storage
 
 
 class Progress:
-    """Snapshots of one run, in a subfolder named after a fingerprint of its rows and settings.
+    """A log of one run's trees, in a subfolder named after a fingerprint of its rows and settings.
 
-    Trees grown on other data are thus never picked up by mistake.
+    Trees grown on other data are thus never picked up by mistake. Each entry holds only the trees
+    that are new since the entry it follows.
     """
 
     def __init__(self, sets: TrainingSets, fits: Sequence[Fit], folder: str):
@@ -27,25 +28,31 @@ class Progress:
         content = sets.rows.agg(F.bit_xor(F.xxhash64(*map(named, sets.rows.columns)))).first()[0]
         identity = repr((content, sets.sizes, sets.features, sets.held_out, list(fits)))
         self._folder = f"{folder}/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+        self._last_entry: str | None = None
+        self._n_saved = [0] * len(fits)
 
     def save(self, bins: Bins, trees: list[list[np.ndarray]]) -> None:
         """Store the trees of each model so far, with the bins that they refer to."""
-        snapshot = f"{self._folder}/trees-{sum(map(len, trees)):08d}-{uuid.uuid4().hex[:8]}"
-        state = {
+        name = f"trees-{sum(map(len, trees)):08d}-{uuid.uuid4().hex[:8]}"
+        entry = {
+            "follows": self._last_entry,
             "thresholds": bins.thresholds,
-            "trees": [[tree.tolist() for tree in model] for model in trees],
+            "trees": [[tree.tolist() for tree in own[n:]] for own, n in zip(trees, self._n_saved)],
         }
-        storage.write_text(self._spark, f"{snapshot}/state.json", json.dumps(state))
-        storage.commit(self._spark, snapshot)
+        storage.write_text(self._spark, f"{self._folder}/{name}/entry.json", json.dumps(entry))
+        storage.commit(self._spark, f"{self._folder}/{name}")
+        self._last_entry, self._n_saved = name, [len(own) for own in trees]
 
     def restore(self) -> tuple[Bins, list[list[np.ndarray]]] | None:
-        """What the furthest whole snapshot holds, if there is one."""
-        snapshot = storage.last_committed(self._spark, self._folder, "trees-")
-        if snapshot is None:
-            return None
-        state = json.loads(storage.read_text(self._spark, f"{snapshot}/state.json"))
-        trees = [
-            [np.array([tuple(node) for node in tree], NODE) for tree in model]
-            for model in state["trees"]
-        ]
-        return Bins(self._encoding, state["thresholds"]), trees
+        """The bins and each model's trees as far as they were saved, if any were."""
+        bins, trees = None, [[] for _ in self._n_saved]
+        for name in storage.child_names(self._spark, self._folder):
+            if not storage.is_committed(self._spark, f"{self._folder}/{name}"):
+                continue
+            entry = json.loads(storage.read_text(self._spark, f"{self._folder}/{name}/entry.json"))
+            if entry["follows"] == self._last_entry:
+                self._last_entry, bins = name, Bins(self._encoding, entry["thresholds"])
+                for own, added in zip(trees, entry["trees"]):
+                    own += [np.array([tuple(node) for node in tree], NODE) for tree in added]
+        self._n_saved = [len(own) for own in trees]
+        return (bins, trees) if bins else None

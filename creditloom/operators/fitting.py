@@ -6,7 +6,7 @@ condition that selects its training rows, and is known by its position, `subset`
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, replace
 from itertools import batched
 from typing import NamedTuple
@@ -180,12 +180,13 @@ def fit_preprocessors(
     if any(sum(map(len, found.values())) > max_categories for found in vocabularies):
         raise VocabularyTooLargeError(max_categories)
 
-    def encoder(feature: str, frequencies: dict[str, int]) -> CategoryEncoding:
-        categories = tuple(sorted(frequencies))
-        return CategoryEncoding(feature, max(categories, key=frequencies.get), categories)
+    def encoders(found: dict[str, dict[str, int]]) -> Iterator[CategoryEncoding]:
+        for name in features.categoricals:
+            if categories := tuple(sorted(found[name])):
+                yield CategoryEncoding(name, max(categories, key=found[name].get), categories)
 
     return [
-        Preprocessor(numerics, tuple(encoder(n, found[n]) for n in features.categoricals if found[n]))
+        Preprocessor(numerics, tuple(encoders(found)))
         for numerics, found in zip(scalings, vocabularies)
     ]
 

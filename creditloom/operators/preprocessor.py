@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.values import finite, named, text_array
+from creditloom.schema import require_columns
 
 
 @dataclass(frozen=True)
@@ -105,6 +106,7 @@ class Preprocessor:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the columns of `encoding`."""
+        require_columns(rows, [each.feature for each in self.numerics + self.categoricals])
         values = [s.scaled() for s in self.numerics] + [e.index() for e in self.categoricals]
         return rows.withColumns(dict(zip(self.encoding.columns, values)))
 

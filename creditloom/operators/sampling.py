@@ -22,6 +22,8 @@ SEED = 42
 N_FOLDS = 5
 IMBALANCE_SHARE = 0.4
 
+_DRAWS_PER_TASK = 2_000_000
+
 
 class ClassSizes(NamedTuple):
     """Rows per label; a label is also its index."""
@@ -171,4 +173,5 @@ def _draws(spark: SparkSession, folds: Folds, sizes: ClassSizes, fold: int | Non
     drawn = F.pmod(random, F.lit(max(min(training), 1))) + 1
     place = F.when(drawn > skipped.start, drawn + len(skipped)).otherwise(drawn)
     n_draws = training.shortfall if min(training) else 0
-    return spark.range(n_draws).select(F.lit(smaller).alias("label"), place.alias("_place"))
+    draws = spark.range(n_draws, numPartitions=n_draws // _DRAWS_PER_TASK + 1)
+    return draws.select(F.lit(smaller).alias("label"), place.alias("_place"))

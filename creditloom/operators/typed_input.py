@@ -28,7 +28,8 @@ def parse_records(rows: DataFrame, text: str, features: FeatureColumns) -> DataF
 
     is_complete = F.col("n_fields") == len(features.names)
     mistakes = [
-        F.when(is_bad(named(name)), F.array(F.lit(name), fields[name])) for name in features.numerics
+        F.when(is_bad(named(name)), F.array(F.lit(name), fields[name]))
+        for name in features.numerics
     ]
     first_mistake = F.when(is_complete, F.coalesce(*mistakes, F.lit(None).cast("array<string>")))
     error = F.when(~is_complete, "field_count").when(F.isnotnull("_mistake"), "bad_number")
@@ -38,7 +39,11 @@ def parse_records(rows: DataFrame, text: str, features: FeatureColumns) -> DataF
         .withColumns({"n_fields": F.array_size("_fields")} | values)
         .withColumn("_mistake", first_mistake)
         .withColumns(
-            {"error": error, "error_field": F.get("_mistake", 0), "error_value": F.get("_mistake", 1)}
+            {
+                "error": error,
+                "error_field": F.get("_mistake", 0),
+                "error_value": F.get("_mistake", 1),
+            }
         )
         .withColumns({name: F.when(F.isnull("error"), named(name)) for name in features.names})
         .drop("_fields", "_mistake")
@@ -61,4 +66,4 @@ def parse_form_entries(rows: DataFrame, features: FeatureColumns) -> DataFrame:
 
 def unknown_fields(names: Sequence[str], vocabularies: Mapping[str, Sequence[str]]) -> Column:
     """The categorical features whose value is not one of their known categories."""
-    return names_where({name: is_unknown(named(name), vocabularies.get(name, ())) for name in names})
+    return names_where({n: is_unknown(named(n), vocabularies.get(n, ())) for n in names})

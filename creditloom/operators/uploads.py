@@ -108,7 +108,8 @@ def read_records(
     Beside the columns of its file, a record has a `record_no`, its raw `fields`, and the features
     and further `texts` by header name. A bad number becomes null and counts in `n_bad_numbers`.
     """
-    return _typed_records(_join_files(chunks, files), features, texts).where(F.isnotnull("record_no"))
+    records = _typed_records(_join_files(chunks, files), features, texts)
+    return records.where(F.isnotnull("record_no"))
 
 
 def score_uploads(chunks: DataFrame, bundle: Bundle, texts: Sequence[str] = ()) -> DataFrame:
@@ -125,13 +126,11 @@ def score_uploads(chunks: DataFrame, bundle: Bundle, texts: Sequence[str] = ())
         .where(accepted | (F.col("offset") == 0))
         .withColumns({name: F.when(accepted, F.col(name)) for name in ("header", "lines")})
     )
-    padded = F.transform("header", lambda _, place: unless_na(F.get("fields", place)))
     return score(_typed_records(wanted, bundle.features, texts), bundle, accepted).select(
         "upload_id",
         F.zeroifnull("record_no").alias("record_no"),
         "error",
-        F.col("header").alias("input_columns"),
-        padded.alias("input_fields"),
+        *input_as_sent(),
         *map(named, texts),
         PREDICTION,
         PROBABILITY,
@@ -172,7 +171,10 @@ def infer_column_roles(chunks: DataFrame, layout: Layout = LOAN_LAYOUT) -> DataF
             (F.col("index") + 1).alias("column_no"),
             F.col("cell.header").alias("column_name"),
         )
-        .agg(F.count(field).alias("n_present"), F.bool_or(is_bad(read_number(field))).alias("has_text"))
+        .agg(
+            F.count(field).alias("n_present"),
+            F.bool_or(is_bad(read_number(field))).alias("has_text"),
+        )
         .withColumn("column_role", role)
         .withColumn("feature_no", F.when(rank.isNotNull(), feature_no))
         # A field beyond the header has no name, and breaks its file.
@@ -182,6 +184,12 @@ def infer_column_roles(chunks: DataFrame, layout: Layout = LOAN_LAYOUT) -> DataF
     )
 
 
+def input_as_sent() -> tuple[Column, Column]:
+    """A record's `input_columns` and, for each, its text or null in `input_fields`."""
+    fields = F.transform("header", lambda _, place: unless_na(F.get("fields", place)))
+    return F.col("header").alias("input_columns"), fields.alias("input_fields")
+
+
 def output_name(file_name: Column) -> Column:
     """The name of a file's predictions: 'march.v2.csv' gives 'march.v2_predictions.csv'."""
     return F.concat(F.regexp_replace(file_name, r"\.[^.]*+\z", ""), F.lit("_predictions.csv"))

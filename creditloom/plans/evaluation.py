@@ -36,7 +36,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve per logged model and fold."""
-    return metrics.evaluate(_scores(spark, data_dir), FOLD).select(*FOLD, "n_pos", "n_neg", "roc_auc")
+    per_fold = metrics.evaluate(_scores(spark, data_dir), FOLD)
+    return per_fold.select(*FOLD, "n_pos", "n_neg", "roc_auc")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

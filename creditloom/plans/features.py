@@ -22,16 +22,20 @@ NUMERICS, CATEGORICALS = LOAN_FEATURES.numerics, LOAN_FEATURES.categoricals
 _FITTED = ("fill_value", "center", "spread", "fill_category", "n_categories")
 
 
-def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_preprocessor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and save medians, scales, modes and vocabularies; describe what loading them gives."""
     folder = output_dir or new_folder(spark, "preprocessor")
     training = read_table(spark, data_dir, "loan_applications")
-    save_preprocessor(fitting.fit_preprocessor_tables(training, LOAN_FEATURES), LOAN_FEATURES, folder)
-    return load_preprocessor_tables(spark, folder).features.select("feature", "feature_role", *_FITTED)
+    fitted = fitting.fit_preprocessor_tables(training, LOAN_FEATURES)
+    save_preprocessor(fitted, LOAN_FEATURES, folder)
+    loaded = load_preprocessor_tables(spark, folder)
+    return loaded.features.select("feature", "feature_role", *_FITTED)
 
 
 def fold_preprocessors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preprocessor per tuning fold, fitted on the other folds so that its own rows cannot leak."""
+    """A preprocessor per tuning fold, fitted on the other folds so that its rows cannot leak."""
     training = read_table(spark, data_dir, "loan_applications")
     rows = labelled(training, LOAN_LAYOUT, LOAN_FEATURES.names)
     folded = materialize(assign_folds(rows, LOAN_LAYOUT.key, ORDERED_FOLDS))
@@ -44,13 +48,14 @@ def approx_fit_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated medians, and the exact scales that filling with them gives, usually in one scan."""
     training = read_table(spark, data_dir, "loan_applications")
     summaries = summarize(training, [finite(name) for name in NUMERICS], [0.5], RANK_ERROR)
+    rows = []
+    for name, found in zip(NUMERICS, summaries):
+        if found.n_present:
+            _, *scaling = astuple(fitting.scaling_from(name, found))
+            rows.append((name, found.n_present, found.n_missing, *scaling))
     return local_table(
         spark,
-        [
-            (name, found.n_present, found.n_missing, *astuple(fitting.scaling_from(name, found))[1:])
-            for name, found in zip(NUMERICS, summaries)
-            if found.n_present
-        ],
+        rows,
         "feature string, n_present bigint, n_missing bigint,"
         " fill_value double, center double, spread double",
     )
@@ -120,7 +125,8 @@ def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices a form may offer per categorical feature, and how often training saw each."""
-    return fitting.category_vocabulary(read_table(spark, data_dir, "loan_applications"), CATEGORICALS)
+    training = read_table(spark, data_dir, "loan_applications")
+    return fitting.category_vocabulary(training, CATEGORICALS)
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ _LEARNED = f"""(
 _NUMBER = "coalesce(if(isfinite($name), $name, NULL), $name_fit.fill_value)"
 _SCALED = f"({_NUMBER} - $name_fit.center) / $name_fit.spread"
 _CATEGORY = "coalesce($name, $name_fit.fill_category)"
-_INDICATORS = f"list_transform(coalesce($name_fit.vocabulary, []), lambda c: (c = {_CATEGORY})::INT)"
+_INDICATORS = f"""
+    list_transform(coalesce($name_fit.vocabulary, []), lambda c: (c = {_CATEGORY})::INT)"""
 _STATISTICS = "fill_value, center, spread, fill_category, n_categories"
 
 FIT_PREPROCESSOR = f"""
@@ -75,7 +76,8 @@ STANDARDIZE = f"""
 IMPUTE_MODE = f"""
     WITH {_FITTED}
     SELECT application_id, {each(_CATEGORY + " AS $name", CATEGORICALS)},
-           {each("(a.$name IS NULL AND $name_fit IS NOT NULL)::INT", CATEGORICALS, " + ")} AS n_filled
+           {each("(a.$name IS NULL AND $name_fit IS NOT NULL)::INT", CATEGORICALS, " + ")}
+               AS n_filled
     FROM incoming_applications a, {_LEARNED}"""
 
 ONE_HOT = f"""
@@ -115,7 +117,8 @@ CATEGORY_VOCABULARY = f"""
 
 UNSEEN_CATEGORIES = f"""
     WITH {BUNDLES},
-    known AS (SELECT feature, category FROM bundle_slots JOIN bundles USING (bundle_id) WHERE age = 1)
+    known AS (SELECT feature, category FROM bundle_slots JOIN bundles USING (bundle_id)
+              WHERE age = 1)
     SELECT feature, category, count(*) AS n_rows, count(DISTINCT branch_id) AS n_branches,
            min(sent_at)::DATE AS first_day
     FROM {categories("incoming_applications", "branch_id, sent_at,")}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators import typed_input, uploads
-from creditloom.schema import LOAN_FEATURES, LOAN_ID
+from creditloom.schema import LOAN_FEATURES, LOAN_ID, FeatureColumns
 from creditloom.sources.bundles import current_bundle
 from creditloom.sources.storage import new_folder
 from creditloom.sources.tables import read_table, write_table
@@ -16,18 +16,34 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.drop("is_broken", "offsets")
 
 
-def read_csv_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_csv_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The records of all readable uploads as one typed table, whatever the files' layouts.
 
     Broken files do not stop the load; the table `load_report` marks them.
     """
     chunks = _chunks(spark, data_dir)
-    checked = uploads.check_uploads(chunks, LOAN_FEATURES).select("upload_id", "is_broken", "offsets")
+    checked = uploads.check_uploads(chunks, LOAN_FEATURES).select(
+        "upload_id", "is_broken", "offsets"
+    )
     report = write_table(checked, output_dir or new_folder(spark, "uploads"), "load_report")
     records = uploads.read_records(chunks, report.where("NOT is_broken"), LOAN_FEATURES, [LOAN_ID])
     return records.select("upload_id", "record_no", LOAN_ID, *LOAN_FEATURES.names, "n_bad_numbers")
 
 
+def preview_uploads(spark: SparkSession, data_dir: str, n_records: int = 10) -> DataFrame:
+    """The first records of each readable upload, so that an office can see how it was read."""
+    chunks = _chunks(spark, data_dir)
+    first_chunks = F.filter("offsets", lambda offset: offset < n_records).alias("offsets")
+    readable = uploads.check_uploads(chunks, LOAN_FEATURES).where("NOT is_broken")
+    return (
+        uploads.read_records(chunks, readable.select("upload_id", first_chunks), FeatureColumns())
+        .where(F.col("record_no") <= n_records)
+        .select("upload_id", "record_no", *uploads.input_as_sent())
+    )
+
+
 def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roles and the feature order that each upload would get if it were trained on."""
     return uploads.infer_column_roles(_chunks(spark, data_dir))
@@ -42,7 +58,7 @@ def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Form entries with all their bad numbers and all categories the current model does not know."""
+    """Form entries with all their bad numbers, and all categories unknown to the current model."""
     known = current_bundle(read_table(spark, data_dir, "model_bundles")).preprocessor.vocabularies
     return (
         typed_input.parse_form_entries(read_table(spark, data_dir, "form_entries"), LOAN_FEATURES)

@@ -13,12 +13,18 @@ from creditloom.plans.shared_sql import (
 
 VALIDATE_UPLOADS = f"""
     WITH {PARSED_UPLOADS}
-    SELECT upload_id, status, n_records, missing_columns, n_extra_columns, n_bad_numbers FROM files"""
+    SELECT upload_id, status, n_records, missing_columns, n_extra_columns, n_bad_numbers
+    FROM files"""
 
 READ_CSV_UPLOADS = f"""
     WITH {PARSED_UPLOADS}
     SELECT upload_id, record_no, loan_id, {each("$name")}, n_bad_numbers FROM records"""
 
+PREVIEW_UPLOADS = f"""
+    WITH {PARSED_UPLOADS}
+    SELECT upload_id, record_no, header AS input_columns, fields AS input_fields
+    FROM records WHERE record_no <= 10"""
+
 INFER_COLUMN_ROLES = f"""
     WITH {PARSED_UPLOADS},
     names AS (

@@ -53,7 +53,8 @@ def predict_files(
     write_table(rejected, output_dir, "rejected_files")
 
     place = ["branch_id", "output_name"]
-    named = checked.where(accepted).withColumn("output_name", uploads.output_name(F.col("file_name")))
+    output_name = uploads.output_name(F.col("file_name"))
+    named = checked.where(accepted).withColumn("output_name", output_name)
     latest = scoring.first_rows(named, place, [F.desc("sent_at"), F.desc("upload_id")], 1)
     records = uploads.read_records(
         chunks, latest.select("upload_id", "offsets", *place), bundle.features, [id_column]

@@ -13,7 +13,7 @@ from creditloom.schema import LOAN_ID
 from creditloom.sources.bundles import Bundle, current_bundle
 from creditloom.sources.csv_files import write_upload_copies
 from creditloom.sources.storage import new_folder
-from creditloom.sources.tables import read_table, write_table
+from creditloom.sources.tables import read_spread, read_table, write_table
 
 
 def score_applications(
@@ -21,7 +21,7 @@ def score_applications(
 ) -> DataFrame:
     """Store all incoming applications, unchanged, with their predictions beside them."""
     bundle = _current(spark, data_dir)
-    scored = scoring.score(read_table(spark, data_dir, "incoming_applications"), bundle)
+    scored = scoring.score(read_spread(spark, data_dir, "incoming_applications"), bundle)
     return write_table(scored, output_dir or new_folder(spark, "scored"), "scored_applications")
 
 
@@ -38,7 +38,7 @@ def preview_results(spark: SparkSession, data_dir: str, n_rows: int = 20) -> Dat
 def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every typed line, or the error that kept it from being scored."""
     bundle = _current(spark, data_dir)
-    return answer_records(read_table(spark, data_dir, "text_records"), bundle).select(
+    return answer_records(read_spread(spark, data_dir, "text_records"), bundle).select(
         "record_id", "error", "error_field", PREDICTION, PROBABILITY, "probability_text"
     )
 

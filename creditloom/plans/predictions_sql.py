@@ -18,7 +18,8 @@ SCORE_APPLICATIONS = f"""
     SELECT * EXCLUDE (bundle_id, family, age, request_no, score), {PREDICTION} FROM scored"""
 
 _FIRST_ROWS = """
-    SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY sent_at, application_id)::INT AS row_no
+    SELECT *, row_number() OVER (PARTITION BY branch_id
+                                 ORDER BY sent_at, application_id)::INT AS row_no
     FROM incoming_applications QUALIFY row_no <= 20"""
 
 PREVIEW_RESULTS = f"""
@@ -32,7 +33,8 @@ SCORE_RECORDS = f"""
 SCORE_FORM_ENTRIES = f"""
     WITH RECURSIVE {PARSED_FORMS},
     {scored("SELECT * FROM forms", "age = 1 AND invalid_fields IS NULL")}
-    SELECT entry_id, invalid_fields, {PREDICTION}, {VERDICT} AS verdict, {_PERCENTAGE} FROM scored"""
+    SELECT entry_id, invalid_fields, {PREDICTION}, {VERDICT} AS verdict, {_PERCENTAGE}
+    FROM scored"""
 
 SCORE_UPLOADS_WITH_INPUT = f"""
     WITH RECURSIVE {PARSED_UPLOADS}, {scored(ACCEPTED_RECORDS)}
@@ -45,7 +47,8 @@ SCORE_UPLOADS_WITH_INPUT = f"""
 PREDICT_CSV_FILES = rf"""
     WITH RECURSIVE {PARSED_UPLOADS}, {scored(ACCEPTED_RECORDS)},
     remaining AS (
-        SELECT upload_id, regexp_replace(file_name, '\.[^.]*$', '') || '_predictions.csv' AS output_name
+        SELECT upload_id,
+               regexp_replace(file_name, '\.[^.]*$', '') || '_predictions.csv' AS output_name
         FROM files WHERE status = 'accepted'
         QUALIFY row_number() OVER (PARTITION BY branch_id, output_name
                                    ORDER BY sent_at DESC, upload_id DESC) = 1)

@@ -31,7 +31,8 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per status as it is spelt, which shows class sizes and typing errors."""
-    return profile.value_counts(read_table(spark, data_dir, "loan_applications"), LOAN_LAYOUT.target)
+    applications = read_table(spark, data_dir, "loan_applications")
+    return profile.value_counts(applications, LOAN_LAYOUT.target)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,9 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         profile.describe_numeric(applications, LOAN_FEATURES.numerics)
         .where(F.col("n_outliers") > 0)
-        .select("feature", "q1", "q3", "low_fence", "high_fence", "n_below", "n_above", "n_outliers")
+        .select(
+            "feature", "q1", "q3", "low_fence", "high_fence", "n_below", "n_above", "n_outliers"
+        )
     )
 
 

@@ -21,12 +21,14 @@ _TRAINING_NUMBERS = f"""
         FROM vals GROUP BY feature),
     described AS (
         SELECT stats.*, count(*) AS n_rows,
-               count(*) FILTER (x < low_fence) AS n_below, count(*) FILTER (x > high_fence) AS n_above,
+               count(*) FILTER (x < low_fence) AS n_below,
+               count(*) FILTER (x > high_fence) AS n_above,
                min(x) FILTER (x >= low_fence) AS lowest, max(x) FILTER (x <= high_fence) AS highest
         FROM stats JOIN vals USING (feature) GROUP BY ALL)"""
 
 _TEXT_COLUMN = """
-    SELECT '$name' AS column_name, if('$name' = 'loan_status', 'target', 'categorical') AS column_role,
+    SELECT '$name' AS column_name,
+           if('$name' = 'loan_status', 'target', 'categorical') AS column_role,
            count(*) AS n_rows, count($name) AS n_present, count(*) - count($name) AS n_missing
     FROM loan_applications"""
 

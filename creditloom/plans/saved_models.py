@@ -11,7 +11,7 @@ from creditloom.operators.reshape import categories_by_feature
 from creditloom.plans.evaluation import DECIMALS
 from creditloom.schema import LOAN_FEATURES, LOAN_ID, LOAN_LAYOUT
 from creditloom.sources import bundles
-from creditloom.sources.tables import read_table
+from creditloom.sources.tables import read_spread, read_table
 
 
 def check_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def segment_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def bundle_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming applications that the current bundle decides differently than the one before."""
     latest = bundles.complete_bundles(read_table(spark, data_dir, "model_bundles"), last=2)
-    rows = read_table(spark, data_dir, "incoming_applications")
+    rows = read_spread(spark, data_dir, "incoming_applications")
     outputs = ["old_probability", "new_probability"]
     if len(latest) < 2:
         rows = rows.withColumns(dict.fromkeys(outputs, F.lit(None).cast("double")))
@@ -70,7 +70,7 @@ def bundle_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_as_of_sent_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming application's answer from the model that was in use when it was sent."""
     complete = bundles.complete_bundles(read_table(spark, data_dir, "model_bundles"))
-    incoming = read_table(spark, data_dir, "incoming_applications")
+    incoming = read_spread(spark, data_dir, "incoming_applications")
     # Redelivered rows get equal answers, which are much narrower to shuffle than their features.
     return (
         scoring.score_as_of(incoming, complete, "sent_at")
@@ -80,5 +80,5 @@ def score_as_of_sent_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
-    applications = read_table(spark, data_dir, "loan_applications")
+    applications = read_spread(spark, data_dir, "loan_applications")
     return labelled(applications, LOAN_LAYOUT, LOAN_FEATURES.names)

@@ -65,7 +65,8 @@ def auc(scores: str, by: str, ranked_as: str = "score") -> str:
     """A subquery with `n_pos`, `n_neg` and `roc_auc` per group, from the rank sum of label 1."""
     return f"""(
         SELECT {by}, sum(label)::BIGINT AS n_pos, sum(1 - label)::BIGINT AS n_neg,
-               (sum(label * mid_rank) - n_pos * (n_pos + 1) / 2) / nullif(n_pos * n_neg, 0) AS roc_auc
+               (sum(label * mid_rank) - n_pos * (n_pos + 1) / 2)
+                   / nullif(n_pos * n_neg, 0) AS roc_auc
         FROM (SELECT *, rank() OVER (PARTITION BY {by} ORDER BY {ranked_as})
                         + (count(*) OVER (PARTITION BY {by}, {ranked_as}) - 1) / 2 AS mid_rank
               FROM {scores})
@@ -227,7 +228,8 @@ PARSED_UPLOADS = rf"""
                {each(is_bad_number(_FIELD) + "::INT", NUMERICS, " + ")} AS n_bad_numbers
         FROM (SELECT upload_id, record_no, header,
                      list_transform(list_resize(texts, len(header)),
-                                    lambda f: if(f IN {text_list(("", *NA_TOKENS))}, NULL, f)) AS fields
+                                    lambda f: if(f IN {text_list(("", *NA_TOKENS))}, NULL, f))
+                                    AS fields
               FROM lines JOIN readable USING (upload_id) WHERE record_no > 0)),
     findings AS (
         SELECT upload_id, count(record_no) AS n_records,
@@ -248,7 +250,8 @@ PARSED_UPLOADS = rf"""
         FROM csv_uploads LEFT JOIN findings USING (upload_id))"""
 
 ACCEPTED_RECORDS = """
-    SELECT records.*, branch_id FROM records JOIN files USING (upload_id) WHERE status = 'accepted'"""
+    SELECT records.*, branch_id FROM records JOIN files USING (upload_id)
+    WHERE status = 'accepted'"""
 
 LOGGED_SCORES = f"""
     scores AS (SELECT *, {LABEL} AS label FROM validation_scores WHERE isfinite(score))"""

@@ -40,7 +40,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five folds on which settings are tuned: consecutive blocks of each class in file order."""
+    """The five folds for tuning: consecutive blocks of each class, in file order."""
     return sampling.assign_folds(_labels(spark, data_dir), KEY, sampling.ORDERED_FOLDS)
 
 
@@ -48,7 +48,8 @@ def fold_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's part in each tuning fold. Copies are drawn per fold, never of validation rows."""
     rows, folds = _labels(spark, data_dir), sampling.ORDERED_FOLDS
     sizes = sampling.class_sizes(rows)
-    sets = sampling.training_copies(rows, KEY, folds, sizes, range(folds.count), sizes.is_imbalanced)
+    held_out = range(folds.count)
+    sets = sampling.training_copies(rows, KEY, folds, sizes, held_out, sizes.is_imbalanced)
     return (
         sets.withColumnRenamed("fold", "own_fold")
         .select("*", F.posexplode("copies").alias("fold", "n_copies"))

@@ -29,7 +29,8 @@ UPLOAD_LEDGER = f"""
 
 _LAST_APPLICATIONS = """
     SELECT * FROM incoming_applications WHERE loan_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY sent_at DESC, application_id DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY loan_id
+                               ORDER BY sent_at DESC, application_id DESC) = 1"""
 
 LATEST_DECISIONS = f"""
     WITH RECURSIVE {scored(_LAST_APPLICATIONS)}

@@ -34,7 +34,7 @@ def load_training_csv(
 ) -> DataFrame:
     """Export the training set as CSV and load it back by column name, typed and labelled."""
     applications = read_table(spark, data_dir, "loan_applications")
-    path = write_csv(applications, output_dir or new_folder(spark, "export"), "loan_applications")
+    path = write_csv(applications, output_dir or new_folder(spark, "export"), "training_export")
     return labelled(read_csv(spark, path, applications.schema), LOAN_LAYOUT, LOAN_FEATURES.names)
 
 
@@ -189,7 +189,8 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     sets = _prepare(spark, data_dir, SHUFFLED_FOLDS, EACH_FOLD)
     candidates = validation.untuned(REGISTRY.values())
     models = validation.fit_models(sets, candidates.values(), f"{folder}/progress")
-    per_fold = write_table(validation.fold_metrics(sets, models, candidates), folder, "fold_metrics")
+    measured = validation.fold_metrics(sets, models, candidates)
+    per_fold = write_table(measured, folder, "fold_metrics")
     write_table(selection.mean_over_folds(per_fold, ["family"]), folder, "model_comparison")
     return per_fold.select("family", "fold", *metrics.COUNTS, "roc_auc")
 
@@ -209,8 +210,10 @@ def training_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_search_logistic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tune logistic regression by cross-validated AUC; save the best setting refitted on all rows."""
-    return _grid_search(spark, data_dir, output_dir, "logistic", c="double", penalize_intercept="boolean")
+    """Tune logistic regression by cross-validated AUC; save the best one refitted on all rows."""
+    return _grid_search(
+        spark, data_dir, output_dir, "logistic", c="double", penalize_intercept="boolean"
+    )
 
 
 def grid_search_trees(

@@ -32,7 +32,8 @@ BEST_SPLIT_PER_FEATURE = f"""
         GROUP BY feature, category
         QUALIFY row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category) = 1),
     cuts AS (
-        SELECT feature, cut_value, NULL AS cut_category, (sum(count(*)) OVER below)::BIGINT AS n_left,
+        SELECT feature, cut_value, NULL AS cut_category,
+               (sum(count(*)) OVER below)::BIGINT AS n_left,
                fsum(fsum(g)) OVER below AS gl, fsum(fsum(h)) OVER below AS hl
         FROM filled_numbers GROUP BY feature, cut_value
         WINDOW below AS (PARTITION BY feature ORDER BY cut_value)
@@ -41,7 +42,8 @@ BEST_SPLIT_PER_FEATURE = f"""
         FROM texts JOIN modes USING (feature) GROUP BY ALL),
     best AS (
         SELECT feature, cut_value, cut_category, n_left,
-               (gl ^ 2 / (hl + 1) + (g_all - gl) ^ 2 / (h_all - hl + 1) - g_all ^ 2 / (h_all + 1)) / 2
+               (gl ^ 2 / (hl + 1) + (g_all - gl) ^ 2 / (h_all - hl + 1)
+                - g_all ^ 2 / (h_all + 1)) / 2
                    AS gain
         FROM cuts, totals WHERE hl >= 1 AND h_all - hl >= 1
         QUALIFY gain >= max(gain) OVER (PARTITION BY feature) * (1 - 1e-9))

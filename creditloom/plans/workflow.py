@@ -57,7 +57,8 @@ def train(
     compared = compare(table, families, report_dir, layout)
     names = [family.name for family in families]
     places = selection.rank_families(compared.means, [], names)
-    finalists = {row.family for row in places.collect() if row.family_place <= selection.N_FINALISTS}
+    first = places.where(F.col("family_place") <= selection.N_FINALISTS)
+    finalists = {row.family for row in first.collect()}
     tunable = [family for family in families if family.name in finalists and family.grid]
 
     means, bundles = compared
@@ -91,7 +92,7 @@ def train(
 
 
 def training_table(spark: SparkSession, source: DataFrame | str, layout: Layout) -> DataFrame:
-    """A table or header CSV, ready to train on. Rows without a key are numbered as they are read."""
+    """A table or header CSV, ready to train on. Rows without a key are numbered as read."""
     table = read_csv(spark, source, texts=[layout.target]) if isinstance(source, str) else source
     require_columns(table, [layout.target])
     if layout.key not in table.columns:
@@ -168,7 +169,8 @@ def tune(
     """Cross-validate every candidate in the families' grids on the same unshuffled folds."""
     sets = prepare(table, layout, ORDERED_FOLDS, FOLDS_AND_ALL_ROWS)
     candidates = validation.grids(families)
-    return _contest(sets, validation.fit_models(sets, candidates.values(), progress_dir), candidates)
+    models = validation.fit_models(sets, candidates.values(), progress_dir)
+    return _contest(sets, models, candidates)
 
 
 def _contest(sets, models, candidates: validation.Candidates) -> Contest:

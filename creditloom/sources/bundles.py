@@ -153,7 +153,8 @@ def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
         "classifier/model": local_table(spark, [model], _TABLES["classifier/model"]),
         "classifier/nodes": _in_subtrees(classifier.node_table(spark)),
     }
-    _save_version(version, _preprocessor_tables(spark, bundle.preprocessor), bundle.features, tables)
+    preprocessor = _preprocessor_tables(spark, bundle.preprocessor)
+    _save_version(version, preprocessor, bundle.features, tables)
 
 
 def load_bundle(spark: SparkSession, folder: str) -> Bundle:
@@ -172,7 +173,8 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
     elif model.family == LinearModel.family:
         classifier = LinearModel(encoding, model.intercept, tuple(model.weights))
     else:
-        classifier = StoredTrees(model.family, encoding, model.intercept, tables["classifier/nodes"])
+        nodes = tables["classifier/nodes"]
+        classifier = StoredTrees(model.family, encoding, model.intercept, nodes)
     return Bundle(_feature_columns(names), preprocessor, classifier)
 
 

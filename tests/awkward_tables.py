@@ -14,14 +14,17 @@ from creditloom.schema import LOAN_FEATURES
 NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, 1e-300, 1e12, -7e9, 0.1]
 WORDS = [
     *(None, "", " ", "NA", "null", "#hash", "Male ", "male", "a,b", 'say "hi"', '"', "back\\"),
-    *("two\nlines", "old\rmac", "dos\r\nline", "\ttab", "e\u0301", "\u00e9", "\uff5e", "\U0001f600"),
+    *("two\nlines", "old\rmac", "dos\r\nline", "\ttab"),
+    *("e\u0301", "\u00e9", "\uff5e", "\U0001f600"),
 ]
 TYPED_NUMBERS = [
     *("", " ", "nan", "-NaN", "+nan", "5.", ".5", "+1e3", "1E-2", "1_000", "1_0.0_1e0_1", "-0"),
-    *("\u00a012\u3000", "\t7\x0b", "1e-999", "12k", "1d", "1f", "0x1p3", "inf", "Infinity", "1e999"),
+    *("\u00a012\u3000", "\t7\x0b", "1e-999", "12k", "1d", "1f", "0x1p3"),
+    *("inf", "Infinity", "1e999"),
     *("_1", "1_", "1__0", "1_.5", ".", "-", "e5", "1e", "1 2", "\u0661", "\x1c3", "\u200b3", "NA"),
 ]
-FILE_NAMES = ["", ".csv", "plain", "a.b.c", "a.csv", "a.txt", "../up.csv", "x=1/y%.csv", "\u00e9" * 300]
+FILE_NAMES = ["", ".csv", "plain", "a.b.c", "a.csv", "a.txt", "../up.csv", "x=1/y%.csv"]
+FILE_NAMES += ["\u00e9" * 300]
 
 HEADER = ",".join(LOAN_FEATURES.names)
 RECORD = "4200,900,135,360,1,Female,No,3+,Not Graduate,No,Rural"
@@ -68,13 +71,16 @@ def _training(rows: list[dict], rng: random.Random) -> None:
 
 
 def _incoming(rows: list[dict], rng: random.Random) -> None:
-    times = [datetime(2024, 12, 29, 23, 59, 59), datetime(2025, 1, 7, 9, 57, 53), datetime(2025, 5, 1)]
+    times = ["2024-12-29 23:59:59", "2025-01-07 09:57:53", "2025-05-01"]
+    times = [datetime.fromisoformat(time) for time in times]
     for no in range(300):
-        row = rng.choice(rows) | {"application_id": 10**9 + no, "branch_id": rng.choice([1, -5, 77])}
+        row = rng.choice(rows) | {"application_id": 10**9 + no}
+        row["branch_id"] = rng.choice([1, -5, 77])
         _scramble_features(row, rng)
         row |= {"sent_at": rng.choice(times), "loan_id": rng.choice([None, "", "L", "l", "L "])}
         rows += [row] * rng.choice([1, 1, 2, 30])
-    rows.append(dict.fromkeys(rows[0]) | {"application_id": -1, "branch_id": 0, "sent_at": times[2]})
+    blank = dict.fromkeys(rows[0])
+    rows.append(blank | {"application_id": -1, "branch_id": 0, "sent_at": times[2]})
 
 
 def _uploads(rows: list[dict], rng: random.Random) -> None:
@@ -95,7 +101,8 @@ def _records(rows: list[dict], rng: random.Random) -> None:
 
 def _forms(rows: list[dict], rng: random.Random) -> None:
     for no in range(200):
-        entry = rows[0] | {"entry_id": -no, rng.choice(LOAN_FEATURES.categoricals): rng.choice(WORDS)}
+        category = rng.choice(LOAN_FEATURES.categoricals)
+        entry = rows[0] | {"entry_id": -no, category: rng.choice(WORDS)}
         for name in rng.sample(LOAN_FEATURES.numerics, 2):
             entry[name] = rng.choice([None, *TYPED_NUMBERS])
         rows.append(entry)
@@ -106,7 +113,8 @@ def _bundles(rows: list[dict], rng: random.Random) -> None:
     """Two more bundles saved at one instant, with shuffled nodes and unusual thresholds."""
     complete = [row for row in rows if all(row.values()) and row["classifier"]["nodes"]]
     for bundle_id, original in zip((2, 1), reversed(complete)):
-        bundle = copy.deepcopy(original) | {"bundle_id": bundle_id, "saved_at": datetime(2025, 5, 1)}
+        bundle = copy.deepcopy(original)
+        bundle |= {"bundle_id": bundle_id, "saved_at": datetime(2025, 5, 1)}
         nodes = bundle["classifier"]["nodes"]
         rng.shuffle(nodes)
         for node in nodes:

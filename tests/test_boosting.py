@@ -57,7 +57,8 @@ def test_all_families_grow_the_brute_force_trees(training_sets, monkeypatch):
     fits = [Fit(each, fold) for each in settings for fold in training_sets.held_out]
     models = boosting.fit_boosting(training_sets, fits)
 
-    scored = training_sets.preprocessor.encode(training_sets.preprocessor.transform(training_sets.rows))
+    preprocessor = training_sets.preprocessor
+    scored = preprocessor.encode(preprocessor.transform(training_sets.rows))
     for no, fit in enumerate(fits):
         scored = models[fit].with_probability(scored, f"p{no}", F.lit(True))
     rows, bins = scored.toPandas(), find_bins(training_sets)
@@ -87,7 +88,7 @@ def test_a_stopped_fit_goes_on_from_its_saved_trees(training_sets, tmp_path, mon
         boosting.fit_boosting(training_sets, [fit], str(tmp_path))
     resumed = boosting.fit_boosting(training_sets, [fit], str(tmp_path))[fit]
     assert len(passes) == 10 + 4 * 2
-    assert [tree.tolist() for tree in resumed.trees] == [tree.tolist() for tree in uninterrupted.trees]
+    assert np.array_equal(np.concatenate(resumed.trees), np.concatenate(uninterrupted.trees))
 
     other_rows = training_sets.rows.withColumn("label", 1 - F.col("label"))
     boosting.fit_boosting(replace(training_sets, rows=other_rows), [fit], str(tmp_path))

@@ -30,11 +30,12 @@ def incoming(spark, awkward_dir):
     return read_table(spark, awkward_dir, "incoming_applications")
 
 
-def test_each_save_replaces_the_bundle_and_scores_exactly_alike(spark, by_family, incoming, tmp_path):
+def test_each_save_replaces_the_bundle_and_scores_alike(spark, by_family, incoming, tmp_path):
     for family in ("forest", "logistic", "depthwise"):
         bundles.save_bundle(spark, by_family[family], str(tmp_path))
         loaded = bundles.load_bundle(spark, str(tmp_path))
-        assert (loaded.features, loaded.preprocessor) == (LOAN_FEATURES, by_family[family].preprocessor)
+        assert loaded.features == LOAN_FEATURES
+        assert loaded.preprocessor == by_family[family].preprocessor
         assert_same_rows(score(incoming, loaded), score(incoming, by_family[family]), tolerance=0)
 
 

@@ -37,7 +37,11 @@ def test_types_are_inferred_past_na_tokens(spark, tmp_path):
     text = '\ufeffa,b.c,d,e\r\n1,3+,NA,1\r\nn/a,2," x,""y""",0\r\n 2.5 ,,,1'
     table = csv_files.read_csv(spark, write_files(tmp_path / "in", {"a.csv": text}), texts=["e"])
     assert table.dtypes == [("a", "double"), ("b.c", "string"), ("d", "string"), ("e", "string")]
-    assert tuples(table) == [(1.0, "3+", None, "1"), (None, "2", ' x,"y"', "0"), (2.5, None, None, "1")]
+    assert tuples(table) == [
+        (1.0, "3+", None, "1"),
+        (None, "2", ' x,"y"', "0"),
+        (2.5, None, None, "1"),
+    ]
 
 
 def test_a_folder_is_scored_file_by_file_and_a_rerun_replaces(spark, model_dir, tmp_path):
@@ -61,7 +65,8 @@ def test_a_folder_is_scored_file_by_file_and_a_rerun_replaces(spark, model_dir,
 
     second = {"july.csv": f"loan_id,{HEADER}\nL9,{RECORD}", "may + june.csv": '"'}
     assert predict("second", second) == {"may + june_predictions.csv": 2, "july_predictions.csv": 1}
-    header, record = read_only_file(tmp_path / "out/predictions/branch_id=0/file=july_predictions.csv")
+    july = tmp_path / "out/predictions/branch_id=0/file=july_predictions.csv"
+    header, record = read_only_file(july)
     assert header[-3:] == ["loan_id", "loan_status_pred", "probability_approved"]
     assert record[-3] == "L9"
 
@@ -69,7 +74,7 @@ def test_a_folder_is_scored_file_by_file_and_a_rerun_replaces(spark, model_dir,
 def test_nothing_is_written_without_a_bundle(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": f"{HEADER}\n{RECORD}"})
     with pytest.raises(MissingArtifactsError):
-        prediction_files.predict_folder(spark, folder, str(tmp_path / "none"), str(tmp_path / "out"))
+        prediction_files.predict_folder(spark, folder, f"{tmp_path}/none", f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
 
 
@@ -88,8 +93,10 @@ def test_accepted_uploads_come_back_with_their_own_columns(spark, awkward_dir, t
     assert len(list((tmp_path / "files").glob("upload_id=*"))) == accepted.ngroups
     for upload_id, records in accepted:
         header, *lines = read_only_file(tmp_path / f"files/upload_id={upload_id}")
-        assert header == [*records["input_columns"].iloc[0], "loan_status_pred", "probability_approved"]
-        assert [[f or None for f in line[:-2]] for line in lines] == list(map(list, records["input_fields"]))
+        assert header[:-2] == list(records["input_columns"].iloc[0])
+        assert header[-2:] == ["loan_status_pred", "probability_approved"]
+        fields = [[field or None for field in line[:-2]] for line in lines]
+        assert fields == list(map(list, records["input_fields"]))
         assert [float(line[-1]) for line in lines] == records["probability_approved"].tolist()
 
 

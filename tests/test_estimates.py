@@ -23,7 +23,8 @@ def large_dir(small_dir, tmp_path_factory) -> str:
         else:
             rows["applicant_income"] *= rng.lognormal(sigma=1e-4, size=n_rows)
             rows = rows.assign(branch_id=group, loan_id=rng.integers(0, 90_000, n_rows).astype(str))
-        rows.drop(columns="label", errors="ignore").to_parquet(folder / f"{name}.parquet", index=False)
+        rows = rows.drop(columns="label", errors="ignore")
+        rows.to_parquet(folder / f"{name}.parquet", index=False)
     return str(folder)
 
 
@@ -104,7 +105,7 @@ def test_auc(spark, data_dir):
 
 
 def test_roc_curve(spark, data_dir):
-    models = {key: rows for key, rows in models_of(data_dir).items() if rows["label"].nunique() == 2}
+    models = {key: own for key, own in models_of(data_dir).items() if own["label"].nunique() == 2}
     curves = evaluation.approx_roc_curve(spark, data_dir).toPandas().sort_values("fpr_percent")
     assert len(curves) == 101 * len(models)
     for key, curve in curves.groupby(list(evaluation.MODEL)):

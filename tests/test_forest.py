@@ -36,7 +36,8 @@ def test_each_split_is_the_best_cut_of_its_slot(training_sets, monkeypatch):
     fit = Fit(Forest(n_trees=2), 0)
     nodes = forest.fit_forests(training_sets, [fit])[fit].nodes.orderBy("node_no").collect()
     rows = training_sets.preprocessor.transform(training_sets.rows).toPandas()
-    x, label, bins = np.stack(rows["features"]).T, rows["label"].to_numpy(), find_bins(training_sets)
+    x, label = np.stack(rows["features"]).T, rows["label"].to_numpy()
+    bins = find_bins(training_sets)
 
     weights = {(tree_no, 0): np.stack(rows["copies"])[:, 0] for tree_no in range(2)}
     for node in nodes:
@@ -45,8 +46,10 @@ def test_each_split_is_the_best_cut_of_its_slot(training_sets, monkeypatch):
             assert node.leaf_value == pytest.approx(weight @ label / weight.sum())
             assert node.leaf_value in (0, 1) or node.node_no >= 2**30 - 1
             continue
-        cuts = x[node.slot] <= np.r_[node.threshold, bins.threshold[bins.slot == node.slot]][:, None]
-        gains = impurity(weight, label) - impurity(cuts * weight, label) - impurity(~cuts * weight, label)
+        thresholds = np.r_[node.threshold, bins.threshold[bins.slot == node.slot]]
+        cuts = x[node.slot] <= thresholds[:, None]
+        remaining = impurity(cuts * weight, label) + impurity(~cuts * weight, label)
+        gains = impurity(weight, label) - remaining
         assert [gains[0], gains.max()] == pytest.approx([node.gain] * 2, abs=1e-9)
         weights[node.tree_no, node.left_no] = weight * cuts[0]
         weights[node.tree_no, node.right_no] = weight * ~cuts[0]
@@ -62,7 +65,7 @@ def test_trees_differ_in_their_samples_and_slots(forests):
 def test_the_forest_is_the_same_wherever_it_was_grown(training_sets, forests):
     all_trunk = forest.fit_forests(training_sets, list(forests), subtree_rows=0)
     for fit in forests:
-        assert_same_rows(all_trunk[fit].nodes.drop("subtree_no"), forests[fit].nodes.drop("subtree_no"))
+        assert_same_rows(*[grown[fit].nodes.drop("subtree_no") for grown in (all_trunk, forests)])
 
 
 def test_a_smaller_fit_is_the_top_of_the_larger_one(forests):

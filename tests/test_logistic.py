@@ -62,7 +62,8 @@ def test_a_saved_model_scores_new_applications(spark, awkward_dir):
     incoming = read_frame(awkward_dir, "incoming_applications").sort_values("application_id")
     beta, _ = solve_logistic(vectors(rows, rows), rows["label"])
     expected = predict_logistic(beta, vectors(rows, incoming))
-    scored = training.retrain_save_and_score(spark, awkward_dir).orderBy("application_id").toPandas()
+    scored = training.retrain_save_and_score(spark, awkward_dir)
+    scored = scored.orderBy("application_id").toPandas()
     assert scored["probability_approved"].to_numpy() == pytest.approx(expected, rel=1e-6)
     assert ((scored["loan_status_pred"] == "Y") == (expected > 0.5)).all()
 

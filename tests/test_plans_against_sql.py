@@ -1,5 +1,9 @@
 """Every job with an exact result agrees with its SQL, on ordinary and on hostile tables."""
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from creditloom.plans import (
@@ -68,6 +72,7 @@ EXPECTED = {
     saved_models.score_as_of_sent_time: saved_models_sql.SCORE_AS_OF_SENT_TIME,
     intake.validate_uploads: intake_sql.VALIDATE_UPLOADS,
     intake.read_csv_uploads: intake_sql.READ_CSV_UPLOADS,
+    intake.preview_uploads: intake_sql.PREVIEW_UPLOADS,
     intake.infer_column_roles: intake_sql.INFER_COLUMN_ROLES,
     intake.parse_records: intake_sql.PARSE_RECORDS,
     intake.validate_fields: intake_sql.VALIDATE_FIELDS,
@@ -95,3 +100,27 @@ def test_job_agrees_with_sql(spark, request, job, tables):
     expected = run_sql(data_dir, EXPECTED[job])
     assert len(expected) > 0
     assert_same_rows(job(spark, data_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(awkward_dir, tmp_path_factory) -> str:
+    """Saved models, but no applications, requests or scores."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_dir).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    shutil.copy(f"{awkward_dir}/model_bundles.parquet", folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+def test_job_copes_with_empty_tables(spark, empty_dir, job):
+    fixed_sizes = {
+        profiling.profile_report: 12,
+        profiling.column_overview: 14,
+        profiling.correlation_matrix: 36,
+    }
+    result = job(spark, empty_dir)
+    if job in fixed_sizes:
+        assert len(result.collect()) == fixed_sizes[job]
+    else:
+        assert_same_rows(result, run_sql(empty_dir, EXPECTED[job]))

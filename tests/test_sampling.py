@@ -53,7 +53,8 @@ def test_draws_do_not_depend_on_storage(spark):
         return sampling.training_copies(rows, "key", folds, sizes, [1, None], balance=True)
 
     rows = classes(spark, 900, 200)
-    assert_same_rows(draw(rows.coalesce(1)), draw(rows.repartition(7).sortWithinPartitions(F.desc("key"))))
+    scattered = rows.repartition(7).sortWithinPartitions(F.desc("key"))
+    assert_same_rows(draw(rows.coalesce(1)), draw(scattered))
 
 
 @pytest.mark.parametrize(

@@ -68,7 +68,8 @@ def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, small_d
 def test_a_keyed_table_compacts_and_hides_unfinished_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
     columns = "key string, version int"
-    table = sinks.KeyedTable(spark, str(tmp_path), StructType.fromDDL(columns), ["key"], ["version"])
+    schema = StructType.fromDDL(columns)
+    table = sinks.KeyedTable(spark, str(tmp_path), schema, ["key"], ["version"])
     assert tuples(table.read()) == []
     batches = [[("a", 2), ("b", 1)], [("a", 1), ("c", 1), ("c", 3)], [("b", 2)]]
     for batch_id, rows in enumerate(batches):

@@ -81,7 +81,8 @@ def test_the_training_loss_falls_with_every_tree(spark, setup):
     start = -p * math.log(p) - (1 - p) * math.log(1 - p)
     assert losses["round_no"].tolist() == list(range(REGISTRY["depthwise"].untuned.n_trees + 1))
     assert losses.iloc[0].tolist() == pytest.approx([0, len(setup.rows), start, 0])
-    assert losses["log_loss"].is_monotonic_decreasing and losses["n_leaves"][1:].between(1, 64).all()
+    assert losses["log_loss"].is_monotonic_decreasing
+    assert losses["n_leaves"][1:].between(1, 64).all()
     assert losses["log_loss"].iloc[-1] < 0.8 * start
 
 

@@ -68,7 +68,7 @@ def test_training_from_csv_tunes_the_best_two_and_saves_the_winner(spark, tmp_pa
     def report(name: str) -> pd.DataFrame:
         return read_table(spark, f"{tmp_path}/report", name).toPandas()
 
-    sizes = {"column_profile": 3, "histograms": 30, "box_stats": 1, "correlations": 4, "grid_scores": 6}
+    sizes = dict(column_profile=3, histograms=30, box_stats=1, correlations=4, grid_scores=6)
     assert {name: len(report(name)) for name in sizes} == sizes
     assert report("confusion_matrices").set_index("family").sum(axis=1).tolist() == [600] * 3
     assert report("roc_curves").groupby("family")["tpr"].max().tolist() == [1, 1, 1]
@@ -94,7 +94,7 @@ def test_without_grids_or_numbers_the_best_untuned_model_wins(spark, tmp_path):
 
 def test_training_needs_the_target(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="Stays"):
-        train(spark, spark.createDataFrame(members(9, 4).drop(columns="Stays")), tmp_path, [LOGISTIC])
+        train(spark, spark.createDataFrame(members(9, 4)).drop("Stays"), tmp_path, [LOGISTIC])
 
 
 def test_command_line_from_training_to_prediction(spark, tmp_path, capsys):
@@ -114,7 +114,8 @@ def test_command_line_from_training_to_prediction(spark, tmp_path, capsys):
     _, printed = run("predict", "--model", model, "--row", "40", "--row", "forty")
     assert "%" in printed and "bad_number Age forty" in printed
     output = ["--output", str(tmp_path / "out"), "--id-column", "Member ID"]
-    assert "members_predictions.csv" in run("predict", "--model", model, "--files", source, *output)[1]
+    _, printed = run("predict", "--model", model, "--files", source, *output)
+    assert "members_predictions.csv" in printed
 
 
 def test_command_line_runs_a_ready_made_job(spark, small_dir, tmp_path):
