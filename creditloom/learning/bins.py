@@ -16,6 +16,8 @@ from creditloom.operators.preprocessor import Encoding
 
 MAX_BINS = 255
 
+_BINS_PER_PASS = 500_000
+
 
 class Bins:
     """The bins of encoded rows, given the ascending thresholds of each numeric feature.
@@ -37,6 +39,11 @@ class Bins:
         indicators = np.full(sum(encoding.vocabulary_sizes), 0.5)
         self.threshold = np.concatenate([*([*cuts, np.inf] for cuts in thresholds), indicators])
 
+    @property
+    def histograms_per_pass(self) -> int:
+        """How many nodes one pass should measure, to keep each task's result near 10 MB."""
+        return max(1, _BINS_PER_PASS // len(self.feature))
+
     @property
     def coder(self) -> Callable[[np.ndarray], np.ndarray]:
         """The function that turns encoded features into codes."""

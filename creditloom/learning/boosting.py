@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
@@ -26,7 +27,7 @@ from creditloom.learning.progress import Progress
 from creditloom.learning.trees import leaf_values, sigmoid
 
 # Between two updates of the cached margins, tasks walk the newest trees again in every pass.
-PASSES_PER_UPDATE = 16
+PASSES_PER_UPDATE = 6
 PASSES_PER_SAVE = 64
 
 # Scores that differ by less than this share count as equal.
@@ -47,6 +48,15 @@ class _Node:
     children: tuple["_Node", ...] = ()
 
 
+class _Question(NamedTuple):
+    """What a pass does for one model. It travels as a plain tuple, which pickles much faster."""
+
+    booster_no: int
+    set_no: int
+    uncached_trees: Sequence[np.ndarray]
+    router: np.ndarray
+
+
 class _Booster:
     """The trees of one model, and what the tree in the making needs to know next.
 
@@ -65,7 +75,12 @@ class _Booster:
     def is_finished(self) -> bool:
         return len(self.trees) >= self.settings.n_trees
 
-    def question(self) -> np.ndarray:
+    @property
+    def n_wanted(self) -> int:
+        """How many histograms the next pass must measure."""
+        return len(self._unmeasured) or 1
+
+    def router(self) -> np.ndarray:
         """A tree whose leaves hold the number of the histogram that their rows go to, or -1."""
         if self._root is None:
             return self.bins.tree([-1], [0])
@@ -73,7 +88,7 @@ class _Booster:
         return self._tree(lambda node, _: numbers.get(node, -1))
 
     def learn(self, measured: np.ndarray) -> None:
-        """Take the histograms that `question` asked for, and finish the tree if they suffice."""
+        """Take the histograms that `router` asked for, and finish the tree if they suffice."""
         if self._root is None:
             self._root = _Node(measured[0, :, : self.bins.widths[0]].sum(axis=1), 0, measured[0])
             self._find_cuts([self._root])
@@ -206,13 +221,15 @@ def _boost(
                 blocks.update(partial(_margins, intercepts, newest))
                 n_cached = [len(booster.trees) for booster in boosters]
                 newest = dict.fromkeys(active, ())
-            questions = [
-                (no, set_numbers[no], newest[no], booster.question())
-                for no, booster in active.items()
-            ]
-            answers = blocks.total(_gradient_histograms, bins.offsets, questions)
-            for booster, measured in zip(active.values(), answers):
-                booster.learn(measured)
+            # With very many bins the models take turns, so that a task's answer stays small.
+            questions, n_histograms = [], 0
+            for no, booster in active.items():
+                if n_histograms < bins.histograms_per_pass:
+                    questions.append(_Question(no, set_numbers[no], newest[no], booster.router()))
+                    n_histograms += booster.n_wanted
+            answers = blocks.total(_gradient_histograms, bins.offsets, list(map(tuple, questions)))
+            for question, measured in zip(questions, answers):
+                active[question.booster_no].learn(measured)
 
 
 def _smaller_child(parent: _Node) -> _Node:
@@ -234,14 +251,15 @@ def _plus_trees(margin: np.ndarray, trees: Sequence[np.ndarray], codes: np.ndarr
 
 
 def _gradient_histograms(block: Block, offsets: np.ndarray, questions: list) -> list[np.ndarray]:
+    """Per question, a block's gradients, Hessians and rows, summed by wanted node and bin."""
     answers = []
-    for no, set_no, newest, question in questions:
-        node = leaf_values(question, block.features)
+    for no, set_no, newest, router in questions:
+        node = leaf_values(router, block.features)
         rows = np.flatnonzero((node >= 0) & (block.copies[set_no] > 0))
         codes = block.features.take(rows, axis=1)
         p = sigmoid(_plus_trees(block.state[no][rows], newest, codes).astype(np.float64))
         copies = block.copies[set_no][rows].astype(np.float64)
         amounts = (copies * (p - block.label[rows]), copies * p * (1 - p), copies)
-        n_nodes = int(question["value"].max()) + 1
+        n_nodes = int(router["value"].max()) + 1
         answers.append(histograms(codes, offsets, node[rows].astype(np.intp), n_nodes, amounts))
     return answers

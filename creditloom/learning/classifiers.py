@@ -6,7 +6,7 @@ allows; otherwise rows are shuffled to the parts of the trees that they reach.
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import ClassVar
+from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,20 @@ MAX_BROADCAST_NODES = 8_000_000
 ROWS_PER_SUBTREE_TASK = 500_000
 
 
+class Classifier(Protocol):
+    """A trained model. Tree models have no `weights`, and other models no nodes."""
+
+    family: str
+    intercept: float
+    weights: tuple[float, ...]
+
+    def with_probability(self, rows: DataFrame, output: str, where: Column) -> DataFrame:
+        """Add the probability of label 1 to encoded rows that meet `where`, and null to others."""
+
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        """The nodes of the model's trees in their stored form."""
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Logistic regression, with one weight per slot."""
@@ -39,7 +53,6 @@ class LinearModel:
     objective: float | None = None
 
     def with_probability(self, rows: DataFrame, output: str, where: Column) -> DataFrame:
-        """Add the probability of label 1 to the rows that meet `where`, and null to the others."""
         weights = iter(f"{float(weight)!r}D" for weight in self.weights)
         names, n_numerics = self.encoding.columns, self.encoding.n_numerics
         terms = [f"{next(weights)} * {name}" for name in names[:n_numerics]]
@@ -64,7 +77,6 @@ class TreeEnsemble:
     trees: list[np.ndarray]
 
     def with_probability(self, rows: DataFrame, output: str, where: Column) -> DataFrame:
-        """Add the probability of label 1 to the rows that meet `where`, and null to the others."""
         trees = rows.sparkSession.sparkContext.broadcast(self.trees)
 
         @F.arrow_udf("double")
@@ -127,15 +139,17 @@ class StoredTrees:
     max_broadcast_nodes: int = MAX_BROADCAST_NODES
 
     @cached_property
-    def n_nodes(self) -> int:
-        return self.nodes.count()
+    def fits_broadcast(self) -> bool:
+        return self.nodes.count() <= self.max_broadcast_nodes
+
+    def collected(self) -> TreeEnsemble:
+        """The same trees in memory. Check `fits_broadcast` first."""
+        trees = trees_from_nodes(self.nodes.drop("subtree_no").toArrow(), self.encoding)
+        return TreeEnsemble(self.family, self.encoding, self.intercept, trees)
 
     def with_probability(self, rows: DataFrame, output: str, where: Column) -> DataFrame:
-        """Add the probability of label 1 to the rows that meet `where`, and null to the others."""
-        if self.n_nodes <= self.max_broadcast_nodes:
-            trees = trees_from_nodes(self.nodes.drop("subtree_no").toArrow(), self.encoding)
-            ensemble = TreeEnsemble(self.family, self.encoding, self.intercept, trees)
-            return ensemble.with_probability(rows, output, where)
+        if self.fits_broadcast:
+            return self.collected().with_probability(rows, output, where)
         columns = self.encoding.columns
         probability = _from_leaf_sum(self.family, self.intercept, F.sum("leaf"), F.count("*"))
         scored = (
@@ -204,9 +218,6 @@ class StoredTrees:
         )
 
 
-Classifier = LinearModel | TreeEnsemble | StoredTrees
-
-
 def _feature_matrix(columns) -> np.ndarray:
     return np.array([column.to_numpy() for column in columns], np.float64)
 

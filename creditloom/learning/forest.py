@@ -30,7 +30,6 @@ from creditloom.sources.storage import new_folder
 SUBTREE_ROWS = 2_000_000
 SUBTREE_SHARE = 0.5
 
-_CELLS_PER_PASS = 2_000_000
 _ROWS_PER_TASK = 2_000_000
 
 
@@ -109,7 +108,7 @@ def _grow_trunks(
 ) -> np.ndarray:
     """Split all nodes that weigh more than `limit`. Returns the nodes of all trees, by level."""
     chooser = CutChooser(bins, sampling.seed)
-    nodes_per_pass = max(1, _CELLS_PER_PASS // len(bins.feature))
+    nodes_per_pass = bins.histograms_per_pass
     trunk = new_level(np.arange(len(sampling.set_numbers) * sampling.n_trees), 0, -1, 0, 0)
     large = np.arange(len(trunk))
     while len(large):

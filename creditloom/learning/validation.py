@@ -1,6 +1,6 @@
 """Training any mix of models together, and measuring them on folds."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -24,11 +24,11 @@ Candidates = Mapping[tuple[str, int], Settings]
 MODEL = ("family", "candidate")
 
 
-def untuned(families: Sequence[Family]) -> Candidates:
+def untuned(families: Iterable[Family]) -> Candidates:
     return {(family.name, 0): family.untuned for family in families}
 
 
-def grids(families: Sequence[Family]) -> Candidates:
+def grids(families: Iterable[Family]) -> Candidates:
     return {
         (family.name, candidate): settings
         for family in families
@@ -37,7 +37,7 @@ def grids(families: Sequence[Family]) -> Candidates:
 
 
 def fit_models(
-    sets: TrainingSets, settings: Sequence[Settings], progress_dir: str | None = None
+    sets: TrainingSets, settings: Iterable[Settings], progress_dir: str | None = None
 ) -> dict[Fit, Classifier]:
     """Train every setting on every training set. Models of a kind share their passes.
 

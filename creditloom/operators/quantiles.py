@@ -9,6 +9,7 @@ data. Amounts of money take two scans at any table size, and an estimate usually
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 _CELLS_PER_LOG_UNIT = 1024
 _LARGEST_LOG = 48.0
 _SUBDIVISIONS = 8192
+_COLUMNS_PER_SCAN = 48
 
 
 @dataclass(frozen=True)
@@ -58,13 +60,21 @@ def summarize(
     shares: Sequence[float] = QUARTILES,
     rank_error: float = 0.0,
 ) -> list[Summary]:
-    """Summarise double expressions that are finite or null, all in the same scans.
+    """Summarise double expressions that are finite or null, many in the same scans.
 
     The quantile for share p is interpolated at position p * (n - 1) of the sorted values. With a
     `rank_error` it may be off by that share of the values; everything else is always exact.
     """
-    if not values:
-        return []
+    return [
+        summary
+        for some in batched(values, _COLUMNS_PER_SCAN)
+        for summary in _summarize_together(table, some, shares, rank_error)
+    ]
+
+
+def _summarize_together(
+    table: DataFrame, values: Sequence[Column], shares: Sequence[float], rank_error: float
+) -> list[Summary]:
     x = F.col("x")
     magnitude = F.least(F.log1p(F.abs(x)), F.lit(_LARGEST_LOG))
     logarithmic = F.floor(F.signum(x) * magnitude * _CELLS_PER_LOG_UNIT)

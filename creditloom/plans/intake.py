@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditloom.operators import typed_input, uploads
 from creditloom.schema import LOAN_FEATURES, LOAN_ID, FeatureColumns
 from creditloom.sources.bundles import current_bundle
-from creditloom.sources.storage import new_folder
+from creditloom.sources.storage import materialize, new_folder
 from creditloom.sources.tables import read_table, write_table
 
 
@@ -21,14 +21,14 @@ def read_csv_uploads(
 ) -> DataFrame:
     """The records of all readable uploads as one typed table, whatever the files' layouts.
 
-    Broken files do not stop the load; the table `load_report` marks them.
+    Broken files do not stop the load; the table `broken_files` lists them.
     """
     chunks = _chunks(spark, data_dir)
-    checked = uploads.check_uploads(chunks, LOAN_FEATURES).select(
-        "upload_id", "is_broken", "offsets"
-    )
-    report = write_table(checked, output_dir or new_folder(spark, "uploads"), "load_report")
-    records = uploads.read_records(chunks, report.where("NOT is_broken"), LOAN_FEATURES, [LOAN_ID])
+    checked = uploads.check_uploads(chunks, FeatureColumns())
+    files = materialize(checked.select("upload_id", "is_broken", "offsets"))
+    broken = files.where("is_broken").select("upload_id")
+    write_table(broken, output_dir or new_folder(spark, "uploads"), "broken_files")
+    records = uploads.read_records(chunks, files.where("NOT is_broken"), LOAN_FEATURES, [LOAN_ID])
     return records.select("upload_id", "record_no", LOAN_ID, *LOAN_FEATURES.names, "n_bad_numbers")
 
 
@@ -36,7 +36,7 @@ def preview_uploads(spark: SparkSession, data_dir: str, n_records: int = 10) ->
     """The first records of each readable upload, so that an office can see how it was read."""
     chunks = _chunks(spark, data_dir)
     first_chunks = F.filter("offsets", lambda offset: offset < n_records).alias("offsets")
-    readable = uploads.check_uploads(chunks, LOAN_FEATURES).where("NOT is_broken")
+    readable = uploads.check_uploads(chunks, FeatureColumns()).where("NOT is_broken")
     return (
         uploads.read_records(chunks, readable.select("upload_id", first_chunks), FeatureColumns())
         .where(F.col("record_no") <= n_records)

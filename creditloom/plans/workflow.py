@@ -1,6 +1,6 @@
 """The whole training job and its stages, for any table with a two-valued target."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.values import finite, label_of
 from creditloom.learning import validation
-from creditloom.learning.examples import Fit, prepare
+from creditloom.learning.classifiers import Classifier
+from creditloom.learning.examples import Fit, TrainingSets, prepare
 from creditloom.learning.families import REGISTRY, Family
 from creditloom.operators import metrics, profile, selection
 from creditloom.operators.importance import model_importances
@@ -173,7 +174,9 @@ def tune(
     return _contest(sets, models, candidates)
 
 
-def _contest(sets, models, candidates: validation.Candidates) -> Contest:
+def _contest(
+    sets: TrainingSets, models: Mapping[Fit, Classifier], candidates: validation.Candidates
+) -> Contest:
     bundles = {
         name: Bundle(sets.features, sets.preprocessor, models[Fit(settings)])
         for name, settings in candidates.items()

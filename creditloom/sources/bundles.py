@@ -174,7 +174,8 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
         classifier = LinearModel(encoding, model.intercept, tuple(model.weights))
     else:
         nodes = tables["classifier/nodes"]
-        classifier = StoredTrees(model.family, encoding, model.intercept, nodes)
+        stored = StoredTrees(model.family, encoding, model.intercept, nodes)
+        classifier = stored.collected() if stored.fits_broadcast else stored
     return Bundle(_feature_columns(names), preprocessor, classifier)
 
 

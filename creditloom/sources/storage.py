@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="creditloom-")
-    if not context.getCheckpointDir():
+    checkpoints = context.getCheckpointDir()
+    if not checkpoints or urlparse(folder).path.strip("./") not in checkpoints:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

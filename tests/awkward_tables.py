@@ -15,7 +15,8 @@ NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, 1e-300, 1e12, -
 WORDS = [
     *(None, "", " ", "NA", "null", "#hash", "Male ", "male", "a,b", 'say "hi"', '"', "back\\"),
     *("two\nlines", "old\rmac", "dos\r\nline", "\ttab"),
-    *("e\u0301", "\u00e9", "\uff5e", "\U0001f600"),
+    *("e\u0301", "\u00e9", "\uff5e", "\U0001f600", "\0", "a\0b", "\ufeffx", "\x85", "\u2028"),
+    "long " * 5000,
 ]
 TYPED_NUMBERS = [
     *("", " ", "nan", "-NaN", "+nan", "5.", ".5", "+1e3", "1E-2", "1_000", "1_0.0_1e0_1", "-0"),

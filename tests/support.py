@@ -1,6 +1,7 @@
 """Comparing results, and plain versions of what Spark computes."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -55,8 +56,11 @@ def vectors(training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
             spread = filled.std(ddof=0) if filled.nunique() > 1 else 1
             slots.append((rows[name].fillna(median) - filled.mean()) / spread)
     for name in LOAN_FEATURES.categoricals:
-        for category in sorted(training[name].dropna().unique()):
-            slots.append(rows[name].fillna(min(training[name].mode())) == category)
+        # Plain Python, because pandas compares text only up to a NUL character.
+        counts = Counter(training[name].dropna())
+        mode = max(sorted(counts), key=counts.get, default=None)
+        filled = [mode if value is None else value for value in rows[name]]
+        slots += [[value == category for value in filled] for category in sorted(counts)]
     return np.array(slots, float).T
 
 

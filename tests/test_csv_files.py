@@ -102,6 +102,6 @@ def test_accepted_uploads_come_back_with_their_own_columns(spark, awkward_dir, t
 
 def test_the_load_reports_broken_files(spark, awkward_dir, tmp_path):
     intake.read_csv_uploads(spark, awkward_dir, str(tmp_path))
-    reported = read_table(spark, str(tmp_path), "load_report").where("is_broken")
+    reported = read_table(spark, str(tmp_path), "broken_files")
     broken = intake.validate_uploads(spark, awkward_dir).where("status = 'broken'")
-    assert_same_rows(reported.select("upload_id"), broken.select("upload_id"))
+    assert_same_rows(reported, broken.select("upload_id"))

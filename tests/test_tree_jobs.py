@@ -34,10 +34,8 @@ class Setup:
         return auc(self.rows["label"], history.fillna(history.median())) + 0.08 * self.is_full_size
 
 
-@pytest.fixture(params=["few trees", pytest.param("full size", marks=pytest.mark.slow)])
-def setup(request, small_dir, medium_dir, monkeypatch) -> Setup:
-    if request.param == "full size":
-        return Setup(medium_dir, True)
+@pytest.fixture
+def few_trees(monkeypatch) -> None:
     for name in ("forest", "gradient", "depthwise", "leafwise"):
         divisor = 5 if name == "forest" else 50
         untuned, *grid = (
@@ -45,6 +43,13 @@ def setup(request, small_dir, medium_dir, monkeypatch) -> Setup:
             for settings in (REGISTRY[name].untuned, *REGISTRY[name].grid)
         )
         monkeypatch.setitem(REGISTRY, name, Family(untuned, tuple(grid)))
+
+
+@pytest.fixture(params=["few trees", pytest.param("full size", marks=pytest.mark.slow)])
+def setup(request, small_dir, medium_dir) -> Setup:
+    if request.param == "full size":
+        return Setup(medium_dir, True)
+    request.getfixturevalue("few_trees")
     return Setup(small_dir, False)
 
 
@@ -103,6 +108,12 @@ def test_all_families_are_compared_on_the_same_folds(spark, setup, tmp_path):
     assert {row.family: row.mean_auc for row in written} == pytest.approx(means.to_dict())
 
 
+def test_all_families_learn_from_hostile_rows(spark, awkward_dir, few_trees):
+    folds = training.compare_models(spark, awkward_dir).toPandas()
+    assert len(folds) == 25
+    assert folds.groupby("family")["roc_auc"].mean().min() > 0.55
+
+
 def test_in_sample_figures_agree_with_the_curves(spark, setup):
     figures = training.training_diagnostics(spark, setup.data_dir).toPandas().set_index("family")
     assert (figures[["tn", "fp", "fn", "tp"]].sum(axis=1) == len(setup.rows)).all()
