@@ -25,6 +25,9 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("creditloom")
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        # Over TCP, delayed acknowledgements stall many short Python tasks for 40 ms each.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
