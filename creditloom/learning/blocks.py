@@ -50,7 +50,7 @@ class Blocks:
             .coalesce(min(n_tasks, sets.rows.rdd.getNumPartitions()))
             .mapInArrow(partial(_pack, columns, convert), "block binary")
         )
-        self._spark = packed.sparkSession
+        self.spark = packed.sparkSession
         self._superseded: list[RDD] = []
         self._n_updates = 0
         self._pickled = cache(cloudpickle.dumps)
@@ -90,7 +90,7 @@ class Blocks:
                     yield from emit(pickle.loads(packed.as_buffer()))
 
         packed = self._blocks.map(lambda block: (pickle.dumps(block),))
-        return self._spark.createDataFrame(packed, "block binary").mapInArrow(emit_all, schema)
+        return self.spark.createDataFrame(packed, "block binary").mapInArrow(emit_all, schema)
 
     def _keep(self, blocks: RDD) -> None:
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
-from typing import NamedTuple
 
 import numpy as np
 
@@ -48,15 +47,6 @@ class _Node:
     children: tuple["_Node", ...] = ()
 
 
-class _Question(NamedTuple):
-    """What a pass does for one model. It travels as a plain tuple, which pickles much faster."""
-
-    booster_no: int
-    set_no: int
-    uncached_trees: Sequence[np.ndarray]
-    router: np.ndarray
-
-
 class _Booster:
     """The trees of one model, and what the tree in the making needs to know next.
 
@@ -65,8 +55,12 @@ class _Booster:
     gives the same tree in a pass per level.
     """
 
-    def __init__(self, settings: Boosting, bins: Bins, trees: list[np.ndarray]):
-        self.settings, self.bins, self.trees = settings, bins, trees
+    def __init__(self, sets: TrainingSets, fit: Fit, bins: Bins, trees: list[np.ndarray]):
+        self.settings: Boosting = fit.settings
+        self.bins, self.trees = bins, trees
+        self.set_no = sets.set_no(fit.held_out)
+        n_neg, n_pos = sets.training_sizes(fit.held_out)
+        self.intercept = math.log(n_pos / n_neg)
         self._root: _Node | None = None
         self._splits: set[_Node] = set()
         self._unmeasured: list[_Node] = []
@@ -183,31 +177,25 @@ def fit_boosting(
 
     by_length = sorted(fits, key=lambda fit: fit.settings.n_trees)
     longest = list({series_of(fit): fit for fit in by_length}.values())
-    class_sizes = [sets.training_sizes(fit.held_out) for fit in longest]
-    intercepts = [math.log(sizes.n_pos / sizes.n_neg) for sizes in class_sizes]
     progress = Progress(sets, longest, progress_dir) if progress_dir else None
-    bins, grown = (progress and progress.restore()) or (find_bins(sets), [[] for _ in longest])
-    boosters = [_Booster(fit.settings, bins, trees) for fit, trees in zip(longest, grown)]
-    set_numbers = [sets.set_no(fit.held_out) for fit in longest]
-    _boost(sets, bins, boosters, set_numbers, intercepts, progress)
+    saved = progress.restore() if progress else None
+    bins, grown = saved or (find_bins(sets), [[] for _ in longest])
+    boosters = {series_of(fit): _Booster(sets, fit, bins, own) for fit, own in zip(longest, grown)}
+    _boost(sets, bins, list(boosters.values()), progress)
 
     def model(fit: Fit) -> TreeEnsemble:
-        no = [series_of(each) for each in longest].index(series_of(fit))
-        trees = [bins.decoded(tree) for tree in boosters[no].trees[: fit.settings.n_trees]]
-        return TreeEnsemble(fit.settings.family, sets.preprocessor.encoding, intercepts[no], trees)
+        booster, encoding = boosters[series_of(fit)], sets.preprocessor.encoding
+        trees = [bins.decoded(tree) for tree in booster.trees[: fit.settings.n_trees]]
+        return TreeEnsemble(fit.settings.family, encoding, booster.intercept, trees)
 
     return {fit: model(fit) for fit in fits}
 
 
 def _boost(
-    sets: TrainingSets,
-    bins: Bins,
-    boosters: list[_Booster],
-    set_numbers: list[int],
-    intercepts: list[float],
-    progress: Progress | None,
+    sets: TrainingSets, bins: Bins, boosters: list[_Booster], progress: Progress | None
 ) -> None:
     """Pass over the rows until every booster has all its trees."""
+    intercepts = [booster.intercept for booster in boosters]
     n_cached = [0] * len(boosters)
     with Blocks(sets, len(boosters), bins.coder) as blocks:
         for pass_no in count():
@@ -222,14 +210,14 @@ def _boost(
                 n_cached = [len(booster.trees) for booster in boosters]
                 newest = dict.fromkeys(active, ())
             # With very many bins the models take turns, so that a task's answer stays small.
-            questions, n_histograms = [], 0
+            asked, questions = [], []
             for no, booster in active.items():
-                if n_histograms < bins.histograms_per_pass:
-                    questions.append(_Question(no, set_numbers[no], newest[no], booster.router()))
-                    n_histograms += booster.n_wanted
-            answers = blocks.total(_gradient_histograms, bins.offsets, list(map(tuple, questions)))
-            for question, measured in zip(questions, answers):
-                active[question.booster_no].learn(measured)
+                if sum(each.n_wanted for each in asked) < bins.histograms_per_pass:
+                    asked.append(booster)
+                    questions.append((no, booster.set_no, newest[no], booster.router()))
+            answers = blocks.total(_gradient_histograms, bins.offsets, questions)
+            for booster, measured in zip(asked, answers):
+                booster.learn(measured)
 
 
 def _smaller_child(parent: _Node) -> _Node:

@@ -5,7 +5,8 @@ allows; otherwise rows are shuffled to the parts of the trees that they reach.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import batched
 from typing import ClassVar, Protocol
 
 import numpy as np
@@ -199,10 +200,15 @@ class StoredTrees:
                 "leaf_value": F.col("subtree_no").cast("double"),
             }
         )
-        # Training keeps trunks within the broadcast limit.
-        trunks = vectors.sparkSession.sparkContext.broadcast(
-            trees_from_nodes(trunk.toArrow(), self.encoding)
-        )
+        # Trunks are broadcast, as many at a time as the limit allows.
+        sizes = dict(trunk.groupBy("tree_no").count().collect())
+        at_a_time = max(1, self.max_broadcast_nodes // max(sizes.values()))
+        groups = batched(sorted(sizes), at_a_time)
+        return reduce(DataFrame.union, [self._route(vectors, trunk, list(some)) for some in groups])
+
+    def _route(self, vectors: DataFrame, trunk: DataFrame, tree_numbers: list[int]) -> DataFrame:
+        nodes = trunk.where(F.col("tree_no").between(tree_numbers[0], tree_numbers[-1])).toArrow()
+        trunks = vectors.sparkSession.sparkContext.broadcast(trees_from_nodes(nodes, self.encoding))
 
         @F.arrow_udf("array<int>")
         def subtrees(*columns: pa.Array) -> pa.Array:
@@ -211,7 +217,6 @@ class StoredTrees:
             offsets = np.arange(0, reached.size + 1, reached.shape[1], dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, reached.astype(np.int32).ravel())
 
-        tree_numbers = sorted(row.tree_no for row in trunk.where("node_no = 0").collect())
         reached = F.posexplode(subtrees(*self.encoding.columns)).alias("tree_no", "subtree_no")
         return vectors.select("*", reached).withColumn(
             "tree_no", F.get(F.lit(tree_numbers), "tree_no")

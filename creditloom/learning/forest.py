@@ -8,6 +8,7 @@ subtree. The nodes are written to a table and never need to fit in one process.
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -18,18 +19,20 @@ from pyspark.sql import functions as F
 from creditloom.learning import subtrees
 from creditloom.learning.bins import Bins, find_bins, histograms
 from creditloom.learning.blocks import Block, Blocks
-from creditloom.learning.classifiers import MAX_BROADCAST_NODES, StoredTrees
+from creditloom.learning.classifiers import StoredTrees
 from creditloom.learning.examples import Fit, TrainingSets
 from creditloom.learning.families import Forest
 from creditloom.learning.gini import CutChooser, children, may_split, new_level
-from creditloom.learning.subtrees import parcels
 from creditloom.learning.trees import leaf_values
 from creditloom.sources.storage import new_folder
 
 # A subtree has at most this many rows, and at most this share of its training set.
 SUBTREE_ROWS = 2_000_000
 SUBTREE_SHARE = 0.5
+# About this many trunk nodes are in memory at once.
+TRUNK_NODES = 1_000_000
 
+_TRUNK_NODES_PER_SUBTREE = 6
 _ROWS_PER_TASK = 2_000_000
 
 
@@ -55,25 +58,22 @@ def fit_forests(
     n_trees = max(fit.settings.n_trees for fit in fits)
     max_depth = max(fit.settings.max_depth for fit in fits)
     sampling = _Sampling([sets.set_no(fold) for fold in held_out], n_trees, sets.folds.seed)
-    smallest_set = min(sum(sets.training_sizes(fold)) for fold in held_out)
-    bins = find_bins(sets)
-
-    path = new_folder(spark, "forest")
-    with Blocks(sets, len(held_out) * n_trees, bins.coder) as blocks:
-        limit = min(subtree_rows, SUBTREE_SHARE * smallest_set, subtrees.MAX_WEIGHT - 1)
-        trunk = _grow_trunks(blocks, bins, sampling, max_depth, limit)
-        unfinished = (trunk["cut_bin"] < 0) & may_split(trunk, max_depth)
-        # A large node without a cut has identical rows throughout, and stays a leaf.
-        unfinished &= trunk["weight"] <= limit
-        finished = pa.Table.from_batches([subtrees.node_batch(trunk[~unfinished], bins)])
-        nodes = spark.createDataFrame(finished, subtrees.GROWN_COLUMNS).coalesce(1)
-        if unfinished.any():
-            rest = _grow_subtrees(blocks, bins, sampling, max_depth, trunk, unfinished)
-            nodes = nodes.union(rest)
-        nodes = nodes.withColumns(
-            {"forest_no": F.expr(f"int(tree div {n_trees})"), "tree_no": F.col("tree") % n_trees}
-        ).drop("tree")
-        nodes.write.partitionBy("forest_no").parquet(path)
+    n_rows = max(sum(sets.training_sizes(fold)) for fold in held_out)
+    limit = min(subtree_rows, SUBTREE_SHARE * n_rows, subtrees.MAX_WEIGHT - 1)
+    trunk_size = min(_TRUNK_NODES_PER_SUBTREE * n_rows / max(limit, 1), 2 ** (max_depth + 1))
+    trees = range(len(held_out) * n_trees)
+    bins, path = find_bins(sets), new_folder(spark, "forest")
+
+    with Blocks(sets, len(trees), bins.coder) as blocks:
+        # Trees are independent, so the larger their trunks are, the fewer grow at a time.
+        for some in batched(trees, max(1, int(TRUNK_NODES // trunk_size))):
+            nodes = _grow_trees(blocks, bins, sampling, some, max_depth, limit)
+            nodes = nodes.selectExpr(
+                "* EXCEPT (tree)",
+                f"tree % {n_trees} AS tree_no",
+                f"int(tree div {n_trees}) AS forest_no",
+            )
+            nodes.write.mode("append").partitionBy("forest_no").parquet(path)
     grown = spark.read.schema(nodes.schema).parquet(path)
 
     def model(fit: Fit) -> StoredTrees:
@@ -103,13 +103,37 @@ def _pruned(grown: DataFrame, settings: Forest) -> DataFrame:
     )
 
 
+def _grow_trees(
+    blocks: Blocks,
+    bins: Bins,
+    sampling: _Sampling,
+    trees: Sequence[int],
+    max_depth: int,
+    limit: float,
+) -> DataFrame:
+    """All nodes of some trees. Nodes that weigh at most `limit` are finished by single tasks."""
+    trunk = _grow_trunks(blocks, bins, sampling, trees, max_depth, limit)
+    # A heavier node without a cut has identical rows throughout, and stays a leaf.
+    unfinished = (trunk["cut_bin"] < 0) & may_split(trunk, max_depth) & (trunk["weight"] <= limit)
+    finished = pa.Table.from_batches([subtrees.node_batch(trunk[~unfinished], bins)])
+    nodes = blocks.spark.createDataFrame(finished, subtrees.GROWN_COLUMNS).coalesce(1)
+    if not unfinished.any():
+        return nodes
+    return nodes.union(_grow_subtrees(blocks, bins, sampling, max_depth, trunk, unfinished))
+
+
 def _grow_trunks(
-    blocks: Blocks, bins: Bins, sampling: _Sampling, max_depth: int, limit: float
+    blocks: Blocks,
+    bins: Bins,
+    sampling: _Sampling,
+    trees: Sequence[int],
+    max_depth: int,
+    limit: float,
 ) -> np.ndarray:
     """Split all nodes that weigh more than `limit`. Returns the nodes of all trees, by level."""
     chooser = CutChooser(bins, sampling.seed)
     nodes_per_pass = bins.histograms_per_pass
-    trunk = new_level(np.arange(len(sampling.set_numbers) * sampling.n_trees), 0, -1, 0, 0)
+    trunk = new_level(trees, node_no=0, subtree_no=-1, weight=0, positive=0)
     large = np.arange(len(trunk))
     while len(large):
         for batch in np.split(large, range(nodes_per_pass, len(large), nodes_per_pass)):
@@ -124,8 +148,6 @@ def _grow_trunks(
         level = children(trunk[large])
         large = len(trunk) + np.flatnonzero(may_split(level, max_depth) & (level["weight"] > limit))
         trunk = np.concatenate([trunk, level])
-        if len(trunk) > MAX_BROADCAST_NODES:
-            raise ValueError("The forests outgrow their trunks: lower max_depth or n_trees")
     return trunk
 
 
@@ -187,11 +209,11 @@ def _grow_subtrees(
             rows, leaf, weight = _sampled_rows(sampling, block, tree, router)
             sample = records.take(rows)
             sample["weight"] = weight
-            yield parcels(tree, node_numbers, leaf, sample)
+            yield subtrees.parcels(tree, node_numbers, leaf, sample)
 
     sent = blocks.flat_map(send, subtrees.PARCEL_COLUMNS)
     n_tasks = max(
-        2 * sent.sparkSession.sparkContext.defaultParallelism,
+        2 * blocks.spark.sparkContext.defaultParallelism,
         math.ceil(trunk["weight"][unfinished].sum() / _ROWS_PER_TASK),
     )
     grow = partial(subtrees.grow, bins, sampling.seed, max_depth)

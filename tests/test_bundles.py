@@ -66,7 +66,8 @@ def test_a_table_without_a_complete_bundle_names_what_is_missing(table):
 
 def test_trees_beyond_the_size_limit_stay_in_the_table(table, incoming):
     (large,) = bundles.complete_bundles(table, last=1, max_nodes=10)
-    large = replace(large, classifier=replace(large.classifier, max_broadcast_nodes=10))
+    large = replace(large, classifier=replace(large.classifier, max_broadcast_nodes=60))
+    assert not large.classifier.fits_broadcast
     assert_same_rows(score(incoming, large), score(incoming, bundles.current_bundle(table)))
 
 

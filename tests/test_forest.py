@@ -62,7 +62,8 @@ def test_trees_differ_in_their_samples_and_slots(forests):
     assert len({root.slot for root in roots}) > 3
 
 
-def test_the_forest_is_the_same_wherever_it_was_grown(training_sets, forests):
+def test_the_forest_is_the_same_wherever_it_was_grown(training_sets, forests, monkeypatch):
+    monkeypatch.setattr(forest, "TRUNK_NODES", 120_000)
     all_trunk = forest.fit_forests(training_sets, list(forests), subtree_rows=0)
     for fit in forests:
         assert_same_rows(*[grown[fit].nodes.drop("subtree_no") for grown in (all_trunk, forests)])
@@ -77,7 +78,8 @@ def test_a_smaller_fit_is_the_top_of_the_larger_one(forests):
 @pytest.mark.parametrize("fit", [DEEP, SHALLOW], ids=["deep", "shallow"])
 def test_a_forest_too_large_to_broadcast_scores_alike(training_sets, forests, fit, monkeypatch):
     monkeypatch.setattr(classifiers, "ROWS_PER_SUBTREE_TASK", 150)
-    shuffled = replace(forests[fit], max_broadcast_nodes=0)
+    shuffled = replace(forests[fit], max_broadcast_nodes=45)
+    assert not shuffled.fits_broadcast
     assert_same_rows(score(training_sets, shuffled), score(training_sets, forests[fit]))
 
 

@@ -1,4 +1,4 @@
-"""The jobs that train trees, judged by held-out accuracy.
+"""The jobs that train trees, measured by held-out accuracy.
 
 They run with a few trees by default. `pytest -m slow` runs them at their full size, on more rows
 and against a higher bar.
@@ -114,6 +114,19 @@ def test_all_families_learn_from_hostile_rows(spark, awkward_dir, few_trees):
     assert folds.groupby("family")["roc_auc"].mean().min() > 0.55
 
 
+def test_jobs_accept_other_families_than_their_default(spark, awkward_dir, few_trees, tmp_path):
+    scored = training.fit_classifier(spark, awkward_dir, family="forest").toPandas()
+    assert scored["probability_approved"].between(0, 1).all()
+    assert (scored.groupby("application_id")["probability_approved"].nunique() == 1).all()
+
+    out_of_fold = training.cross_validate(spark, awkward_dir, family="gradient").toPandas()
+    assert auc(out_of_fold["label"], out_of_fold["probability"]) > 0.6
+
+    grid = training.grid_search_trees(spark, awkward_dir, str(tmp_path), "leafwise").toPandas()
+    assert len(grid) == 4 and grid["mean_auc"].min() > 0.6
+    assert load_bundle(spark, str(tmp_path)).classifier.family == "leafwise"
+
+
 def test_in_sample_figures_agree_with_the_curves(spark, setup):
     figures = training.training_diagnostics(spark, setup.data_dir).toPandas().set_index("family")
     assert (figures[["tn", "fp", "fn", "tp"]].sum(axis=1) == len(setup.rows)).all()
