@@ -35,6 +35,9 @@ _STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    if options.command is _jobs:
+        _jobs()
+        return 0
     try:
         options.command(get_spark(), options)
     except (MissingArtifactsError, ValueError) as error:
@@ -155,7 +158,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
         job.start().awaitTermination()
 
 
-def _jobs(spark: SparkSession, options: argparse.Namespace) -> None:
+def _jobs() -> None:
     """list the ready-made jobs"""
     for name, job in ready_made_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")

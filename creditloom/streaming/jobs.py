@@ -5,9 +5,11 @@ where it stopped, without losing or doubling a row. Rows may be arbitrarily late
 watermark; state is kept on disk by RocksDB.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -75,7 +77,8 @@ def answer_records(records: DataFrame, bundle: Bundle, folder: str) -> StreamJob
     The result holds the rows of both tables.
     """
     spark, is_valid = records.sparkSession, F.isnull("error")
-    parsed = parse_records(records.dropDuplicates(["record_id"]), "record_text", bundle.features)
+    lines = _first_deliveries(records.select("record_id", "record_text"), "record_id")
+    parsed = parse_records(lines, "record_text", bundle.features)
     scored = score(parsed, bundle, is_valid).withColumn("verdict", verdict(F.col(PROBABILITY)))
     answer_columns = ["record_id", PREDICTION, PROBABILITY, "verdict"]
     error_columns = ["record_id", "record_text", "error", "error_field", "error_value"]
@@ -145,10 +148,11 @@ def latest_decisions(applications: DataFrame, bundle: Bundle, folder: str) -> St
 
 def daily_approvals(applications: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
     """Keep counts of scored and approved applications per office and day, each application once."""
+    scored = score(applications, bundle).select(
+        "application_id", "branch_id", F.to_date("sent_at").alias("sent_day"), PROBABILITY
+    )
     totals = (
-        score(applications, bundle)
-        .select("application_id", "branch_id", F.to_date("sent_at").alias("sent_day"), PROBABILITY)
-        .dropDuplicates(["application_id"])
+        _first_deliveries(scored, "application_id")
         .groupBy("branch_id", "sent_day")
         .agg(
             F.count("*").alias("n_applications"),
@@ -173,6 +177,20 @@ def running_metrics(scored: DataFrame, by: Sequence[str], folder: str) -> Stream
     return _upserting(metrics, folder, "metrics", by)
 
 
+def _first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """The stream without the rows whose key has been seen before.
+
+    Spark shuffles every row to the task that holds its key's state. Copies are therefore thinned
+    out where they are read, so that one endlessly redelivered row cannot flood that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def _upserting(
     rows: DataFrame, folder: str, name: str, key: Sequence[str], order: Sequence[str] = ()
 ) -> StreamJob:

@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from creditloom.operators.profile import estimate_distinct
 from creditloom.plans import evaluation, features, profiling
 from creditloom.schema import LOAN_FEATURES
-from tests.support import auc, read_frame
+from creditloom.sources.tables import local_table
+from tests.support import auc, read_frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +95,11 @@ def test_vocabulary_sizes(spark, data_dir):
         assert row.n_distinct == pytest.approx(incoming[row.column_name].nunique(), rel=0.03)
 
 
+def test_an_empty_table_has_empty_vocabularies(spark):
+    empty = local_table(spark, [], "a string, b string")
+    assert tuples(estimate_distinct(empty, ["a", "b"])) == [("a", 0, 0), ("b", 0, 0)]
+
+
 def test_auc(spark, data_dir):
     models = models_of(data_dir)
     rows = evaluation.approx_roc_auc(spark, data_dir).collect()
