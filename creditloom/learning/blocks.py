@@ -9,6 +9,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from functools import cache, partial, reduce
+from operator import add
 from types import SimpleNamespace
 
 import numpy as np
@@ -53,7 +54,8 @@ class Blocks:
         self.spark = packed.sparkSession
         self._superseded: list[RDD] = []
         self._n_updates = 0
-        self._pickled = cache(cloudpickle.dumps)
+        # The code of a pass is pickled once; only its arguments change.
+        self._pickled = cache(lambda measure: cloudpickle.dumps(partial(_subtotal, measure)))
         self._keep(packed.rdd.map(lambda row: pickle.loads(row.block)))
         self._depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), FAN_IN)))
 
@@ -66,12 +68,12 @@ class Blocks:
 
     def total(self, measure: Callable[..., list[np.ndarray]], *arguments) -> list[np.ndarray]:
         """One pass: the sum over all blocks of each array from `measure(block, *arguments)`."""
-        subtotal = partial(_subtotal, self._pickled(measure), arguments)
+        subtotal = partial(_call_pickled, self._pickled(measure), arguments)
         subtotals = self._blocks.mapPartitions(subtotal)
         if self._depth == 1:
-            totals = reduce(_add, subtotals.collect())
+            totals = [reduce(add, parts) for parts in zip(*map(_expanded, subtotals.collect()))]
         else:
-            totals = subtotals.treeReduce(_add, self._depth)
+            totals = _expanded(subtotals.treeReduce(_add, self._depth))
         self._release()
         return totals
 
@@ -132,17 +134,37 @@ def _updated(next_state: Callable[[Block], dict], block: Block) -> Block:
     return Block(**(vars(block) | {"state": next_state(block)}))
 
 
-def _subtotal(pickled: bytes, arguments: tuple, blocks: Iterator[Block]) -> Iterator[list]:
+def _call_pickled(function: bytes, *arguments):
+    return pickle.loads(function)(*arguments)
+
+
+def _subtotal(measure: Callable, arguments: tuple, blocks: Iterator[Block]) -> Iterator[tuple]:
     # A worker collects garbage after every task, and going through the objects of the imported
     # libraries takes longer than a small pass. Frozen once, they are left alone.
     if len(gc.get_objects()) > _MANY_OBJECTS:
         gc.freeze()
-    measure = pickle.loads(pickled)
-    measured = (measure(block, *arguments) for block in blocks)
-    first = next(measured, None)
-    if first is not None:
-        yield reduce(_add, measured, first)
+    sums = None
+    for block in blocks:
+        measured = measure(block, *arguments)
+        sums = measured if sums is None else list(map(add, sums, measured))
+    if sums is not None:
+        yield _compacted(sums)
+
+
+def _compacted(arrays: list[np.ndarray]) -> tuple:
+    """Arrays without their zeros, for the journey. The histogram of a small node is mostly zero."""
+    values = np.concatenate(arrays, axis=None)
+    is_set = values != 0
+    return [array.shape for array in arrays], np.packbits(is_set), values.compress(is_set)
+
+
+def _expanded(compact: tuple) -> list[np.ndarray]:
+    shapes, is_set, set_values = compact
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
+    values = np.zeros(ends[-1])
+    values[np.flatnonzero(np.unpackbits(is_set).view(bool))] = set_values
+    return [part.reshape(shape) for part, shape in zip(np.split(values, ends), shapes)]
 
 
-def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-    return [a + b for a, b in zip(left, right)]
+def _add(left: tuple, right: tuple) -> tuple:
+    return _compacted(list(map(add, _expanded(left), _expanded(right))))
