@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _COMMIT_MARK = "_COMMITTED"
 
 
@@ -38,6 +39,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Workspace:
+    """The intermediate tables of one job, in a new folder that is removed when the job ends.
+
+    Use it as a context manager, and `materialize` whatever must outlive it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        file_system, location = _locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and return them as a table, safe from a lost executor.
+
+        Unlike a checkpoint, a table can be read by column and has a known size. Spark broadcasts it
+        only if that size is small, and otherwise splits the hot keys of a join with it.
+        """
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.options(**COMPACT_PARQUET).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
