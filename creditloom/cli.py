@@ -123,8 +123,9 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     bundle = load_bundle(spark, options.model)
     print(f"family: {bundle.classifier.family}")
     print(f"feature order: {', '.join(bundle.features.names)}")
-    for feature, categories in bundle.preprocessor.vocabularies.items():
-        print(f"{feature}: {list(categories)}")
+    for encoder in bundle.preprocessor.categoricals:
+        first = [row.category for row in encoder.table(spark).orderBy("index").head(PREVIEW_ROWS)]
+        print(f"{encoder.feature} ({encoder.size} categories): {first}")
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:

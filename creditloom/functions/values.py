@@ -30,6 +30,11 @@ def text_array(values: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def number_array(values: Iterable[float]) -> Column:
+    """`text_array` for doubles."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
+
+
 def row_array(rows: Iterable[Sequence], columns: str) -> Column:
     """Rows of columns and constants as an array of structs, for `inline` to unfold."""
     row_type = f"struct<{columns}>"

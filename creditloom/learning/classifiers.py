@@ -6,7 +6,7 @@ allows; otherwise rows are shuffled to the parts of the trees that they reach.
 
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import batched
+from itertools import batched, islice
 from typing import ClassVar, Protocol
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.values import number_array
 from creditloom.learning.trees import (
     NODE_COLUMNS,
     leaf_values,
@@ -54,13 +55,12 @@ class LinearModel:
     objective: float | None = None
 
     def with_probability(self, rows: DataFrame, output: str, where: Column) -> DataFrame:
-        weights = iter(f"{float(weight)!r}D" for weight in self.weights)
+        weights, margin = iter(self.weights), F.lit(float(self.intercept))
         names, n_numerics = self.encoding.columns, self.encoding.n_numerics
-        terms = [f"{next(weights)} * {name}" for name in names[:n_numerics]]
+        for name in names[:n_numerics]:
+            margin += F.col(name) * float(next(weights))
         for name, size in zip(names[n_numerics:], self.encoding.vocabulary_sizes):
-            choices = ", ".join(next(weights) for _ in range(size))
-            terms.append(f"array(0D, {choices})[{name} + 1]")
-        margin = F.expr(" + ".join([f"{float(self.intercept)!r}D", *terms]))
+            margin += number_array([0.0, *islice(weights, size)])[F.col(name) + 1]
         return rows.withColumn(output, F.when(where, _sigmoid(margin)))
 
     def node_table(self, spark: SparkSession) -> DataFrame:

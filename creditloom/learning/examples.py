@@ -118,7 +118,7 @@ def _prepare(
         return materialize(counted.repartition(width, named(key)).sortWithinPartitions(named(key)))
 
     def sets(stored: DataFrame, preprocessor: Preprocessor, own: Sequence) -> TrainingSets:
-        if not preprocessor.slots:
+        if not preprocessor.features:
             raise ValueError("The table has no numeric or text feature with a value")
         return TrainingSets(
             stored, key, features, preprocessor, folds, tuple(own), sizes, resampled

@@ -6,7 +6,7 @@ condition that selects its training rows, and is known by its position, `subset`
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, replace
 from itertools import batched
 from typing import NamedTuple
@@ -15,26 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.values import finite, text_array
-from creditloom.operators.preprocessor import CategoryEncoding, NumericScaling, Preprocessor
+from creditloom.operators.preprocessor import (
+    SHORT_VOCABULARY,
+    CategoryEncoding,
+    NumericScaling,
+    Preprocessor,
+)
 from creditloom.operators.quantiles import Summary, summarize
-from creditloom.operators.ranges import numbered, with_sorted_ranges
+from creditloom.operators.ranges import first_rows, numbered, with_sorted_ranges
 from creditloom.operators.reshape import categories_by_feature, numbers_by_feature
 from creditloom.schema import FeatureColumns
 from creditloom.session import concurrently
-from creditloom.sources.tables import local_table
-
-# Vocabularies become constants of a query plan, so their total size is checked first.
-MAX_CATEGORIES = 50_000
-
-
-class VocabularyTooLargeError(ValueError):
-    """The categorical features have too many values to give each an indicator."""
-
-    def __init__(self, limit: int):
-        super().__init__(
-            f"The categorical features have more than {limit:,} values together. Leave out "
-            "id-like and free-text columns; estimate_distinct finds them."
-        )
+from creditloom.sources.storage import new_folder
+from creditloom.sources.tables import local_table, write_table
 
 
 class PreprocessorTables(NamedTuple):
@@ -162,40 +155,50 @@ def fit_preprocessor_tables(
 
 
 def fit_preprocessors(
-    table: DataFrame,
-    features: FeatureColumns,
-    subsets: Sequence[Column] | None,
-    max_categories: int = MAX_CATEGORIES,
+    table: DataFrame, features: FeatureColumns, subsets: Sequence[Column] | None
 ) -> list[Preprocessor]:
-    """Fit a preprocessor per subset, ready to apply."""
+    """Fit a preprocessor per subset, ready to apply.
+
+    Only each feature's commonest categories are collected. They hold its mode, and tell whether its
+    vocabulary is a short one.
+    """
     counts = category_counts(table, features.categoricals, subsets)
-    scalings, counted = concurrently(
+    by_use = [F.desc("n_rows"), "category"]
+    scalings, leading = concurrently(
         table.sparkSession,
         lambda: fit_scalings(table, features.numerics, subsets),
-        counts.limit(max_categories * len(subsets or [None]) + 1).collect,
+        first_rows(counts, ["subset", "feature"], by_use, SHORT_VOCABULARY + 1).collect,
     )
-    vocabularies = [defaultdict(dict) for _ in scalings]
-    for row in counted:
-        vocabularies[row.subset][row.feature][row.category] = row.n_rows
-    if any(sum(map(len, found.values())) > max_categories for found in vocabularies):
-        raise VocabularyTooLargeError(max_categories)
+    commonest = defaultdict(list)
+    for row in sorted(leading, key=lambda row: row.row_no):
+        commonest[row.subset, row.feature].append(row.category)
 
-    def encoders(found: dict[str, dict[str, int]]) -> Iterator[CategoryEncoding]:
-        for name in features.categoricals:
-            if categories := tuple(sorted(found[name])):
-                yield CategoryEncoding(name, max(categories, key=found[name].get), categories)
+    def encoder(subset: int, name: str) -> CategoryEncoding:
+        found = commonest[subset, name]
+        if len(found) <= SHORT_VOCABULARY:
+            return CategoryEncoding(name, found[0], len(found), tuple(sorted(found)))
+        stored = store_vocabulary(counts.where((F.col("subset") == subset) & (F.col("feature") == name)))
+        return CategoryEncoding(name, found[0], stored.count(), stored)
 
     return [
-        Preprocessor(numerics, tuple(encoders(found)))
-        for numerics, found in zip(scalings, vocabularies)
+        Preprocessor(
+            numerics,
+            tuple(encoder(subset, name) for name in features.categoricals if commonest[subset, name]),
+        )
+        for subset, numerics in enumerate(scalings)
     ]
 
 
-def fit_preprocessor(
-    table: DataFrame, features: FeatureColumns, max_categories: int = MAX_CATEGORIES
-) -> Preprocessor:
+def fit_preprocessor(table: DataFrame, features: FeatureColumns) -> Preprocessor:
     """Fit a preprocessor on all rows of the table."""
-    return fit_preprocessors(table, features, None, max_categories)[0]
+    return fit_preprocessors(table, features, None)[0]
+
+
+def store_vocabulary(categories: DataFrame, order: str = "category") -> DataFrame:
+    """One feature's `category` and `index`, as a table in the shared folder whose size Spark knows."""
+    placed = numbered(with_sorted_ranges(categories, [order]), [], [order], "place")
+    indexed = placed.select("category", (F.col("place") - 1).cast("int").alias("index"))
+    return write_table(indexed, new_folder(categories.sparkSession, "vocabulary"), "categories")
 
 
 def _feature_no(features: FeatureColumns) -> Column:

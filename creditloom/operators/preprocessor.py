@@ -1,18 +1,24 @@
 """A fitted preprocessor and what it does to rows: fill, scale and encode.
 
-Everything here is a projection with the fitted values as constants, so it needs no shuffle and
-works on streams. `creditloom.operators.fitting` learns the values.
+Scalings and short vocabularies are constants of a projection. A longer vocabulary stays in a table
+and is joined, so it may have any size. `creditloom.operators.fitting` learns the values.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.values import finite, named, text_array
 from creditloom.schema import require_columns
+from creditloom.sources.tables import local_table
+
+# Up to this many categories, going through a constant list is faster than a join.
+SHORT_VOCABULARY = 64
 
 
 @dataclass(frozen=True)
@@ -24,38 +30,40 @@ class NumericScaling:
     center: float
     spread: float
 
+    def filled(self) -> Column:
+        return F.coalesce(finite(self.feature), F.lit(self.fill_value))
+
     def scaled(self) -> Column:
-        filled = F.coalesce(finite(self.feature), F.lit(self.fill_value))
-        return (filled - self.center) / self.spread
+        return (self.filled() - self.center) / self.spread
 
 
 @dataclass(frozen=True)
 class CategoryEncoding:
-    """Fills a categorical feature with its training mode and looks it up in the vocabulary."""
+    """Fills a categorical feature with its training mode and looks it up in the vocabulary.
+
+    `categories` lists a short vocabulary. A longer one is a table of `category` and `index`.
+    """
 
     feature: str
     fill_category: str
-    categories: tuple[str, ...]
-
-    def index(self) -> Column:
-        """The value's place among the categories, from 0, or -1 if it is unknown."""
-        filled = F.coalesce(named(self.feature).cast("string"), F.lit(self.fill_category))
-        return (F.array_position(text_array(self.categories), filled) - 1).cast("int")
-
-    def indicators(self) -> Column:
-        """A 0 or 1 per category; all zeros for an unknown value."""
-        return one_hot(self.index(), len(self.categories), "int")
-
-
-class Slot(NamedTuple):
-    """One position of the feature vector. Numeric features have no category."""
+    size: int
+    categories: tuple[str, ...] | DataFrame
 
-    feature: str
-    category: str | None
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Each `category` with its `index`, which counts from 0."""
+        if isinstance(self.categories, DataFrame):
+            return self.categories
+        return local_table(spark, zip(self.categories, range(self.size)), "category string, index int")
 
-    @property
-    def name(self) -> str:
-        return self.feature if self.category is None else f"{self.feature}_{self.category}"
+    def look_up(self, rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
+        """The rows, perhaps with a working column `name`, and each one's index; -1 if unknown."""
+        filled = F.coalesce(named(self.feature).cast("string"), F.lit(self.fill_category))
+        if not isinstance(self.categories, DataFrame):
+            return rows, (F.array_position(text_array(self.categories), filled) - 1).cast("int")
+        # Spark broadcasts the table if its size allows, and otherwise splits the hot categories.
+        entries = self.categories.select(F.struct("category", "index").alias(name))
+        joined = rows.join(entries, filled == F.col(name)["category"], "left")
+        return joined, F.coalesce(F.col(name)["index"], F.lit(-1))
 
 
 class Encoding(NamedTuple):
@@ -89,26 +97,37 @@ class Preprocessor:
     categoricals: tuple[CategoryEncoding, ...] = ()
 
     @property
-    def slots(self) -> list[Slot]:
-        return [Slot(scaling.feature, None) for scaling in self.numerics] + [
-            Slot(encoder.feature, category)
-            for encoder in self.categoricals
-            for category in encoder.categories
-        ]
-
-    @property
-    def vocabularies(self) -> dict[str, tuple[str, ...]]:
-        return {encoder.feature: encoder.categories for encoder in self.categoricals}
+    def features(self) -> list[str]:
+        """The name of the feature behind each column of `encoding`."""
+        return [each.feature for each in self.numerics + self.categoricals]
 
     @property
     def encoding(self) -> Encoding:
-        return Encoding(len(self.numerics), tuple(len(e.categories) for e in self.categoricals))
+        return Encoding(len(self.numerics), tuple(encoder.size for encoder in self.categoricals))
+
+    def slot_names(self, spark: SparkSession) -> DataFrame:
+        """Each `slot` of the feature vector with its `slot_name`."""
+        numerics = enumerate(scaling.feature for scaling in self.numerics)
+        first_slots = accumulate(self.encoding.vocabulary_sizes, initial=len(self.numerics))
+        indicators = [
+            each.table(spark).select(F.col("index") + first, F.concat(F.lit(f"{each.feature}_"), "category"))
+            for each, first in zip(self.categoricals, first_slots)
+        ]
+        return reduce(DataFrame.union, indicators, local_table(spark, numerics, "slot int, slot_name string"))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the columns of `encoding`."""
-        require_columns(rows, [each.feature for each in self.numerics + self.categoricals])
-        values = [s.scaled() for s in self.numerics] + [e.index() for e in self.categoricals]
-        return rows.withColumns(dict(zip(self.encoding.columns, values)))
+        require_columns(rows, self.features)
+        columns = self.encoding.columns
+        values = dict(zip(columns, [scaling.scaled() for scaling in self.numerics]))
+        for name, encoder in zip(columns[len(self.numerics) :], self.categoricals):
+            rows, values[name] = encoder.look_up(rows, name)
+        return rows.withColumns(values)
+
+    def unknown_values(self, names: Sequence[str]) -> dict[str, Column]:
+        """For each named feature of encoded rows, whether its value is present but no category."""
+        columns = dict(zip(self.features, map(F.col, self.encoding.columns)))
+        return {name: named(name).isNotNull() & (columns.get(name, F.lit(-1)) < 0) for name in names}
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the full vector as `features`, and `n_unknown`, the count of unknown categories."""
@@ -144,8 +163,3 @@ def impute(
     filled = {name: F.coalesce(value, F.lit(fills.get(name))) for name, value in values.items()}
     n_filled = sum([values[name].isNull().cast("int") for name in fills], F.lit(0))
     return rows.withColumns(filled | {"n_filled": n_filled})
-
-
-def is_unknown(value: Column, categories: Sequence[str]) -> Column:
-    """Whether a value is present but not among the categories."""
-    return value.isNotNull() & ~F.array_contains(text_array(categories), value)

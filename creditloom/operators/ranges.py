@@ -101,3 +101,14 @@ def numbered(
     """Number each group's rows from 1, as a bigint. The ranges must ascend with `order`."""
     counted = running_totals(ranged.withColumn("_row", F.lit(1)), by, order, ["_row"])
     return counted.withColumnRenamed("_row_upto", name).drop("_row", "_row_total", RANGE)
+
+
+def first_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int
+) -> DataFrame:
+    """The first `n` rows of each group, numbered by `row_no`.
+
+    Spark applies the limit in every task before it shuffles, so a large group costs no more.
+    """
+    row_no = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("row_no", row_no).where(F.col("row_no") <= n)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.values import finite, named
 from creditloom.learning.examples import labelled
-from creditloom.operators import fitting
-from creditloom.operators.preprocessor import impute, is_unknown
+from creditloom.operators import fitting, preprocessor
+from creditloom.operators.preprocessor import impute
 from creditloom.operators.quantiles import summarize
 from creditloom.operators.reshape import categories_by_feature
 from creditloom.operators.sampling import ORDERED_FOLDS, assign_folds
@@ -97,8 +97,9 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     training = read_table(spark, data_dir, "loan_applications")
     fitted = fitting.fit_preprocessor(training, FeatureColumns(categoricals=CATEGORICALS))
     indicators = dict.fromkeys(CATEGORICALS, F.array().cast("array<int>"))
-    indicators |= {encoder.feature: encoder.indicators() for encoder in fitted.categoricals}
-    incoming = read_table(spark, data_dir, "incoming_applications")
+    for encoder, index in zip(fitted.categoricals, fitted.encoding.columns):
+        indicators[encoder.feature] = preprocessor.one_hot(F.col(index), encoder.size, "int")
+    incoming = fitted.encode(read_table(spark, data_dir, "incoming_applications"))
     return incoming.withColumns(indicators).select("application_id", *CATEGORICALS)
 
 
@@ -131,9 +132,10 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming category values that the current bundle silently encodes as all zeros."""
-    known = current_bundle(read_table(spark, data_dir, "model_bundles")).preprocessor.vocabularies
-    unseen = read_table(spark, data_dir, "incoming_applications").withColumns(
-        {n: F.when(is_unknown(named(n), known.get(n, ())), named(n)) for n in CATEGORICALS}
+    fitted = current_bundle(read_table(spark, data_dir, "model_bundles")).preprocessor
+    is_unknown = fitted.unknown_values(CATEGORICALS)
+    unseen = fitted.encode(read_table(spark, data_dir, "incoming_applications")).withColumns(
+        {name: F.when(is_unknown[name], named(name)) for name in CATEGORICALS}
     )
     return (
         categories_by_feature(unseen, CATEGORICALS, ["branch_id", "sent_at"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.values import names_where
 from creditloom.operators import typed_input, uploads
 from creditloom.schema import LOAN_FEATURES, LOAN_ID, FeatureColumns
 from creditloom.sources.bundles import current_bundle
@@ -59,10 +60,11 @@ def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form entries with all their bad numbers, and all categories unknown to the current model."""
-    known = current_bundle(read_table(spark, data_dir, "model_bundles")).preprocessor.vocabularies
+    fitted = current_bundle(read_table(spark, data_dir, "model_bundles")).preprocessor
+    entries = read_table(spark, data_dir, "form_entries")
     return (
-        typed_input.parse_form_entries(read_table(spark, data_dir, "form_entries"), LOAN_FEATURES)
-        .withColumn("unknown_fields", typed_input.unknown_fields(LOAN_FEATURES.categoricals, known))
+        fitted.encode(typed_input.parse_form_entries(entries, LOAN_FEATURES))
+        .withColumn("unknown_fields", names_where(fitted.unknown_values(LOAN_FEATURES.categoricals)))
         .withColumn("is_valid", F.isnull("invalid_fields") & F.isnull("unknown_fields"))
         .select("entry_id", "is_valid", "invalid_fields", "unknown_fields", *LOAN_FEATURES.names)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators import scoring, typed_input, uploads
+from creditloom.operators.ranges import first_rows
 from creditloom.operators.scoring import PREDICTION, PROBABILITY
 from creditloom.schema import LOAN_ID
 from creditloom.sources import csv_files
@@ -55,7 +56,7 @@ def predict_files(
     place = ["branch_id", "output_name"]
     output_name = uploads.output_name(F.col("file_name"))
     named = checked.where(accepted).withColumn("output_name", output_name)
-    latest = scoring.first_rows(named, place, [F.desc("sent_at"), F.desc("upload_id")], 1)
+    latest = first_rows(named, place, [F.desc("sent_at"), F.desc("upload_id")], 1)
     records = uploads.read_records(
         chunks, latest.select("upload_id", "offsets", *place), bundle.features, [id_column]
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.decisions import is_approved, percentage_text, verdict
 from creditloom.operators import scoring, typed_input, uploads
+from creditloom.operators.ranges import first_rows
 from creditloom.operators.scoring import PREDICTION, PROBABILITY
 from creditloom.plans.prediction_files import predict_files
 from creditloom.schema import LOAN_ID
@@ -29,7 +30,7 @@ def preview_results(spark: SparkSession, data_dir: str, n_rows: int = 20) -> Dat
     """Each office's first applications with their predictions. Only those rows are scored."""
     bundle = _current(spark, data_dir)
     incoming = read_table(spark, data_dir, "incoming_applications")
-    first = scoring.first_rows(incoming, ["branch_id"], ["sent_at", "application_id"], n_rows)
+    first = first_rows(incoming, ["branch_id"], ["sent_at", "application_id"], n_rows)
     return scoring.score(first, bundle).select(
         "branch_id", "row_no", "application_id", LOAN_ID, PREDICTION, PROBABILITY
     )

@@ -9,10 +9,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.values import names_where
@@ -25,8 +26,13 @@ from creditloom.learning.classifiers import (
 )
 from creditloom.learning.mllib import MllibClassifier
 from creditloom.learning.trees import NODE_COLUMNS, trees_from_nodes
-from creditloom.operators.fitting import MAX_CATEGORIES, PreprocessorTables, VocabularyTooLargeError
-from creditloom.operators.preprocessor import CategoryEncoding, NumericScaling, Preprocessor
+from creditloom.operators.fitting import PreprocessorTables, store_vocabulary
+from creditloom.operators.preprocessor import (
+    SHORT_VOCABULARY,
+    CategoryEncoding,
+    NumericScaling,
+    Preprocessor,
+)
 from creditloom.schema import FeatureColumns
 from creditloom.session import concurrently
 from creditloom.sources import storage
@@ -103,28 +109,43 @@ def complete_bundles(
 ) -> list[Bundle]:
     """The complete bundles of a table, or only the `last` ones, oldest first.
 
-    The trees of a classifier with more than `max_nodes` nodes are left in the table.
+    At most `max_nodes` nodes are collected in all. The trees of the bundles beyond that, the largest
+    ones, are left in the table, and so are long vocabularies.
     """
     nodes = F.col("classifier.nodes")
     chosen = bundles.where(is_complete()) if last is None else _newest_first(bundles).limit(last)
+    most_nodes = max_nodes // last if last else _largest_affordable(chosen, max_nodes)
+
+    def shortened(encoder: Column) -> Column:
+        size = F.array_size(encoder["categories"])
+        short = F.when(size <= SHORT_VOCABULARY, encoder["categories"])
+        return encoder.withField("size", size).withField("categories", short)
+
     rows = chosen.select(
         "bundle_id",
         "saved_at",
         "feature_columns",
-        "preprocessor",
+        "preprocessor.numerics",
+        F.transform("preprocessor.categoricals", shortened).alias("categoricals"),
         "classifier.family",
         "classifier.intercept",
         "classifier.weights",
-        F.when(F.array_size(nodes) <= max_nodes, nodes).alias("nodes"),
+        F.when(F.array_size(nodes) <= most_nodes, nodes).alias("nodes"),
     ).toArrow()
 
     def bundle(row: dict, small_nodes: pa.ListScalar) -> Bundle:
+        stored = bundles.where(F.col("bundle_id") == row["bundle_id"])
+
+        def encoder(no: int, categories: list[str] | None, **described) -> CategoryEncoding:
+            if categories is not None:
+                return CategoryEncoding(**described, categories=tuple(categories))
+            listed = F.posexplode(F.col("preprocessor.categoricals")[no]["categories"])
+            vocabulary = store_vocabulary(stored.select(listed.alias("no", "category")), order="no")
+            return CategoryEncoding(**described, categories=vocabulary)
+
         preprocessor = Preprocessor(
-            tuple(NumericScaling(**scaling) for scaling in row["preprocessor"]["numerics"]),
-            tuple(
-                CategoryEncoding(each["feature"], each["fill_category"], tuple(each["categories"]))
-                for each in row["preprocessor"]["categoricals"]
-            ),
+            tuple(NumericScaling(**scaling) for scaling in row["numerics"]),
+            tuple(encoder(no, **each) for no, each in enumerate(row["categoricals"])),
         )
         family, encoding, intercept = row["family"], preprocessor.encoding, row["intercept"]
         if family == LinearModel.family:
@@ -133,8 +154,8 @@ def complete_bundles(
             trees = trees_from_nodes(pa.Table.from_struct_array(small_nodes.values), encoding)
             classifier = TreeEnsemble(family, encoding, intercept, trees)
         else:
-            own = bundles.where(F.col("bundle_id") == row["bundle_id"]).select(F.inline(nodes))
-            classifier = StoredTrees(family, encoding, intercept, _in_subtrees(own))
+            own = _in_subtrees(stored.select(F.inline(nodes)))
+            classifier = StoredTrees(family, encoding, intercept, own)
         features = _feature_columns(row["feature_columns"])
         return Bundle(features, preprocessor, classifier, row["bundle_id"], row["saved_at"])
 
@@ -205,6 +226,16 @@ def _newest_first(bundles: DataFrame) -> DataFrame:
     return bundles.where(is_complete()).orderBy(F.desc("saved_at"), F.desc("bundle_id"))
 
 
+def _largest_affordable(bundles: DataFrame, max_nodes: int) -> int:
+    """The greatest size such that all bundles up to that size have at most `max_nodes` together."""
+    sizes = bundles.groupBy(F.zeroifnull(F.array_size("classifier.nodes.node_no"))).count().collect()
+    for size, n_bundles in sorted(sizes):
+        max_nodes -= size * n_bundles
+        if max_nodes < 0:
+            return size - 1
+    return max((size for size, _ in sizes), default=0)
+
+
 def _feature_columns(names: Mapping) -> FeatureColumns:
     return FeatureColumns(tuple(names["numerics"]), tuple(names["categoricals"]))
 
@@ -262,38 +293,42 @@ def _open_version(
 
 def _preprocessor_tables(spark: SparkSession, preprocessor: Preprocessor) -> PreprocessorTables:
     features = [("numeric", *astuple(scaling), None, None) for scaling in preprocessor.numerics]
-    categories = []
+    short, long = [], []
     for each in preprocessor.categoricals:
-        if list(each.categories) != sorted(each.categories):
-            raise ValueError(f"The categories of {each.feature} must ascend by code point")
-        size = len(each.categories)
-        features.append(("categorical", each.feature, None, None, None, each.fill_category, size))
-        categories += [(each.feature, category) for category in each.categories]
+        features.append(("categorical", each.feature, None, None, None, each.fill_category, each.size))
+        if isinstance(each.categories, DataFrame):
+            long.append(each.categories.select(F.lit(each.feature), "category", "index"))
+        else:
+            short += [(each.feature, category, no) for no, category in enumerate(each.categories)]
     numbered = [(no, *feature) for no, feature in enumerate(features, 1)]
+    categories = local_table(spark, short, _TABLES["preprocessor/categories"]).coalesce(1)
     return PreprocessorTables(
         local_table(spark, numbered, _TABLES["preprocessor/features"]).coalesce(1),
-        local_table(spark, categories, _TABLES["preprocessor/categories"]).coalesce(1),
+        reduce(DataFrame.union, long, categories),
     )
 
 
 def _collect_preprocessor(tables: Mapping[str, DataFrame]) -> Preprocessor:
     features = sorted(tables["preprocessor/features"].collect(), key=lambda row: row.feature_no)
-    if sum(row.n_categories or 0 for row in features) > MAX_CATEGORIES:
-        raise VocabularyTooLargeError(MAX_CATEGORIES)
-    categories = sorted(tables["preprocessor/categories"].collect())
+    categoricals = [row for row in features if row.feature_role == "categorical"]
+    short = [row.feature for row in categoricals if row.n_categories <= SHORT_VOCABULARY]
+    # Categories that were saved without an index stand in code point order.
+    order = F.struct(F.zeroifnull("index"), "category").alias("order")
+    categories = tables["preprocessor/categories"].select(order, "feature", "category")
+    listed = sorted(categories.where(F.col("feature").isin(short)).collect())
+
+    def encoder(row: Row) -> CategoryEncoding:
+        if row.feature in short:
+            vocabulary = tuple(each.category for each in listed if each.feature == row.feature)
+        else:
+            vocabulary = store_vocabulary(categories.where(F.col("feature") == row.feature), "order")
+        return CategoryEncoding(row.feature, row.fill_category, row.n_categories, vocabulary)
+
     return Preprocessor(
         tuple(
             NumericScaling(row.feature, row.fill_value, row.center, row.spread)
             for row in features
             if row.feature_role == "numeric"
         ),
-        tuple(
-            CategoryEncoding(
-                row.feature,
-                row.fill_category,
-                tuple(category for feature, category in categories if feature == row.feature),
-            )
-            for row in features
-            if row.feature_role == "categorical"
-        ),
+        tuple(map(encoder, categoricals)),
     )

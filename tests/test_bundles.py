@@ -6,13 +6,18 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.learning.examples import prepare
+from creditloom.learning.families import Boosting, Forest, Logistic
+from creditloom.learning.validation import fit_models
 from creditloom.operators import fitting
+from creditloom.operators.importance import model_importances
+from creditloom.operators.sampling import UNSPLIT
 from creditloom.operators.scoring import score
-from creditloom.schema import LOAN_FEATURES, FeatureColumns, MissingColumnsError
+from creditloom.schema import LOAN_FEATURES, LOAN_LAYOUT, MissingColumnsError
 from creditloom.sources import bundles, storage
 from creditloom.sources.bundles import MissingArtifactsError
-from creditloom.sources.tables import read_table
-from tests.support import assert_same_rows
+from creditloom.sources.tables import local_table, read_table
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +90,48 @@ def test_a_preprocessor_saved_as_tables_loads_as_fitted(spark, awkward_dir, tmp_
     assert loaded == fitting.fit_preprocessor(training, LOAN_FEATURES)
 
 
-def test_an_id_like_feature_is_refused_before_it_is_collected(incoming):
-    with pytest.raises(fitting.VocabularyTooLargeError):
-        fitting.fit_preprocessor(incoming, FeatureColumns(categoricals=("loan_id",)), 100)
+def test_sixty_thousand_categories_are_encoded_trained_on_saved_and_scored(spark, tmp_path):
+    # A third of the rows share one street. The others have one each, and even ones are approved.
+    table = spark.range(90_000).selectExpr(
+        "id AS row_id",
+        "double(id % 7) AS age",
+        "format_string('s%05d', least(id, 59999)) AS street",
+        "if(least(id, 59999) % 2 = 0, 'Y', 'N') AS loan_status",
+    )
+    sets = prepare(table, LOAN_LAYOUT, UNSPLIT, [None], balance=False)
+    assert sets.encoded().where("_x1 != least(row_id, 59999)").isEmpty()
+    streets = [(1.0, street) for street in ("s00010", "s00011", "s59999", None, "elsewhere")]
+    new = local_table(spark, streets, "age double, street string")
+
+    settings = [Logistic(c=10), Boosting("depthwise", n_trees=1, max_depth=1), Forest(2, 2)]
+    for classifier in reversed(fit_models(sets, settings).values()):
+        trained = bundles.Bundle(sets.features, sets.preprocessor, classifier)
+        assert score(new, trained).where("probability_approved BETWEEN 0 AND 1").count() == 5
+    bundles.save_bundle(spark, trained, str(tmp_path))
+    loaded = bundles.load_bundle(spark, str(tmp_path))
+    assert_same_rows(score(new, loaded), score(new, trained), tolerance=0)
+    decided = dict(tuples(score(new, loaded).select("street", "loan_status_pred")))
+    assert [decided[street] for _, street in streets[:4]] == ["Y", "N", "N", "N"]
+
+    ones = F.array_position(F.slice("features", 2, 60_000), 1.0)
+    vectors = loaded.preprocessor.transform(new).select(ones, F.size("features"))
+    assert sorted(tuples(vectors)) == [(place, 60_001) for place in (0, 11, 12, 60_000, 60_000)]
+    assert model_importances(spark, loaded, n=1).first().slot_name == "street_s59999"
+
+
+def test_vocabularies_left_in_the_bundle_table_score_alike(table, incoming, monkeypatch):
+    expected = score(incoming, bundles.current_bundle(table))
+    monkeypatch.setattr(bundles, "SHORT_VOCABULARY", 3)
+    joined = bundles.current_bundle(table)
+    assert not all(isinstance(each.categories, tuple) for each in joined.preprocessor.categoricals)
+    assert_same_rows(score(incoming, joined), expected)
+
+
+def test_the_limit_on_collected_nodes_holds_for_all_bundles_together(table):
+    def collected(max_nodes: int) -> list[int]:
+        models = [each.classifier for each in bundles.complete_bundles(table, max_nodes=max_nodes)]
+        return [sum(map(len, getattr(model, "trees", ()))) for model in models]
+
+    sizes = collected(10**9)
+    limited = collected(sum(sizes) - 1)
+    assert len(limited) == len(sizes) and 0 < sum(limited) < sum(sizes)
