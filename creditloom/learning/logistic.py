@@ -1,129 +1,179 @@
 """Regularised logistic regression by Newton's method, for many models in the same passes.
 
-Each pass sums the loss, gradient and Hessian of every unfinished model. About seven passes reach
-the minimum to rounding error, however ill-conditioned the collinear indicators make the problem.
-A Hessian grows with the square of the slots, so wide vectors go to MLlib's quasi-Newton solver.
+Each Newton step is solved by conjugate gradients, whose products with the Hessian take a pass over
+the category indexes. Neither the indicators nor the Hessian are ever formed, so the cost per row does
+not depend on the vocabularies.
+
+The preconditioner pools each feature's categories into a bounded number of groups. It uses the exact
+Hessian between groups, which captures the collinear indicators, and the diagonal within them. Where
+every category is a group of its own, that is the Hessian itself and a step needs no further pass.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Generator, Sequence
+from itertools import combinations, islice
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import functions as F
 
 from creditloom.learning.blocks import Block, Blocks
 from creditloom.learning.classifiers import LinearModel
 from creditloom.learning.examples import Fit, TrainingSets
 from creditloom.learning.families import Logistic
-from creditloom.learning.mllib import weighted_vectors
 from creditloom.learning.trees import sigmoid
+from creditloom.operators.preprocessor import Encoding
 
-NEWTON_SLOTS = 256
+CATEGORY_GROUPS = 192
 MAX_PASSES = 1000
 # A model is finished when its next step promises less than this share of the objective.
 TOLERANCE = 1e-12
 
-
-class _Descent:
-    """The search for one model's coefficients: its weights, followed by the intercept."""
-
-    def __init__(self, settings: Logistic, n_slots: int):
-        self.c = settings.c
-        self.penalized = np.append(np.ones(n_slots), settings.penalize_intercept)
-        self.coefficients = np.zeros(n_slots + 1)
-        self.step = np.zeros(n_slots + 1)
-        self.objective = np.inf
-        self.converged = False
-
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Take a Newton step, or take back half of the last one if it overshot."""
-        objective = self.c * loss + self.penalized @ self.coefficients**2 / 2
-        if objective > self.objective * (1 + TOLERANCE):
-            self.step /= 2
-            self.coefficients = self.coefficients + self.step
-            return
-        slope = self.c * gradient + self.penalized * self.coefficients
-        self.step = np.linalg.solve(self.c * hessian + np.diag(self.penalized), slope)
-        self.coefficients = self.coefficients - self.step
-        self.objective = float(objective)
-        self.converged = slope @ self.step < TOLERANCE * objective
-
-
-def fit_logistic(
-    sets: TrainingSets, fits: Sequence[Fit], newton_slots: int = NEWTON_SLOTS
-) -> dict[Fit, LinearModel]:
-    """Minimise each fit's objective on its training set."""
-    encoding = sets.preprocessor.encoding
-    if encoding.n_slots > newton_slots:
-        return {fit: _fit_wide(sets, fit) for fit in fits}
-    descents = {fit: _Descent(fit.settings, encoding.n_slots) for fit in fits}
+# Conjugate gradients stop when the squared residual has shrunk to this share.
+_FORCING = 1e-2
+_COEFFICIENTS_PER_PASS = 2_000_000
+
+# A solver asks for the derivatives at some coefficients or, given a direction too, for the Hessian's
+# product with it, and is sent the sums over all rows.
+Question = tuple[np.ndarray, np.ndarray | None]
+Solver = Generator[Question, list[np.ndarray], LinearModel]
+
+
+class _Design:
+    """The coefficients of encoded rows: the intercept, the numbers, then each feature's categories."""
+
+    def __init__(self, encoding: Encoding):
+        self.encoding, self.n_dense = encoding, 1 + encoding.n_numerics
+        sizes = np.array(encoding.vocabulary_sizes, int)
+        fitting = [n for n in range(1, CATEGORY_GROUPS) if sizes.clip(max=n).sum() <= CATEGORY_GROUPS]
+        self.n_groups = sizes.clip(max=max(fitting, default=1))
+        self.slots, self.groups = self._spans(sizes), self._spans(self.n_groups)
+        pooled = [own.start + np.arange(size) % n for own, size, n in zip(self.groups, sizes, self.n_groups)]
+        self.group_of = np.concatenate([np.arange(self.n_dense), *pooled])
+        self.width, self.pooled_width = len(self.group_of), self.group_of.max() + 1
+
+    def _spans(self, sizes: np.ndarray) -> list[slice]:
+        ends = self.n_dense + np.cumsum(sizes)
+        return [slice(end - size, end) for size, end in zip(sizes, ends)]
+
+
+class _Rows:
+    """A block as a design matrix whose indicator columns are given by their indexes."""
+
+    def __init__(self, block: Block, design: _Design):
+        self._design = design
+        numbers, indexes = np.split(block.features, [design.encoding.n_numerics])
+        self._dense = np.vstack([np.ones(len(block.label)), numbers])
+        self._indexes = indexes.astype(np.intp)
+        # Only held-out rows, which weigh nothing, can have the index -1 of an unknown category.
+        np.maximum(self._indexes, 0, out=self._indexes)
+        self._groups = self._indexes % design.n_groups[:, None]
+
+    def times(self, coefficients: np.ndarray) -> np.ndarray:
+        chosen = (coefficients[own].take(index) for own, index in zip(self._design.slots, self._indexes))
+        return sum(chosen, coefficients[: len(self._dense)] @ self._dense)
+
+    def column_sums(self, weights: np.ndarray) -> np.ndarray:
+        sizes = self._design.encoding.vocabulary_sizes
+        counted = [np.bincount(index, weights, size) for index, size in zip(self._indexes, sizes)]
+        return np.concatenate([self._dense @ weights, *counted])
+
+    def pooled_products(self, weights: np.ndarray) -> np.ndarray:
+        """The upper triangle of the weighted products between all columns, pooled by group."""
+        design, weighted = self._design, self._dense * weights
+        products = np.zeros((design.pooled_width, design.pooled_width))
+        products[: design.n_dense, : design.n_dense] = np.triu(weighted @ self._dense.T)
+        features = list(zip(design.groups, self._groups, design.n_groups))
+        for own, group, n in features:
+            products[: design.n_dense, own] = [np.bincount(group, each, n) for each in weighted]
+            products[own, own] = np.diag(products[0, own])
+        for (own, group, n), (other, other_group, m) in combinations(features, 2):
+            products[own, other] = np.bincount(group * m + other_group, weights, n * m).reshape(n, m)
+        return products
+
+
+def fit_logistic(sets: TrainingSets, fits: Sequence[Fit]) -> dict[Fit, LinearModel]:
+    """Minimise each fit's objective on its training set, or fail if one does not converge."""
+    design, models = _Design(sets.preprocessor.encoding), {}
+    solvers = {fit: _minimize(fit.settings, design) for fit in fits}
+    questions = {fit: next(solver) for fit, solver in solvers.items()}
+    n_passes = dict.fromkeys(fits, 0)
     with Blocks(sets, visits=2 * len(fits)) as blocks:
-        for _ in range(MAX_PASSES):
-            unfinished = [fit for fit in descents if not descents[fit].converged]
-            if not unfinished:
-                break
-            points = [(sets.set_no(fit.held_out), descents[fit].coefficients) for fit in unfinished]
-            sums = blocks.total(_derivatives, *encoding, points)
-            for index, fit in enumerate(unfinished):
-                descents[fit].advance(*sums[3 * index : 3 * index + 3])
-        else:
-            raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes")
-
-    def model(descent: _Descent) -> LinearModel:
-        *weights, intercept = descent.coefficients.tolist()
-        return LinearModel(encoding, intercept, tuple(weights), descent.objective)
-
-    return {fit: model(descent) for fit, descent in descents.items()}
-
-
-def _fit_wide(sets: TrainingSets, fit: Fit) -> LinearModel:
-    settings, encoding = fit.settings, sets.preprocessor.encoding
-    rows, weight = weighted_vectors(sets, fit.held_out), sum(sets.training_sizes(fit.held_out))
-    ballast = 0
-    if settings.penalize_intercept:
-        # The intercept becomes the weight of a slot of ones. MLlib ignores constant slots, so a row
-        # of zeros is added, whose loss is ln 2 whatever the weights are.
-        ballast = weight
-        extend = VectorAssembler(inputCols=["features", "one"], outputCol="extended")
-        zeros = array_to_vector(F.array_repeat(F.lit(0.0), encoding.n_slots + 1))
-        rows = (
-            extend.transform(rows.withColumn("one", F.lit(1.0)))
-            .select(F.col("extended").alias("features"), "label", "n_copies")
-            .union(rows.sparkSession.range(1).select(zeros, F.lit(0), F.lit(ballast)))
-        )
-    scale = settings.c * (weight + ballast)
-    fitted = LogisticRegression(
-        weightCol="n_copies",
-        regParam=1 / scale,
-        fitIntercept=not settings.penalize_intercept,
-        standardization=False,
-        maxIter=MAX_PASSES,
-        tol=TOLERANCE,
-    ).fit(rows)
-    weights = fitted.coefficients.toArray().tolist()
-    intercept = weights.pop() if settings.penalize_intercept else fitted.intercept
-    objective = scale * fitted.summary.objectiveHistory[-1] - settings.c * ballast * math.log(2)
-    return LinearModel(encoding, intercept, tuple(weights), objective)
-
-
-def _derivatives(
-    block: Block,
-    n_numerics: int,
-    vocabulary_sizes: Sequence[int],
-    points: list[tuple[int, np.ndarray]],
-) -> list[np.ndarray]:
-    """A block's loss, gradient and Hessian at each pair of training set and coefficients."""
-    indexes = zip(block.features[n_numerics:], vocabulary_sizes)
-    indicators = [index == np.arange(size)[:, None] for index, size in indexes]
-    design = np.vstack([block.features[:n_numerics], *indicators, np.ones(len(block.label))])
-    sums = []
-    for set_no, coefficients in points:
-        copies, margin = block.copies[set_no], coefficients @ design
+        while questions:
+            # Very wide models take turns, so that a task's answer stays small.
+            asked = list(islice(questions, max(1, _COEFFICIENTS_PER_PASS // design.width)))
+            points = [(sets.set_no(fit.held_out), *questions[fit]) for fit in asked]
+            sums = iter(blocks.total(_answers, design, points))
+            for fit, (_, _, direction) in zip(asked, points):
+                n_passes[fit] += 1
+                if n_passes[fit] > MAX_PASSES:
+                    raise ArithmeticError(f"{fit.settings} did not converge in {MAX_PASSES} passes")
+                try:
+                    questions[fit] = solvers[fit].send(list(islice(sums, 4 if direction is None else 1)))
+                except StopIteration as finished:
+                    models[fit] = finished.value
+                    del questions[fit]
+    return {fit: models[fit] for fit in fits}
+
+
+def _minimize(settings: Logistic, design: _Design) -> Solver:
+    c, penalized = settings.c, np.ones(design.width)
+    penalized[0] = settings.penalize_intercept
+    coefficients, step, best = np.zeros(design.width), np.zeros(design.width), np.inf
+    while True:
+        loss, gradient, diagonal, upper = yield coefficients, None
+        objective = c * loss + penalized @ coefficients**2 / 2
+        if objective > best * (1 + TOLERANCE):
+            # The last step overshot, so half of it is taken back.
+            step = step / 2
+            coefficients = coefficients + step
+            continue
+        best, slope = float(objective), c * gradient + penalized * coefficients
+        pooled = c * (upper + np.triu(upper, 1).T) + np.diag(np.bincount(design.group_of, penalized))
+        precondition = _preconditioner(design, pooled, c * diagonal + penalized)
+
+        step = direction = precondition(slope)
+        if design.pooled_width < design.width:
+            step, residual = np.zeros(design.width), slope
+            error = first_error = residual @ direction
+            while error > _FORCING * abs(first_error):
+                (product,) = yield coefficients, direction
+                product = c * product + penalized * direction
+                distance = error / (direction @ product)
+                step, residual = step + distance * direction, residual - distance * product
+                correction, last_error = precondition(residual), error
+                error = residual @ correction
+                direction = correction + error / last_error * direction
+
+        coefficients = coefficients - step
+        if slope @ step <= TOLERANCE * objective:
+            intercept, *weights = coefficients.tolist()
+            return LinearModel(design.encoding, intercept, tuple(weights), best)
+
+
+def _preconditioner(
+    design: _Design, pooled: np.ndarray, diagonal: np.ndarray
+) -> Callable[[np.ndarray], np.ndarray]:
+    """An approximate inverse Hessian: it moves whole groups, and each category within its group."""
+    groups, weights = design.group_of, diagonal.copy()
+    weights[: design.n_dense] = 1
+
+    def apply(residual: np.ndarray) -> np.ndarray:
+        sums = np.bincount(groups, residual)
+        within = residual / weights - (sums / np.bincount(groups, weights))[groups]
+        return np.linalg.solve(pooled, sums)[groups] + within
+
+    return apply
+
+
+def _answers(block: Block, design: _Design, points: list[tuple]) -> list[np.ndarray]:
+    """A block's share of each answer: four arrays of derivatives, or one Hessian product."""
+    rows, sums = _Rows(block, design), []
+    for set_no, coefficients, direction in points:
+        copies, margin = block.copies[set_no], rows.times(coefficients)
         p = sigmoid(margin)
-        sums.append(copies @ (np.logaddexp(0, margin) - block.label * margin))
-        sums.append(design @ (copies * (p - block.label)))
-        sums.append((design * (copies * p * (1 - p))) @ design.T)
+        curvature = copies * p * (1 - p)
+        if direction is None:
+            sums.append(copies @ (np.logaddexp(0, margin) - block.label * margin))
+            sums.append(rows.column_sums(copies * (p - block.label)))
+            sums += [rows.column_sums(curvature), rows.pooled_products(curvature)]
+        else:
+            sums.append(rows.column_sums(curvature * rows.times(direction)))
     return sums

@@ -1,9 +1,12 @@
 """Logistic regression and the jobs around it, against a plain NumPy solver."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.learning import logistic
+from creditloom.learning.blocks import Blocks
 from creditloom.learning.examples import Fit, TooFewRowsError, prepare
 from creditloom.learning.families import LOGISTIC
 from creditloom.learning.logistic import fit_logistic
@@ -48,13 +51,30 @@ def test_all_candidates_reach_their_minimum(spark, awkward_dir):
         assert own["objective"].to_numpy() == pytest.approx(objective, rel=1e-9)
 
 
-def test_the_solver_for_wide_vectors_finds_the_same_minimum(training_sets):
-    fits = [Fit(settings, 0) for settings in LOGISTIC.grid[:2]]
-    newton, wide = fit_logistic(training_sets, fits), fit_logistic(training_sets, fits, 0)
-    for fit in fits:
-        assert wide[fit].weights == pytest.approx(newton[fit].weights, abs=1e-3)
-        assert wide[fit].intercept == pytest.approx(newton[fit].intercept, abs=1e-3)
-        assert wide[fit].objective == pytest.approx(newton[fit].objective)
+@pytest.mark.parametrize(("sizes", "most_passes"), [((20, 9), 10), ((200, 90, 9), 40)])
+def test_narrow_and_wide_vectors_share_few_passes(spark, monkeypatch, sizes, most_passes):
+    draw = np.random.default_rng(1)
+    x, codes = draw.normal(size=3000), [draw.permutation(3000) % size for size in sizes]
+    label = x + sum(draw.normal(size=3000)[own] / 2 for own in codes) > draw.logistic(size=3000)
+    columns = {f"c{no}": [f"{code:03}" for code in own] for no, own in enumerate(codes)}
+    columns |= {"row_id": range(3000), "x": x, "loan_status": np.where(label, "Y", "N")}
+    sets = prepare(spark.createDataFrame(pd.DataFrame(columns)), LOAN_LAYOUT, UNSPLIT, [None], False)
+
+    passes, total = [], Blocks.total
+    monkeypatch.setattr(Blocks, "total", lambda *arguments: passes.append(1) or total(*arguments))
+    models = fit_logistic(sets, [Fit(settings) for settings in LOGISTIC.grid])
+    assert len(passes) <= most_passes
+    dense = np.column_stack([(x - x.mean()) / x.std(), *(np.eye(n)[own] for n, own in zip(sizes, codes))])
+    for settings in (LOGISTIC.grid[1], LOGISTIC.grid[4]):
+        model, (beta, objective) = models[Fit(settings)], solve_logistic(dense, label, **vars(settings))
+        assert [*model.weights, model.intercept] == pytest.approx(beta, abs=1e-4)
+        assert model.objective == pytest.approx(objective)
+
+
+def test_a_fit_that_does_not_converge_says_so(training_sets, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_logistic(training_sets, [Fit(LOGISTIC.untuned)])
 
 
 def test_a_saved_model_scores_new_applications(spark, awkward_dir):
