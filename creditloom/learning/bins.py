@@ -13,6 +13,7 @@ import numpy as np
 from creditloom.learning.examples import TrainingSets
 from creditloom.learning.trees import build_tree
 from creditloom.operators.preprocessor import Encoding
+from creditloom.operators.quantiles import summarize
 
 MAX_BINS = 255
 
@@ -63,13 +64,15 @@ class Bins:
 
 
 def find_bins(sets: TrainingSets, max_bins: int = MAX_BINS) -> Bins:
-    """Cut each numeric feature halfway between its approximate quantiles."""
-    encoding = sets.preprocessor.encoding
-    numerics = encoding.columns[: encoding.n_numerics]
+    """Cut each numeric feature halfway between its quantiles, which no partitioning changes."""
+    scalings = sets.preprocessor.numerics
     shares = np.linspace(0, 1, max_bins).tolist()
-    quantiles = sets.encoded().approxQuantile(numerics, shares, 0.2 / max_bins) if numerics else []
-    distinct = map(np.unique, quantiles)
-    return Bins(encoding, [(values[:-1] / 2 + values[1:] / 2).tolist() for values in distinct])
+    summaries = summarize(sets.rows, [each.filled() for each in scalings], shares, 2 / max_bins)
+    thresholds = []
+    for scaling, summary in zip(scalings, summaries):
+        values = (np.unique(summary.quantiles) - scaling.center) / scaling.spread
+        thresholds.append((values[:-1] / 2 + values[1:] / 2).tolist())
+    return Bins(sets.preprocessor.encoding, thresholds)
 
 
 def histograms(

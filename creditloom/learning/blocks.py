@@ -38,16 +38,23 @@ class Blocks:
     """The rows of some training sets, block by block. Use it as a context manager.
 
     A block has `features` (feature by row, as `convert` leaves them), `label`, `copies` (set by
-    row), a `seed` of its own and a `state` dictionary that `update` replaces. `visits` estimates
-    how often one pass handles each row.
+    row) and a `state` dictionary that `update` replaces. `with_keys` adds `keys`, a hash of each
+    row's key. `visits` estimates how often one pass handles each row.
     """
 
-    def __init__(self, sets: TrainingSets, visits: int, convert: Callable = np.asarray):
+    def __init__(
+        self,
+        sets: TrainingSets,
+        visits: int,
+        convert: Callable = np.asarray,
+        with_keys: bool = False,
+    ):
+        keys = [F.xxhash64(named(sets.key)).alias("key")] if with_keys else []
         columns = sets.preprocessor.encoding.columns
         n_tasks = max(2, math.ceil(sum(sets.sizes) * visits / VISITS_PER_TASK))
         packed = (
             sets.encoded()
-            .select(*columns, "label", "copies", F.xxhash64(named(sets.key)).alias("seed"))
+            .select(*columns, "label", "copies", *keys)
             .coalesce(min(n_tasks, sets.rows.rdd.getNumPartitions()))
             .mapInArrow(partial(_pack, columns, convert), "block binary")
         )
@@ -115,7 +122,7 @@ def _pack(
             features=convert(np.array([rows[name].to_numpy() for name in columns], np.float64)),
             label=rows["label"].to_numpy().astype(np.uint8),
             copies=np.ascontiguousarray(copies, np.min_scalar_type(copies.max())),
-            seed=abs(rows["seed"][0].as_py()),
+            keys=rows["key"].to_numpy() if "key" in rows.column_names else None,
             state={},
         )
         return pa.record_batch({"block": [pickle.dumps(block)]})

@@ -20,6 +20,7 @@ from creditloom.learning import subtrees
 from creditloom.learning.bins import Bins, find_bins, histograms
 from creditloom.learning.blocks import Block, Blocks
 from creditloom.learning.classifiers import StoredTrees
+from creditloom.learning.draws import POISSON_BITS, hashed, poisson_quantiles
 from creditloom.learning.examples import Fit, TrainingSets
 from creditloom.learning.families import Forest
 from creditloom.learning.gini import CutChooser, children, may_split, new_level
@@ -44,9 +45,15 @@ class _Sampling(NamedTuple):
     seed: int
 
     def weights(self, block: Block, tree: int) -> np.ndarray:
-        """How often each row is in the tree's bootstrap sample; the same on every call."""
-        copies = block.copies[self.set_numbers[tree // self.n_trees]]
-        return np.random.default_rng([self.seed, tree % self.n_trees, block.seed]).poisson(copies)
+        """How often each row is in the tree's bootstrap sample, by a hash of seed, tree and key."""
+        set_no = self.set_numbers[tree // self.n_trees]
+        if set_no not in block.state:
+            means, mean_no = np.unique(block.copies[set_no], return_inverse=True)
+            quantiles = np.concatenate([poisson_quantiles(mean) for mean in means.tolist()])
+            block.state[set_no] = quantiles, mean_no << POISSON_BITS, hashed(block.keys, self.seed)
+        quantiles, starts, keys = block.state[set_no]
+        luck = hashed(keys, tree % self.n_trees) >> 64 - POISSON_BITS
+        return quantiles.take(starts + luck.view(np.int64))
 
 
 def fit_forests(
@@ -64,7 +71,7 @@ def fit_forests(
     trees = range(len(held_out) * n_trees)
     bins, path = find_bins(sets), new_folder(spark, "forest")
 
-    with Blocks(sets, len(trees), bins.coder) as blocks:
+    with Blocks(sets, len(trees), bins.coder, with_keys=True) as blocks:
         # Trees are independent, so the larger their trunks are, the fewer grow at a time.
         for some in batched(trees, max(1, int(TRUNK_NODES // trunk_size))):
             nodes = _grow_trees(blocks, bins, sampling, some, max_depth, limit)

@@ -10,6 +10,7 @@ from collections.abc import Callable
 import numpy as np
 
 from creditloom.learning.bins import Bins
+from creditloom.learning.draws import distinct_draws, hashed
 
 # The children of node n are 2n + 1 and 2n + 2, so tasks number nodes without talking to each other.
 # `tree` counts the trees of all forests in the making; `positive` is the weight of label 1.
@@ -31,40 +32,41 @@ LEVEL = np.dtype(
 # cell of those nodes, ordered by node and code.
 Cells = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
-_MAX_GINI = 0.5
-_GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
+_DRAWN, _NO_TURN = np.uint64(0), np.uint64(2**64 - 1)
+# Equal gains are told apart by a hash, scaled to below their rounding error in a large node.
+_TIE_BREAK = 1e-12 / 2**64
 
 
 class CutChooser:
     """Finds each node's best cut among the square root of the slots, drawn at random.
 
-    A node ranks the slots in an order picked by a hash of its tree and number. If none of the drawn
-    slots varies in the node, the next one in that order that does is used.
+    Every node draws its own slots, by a hash of the seed, its tree and its number. If none of them
+    varies in the node, the others take turns in hashed order, and the first that varies is used.
     """
 
     def __init__(self, bins: Bins, seed: int):
-        self._bins = bins
-        n_slots = int(bins.slot[-1]) + 1
-        n_orders = min(4096, max(64, 2**20 // n_slots))
-        slots = np.tile(np.arange(n_slots), (n_orders, 1))
-        ranks = np.random.default_rng(seed).permuted(slots, axis=1)
-        # Drawn slots compete on gain, with the rank as a tie-break. Each later slot is handicapped
-        # by more than any gain.
-        self._handicap = np.maximum(ranks - math.isqrt(n_slots) + 1, 0) + ranks * 1e-13
-        first_slots = bins.slot[bins.offsets[:-1]]
-        self._least_handicap = np.minimum.reduceat(self._handicap, first_slots, axis=1).T.copy()
+        self._bins, self._seed = bins, seed
+        self._n_slots = int(bins.slot[-1]) + 1
+        self._first_slots = bins.slot[bins.offsets[:-1]]
 
     def choose(self, level: np.ndarray, cells: Cells) -> np.ndarray:
         """The level with its cuts filled in. A node whose rows are all alike gets none."""
-        bins, level = self._bins, level.copy()
+        bins, level, nodes = self._bins, level.copy(), np.arange(len(level))
         weights, positives = level["weight"].copy(), level["positive"].copy()
-        order = self._order_of(level)
-        best = np.full(len(level), -np.inf)
+        keys = hashed(hashed(level["tree"], self._seed), level["node_no"])
+        drawn = distinct_draws(keys, math.isqrt(self._n_slots), self._n_slots)
+        drawn_cells = (nodes[:, None] * self._n_slots + drawn).ravel()
+        has_drawn = np.zeros((len(bins.widths), len(level)), bool)
+        has_drawn[np.searchsorted(self._first_slots, drawn, "right") - 1, nodes[:, None]] = True
+
+        best, first_turn = np.full(len(level), -np.inf), np.full(len(level), _NO_TURN)
         # Narrow features go first: they are cheap, and spare most nodes the wide ones.
         for feature in np.argsort(bins.widths, kind="stable"):
-            contested = _MAX_GINI - self._least_handicap[feature][order] >= best
+            is_category = bins.is_category[bins.offsets[feature]]
+            earliest = _DRAWN if is_category else hashed(~keys, self._first_slots[feature])
+            contested = has_drawn[feature] | (earliest < first_turn)
             node, code, weight, positive = cells(feature, contested)
-            if bins.is_category[bins.offsets[feature]]:
+            if is_category:
                 cuts = np.flatnonzero(weight < weights[node])
                 node, code, weight, positive = node[cuts], code[cuts], weight[cuts], positive[cuts]
             else:
@@ -75,8 +77,16 @@ class CutChooser:
             total, cut_bin = weights[node], bins.offsets[feature] + code
             excess = positive - weight * positives[node] / total
             decrease = 2 * excess * excess / (weight * (total - weight))
-            handicap = self._handicap[order[node], bins.slot[cut_bin]]
-            merit = np.minimum(decrease, _MAX_GINI) - handicap
+
+            if is_category:
+                luck = hashed(~keys[node], bins.slot[cut_bin])
+                is_drawn = np.isin(node * self._n_slots + bins.slot[cut_bin], drawn_cells)
+            else:
+                luck, is_drawn = earliest[node], has_drawn[feature][node]
+            turn = np.where(is_drawn, _DRAWN, luck)
+            best[node[turn < first_turn[node]]] = -np.inf
+            np.minimum.at(first_turn, node, turn)
+            merit = np.where(turn == first_turn[node], decrease - luck * _TIE_BREAK, -np.inf)
             np.maximum.at(best, node, merit)
             won = np.flatnonzero(merit == best[node])
             winners = node[won]
@@ -86,13 +96,6 @@ class CutChooser:
             level["right_positive"][winners] = positive[won]
         return level
 
-    def _order_of(self, level: np.ndarray) -> np.ndarray:
-        mixed = ((level["tree"] << 32) + level["node_no"] + 1).astype(np.uint64)
-        for _ in range(2):
-            mixed *= _GOLDEN_RATIO_64
-            mixed ^= mixed >> np.uint64(32)
-        return (mixed % np.uint64(len(self._handicap))).astype(np.intp)
-
 
 def new_level(tree, node_no, subtree_no, weight, positive) -> np.ndarray:
     """Nodes that have no cut yet."""

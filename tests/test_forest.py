@@ -1,12 +1,13 @@
 """Forests: every node is checked against its rows, and both ways to grow and score must agree."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.learning import classifiers, forest
+from creditloom.learning import blocks, classifiers, draws, forest
 from creditloom.learning.bins import find_bins
 from creditloom.learning.examples import Fit
 from creditloom.learning.families import Forest
@@ -69,6 +70,30 @@ def test_the_forest_is_the_same_wherever_it_was_grown(training_sets, forests, mo
         assert_same_rows(*[grown[fit].nodes.drop("subtree_no") for grown in (all_trunk, forests)])
 
 
+def test_the_forest_is_the_same_however_its_rows_are_partitioned(training_sets, forests, monkeypatch):
+    monkeypatch.setattr(blocks, "VISITS_PER_TASK", 1)
+    expected = score(training_sets, forests[DEEP]).toArrow()
+    for n_partitions in (2, 4, 16):
+        dealt = replace(training_sets, rows=training_sets.rows.repartition(n_partitions))
+        grown = forest.fit_forests(dealt, [DEEP])[DEEP]
+        assert_same_rows(score(training_sets, grown), expected, tolerance=0)
+
+
+def test_nodes_draw_their_own_slots_evenly_from_all():
+    keys = draws.hashed(np.arange(5000), 0)
+    for n_slots in (30, 20_000):
+        drawn = draws.distinct_draws(keys, math.isqrt(n_slots), n_slots)
+        uses, expected = np.bincount(drawn.ravel()), drawn.size / n_slots
+        assert (np.diff(drawn) > 0).all() and len(np.unique(drawn, axis=0)) > 4800
+        assert len(uses) == n_slots and np.abs(uses - expected).max() < 5.5 * math.sqrt(expected)
+
+
+@pytest.mark.parametrize("mean", [0, 1, 3, 1_000_000])
+def test_bootstrap_counts_follow_poisson(mean):
+    counts = draws.poisson_quantiles(mean)
+    assert (counts.mean(), counts.var()) == pytest.approx((mean, mean), rel=0.002)
+
+
 def test_a_smaller_fit_is_the_top_of_the_larger_one(forests):
     nodes = forests[SHALLOW].nodes.toPandas()
     assert (nodes["tree_no"].max(), nodes["node_no"].max()) == (4, 14)
