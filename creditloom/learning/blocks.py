@@ -2,9 +2,9 @@
 
 This is the library's only use of RDDs. Boosting makes about a thousand passes and updates per-row
 state between them; planning and caching a DataFrame each time takes longer than a pass itself.
+The rows are stored once. Their state is a second, narrow RDD that is zipped to them.
 """
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
@@ -15,6 +15,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,6 @@ VISITS_PER_TASK = 100_000
 FAN_IN = 32
 UPDATES_PER_CHECKPOINT = 10
 
-_MANY_OBJECTS = 20_000
-
 Block = SimpleNamespace
 
 
@@ -63,14 +62,16 @@ class Blocks:
         self._n_updates = 0
         # The code of a pass is pickled once; only its arguments change.
         self._pickled = cache(lambda measure: cloudpickle.dumps(partial(_subtotal, measure)))
-        self._keep(packed.rdd.map(lambda row: pickle.loads(row.block)))
+        self._rows = _cached(packed.rdd.map(lambda row: pickle.loads(row.block)))
+        self._rows.checkpoint()
+        self._blocks, self._states = self._rows, []
         self._depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), FAN_IN)))
 
     def __enter__(self) -> "Blocks":
         return self
 
     def __exit__(self, *_) -> None:
-        self._superseded.append(self._blocks)
+        self._superseded += [self._rows, *self._states]
         self._release()
 
     def total(self, measure: Callable[..., list[np.ndarray]], *arguments) -> list[np.ndarray]:
@@ -86,9 +87,13 @@ class Blocks:
 
     def update(self, next_state: Callable[[Block], dict]) -> None:
         """Replace each block's `state`. The work is done as part of the next pass."""
-        self._superseded.append(self._blocks)
+        states = _cached(self._blocks.map(next_state))
         self._n_updates += 1
-        self._keep(self._blocks.map(partial(_updated, next_state)))
+        # Reliable checkpoints bound the work that a lost executor's states cost to rebuild.
+        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            states.checkpoint()
+        self._superseded += self._states
+        self._blocks, self._states = self._rows.zip(states).map(_with_state), [states]
 
     def flat_map(self, emit: Callable[[Block], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that `emit` makes from each block."""
@@ -101,12 +106,6 @@ class Blocks:
         packed = self._blocks.map(lambda block: (pickle.dumps(block),))
         return self.spark.createDataFrame(packed, "block binary").mapInArrow(emit_all, schema)
 
-    def _keep(self, blocks: RDD) -> None:
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        # Reliable checkpoints bound the work that a lost executor's blocks cost to rebuild.
-        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
-            blocks.checkpoint()
-
     def _release(self) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
@@ -137,8 +136,15 @@ def _pack(
         yield block_of(gathered)
 
 
-def _updated(next_state: Callable[[Block], dict], block: Block) -> Block:
-    return Block(**(vars(block) | {"state": next_state(block)}))
+def _cached(items: RDD) -> RDD:
+    # With one item to a batch on both sides, Spark zips cached RDDs without pickling them anew.
+    one_by_one = items._reserialize(BatchedSerializer(CPickleSerializer(), 1))
+    return one_by_one.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
+def _with_state(zipped: tuple[Block, dict]) -> Block:
+    block, block.state = zipped
+    return block
 
 
 def _call_pickled(function: bytes, *arguments):
@@ -146,10 +152,6 @@ def _call_pickled(function: bytes, *arguments):
 
 
 def _subtotal(measure: Callable, arguments: tuple, blocks: Iterator[Block]) -> Iterator[tuple]:
-    # A worker collects garbage after every task, and going through the objects of the imported
-    # libraries takes longer than a small pass. Frozen once, they are left alone.
-    if len(gc.get_objects()) > _MANY_OBJECTS:
-        gc.freeze()
     sums = None
     for block in blocks:
         measured = measure(block, *arguments)
