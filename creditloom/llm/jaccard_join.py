@@ -173,4 +173,5 @@ class ShingleSets:
 
     def similarity(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         shared = by_pair(self._bits, left, right, lambda a, b: np.bitwise_count(a & b).sum(axis=1))
+        shared = np.where(left == right, self._sizes[left], shared)
         return shared / (self._sizes[left] + self._sizes[right] - shared)

@@ -16,8 +16,8 @@ from creditloom.llm.boosted_trees import sigmoid
 ASSUMED_SHARE = 0.2
 ASSUMED_VOTES = np.array([[0.30, 0.68, 0.02], [0.03, 0.42, 0.55]])
 
-# The assumptions count as this many candidates, plus a share of those seen. That share keeps the two
-# classes from trading places on a corpus whose labelers seldom overlap.
+# The assumptions count as this many candidates, plus a share of those with under two votes. Those
+# say nothing about agreement, and in large numbers they could make the two classes trade places.
 _ASSUMED_CANDIDATES = 20
 _ANCHOR = 0.1
 _MAX_ROUNDS = 500
@@ -42,11 +42,12 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Estimate each labeler's reliability by expectation-maximisation."""
     cast = votes[:, :, None] == np.array([-1, 0, 1])
+    unconfirmed = np.count_nonzero(votes, axis=1) < 2
     model = LabelModel(ASSUMED_SHARE, np.tile(ASSUMED_VOTES, (votes.shape[1], 1, 1)))
     for _ in range(_MAX_ROUNDS):
         truth = model.posterior(votes)
         mass = counts[:, None] * np.column_stack([1 - truth, truth])
-        assumed = _ASSUMED_CANDIDATES + _ANCHOR * mass.sum(axis=0)
+        assumed = _ASSUMED_CANDIDATES + _ANCHOR * mass[unconfirmed].sum(axis=0)
         seen = np.einsum("pt,plv->ltv", mass, cast) + assumed[:, None] * ASSUMED_VOTES
         n_true = mass[:, 1].sum() + _ASSUMED_CANDIDATES * ASSUMED_SHARE
         share = n_true / (counts.sum() + _ASSUMED_CANDIDATES)
