@@ -121,7 +121,8 @@ class ByteBpe:
         for bucket in range(len(BUCKET_WIDTHS)):
             members = np.flatnonzero(buckets == bucket)
             unmerged = ids[spanned(starts[members], lengths[members])]
-            for rows, merged in self._merge_rows(padded(unmerged, lengths[members], 1, self._padding)):
+            matrix = padded(unmerged, lengths[members], width=1, fill=self._padding)
+            for rows, merged in self._merge_rows(matrix):
                 filled, done = merged != self._padding, members[rows]
                 n_ids[done] = filled.sum(axis=1)
                 ids[spanned(starts[done], n_ids[done])] = merged[filled]
@@ -154,7 +155,7 @@ class ByteBpe:
             ranks[rows, place] = self._pairs.ranks(merged, tokens[rows, place + 1])
 
     def _merge_long(self, piece: bytes) -> list[int]:
-        """The same merges from a heap, for a piece on which a round per merge would be quadratic."""
+        """The same merges from a heap, for a piece too long to take a round per merge."""
         size = len(piece)
         end_of = {start: start + 1 for start in range(size)}
         start_of = {start + 1: start for start in range(size)}

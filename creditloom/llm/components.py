@@ -26,11 +26,11 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
 
 def _pointing_down(edges: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
     child, parent = F.greatest(one_end, other_end), F.least(one_end, other_end)
-    return edges.where(child > parent).select(child.alias("child"), parent.alias("parent")).distinct()
+    return edges.where(child > parent).select(child, parent).toDF("child", "parent").distinct()
 
 
 def _unsettled(edges: DataFrame) -> DataFrame:
-    """The children that have several parents or children of their own, with their smallest parent."""
+    """Each child that has several parents or children of its own, with its smallest parent."""
     as_parent = edges.select(F.col("parent").alias("id"), F.lit(None).alias("parent"))
     ends = edges.select(F.col("child").alias("id"), "parent").unionByName(as_parent)
     nodes = ends.groupBy("id").agg(F.min("parent").alias("parent"), F.count("*").alias("n_edges"))

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, by random-hyperplane sign hashing (Charikar, 2002).
 
-Two vectors at angle t lie on the same side of a random hyperplane with probability 1 - t / pi. A hash
-table buckets vectors by their signs against several hyperplanes, and there are as many tables as the
-target recall needs. Vectors that share a bucket are linked if their exact cosine is high enough.
+Two vectors at angle t lie on the same side of a random hyperplane with probability 1 - t / pi. A
+hash table buckets vectors by their signs against several hyperplanes, and there are as many tables
+as the target recall needs. Vectors that share a bucket are linked if their exact cosine is high
+enough.
 """
 
 import math
@@ -30,8 +31,8 @@ def near_duplicate_vectors(
 
     A link needs a cosine of at least `threshold` in double precision, equal dimensions and, with a
     `label_col`, equal labels. A pair right at the threshold is found with probability `recall`, and
-    exact copies always. `component_id` is the smallest id reachable by links, and that vector is the
-    one `kept`. Each further bit of `n_bits` about halves the chance collisions in a table.
+    exact copies always. `component_id` is the smallest id reachable by links, and that vector is
+    the one `kept`. Each further bit of `n_bits` about halves the chance collisions in a table.
 
     Vectors that are null, empty or zero, hold a null or non-finite component or have a null label
     link with nothing. Rows without an id are left out, and rows that share one count once. An empty
@@ -78,7 +79,8 @@ class SignTables:
     def links(self, tile: Tile) -> Pairs:
         """The pairs that share a bucket of the tile and pass the exact test."""
         items, tables = tile.entries()
-        buckets = np.unique(tile.keys[items, tables], return_inverse=True)[1] * self.n_tables + tables
+        _, key_numbers = np.unique(tile.keys[items, tables], return_inverse=True)
+        buckets = key_numbers * self.n_tables + tables
         order = np.argsort(buckets)
         ends = np.searchsorted(buckets[order], buckets[order], "right")
         left, right = tile.candidates(items[order], np.arange(1, len(items) + 1), ends)

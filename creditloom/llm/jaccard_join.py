@@ -1,9 +1,10 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by an LSH forest.
 
 Each tree of the forest (Bawa, Condie and Ganesan, 2005) labels a document with a string of MinHash
-values, and is kept as a sorted list of those labels: a prefix trie whose nodes are runs of the list.
-A document first meets those that match a whole label. It then shortens the matched prefix, in all
-trees at once, until it has reached the target recall. Every pair that meets is verified exactly.
+values, and is kept as a sorted list of those labels: a prefix trie whose nodes are runs of the
+list. A document first meets those that match a whole label. It then shortens the matched prefix, in
+all trees at once, until it has reached the target recall. Every pair that meets is verified
+exactly.
 
 Recall is reached when the links found outweigh all neighbours not yet met, or at the latest at the
 prefix length where even a pair right at the threshold meets in some tree with that probability. No
@@ -71,14 +72,18 @@ class LshForest:
         self, threshold: float, shingle_words: int, recall: float, n_trees: int, depth: int
     ) -> None:
         if not (0 < threshold <= 1 and 0 < recall < 1 and 1 <= n_trees <= MAX_TABLES):
-            raise ValueError(f"Give a threshold and recall within 0 to 1, and 1 to {MAX_TABLES} trees")
+            raise ValueError(
+                f"Give a threshold and recall within 0 to 1, and 1 to {MAX_TABLES} trees"
+            )
         self._threshold, self._shingle_words = threshold, shingle_words
         self._n_trees, self._depth = n_trees, depth
         # The two ways to stop share the links that may be missed.
         self._recall = math.sqrt(recall)
         enough = [n for n in range(1, depth + 1) if self.chance_to_meet(n) >= self._recall]
         if not enough:
-            raise ValueError(f"{n_trees} trees cannot reach recall {recall} at threshold {threshold}")
+            raise ValueError(
+                f"{n_trees} trees cannot reach recall {recall} at threshold {threshold}"
+            )
         self.shortest_prefix = enough[-1]
 
         random = np.random.default_rng(0)

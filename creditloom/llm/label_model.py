@@ -27,7 +27,7 @@ _RIDGE = 0.01
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of true candidates, and `reliability[labeler, truth, vote + 1]`, a vote's chance."""
+    """The share of true candidates, and the chance of a vote by labeler, truth and vote + 1."""
 
     share: float
     reliability: np.ndarray
@@ -60,8 +60,9 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
 def fit_span_classifier(votes: np.ndarray, traits: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Logistic regression on the label model's soft labels.
 
-    The weights are for a constant, each labeler's vote for, each one's vote against, and the traits.
-    Every possible vote is added as half an example, so those the corpus lacks are weighed sensibly.
+    The weights are for a constant, each labeler's vote for, each one's vote against, and the
+    traits. Every possible vote is added as half an example, so those the corpus lacks are weighed
+    sensibly.
     """
     label_model = fit_label_model(votes, counts)
     possible = np.array(list(product((-1, 0, 1), repeat=votes.shape[1])))
@@ -73,7 +74,8 @@ def fit_span_classifier(votes: np.ndarray, traits: np.ndarray, counts: np.ndarra
 
     def loss(weights: np.ndarray) -> float:
         margins = design @ weights
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + _RIDGE * weights @ weights / 2
+        log_loss = counts @ (np.logaddexp(0, margins) - targets * margins)
+        return log_loss + _RIDGE * weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
     for _ in range(_MAX_ROUNDS):

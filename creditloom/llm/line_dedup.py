@@ -1,8 +1,8 @@
 """Remove repeated runs of lines from a corpus, with DataFrame functions alone.
 
 Every three consecutive lines of a document are hashed as one window. A window that occurs more than
-once stays where it occurs first, and the lines under its other occurrences go. Windows overlap, so a
-longer passage goes as a whole, while one common line between fresh ones is left alone.
+once stays where it occurs first, and the lines under its other occurrences go. Windows overlap, so
+a longer passage goes as a whole, while one common line between fresh ones is left alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,14 +23,14 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """The documents with their text cleaned, and the number of removed lines in `count_col`.
 
-    The first occurrence is the one with the smallest id, then the earliest line, so repeats within a
-    document count too. Lines end at LF and are compared without the spaces, tabs and CR around
+    The first occurrence is the one with the smallest id, then the earliest line, so repeats within
+    a document count too. Lines end at LF and are compared without the spaces, tabs and CR around
     them. Blank lines are in no window; they go only from the inside of a removed one.
 
     Every row is returned, with an empty text if all of it was repeated. Null and empty texts, and
-    those with fewer lines than a window, are unchanged; texts of any length are read whole. Rows equal
-    in id and text are one document and get one result. A null id comes first. An empty table gives no
-    rows, and other columns pass through, whatever their names.
+    those with fewer lines than a window, are unchanged; texts of any length are read whole. Rows
+    equal in id and text are one document and get one result. A null id comes first. An empty table
+    gives no rows, and other columns pass through, whatever their names.
     """
     if window_lines < 1:
         raise ValueError(f"A window needs at least one line, not {window_lines}")
@@ -47,7 +47,9 @@ def remove_repeated_lines(
 
     def cleaned(removed: Column) -> dict[str, Column]:
         remaining = F.array_join(using(lines, lambda whole: _outside(whole, removed)), "\n")
-        n_removed = F.aggregate(removed, F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
+        n_removed = F.aggregate(
+            removed, F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1
+        )
         return {
             text_col: F.when(F.size(removed) > 0, remaining).otherwise(F.col(text_col)),
             count_col: n_removed.cast("long"),

@@ -1,8 +1,8 @@
 """The distributed half of a similarity self-join by locality-sensitive hashing.
 
 1. Items are sketched into one bucket key per hash table, and exact copies collapse into one item.
-2. A bucket with several items belongs to the neighbourhood of its smallest id. Similar items meet in
-   many tables but in few neighbourhoods, so their content is shipped only a few times.
+2. A bucket with several items belongs to the neighbourhood of its smallest id. Similar items meet
+   in many tables but in few neighbourhoods, so their content is shipped only a few times.
 3. A large neighbourhood is cut into blocks, and each pair of blocks is a tile of bounded size.
 4. A candidate pair is verified in just one tile: where the first bucket it shares belongs.
 5. Tiles return link counts and a spanning forest, never pairs. Connected components do the rest.
@@ -15,10 +15,10 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import portions, spanned
+from creditloom.llm.arrays import from_binary, portions, spanned
 from creditloom.llm.components import connected_components
 from creditloom.llm.documents import map_values
 from creditloom.sources.storage import Workspace, materialize
@@ -41,7 +41,7 @@ class Tile:
         rows = rows.take(first_rows)
         self.content = rows["content"].combine_chunks()
         self.copies = rows["copies"].to_numpy()
-        self.keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.int64).reshape(len(rows), -1)
+        self.keys = from_binary(rows["keys"].combine_chunks(), np.int64)[0].reshape(len(rows), -1)
         self._here = rows["tables"].to_numpy()[:, None] >> np.arange(self.keys.shape[1]) & 1 == 1
 
         self._open = self.ids[:, None] < self.ids
@@ -110,8 +110,8 @@ def link_similar(
 ) -> DataFrame:
     """`id`, `n_links` and `class_id`, the smallest id reachable by links, for each distinct id.
 
-    `sketch` gives each content a fingerprint that only exact copies share, its weight in memory, and
-    eight bytes of bucket key per table. A null fingerprint links with nothing. `verify` returns
+    `sketch` gives each content a fingerprint that only exact copies share, its weight in memory,
+    and eight bytes of bucket key per table. A null fingerprint links with nothing. `verify` returns
     the linked pairs among a tile's candidates. Rows without an id are left out, and of rows that
     share one, the content with the smallest hash counts.
     """
@@ -158,7 +158,7 @@ def _neighbourhoods(distinct: DataFrame, work: Workspace) -> DataFrame:
     return work.store(members.join(distinct.drop("fingerprint"), "id"))
 
 
-def _tiles(members: DataFrame, items: DataFrame, work: Workspace):
+def _tiles(members: DataFrame, items: DataFrame, work: Workspace) -> GroupedData:
     """The members with their content, grouped by tile."""
     fill = F.greatest(F.count("*") / BLOCK_ITEMS, F.sum("weight") / BLOCK_WEIGHT)
     sizes = members.groupBy("home").agg(F.least(F.ceil(fill), F.count("*")).alias("n_blocks"))
@@ -169,7 +169,8 @@ def _tiles(members: DataFrame, items: DataFrame, work: Workspace):
         .join(items, ["id", "version"])
         .withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+        .withColumn("low_block", F.least("block", "other"))
+        .withColumn("high_block", F.greatest("block", "other"))
         .drop("version", "weight", "n_blocks", "other")
         .groupBy("home", "low_block", "high_block")
     )
@@ -182,6 +183,8 @@ def _classes(distinct: DataFrame, found: DataFrame, work: Workspace) -> DataFram
     return (
         distinct.join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
         .join(components, "id", "left")
-        .select("fingerprint", n_links.alias("n_links"), F.coalesce("component", "id").alias("class_id"))
+        .select(
+            "fingerprint", n_links.alias("n_links"), F.coalesce("component", "id").alias("class_id")
+        )
         .where(F.col("n_links") > 0)
     )

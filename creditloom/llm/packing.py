@@ -27,7 +27,8 @@ def decompose(tokenized: DataFrame, max_length: int = 1024) -> DataFrame:
 
     Lengths are powers of two up to `max_length`, longest first, and each id is in exactly one
     piece, however long the document. Null or empty ids give no piece, and an empty table none at
-    all. Repeated rows and rows without a `doc_id` are cut like any other. Other columns are ignored.
+    all. Repeated rows and rows without a `doc_id` are cut like any other. Other columns are
+    ignored.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
@@ -55,7 +56,8 @@ def decompose(tokenized: DataFrame, max_length: int = 1024) -> DataFrame:
 def pack(tokenized: DataFrame, folder: str, max_length: int = 1024) -> DataFrame:
     """Write the pieces of `decompose` to `<folder>/length=<n>`, and return them as read from there.
 
-    The folder must be new. Tokens go from the task that made them to their bucket without a shuffle.
+    The folder must be new. Tokens go from the task that made them to their bucket without a
+    shuffle.
     """
     pieces = decompose(tokenized, max_length)
     pieces.write.options(**COMPACT_PARQUET).partitionBy("length").parquet(folder)

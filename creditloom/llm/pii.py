@@ -1,8 +1,9 @@
 """Find and redact personal data by weak supervision, with DataFrame functions alone.
 
 Labelers vote on every candidate span of the corpus (`pii_labelers`). Spark counts the patterns of
-votes, expectation-maximisation estimates from those counts how reliable each labeler is, and its soft
-labels train a span classifier for each kind (`label_model`). The classifier is a column expression.
+votes, expectation-maximisation estimates from those counts how reliable each labeler is, and its
+soft labels train a span classifier for each kind (`label_model`). The classifier is a column
+expression.
 """
 
 from collections.abc import Sequence
@@ -38,21 +39,24 @@ def find_personal_data(
     """The documents with an array of their personal data, in text order, in `spans_col`.
 
     A span has `start` and `end` (code points from 0, end exclusive), `kind`, `probability`, and
-    `covered`, the end of the spans before it. Checked matches of base kinds are always reported, also
-    where they overlap. The classifier adds candidates of other kinds that reach `min_probability`,
-    unless they lie within spans already reported.
+    `covered`, the end of the spans before it. Checked matches of base kinds are always reported,
+    also where they overlap. The classifier adds candidates of other kinds that reach
+    `min_probability`, unless they lie within spans already reported.
 
-    Null and empty texts have no spans, and texts of any length are read whole. Every row is returned.
-    Rows equal in id and text, null ids included, get the same spans and teach the model once. An
-    empty table gives no rows, and other columns pass through, whatever their names.
+    Null and empty texts have no spans, and texts of any length are read whole. Every row is
+    returned. Rows equal in id and text, null ids included, get the same spans and teach the model
+    once. An empty table gives no rows, and other columns pass through, whatever their names.
     """
     with Workspace(docs.sparkSession, "personal-data") as work:
         candidates = work.store(candidate_spans(docs, kinds, id_col, text_col))
         scored = candidates.withColumn("probability", _fit_classifier(candidates, kinds))
 
         is_base = F.col("kind").isin([kind.name for kind in kinds if kind.base])
-        accepted = F.when(is_base, F.col("regex") > 0).otherwise(F.col("probability") >= min_probability)
-        in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", F.desc("end"), ~is_base, "kind")
+        is_likely = F.col("probability") >= min_probability
+        accepted = F.when(is_base, F.col("regex") > 0).otherwise(is_likely)
+        in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy(
+            "start", F.desc("end"), ~is_base, "kind"
+        )
         covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         span = F.struct("start", "covered", "end", "kind", "probability")
         spans = materialize(
@@ -96,7 +100,9 @@ def candidate_spans(
     matches = matches.select(*DOCUMENT_KEY, "number", "match.*").dropna(subset="span")
 
     span, before = F.col("span"), F.col("before")
-    ballots = [F.when(F.col("kind") == kind.name, F.array(*kind.votes(span, before))) for kind in kinds]
+    ballots = [
+        F.when(F.col("kind") == kind.name, F.array(*kind.votes(span, before))) for kind in kinds
+    ]
     voted = matches.withColumn("votes", F.coalesce(*ballots)).select(
         *DOCUMENT_KEY,
         *("number", "kind", "gap"),
@@ -145,6 +151,8 @@ def _fit_classifier(candidates: DataFrame, kinds: Sequence[Kind]) -> Column:
         own = own.reshape(-1, len(LABELERS) + len(TRAITS) + 1)
         votes, traits, counts = np.hsplit(own, [len(LABELERS), -1])
         weights = fit_span_classifier(votes, traits, counts.ravel()).tolist()
-        margin = reduce(add, [value * weight for value, weight in zip(inputs, weights, strict=True)])
+        margin = reduce(
+            add, [value * weight for value, weight in zip(inputs, weights, strict=True)]
+        )
         margins.append(F.when(F.col("kind") == kind.name, margin))
     return 1 / (1 + F.exp(-F.coalesce(*margins)))

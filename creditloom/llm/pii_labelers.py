@@ -1,9 +1,9 @@
 """The kinds of personal data: how candidates are found, and how three labelers vote on each.
 
 The *regex* labeler judges a candidate's shape or checksum, the *gazetteer* labeler looks its parts
-up in lists, and the *context* labeler reads the words before it. A vote is 1 (personal), -1 (not) or
-0. Patterns use possessive repeats and start only where a run starts. That finds the same matches as
-their plain forms, in linear time and without recursion, on runs of any length.
+up in lists, and the *context* labeler reads the words before it. A vote is 1 (personal), -1 (not)
+or 0. Patterns use possessive repeats and start only where a run starts. That finds the same matches
+as their plain forms, in linear time and without recursion, on runs of any length.
 """
 
 from collections.abc import Callable
@@ -17,16 +17,17 @@ CONTEXT_CHARS = 40
 
 # Word lists, as alternatives of a regular expression.
 GIVEN_NAMES = (
-    "Ahmed|Alice|Ana|Andreas|Anna|Antonio|Barbara|Camille|Carlos|Carmen|Charles|Claire|Daniel|David|"
-    "Elizabeth|Emily|Emma|Fatima|François|Hans|Isabel|James|Javier|Jane|Jean|Jennifer|John|José|Juan|"
-    "Julia|Jürgen|Karen|Klaus|Laura|Linda|Lucía|Luis|Maria|María|Marie|Mary|Michael|Mohammed|Nicolas|"
-    "Olivia|Patricia|Paul|Peter|Petra|Pierre|Priya|Richard|Robert|Sabine|Sarah|Sophie|Stefan|Susan|"
-    "Thomas|Ursula|William"
+    "Ahmed|Alice|Ana|Andreas|Anna|Antonio|Barbara|Camille|Carlos|Carmen|Charles|Claire|Daniel|"
+    "David|Elizabeth|Emily|Emma|Fatima|François|Hans|Isabel|James|Javier|Jane|Jean|Jennifer|John|"
+    "José|Juan|Julia|Jürgen|Karen|Klaus|Laura|Linda|Lucía|Luis|Maria|María|Marie|Mary|Michael|"
+    "Mohammed|Nicolas|Olivia|Patricia|Paul|Peter|Petra|Pierre|Priya|Richard|Robert|Sabine|Sarah|"
+    "Sophie|Stefan|Susan|Thomas|Ursula|William"
 )
 SURNAMES = (
     "Anderson|Becker|Bernard|Brown|Davis|Dubois|Durand|Fernández|Fischer|García|González|Johnson|"
-    "Jones|Khan|Kumar|López|Martin|Martínez|Meyer|Miller|Moreau|Müller|Nguyen|Patel|Pérez|Rodríguez|"
-    "Sánchez|Schmidt|Schneider|Singh|Smith|Taylor|Wagner|Wang|Weber|Williams|Wilson|Zhang"
+    "Jones|Khan|Kumar|López|Martin|Martínez|Meyer|Miller|Moreau|Müller|Nguyen|Patel|Pérez|"
+    "Rodríguez|Sánchez|Schmidt|Schneider|Singh|Smith|Taylor|Wagner|Wang|Weber|Williams|Wilson|"
+    "Zhang"
 )
 TITLES = "Contact|Dear|Dr|Frau|Herr|Madame|Miss|Mme|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora|Sra"
 PLACES_AND_BODIES = (
@@ -45,6 +46,7 @@ PHONE_CUES = "call|cell|fax|mobile|phone|reach|tel|telefon|telephone|teléfono|t
 SERIAL_CUES = "invoice|isbn|item|model|order|part|serial|sku|tracking"
 
 _DIGIT = "[0-9]"
+_AT_MOST_TWO_WORDS = r"(\P{L}++\p{L}++){0,2}\P{L}*+\z"
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class Kind:
             return span.rlike(pattern).cast("int") if pattern else F.lit(0)
 
         def follows(words: str) -> Column:
-            return before.rlike(rf"(?iu)(?<!\p{{L}})({words})(\P{{L}}+\p{{L}}+){{0,2}}\P{{L}}*\z").cast("int")
+            return before.rlike(rf"(?iu)(?<!\p{{L}})({words}){_AT_MOST_TWO_WORDS}").cast("int")
 
         return [
             F.coalesce(2 * self.check(span).cast("int") - 1, F.lit(0)),
@@ -121,7 +123,10 @@ def _telling(likely: str, unlikely: str) -> Callable[[Column], Column]:
 KINDS = (
     Kind(
         name="email",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=(
+            r"(?:\G|(?<![A-Za-z0-9._%+-]))"
+            r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+        ),
         hint="@",
         check=lambda span: F.lit(True),
         listed=rf"(?i)@({MAIL_PROVIDERS})[0-9]*\.",
@@ -165,7 +170,10 @@ KINDS = (
     ),
     Kind(
         name="local_phone",
-        pattern=r"(?=[(0-9])(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
+        pattern=(
+            r"(?=[(0-9])(?<![\w+.-])"
+            r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"
+        ),
         hint=_DIGIT,
         check=_telling(likely=r"^(\([2-9]..\)|[2-9]..-...-)", unlikely=r"^\(?[01]"),
         listed=None,

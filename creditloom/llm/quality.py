@@ -26,9 +26,9 @@ def fit_quality_model(
     """Learn from the documents that `labels` marks as 1 (good) or 0. Only their text is an input.
 
     At most `max_examples` labelled ids are used, chosen by their hash. That bounds all that is
-    broadcast or collected, and makes the model independent of partitioning. Other labels and null ids
-    are ignored. A repeated id counts once, as bad if its labels disagree. With no examples every
-    text scores 0.5, and with one class every text leans to that class.
+    broadcast or collected, and makes the model independent of partitioning. Other labels and null
+    ids are ignored. A repeated id counts once, as bad if its labels disagree. With no examples
+    every text scores 0.5, and with one class every text leans to that class.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     marks = marks.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
@@ -43,8 +43,11 @@ def fit_quality_model(
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.join(F.broadcast(chosen), "id")
-    described = map_values(texts, ["id", "label"], [whole_text("text")], describe, "row array<float>")
-    examples = described.groupBy("id", "label").agg(F.min("row").alias("row")).toArrow().sort_by("id")
+    described = map_values(
+        texts, ["id", "label"], [whole_text("text")], describe, "row array<float>"
+    )
+    one_each = described.groupBy("id", "label").agg(F.min("row").alias("row"))
+    examples = one_each.toArrow().sort_by("id")
     rows = from_lists(examples["row"].combine_chunks())[0].reshape(-1, len(STATISTICS))
     return fit_trees(rows, np.asarray(examples["label"]))
 

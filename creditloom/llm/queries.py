@@ -109,7 +109,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def entries(kind: str) -> Column:
         own = F.filter("spans", lambda span: span["kind"] == kind)
-        return F.transform(own, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.transform(
+            own, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+        )
 
     base = [kind.name for kind in KINDS if kind.base]
     return found.select(

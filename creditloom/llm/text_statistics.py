@@ -37,7 +37,7 @@ _SHORT_WORD = 3
 
 
 def _kind_table() -> np.ndarray:
-    """The kind of each character of Unicode's first two planes, and of the ideographs after them."""
+    """The kind of each character in Unicode's first two planes, then that of all later ones."""
     categories = [unicodedata.category(chr(code)) for code in range(0x20001)]
     kinds = {
         category: [category.startswith(starts) for starts in CHARACTER_KINDS.values()].index(True)

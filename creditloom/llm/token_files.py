@@ -10,8 +10,9 @@ executors are lost on the way.
     vocabulary/              rank, token_id, n_uses
     documents/shard=<n>/     doc_id, start, n_tokens, control, data
 
-Documents ascend by `doc_id` within a shard and from shard to shard, and `start` counts the ids before
-a document. Each is filled up with rank 0 to a whole control byte, so it can be decoded alone.
+Documents ascend by `doc_id` within a shard and from shard to shard, and `start` counts the ids
+before a document. Each is filled up with rank 0 to a whole control byte, so it can be decoded
+alone.
 """
 
 from collections.abc import Iterator
@@ -33,7 +34,8 @@ MAX_VOCABULARY = 2**22
 _VOCABULARY = "rank int, token_id long, n_uses long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, control binary, data binary, shard int"
 
-# By control byte: the lengths of its four values, their sum, and which of their 16 bytes are stored.
+# By control byte: the lengths of its four values, their sum, and which of their 16 bytes are
+# stored.
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 _GROUP_BYTES = _LENGTHS.sum(axis=1)
 _STORED = (np.arange(4) < _LENGTHS[:, :, None]).reshape(256, 16)
@@ -56,14 +58,16 @@ def decode_values(control: np.ndarray, data: np.ndarray) -> np.ndarray:
 def write_token_files(tokenized: DataFrame, folder: str) -> None:
     """Write the integer `doc_id` and the `ids` of `tokenize` to a new folder.
 
-    Every row is written whole, however long. Null ids are empty. Rows without a `doc_id` come first,
-    and rows that share one follow each other, the shorter first. An empty table gives a folder
-    without documents. Other columns are ignored. Token ids must be below `MAX_VOCABULARY`.
+    Every row is written whole, however long. Null ids are empty. Rows without a `doc_id` come
+    first, and rows that share one follow each other, the shorter first. An empty table gives a
+    folder without documents. Other columns are ignored. Token ids must be below `MAX_VOCABULARY`.
     """
     spark = tokenized.sparkSession
     ids = F.coalesce("ids", F.lit(b""))
     n_tokens = (F.length(ids) / ID_BYTES).cast("long")
-    rows = tokenized.select(F.col("doc_id").cast("long"), n_tokens.alias("n_tokens"), ids.alias("ids"))
+    rows = tokenized.select(
+        F.col("doc_id").cast("long"), n_tokens.alias("n_tokens"), ids.alias("ids")
+    )
     with storage.Workspace(spark, "tokens") as work:
         rows = work.store(rows)
         ranked = [(rank, *row) for rank, row in enumerate(_ids_by_use(rows))]
@@ -100,7 +104,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     stored = spark.read.schema(_DOCUMENTS).parquet(f"{folder}/documents")
     inputs = [F.col("n_tokens").alias("length"), "control", "data"]
-    return map_values(stored, ["doc_id", "start", "n_tokens", "shard"], inputs, decode, "ids binary")
+    return map_values(
+        stored, ["doc_id", "start", "n_tokens", "shard"], inputs, decode, "ids binary"
+    )
 
 
 def _ids_by_use(rows: DataFrame) -> list[tuple[int, int]]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from creditloom.functions.text import WHITE_SPACE
 from creditloom.llm.documents import map_values, whole_text
 
 ID_TYPE = "<u4"
@@ -17,11 +18,9 @@ ID_BYTES = 4
 REMEMBERED_WORDS = 1_300_000
 LONGEST_REMEMBERED_WORD = 32
 
-# Unicode White_Space, and the letters of Latin-1.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_WORDS = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
-_PLAIN_START = re.compile(f" ?[{_LETTERS}]++(?![^\\x00-\\x7f])")
+_WORDS = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
+# Latin-1 letters, up to the end of the word or to an ASCII character that is no letter.
+_PLAIN_START = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])")
 _PROBE = "It's a  Probe:\n\nÉté, naïve Straße\t1234 x2 (don't) \r\n we'll.\nΟΔΟΣ 中文 é end. "
 
 

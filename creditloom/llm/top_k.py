@@ -1,9 +1,9 @@
 """Exact top-k search by block-max pruning (Mallia, Suel and Tonellotto, SIGIR 2024).
 
 Vectors are lists of integer term weights. The index cuts them into blocks of consecutive ids and
-keeps, per block, each term's largest and smallest weight and a forward index of its vectors. A query
-sums those extremes into an upper bound per block, visits blocks from the highest bound down, and
-stops once a bound falls below its k-th best score.
+keeps, per block, each term's largest and smallest weight and a forward index of its vectors. A
+query sums those extremes into an upper bound per block, visits blocks from the highest bound down,
+and stops once a bound falls below its k-th best score.
 """
 
 import math
@@ -24,6 +24,7 @@ BATCH_QUERIES = 2**14
 
 _QUERIES_AT_ONCE = 256
 _MAX_SQUARED_LENGTH = 9e18
+_ROUNDING = 1e-12
 _NO_SCORE = -np.iinfo(np.int64).max
 _BLOCK = "ids array<long>, maxima array<long>, minima array<long>, item_type string, forward binary"
 
@@ -60,7 +61,9 @@ def build_index(
             )
 
     in_order = _usable(vectors, id_col, vector_col).repartitionByRange("id")
-    return materialize(_one_per_id(in_order).sortWithinPartitions("id").mapInArrow(describe, _BLOCK))
+    return materialize(
+        _one_per_id(in_order).sortWithinPartitions("id").mapInArrow(describe, _BLOCK)
+    )
 
 
 def search(
@@ -74,9 +77,10 @@ def search(
     """Each query's `k` highest inner products: `query_id, rank, vec_id, score`.
 
     Ties go to the smaller id, and a query with fewer candidates gets them all. Rows without an id
-    or vector, with a null weight, or so large that a product could overflow 64 bits take no part, as
-    queries or in the index. Of rows that share an id the smallest vector counts. A shorter vector
-    has weight 0 for the terms it lacks. Empty tables give no rows; other columns are ignored.
+    or vector, with a null weight, or so large that a product could overflow 64 bits take no part,
+    as queries or in the index. Of rows that share an id the smallest vector counts. A shorter
+    vector has weight 0 for the terms it lacks. Empty tables give no rows; other columns are
+    ignored.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -139,7 +143,7 @@ class Shard:
         # A negative query weight gains most from a term's smallest weight.
         bounds = weights.clip(min=0) @ self._maxima.T + weights.clip(max=0) @ self._minima.T
         reach = np.abs(weights).sum(axis=1, keepdims=True) * max(self._largest, 1)
-        bounds += reach * 1e-12
+        bounds += reach * _ROUNDING
         order = np.argsort(-bounds, axis=1)
         weights = weights.astype(np.int32 if reach.max() < 2**31 else np.int64)
 
@@ -147,7 +151,8 @@ class Shard:
         top_ids = np.zeros((len(ids), k), np.int64)
         searching = np.arange(len(ids))
         for next_blocks in order.T:
-            searching = searching[bounds[searching, next_blocks[searching]] >= top_scores[searching, -1]]
+            promising = bounds[searching, next_blocks[searching]] >= top_scores[searching, -1]
+            searching = searching[promising]
             if not len(searching):
                 break
             blocks = next_blocks[searching]
@@ -169,9 +174,12 @@ class Shard:
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = vectors.select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("weights")
+        F.col(id_col).cast("long").alias("id"),
+        F.col(vector_col).cast("array<long>").alias("weights"),
+    )
+    squared_length = F.aggregate(
+        "weights", F.lit(0.0), lambda total, x: total + x.cast("double") * x
     )
-    squared_length = F.aggregate("weights", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return rows.where(F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
 
 

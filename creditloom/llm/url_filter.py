@@ -59,9 +59,10 @@ def judge_urls(
 ) -> DataFrame:
     """`page_id, host, path, rule, verdict, bad_rate, bad_rate_bound` for each page.
 
-    The longest rule that fits decides; of equally long ones, a block. Otherwise a page is blocked if
-    its host's rate of bad pages exceeds `max_bad_rate` with the given confidence, that is, if the
-    lower posterior bound does. `outcomes` holds the `url` and a boolean `bad` of labelled pages.
+    The longest rule that fits decides; of equally long ones, a block. Otherwise a page is blocked
+    if its host's rate of bad pages exceeds `max_bad_rate` with the given confidence, that is, if
+    the lower posterior bound does. `outcomes` holds the `url` and a boolean `bad` of labelled
+    pages.
 
     A null URL or one without `://` has an empty host and path, and no reputation, and is allowed.
     Null outcomes are no evidence, and with none at all only rules block. Every row gives one row,
@@ -91,8 +92,8 @@ def host_reputation(
 ) -> DataFrame:
     """`site, domain, suffix, bad_rate, bad_rate_bound` from rows of a `host` and a nullable `bad`.
 
-    A site is a host without user, port or final dot. `bad_rate` is its posterior mean, and the lower
-    bound comes from the posterior's mean and variance.
+    A site is a host without user, port or final dot. `bad_rate` is its posterior mean, and the
+    lower bound comes from the posterior's mean and variance.
     """
     sites = outcomes.groupBy(_site(F.col("host")).alias("site")).agg(
         F.count("bad").cast("double").alias("n"), F.count_if("bad").cast("double").alias("n_bad")

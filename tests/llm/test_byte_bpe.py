@@ -30,7 +30,9 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 def both(name: str) -> tuple[ByteBpe, tiktoken.Encoding]:
     entries = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return ByteBpe.from_file(tokenizer_file(name)), library
 
 
@@ -42,7 +44,9 @@ def english():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_any_texts_get_the_ids_of_tiktoken_and_come_back(name):
     vocabulary, library = both(name)
-    letters = st.sampled_from([*" \n'stdaeé1!\x1c\x85\u00a0"]) | st.characters(exclude_categories=["Cs", "Cn"])
+    letters = st.sampled_from([*" \n'stdaeé1!\x1c\x85\u00a0"]) | st.characters(
+        exclude_categories=["Cs", "Cn"]
+    )
 
     @settings(max_examples=200, deadline=None, database=None)
     @given(st.lists(st.text(letters, max_size=40), max_size=8))

@@ -81,7 +81,8 @@ def test_a_higher_recall_shortens_the_prefixes():
 
 
 def test_verification_is_exact():
-    texts = [edited(prose(300, 1), n_edits, n_edits) for n_edits in range(12)] + ["a a a a a a", "a"]
+    texts = [edited(prose(300, 1), n_edits, n_edits) for n_edits in range(12)]
+    texts += ["a a a a a a", "a"]
     left, right = np.triu_indices(len(texts))
     sets = [shingles(text) for text in texts]
     expected = [len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in zip(left, right)]
@@ -136,6 +137,8 @@ def test_long_paths_take_few_rounds(spark):
             return super().store(rows)
 
     with CountingWorkspace(spark, "test") as work:
-        found = dict(tuples(connected_components(local_table(spark, links, "a long, b long"), work)))
+        found = dict(
+            tuples(connected_components(local_table(spark, links, "a long, b long"), work))
+        )
     assert found == dict.fromkeys(range(1, 129), 0) | dict.fromkeys(range(1001, 1040), 1000)
     assert len(stored) <= 2 * 10

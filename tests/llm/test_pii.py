@@ -90,17 +90,21 @@ def test_votes_add_other_kinds_and_leave_lookalikes_alone(spark):
         prose(300, 1),
     ]
     expected |= {text: text for text in lookalikes}
-    assert sorted(redactions(spark, list(enumerate(expected)))) == list(enumerate(expected.values()))
+    assert sorted(redactions(spark, list(enumerate(expected)))) == list(
+        enumerate(expected.values())
+    )
 
 
 def test_long_runs_repeated_rows_and_missing_ids(spark):
-    runs = ["7" * 300_000, "7 " * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000, "Ab" * 150_000]
+    runs = [
+        "7" * 300_000, "7 " * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000, "Ab" * 150_000
+    ]
     unchanged = list(enumerate([*runs, *ODD_TEXTS], 10))
     rows = [(1, "a@b.c"), (1, "a@b.c"), (1, "to a@b.c"), (None, "1.2.3.4 "), (2, "x a@b.c " * 3000)]
     rows += [(3, "a@b" + ".c" * 100_000)]
     assert Counter(redactions(spark, rows + unchanged)) == Counter(
-        [(1, "[EMAIL]"), (1, "[EMAIL]"), (1, "to [EMAIL]"), (None, "[IP] "), (2, "x [EMAIL] " * 3000)]
-        + [(3, "[EMAIL]"), *unchanged]
+        [(1, "[EMAIL]"), (1, "[EMAIL]"), (1, "to [EMAIL]"), (None, "[IP] ")]
+        + [(2, "x [EMAIL] " * 3000), (3, "[EMAIL]"), *unchanged]
     )
 
 

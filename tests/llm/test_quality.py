@@ -44,7 +44,9 @@ def test_statistics_cover_the_whole_text():
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark, monkeypatch):
-    texts = [prose(50, no) if no % 3 else prose(50, no).upper().replace(" ", "!! ") for no in range(300)]
+    texts = [
+        prose(50, no) if no % 3 else prose(50, no).upper().replace(" ", "!! ") for no in range(300)
+    ]
     marks = [(no, int(no % 3 > 0)) for no in range(300)] * 2 + [(None, 1), (1, None), (2, 7)]
     samples = []
 

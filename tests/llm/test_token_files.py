@@ -24,7 +24,9 @@ def as_bytes(ids) -> bytes:
 
 
 def write(spark, rows, folder) -> None:
-    table = local_table(spark, [(*row, "own") for row in rows], "doc_id long, ids binary, start string")
+    table = local_table(
+        spark, [(*row, "own") for row in rows], "doc_id long, ids binary, start string"
+    )
     write_token_files(table.repartition(3), str(folder))
 
 
@@ -38,7 +40,8 @@ def test_lengths_and_data_are_separate_streams():
 
 def test_every_control_byte_round_trips():
     random = np.random.default_rng(1)
-    values = (random.integers(2**32, size=40_000) >> 8 * random.integers(4, size=40_000)).astype("<u4")
+    shifts = 8 * random.integers(4, size=40_000)
+    values = (random.integers(2**32, size=40_000) >> shifts).astype("<u4")
     control, data = encode_values(values)
     assert len(set(control)) == 256 and np.array_equal(decode_values(control, data), values)
 

@@ -12,7 +12,9 @@ from creditloom.llm.tokenizing import WordEncoder, tokenize, tokenizer_file
 from tests.llm.corpora import documents, library_ids, library_tokenizer, odd_rows, prose
 from tests.support import tuples
 
-TRICKY = st.sampled_from([*" \n\t\r'stdAéßÿ×.,!1_\u00a0\u0301\u2028\x1c\x85Σ中", "  ", "'ll", "word"])
+TRICKY = st.sampled_from(
+    [*" \n\t\r'stdAéßÿ×.,!1_\u00a0\u0301\u2028\x1c\x85Σ中", "  ", "'ll", "word"]
+)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

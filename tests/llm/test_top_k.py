@@ -38,7 +38,8 @@ def test_tiles_agree_with_brute_force_despite_ties_and_odd_rows(spark, monkeypat
 
 def test_clustered_vectors_are_found_in_few_blocks(spark):
     random = np.random.default_rng(2)
-    weights = random.integers(-100, 100, (20, 16)).repeat(64, axis=0) + random.integers(4, size=(1280, 16))
+    weights = random.integers(-100, 100, (20, 16)).repeat(64, axis=0)
+    weights += random.integers(4, size=(1280, 16))
     index = top_k.build_index(table(spark, list(enumerate(weights.tolist())))).toArrow()
     shard, queries = top_k.Shard(index), np.arange(0, 1280, 64)
     hits = shard.best(queries, weights[queries], k=5, skip_own_id=True)

@@ -23,7 +23,9 @@ def record(host: str, n_bad: int, n_good: int) -> list[tuple]:
 def test_the_longest_fitting_rule_decides(spark):
     long_host = "a." * 20_000 + "com"
     expected = {
-        "https://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "https://WWW.Example.com/en/a?b#c": (
+            "www.example.com", "/en/a", "www.example.com/en/", "allow"
+        ),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -69,7 +71,9 @@ def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
     draw = np.random.default_rng(1)
     rates = draw.beta(4, 8, 600)
     pages = draw.random((600, 10)) < rates[:, None]
-    rows = [(f"h{no:03}.d{no % 5}.com", bad) for no, own in enumerate(pages.tolist()) for bad in own]
+    rows = [
+        (f"h{no:03}.d{no % 5}.com", bad) for no, own in enumerate(pages.tolist()) for bad in own
+    ]
     found = host_reputation(local_table(spark, rows, "host string, bad boolean")).orderBy("site")
     shrunken, bounds = np.array(tuples(found.select("bad_rate", "bad_rate_bound"))).T
     assert shrunken == pytest.approx((pages.sum(axis=1) + 4) / 22, abs=0.06)
@@ -83,7 +87,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_job_judges_every_page(spark, medium_dir):
     found = queries.url_verdicts(spark, medium_dir).toPandas()
-    assert found["page_id"].nunique() == len(found) == read_table(spark, medium_dir, "pages").count()
+    n_pages = read_table(spark, medium_dir, "pages").count()
+    assert found["page_id"].nunique() == len(found) == n_pages
     verdicts = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
     by_reputation = np.where(found["bad_rate_bound"] > 0.5, "block", "allow")
     expected = np.where(found["rule"].isna(), by_reputation, found["rule"].map(verdicts))
