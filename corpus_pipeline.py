@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, redact and pack.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but the
-last return the columns of `documents`, with `n_chars` brought up to date where they rewrite texts.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but
+the last return the columns of `documents`, with `n_chars` brought up to date where they rewrite
+texts.
 """
 
 import uuid
@@ -49,7 +50,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `[EMAIL]`. Every row stays, and a null text stays null."""
+    """Replace personal data by marks such as `[EMAIL]`. All rows stay; a null text stays null."""
     spans = unused_name()
     found = find_personal_data(docs, spans_col=spans)
     return _recounted(found.withColumn("text", redacted(F.col("text"), F.col(spans))).drop(spans))
