@@ -54,7 +54,8 @@ def redactions(spark, rows) -> list[tuple]:
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, small_dir, tmp_path):
-    parts = [*"@.-_+ (\n😀é07a", "a@b.c", "1.2.3.4", "256", "0255", "+1 (437) 555-0689", "4111 1111 1111 1111"]
+    parts = [*"@.-_+ (\n😀é07a", "a@b.c", "1.2.3.4", "256", "0255"]
+    parts += ["+1 (437) 555-0689", "4111 1111 1111 1111"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(1500)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.999.4.5.6.7", "1" * 400 + ".1.1.1"]
