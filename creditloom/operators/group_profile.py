@@ -10,6 +10,7 @@ from creditloom.operators.profile import fences
 from creditloom.operators.quantiles import QUARTILES, summarize
 from creditloom.operators.ranges import running_totals, with_value_ranges
 from creditloom.operators.reshape import categories_by_feature, numbers_by_feature
+from creditloom.operators.sketches import sketch_groups
 from creditloom.schema import FeatureColumns
 
 
@@ -52,13 +53,10 @@ def describe_groups(table: DataFrame, by: Sequence[str], names: Sequence[str]) -
 def estimate_group_quartiles(
     table: DataFrame, by: Sequence[str], names: Sequence[str], rank_error: float
 ) -> DataFrame:
-    """Count, range and sketched quartiles per group and numeric feature, in a single shuffle."""
-    # Half the allowed error goes to the sketches, which leaves room for merging them.
-    accuracy = round(2 / rank_error)
+    """Count, range and sketched quartiles per group and numeric feature."""
 
     def figures(name: str) -> tuple:
-        x = finite(name)
-        return name, F.count(x), F.min(x), F.percentile_approx(x, QUARTILES, accuracy), F.max(x)
+        return name, *(named(name)[figure] for figure in ("n", "low", "quantiles", "high"))
 
     features = row_array(
         map(figures, names),
@@ -67,9 +65,8 @@ def estimate_group_quartiles(
     )
     quartiles = [F.get("quartiles", index).alias(f"q{index + 1}") for index in range(3)]
     return (
-        table.groupBy(*by)
-        .agg(features.alias("features"))
-        .select(*by, F.inline("features"))
+        sketch_groups(table, by, {name: finite(name) for name in names}, QUARTILES, rank_error)
+        .select(*by, F.inline(features))
         .select(*by, "feature", "n_present", "min_value", *quartiles, "max_value")
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.decisions import is_approved
 from creditloom.operators.ranges import RANGE, running_totals, with_value_ranges
+from creditloom.operators.sketches import sketch_groups
 
 COUNTS = ("tn", "fp", "fn", "tp")
 RATES = ("accuracy", "precision", "recall", "f1")
@@ -19,10 +20,10 @@ RATES = ("accuracy", "precision", "recall", "f1")
 # Rounded scores are ranked in fixed ranges, each with room for this many distinct values.
 _STEPS_PER_RANGE = 4_000_000
 
-# An estimate stands each class in by this many quantiles from a sketch of this accuracy. The
+# An estimate stands each class in by this many quantiles from a sketch of this rank error. The
 # class's distribution is then known to within 1/2000 + 1/2000, and an AUC to within twice that.
 _SKETCH_POINTS = 1000
-_SKETCH_ACCURACY = 2000
+_SKETCH_ERROR = 1 / 2000
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -232,16 +233,13 @@ def _mark_corners(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _sketch_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and score, how many of each class's evenly spaced quantiles fall on it."""
-    midpoints = ", ".join(f"{(i + 0.5) / _SKETCH_POINTS}D" for i in range(_SKETCH_POINTS))
-
-    def quantiles(label: int) -> Column:
-        scores = F.when(F.col("label") == label, F.col("score"))
-        return F.percentile_approx(scores, F.expr(f"array({midpoints})"), _SKETCH_ACCURACY)
-
+    midpoints = [(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)]
+    score, positive = F.col("score"), F.col("label") == 1
+    classes = {"neg": F.when(~positive, score), "pos": F.when(positive, score)}
+    points = F.posexplode_outer(F.concat("neg.quantiles", "pos.quantiles")).alias("index", "score")
     return (
-        scored.groupBy(*by)
-        .agg(*_class_sizes(), F.concat(quantiles(0), quantiles(1)).alias("points"))
-        .select(*by, "n_neg", "n_pos", F.posexplode_outer("points").alias("index", "score"))
+        sketch_groups(scored, by, classes, midpoints, _SKETCH_ERROR)
+        .select(*by, F.col("neg.n").alias("n_neg"), F.col("pos.n").alias("n_pos"), points)
         .groupBy(*by, "n_neg", "n_pos", "score")
         .agg(
             F.count_if(F.col("index") < _SKETCH_POINTS).alias("neg_points"),
