@@ -1,20 +1,23 @@
 """Trained classifiers, and how each kind scores a table of encoded rows.
 
-A linear model is a column expression. Trees are broadcast and walked in Arrow batches if their size
-allows; otherwise rows are shuffled to the parts of the trees that they reach.
+A linear model is a column expression. Trees are broadcast and walked in Arrow batches, as many at a
+time as a size limit allows, while the rows stay in place. Only for a single tree beyond that limit
+are rows shuffled, once, to the parts of it that they reach.
 """
 
-from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import batched, islice
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import islice
 from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.values import number_array
+from creditloom.functions.values import named, number_array
 from creditloom.learning.trees import (
     NODE_COLUMNS,
     leaf_values,
@@ -23,6 +26,7 @@ from creditloom.learning.trees import (
     trees_from_nodes,
 )
 from creditloom.operators.preprocessor import Encoding
+from creditloom.sources.storage import materialize
 from creditloom.sources.tables import local_table
 
 # At 24 bytes a node, a broadcast model stays under 200 MB.
@@ -76,12 +80,18 @@ class TreeEnsemble:
     encoding: Encoding
     intercept: float
     trees: list[np.ndarray]
+    _broadcasts: dict[SparkContext, Broadcast] = field(default_factory=dict, init=False, repr=False)
 
     def with_probability(self, rows: DataFrame, output: str, where: Column) -> DataFrame:
-        trees = rows.sparkSession.sparkContext.broadcast(self.trees)
+        total = self.leaf_sum(rows.sparkSession, where)
+        return rows.withColumn(output, _from_leaf_sum(self, total, len(self.trees)))
+
+    def leaf_sum(self, spark: SparkSession, where: Column) -> Column:
+        """The sum of the leaves that an encoded row reaches; null unless it meets `where`."""
+        trees = self._broadcast(spark)
 
         @F.arrow_udf("double")
-        def leaf_sum(wanted: pa.Array, *columns: pa.Array) -> pa.Array:
+        def walk(wanted: pa.Array, *columns: pa.Array) -> pa.Array:
             chosen = wanted.fill_null(False).to_numpy(zero_copy_only=False)
             features = _feature_matrix(columns).compress(chosen, axis=1)
             sums = np.zeros(len(chosen))
@@ -89,9 +99,12 @@ class TreeEnsemble:
                 sums[chosen] = sum(leaf_values(tree, features) for tree in trees.value)
             return pa.array(sums, mask=~chosen)
 
-        total = leaf_sum(where, *self.encoding.columns)
-        probability = _from_leaf_sum(self.family, self.intercept, total, F.lit(len(self.trees)))
-        return rows.withColumn(output, probability)
+        return walk(where, *self.encoding.columns)
+
+    def release(self) -> None:
+        """Free the broadcast trees. Plans that were built on them can no longer run."""
+        while self._broadcasts:
+            self._broadcasts.popitem()[1].destroy()
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         nodes = [nodes_from_tree(tree, no, self.encoding) for no, tree in enumerate(self.trees)]
@@ -99,7 +112,7 @@ class TreeEnsemble:
 
     def staged_log_loss(self, rows: DataFrame) -> DataFrame:
         """The mean log-loss of labelled rows under the first `round_no` boosted trees, from 0."""
-        trees, intercept = rows.sparkSession.sparkContext.broadcast(self.trees), self.intercept
+        trees, intercept = self._broadcast(rows.sparkSession), self.intercept
 
         def losses(batches):
             for batch in batches:
@@ -123,6 +136,13 @@ class TreeEnsemble:
             .withColumn("n_leaves", F.get(leaf_counts, "round_no"))
         )
 
+    def _broadcast(self, spark: SparkSession) -> Broadcast:
+        """The trees are sent once, however many tables or batches they score."""
+        context = spark.sparkContext
+        if context not in self._broadcasts:
+            self._broadcasts[context] = context.broadcast(self.trees)
+        return self._broadcasts[context]
+
 
 @dataclass(frozen=True, eq=False)
 class StoredTrees:
@@ -140,86 +160,96 @@ class StoredTrees:
     max_broadcast_nodes: int = MAX_BROADCAST_NODES
 
     @cached_property
+    def tree_sizes(self) -> dict[int, int]:
+        """The number of nodes by ascending `tree_no`."""
+        return dict(sorted(self.nodes.groupBy("tree_no").count().collect()))
+
+    @property
     def fits_broadcast(self) -> bool:
-        return self.nodes.count() <= self.max_broadcast_nodes
+        return sum(self.tree_sizes.values()) <= self.max_broadcast_nodes
 
     def collected(self) -> TreeEnsemble:
         """The same trees in memory. Check `fits_broadcast` first."""
-        trees = trees_from_nodes(self.nodes.drop("subtree_no").toArrow(), self.encoding)
-        return TreeEnsemble(self.family, self.encoding, self.intercept, trees)
+        return self._collect(self.nodes)
 
     def with_probability(self, rows: DataFrame, output: str, where: Column) -> DataFrame:
-        if self.fits_broadcast:
-            return self.collected().with_probability(rows, output, where)
-        columns = self.encoding.columns
-        probability = _from_leaf_sum(self.family, self.intercept, F.sum("leaf"), F.count("*"))
-        scored = (
-            self._leaves(rows.where(where).select(*columns).distinct())
-            .groupBy(*columns)
-            .agg(probability.alias(output))
-        )
-        return rows.join(scored, columns, "left").withColumn(output, F.when(where, F.col(output)))
+        """Score the rows now, a batch of trees at a time. A stream must do so in `foreachBatch`."""
+        total, spark = named(output), rows.sparkSession
+        rows = rows.withColumn(output, F.when(where, 0.0))
+        for first, last in self._batches():
+            nodes = self.nodes.where(F.col("tree_no").between(first, last))
+            if self.tree_sizes[first] > self.max_broadcast_nodes:
+                rows = self._add_large_tree(rows, nodes, output)
+            else:
+                trees = self._collect(nodes)
+                rows = materialize(
+                    rows.withColumn(output, total + trees.leaf_sum(spark, total.isNotNull()))
+                )
+                trees.release()
+        return rows.withColumn(output, _from_leaf_sum(self, total, len(self.tree_sizes)))
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         return self.nodes
 
-    def _leaves(self, vectors: DataFrame) -> DataFrame:
-        """One row per vector and tree, with the value of the `leaf` that it reaches."""
-        encoding, columns = self.encoding, self.encoding.columns
-        subtree = ["tree_no", "subtree_no"]
-        visits = self._visits(vectors)
-        # A subtree with many visitors is copied, and each copy takes a share of them.
-        loads = visits.groupBy(*subtree).agg(
-            F.ceil(F.count("*") / ROWS_PER_SUBTREE_TASK).alias("n_shares")
-        )
-        share = F.pmod(F.xxhash64(*columns), F.col("n_shares")).alias("share")
-        # Both sides stem from `loads`; new aliases let Spark tell their keys apart.
-        keys = [F.col(name).alias(name) for name in subtree]
-        shares = visits.join(loads, subtree).select(*keys, share, *columns)
-        every_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
-        copies = self.nodes.join(loads, subtree).withColumn("share", every_share).drop("n_shares")
-
-        def descend(key: tuple, visitors: pa.Table, nodes: pa.Table) -> pa.Table:
-            visitors = visitors.select(columns)
-            tree = tree_from_nodes(nodes, encoding, root=key[1].as_py())
-            leaves = leaf_values(tree, _feature_matrix(visitors.columns))
-            return visitors.append_column("leaf", pa.array(leaves))
+    def _collect(self, nodes: DataFrame) -> TreeEnsemble:
+        trees = trees_from_nodes(nodes.drop("subtree_no").toArrow(), self.encoding)
+        return TreeEnsemble(self.family, self.encoding, self.intercept, trees)
 
-        return (
-            shares.groupBy(*subtree, "share")
-            .cogroup(copies.groupBy(*subtree, "share"))
-            .applyInArrow(descend, vectors.withColumn("leaf", F.lit(0.0)).schema.toNullable())
+    def _batches(self) -> Iterator[tuple[int, int]]:
+        """The first and last number of each run of trees within the limit, or of a larger tree."""
+        run, n_nodes = [], 0
+        for tree_no, size in self.tree_sizes.items():
+            if run and n_nodes + size > self.max_broadcast_nodes:
+                yield run[0], run[-1]
+                run, n_nodes = [], 0
+            run.append(tree_no)
+            n_nodes += size
+        if run:
+            yield run[0], run[-1]
+
+    def _add_large_tree(self, rows: DataFrame, nodes: DataFrame, output: str) -> DataFrame:
+        """Route each row through the tree's trunk, and send it to the subtree that it reaches."""
+        in_trunk, encoding = F.isnull("subtree_no"), self.encoding
+        as_signposts = {
+            "slot": F.when(in_trunk, F.col("slot")),
+            "leaf_value": F.col("subtree_no").cast("double"),
+        }
+        is_top = F.col("node_no") == F.col("subtree_no")
+        trunk = self._collect(nodes.where(in_trunk | is_top).withColumns(as_signposts))
+        subtree = trunk.leaf_sum(rows.sparkSession, F.lit(True)).cast("int")
+        routed = materialize(
+            rows.withColumns({"_subtree": subtree, "_share": F.monotonically_increasing_id()})
         )
+        trunk.release()
 
-    def _visits(self, vectors: DataFrame) -> DataFrame:
-        """One row per vector and tree, with the subtree that the tree's trunk sends it to."""
-        is_top = F.col("node_no") == F.col("subtree_no")
-        trunk = self.nodes.where(F.isnull("subtree_no") | is_top).withColumns(
-            {
-                "slot": F.when(F.isnull("subtree_no"), F.col("slot")),
-                "leaf_value": F.col("subtree_no").cast("double"),
-            }
+        # A subtree with many visitors is copied, and each copy takes a share of them.
+        n_shares = F.ceil(F.count("*") / ROWS_PER_SUBTREE_TASK).alias("_n_shares")
+        loads = routed.groupBy("_subtree").agg(n_shares).collect()
+
+        def with_loads(table: DataFrame) -> DataFrame:
+            # No more rows than the trunk has nodes.
+            per_subtree = local_table(table.sparkSession, loads, "_subtree int, _n_shares bigint")
+            return table.join(F.broadcast(per_subtree), "_subtree")
+
+        visitors = with_loads(routed).withColumn(
+            "_share", F.pmod(F.xxhash64("_share"), "_n_shares")
         )
-        # Trunks are broadcast, as many at a time as the limit allows.
-        sizes = dict(trunk.groupBy("tree_no").count().collect())
-        at_a_time = max(1, self.max_broadcast_nodes // max(sizes.values()))
-        groups = batched(sorted(sizes), at_a_time)
-        return reduce(DataFrame.union, [self._route(vectors, trunk, list(some)) for some in groups])
-
-    def _route(self, vectors: DataFrame, trunk: DataFrame, tree_numbers: list[int]) -> DataFrame:
-        nodes = trunk.where(F.col("tree_no").between(tree_numbers[0], tree_numbers[-1])).toArrow()
-        trunks = vectors.sparkSession.sparkContext.broadcast(trees_from_nodes(nodes, self.encoding))
-
-        @F.arrow_udf("array<int>")
-        def subtrees(*columns: pa.Array) -> pa.Array:
-            features = _feature_matrix(columns)
-            reached = np.column_stack([leaf_values(tree, features) for tree in trunks.value])
-            offsets = np.arange(0, reached.size + 1, reached.shape[1], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, reached.astype(np.int32).ravel())
-
-        reached = F.posexplode(subtrees(*self.encoding.columns)).alias("tree_no", "subtree_no")
-        return vectors.select("*", reached).withColumn(
-            "tree_no", F.get(F.lit(tree_numbers), "tree_no")
+        copies = with_loads(nodes.withColumnRenamed("subtree_no", "_subtree"))
+        copies = copies.withColumn(
+            "_share", F.explode(F.sequence(F.lit(0), F.col("_n_shares") - 1))
+        )
+
+        def descend(key: tuple, arrived: pa.Table, subtree_nodes: pa.Table) -> pa.Table:
+            tree = tree_from_nodes(subtree_nodes, encoding, root=key[0].as_py())
+            leaves = leaf_values(tree, _feature_matrix(arrived.select(encoding.columns).columns))
+            return arrived.append_column("_leaf", pa.array(leaves))
+
+        return (
+            visitors.groupBy("_subtree", "_share")
+            .cogroup(copies.groupBy("_subtree", "_share"))
+            .applyInArrow(descend, visitors.withColumn("_leaf", F.lit(0.0)).schema)
+            .withColumn(output, named(output) + F.col("_leaf"))
+            .select(*map(named, rows.columns))
         )
 
 
@@ -231,5 +261,5 @@ def _sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def _from_leaf_sum(family: str, intercept: float, total: Column, n_trees: Column) -> Column:
-    return total / n_trees if family == "forest" else _sigmoid(total + intercept)
+def _from_leaf_sum(model: Classifier, total: Column, n_trees: int) -> Column:
+    return total / n_trees if model.family == "forest" else _sigmoid(total + model.intercept)

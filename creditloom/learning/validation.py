@@ -1,6 +1,7 @@
 """Training any mix of models together, and measuring them on folds."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.values import named, text_array
 from creditloom.learning.boosting import fit_boosting
-from creditloom.learning.classifiers import Classifier
+from creditloom.learning.classifiers import Classifier, StoredTrees
 from creditloom.learning.examples import Fit, TrainingSets
 from creditloom.learning.families import Boosting, Family, Forest, Logistic, Plugin, Settings
 from creditloom.learning.forest import fit_forests
@@ -16,7 +17,7 @@ from creditloom.learning.logistic import fit_logistic
 from creditloom.learning.mllib import fit_plugins
 from creditloom.operators.metrics import evaluate
 from creditloom.operators.selection import mean_over_folds
-from creditloom.session import concurrently
+from creditloom.session import CONCURRENT_ACTIONS, concurrently
 from creditloom.sources.storage import materialize
 
 # Settings by family name and candidate: 0 for the untuned model, else its place in the grid.
@@ -92,13 +93,20 @@ def _scores(
     folds: Sequence[int | None],
 ) -> DataFrame:
     """The key, label and fold of the scored rows, with `family`, `candidate` and `score`."""
-    encoded, kept = sets.encoded(), [named(sets.key), "label", "fold"]
+    kept = [named(sets.key), "label", "fold"]
+    encoded = sets.encoded().select(*kept, *sets.preprocessor.encoding.columns)
 
     def scored(fold: int | None, names: list[tuple[str, int]]) -> DataFrame:
         rows = encoded if fold is None else encoded.where(F.col("fold") == fold)
         outputs = [f"_score{no}" for no in range(len(names))]
         for name, output in zip(names, outputs):
-            rows = models[Fit(candidates[name], fold)].with_probability(rows, output, F.lit(True))
+            model = models[Fit(candidates[name], fold)]
+            if isinstance(model, StoredTrees):
+                # Forests are scored side by side, and share the limit on collected nodes.
+                model = replace(
+                    model, max_broadcast_nodes=model.max_broadcast_nodes // CONCURRENT_ACTIONS
+                )
+            rows = model.with_probability(rows, output, F.lit(True))
         families, numbers = zip(*names)
         return rows.select(*kept, F.posexplode(F.array(*outputs)).alias("_no", "score")).select(
             *kept,
