@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom import plans
+from creditloom.functions.values import named
 from creditloom.learning.families import REGISTRY
-from creditloom.operators.scoring import PREDICTION, score
+from creditloom.operators.scoring import score
 from creditloom.plans import prediction_files, predictions, workflow
-from creditloom.schema import LOAN_ID, LOAN_LAYOUT, Layout
+from creditloom.schema import LOAN_ID, LOAN_LAYOUT, LOAN_OUTPUTS, Layout, Outputs
 from creditloom.session import get_spark
 from creditloom.sources.bundles import MissingArtifactsError, load_bundle
+from creditloom.sources.storage import Workspace
 from creditloom.sources.tables import local_table, read_table, write_table
 from creditloom.streaming import jobs
-from creditloom.streaming.feeds import read_feed
+from creditloom.streaming.feeds import APPLICATION_IDS, read_applications, read_feed
 
 PREVIEW_ROWS = 20
 
@@ -40,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         options.command(get_spark(), options)
-    except (MissingArtifactsError, ValueError) as error:
+    except (MissingArtifactsError, FileExistsError, ValueError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -78,6 +80,9 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--ignore", nargs="*", default=LOAN_LAYOUT.ignored, help="other ids")
     train.add_argument("--model", required=True, help="folder for the winning bundle")
     train.add_argument("--families", nargs="+", choices=REGISTRY, default=list(REGISTRY))
+    train.add_argument("--negative", default=LOAN_OUTPUTS.negative, help="answer for label 0")
+    train.add_argument("--prediction-column", default=LOAN_OUTPUTS.prediction)
+    train.add_argument("--probability-column", default=LOAN_OUTPUTS.probability)
 
     predict, follow = command(_predict), command(_follow)
     for each in (command(_check), predict, follow):
@@ -86,12 +91,13 @@ def _parser() -> argparse.ArgumentParser:
     given.add_argument("--files", help="CSV file or folder; each file may have its own layout")
     given.add_argument("--table", help="header CSV of any size, or a path that ends in .parquet")
     given.add_argument("--row", action="append", help="comma-separated values in feature order")
-    predict.add_argument("--output", help="folder for the predictions; not needed with --row")
+    predict.add_argument("--output", help="folder for predictions; for a CSV table, its own")
     predict.add_argument("--id-column", default=LOAN_ID, help="copied to prediction files")
 
     follow.add_argument("stream", choices=_STREAMS)
     follow.add_argument("feed", help="folder into which Parquet files arrive")
     follow.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
+    follow.add_argument("--columns", default=APPLICATION_IDS, help="non-features, as DDL")
     follow.add_argument("--once", action="store_true", help="stop when all that is there is done")
 
     command(_jobs)
@@ -105,16 +111,18 @@ def _parser() -> argparse.ArgumentParser:
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """describe a training set"""
     layout = _layout(options)
-    table = workflow.training_table(spark, _source(spark, options.source), layout)
-    _show(workflow.write_profile(table, options.report, layout))
+    with Workspace(spark, "training-set") as work:
+        table = workflow.training_table(spark, _source(spark, options.source), layout, work)
+        _show(workflow.write_profile(table, options.report, layout))
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """compare and tune model families, and save the best model"""
     families = [family for name, family in REGISTRY.items() if name in options.families]
     source = _source(spark, options.source)
-    layout = _layout(options)
-    ranked = workflow.train(spark, source, options.report, options.model, layout, families)
+    layout, columns = _layout(options), (options.prediction_column, options.probability_column)
+    outputs = Outputs(*columns, options.positive, options.negative)
+    ranked = workflow.train(spark, source, options.report, options.model, layout, families, outputs)
     _show(ranked.orderBy("auc_rank"))
 
 
@@ -133,26 +141,33 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     model, output = options.model, options.output
     if options.row:
         lines = local_table(spark, [(row,) for row in options.row], "record_text string")
-        answers = predictions.answer_records(lines, load_bundle(spark, model))
+        bundle = load_bundle(spark, model)
+        answers, prediction = predictions.answer_records(lines, bundle), bundle.outputs.prediction
         error = F.concat_ws(" ", "error", "error_field", "error_value").alias("error")
-        _show(answers.select("record_text", PREDICTION, "verdict", "probability_text", error))
+        _show(
+            answers.select("record_text", named(prediction), "verdict", "probability_text", error)
+        )
+    elif options.table and isinstance(table := _source(spark, options.table), str):
+        print(prediction_files.predict_csv_table(spark, table, model, output))
     elif not output:
-        raise ValueError("--files and --table need an --output folder")
+        raise ValueError("--files and a Parquet --table need an --output folder")
     elif options.files:
         files, id_column = options.files, options.id_column
         _show(prediction_files.predict_folder(spark, files, model, output, id_column))
         _show(read_table(spark, output, "rejected_files"))
-    elif isinstance(table := _source(spark, options.table), DataFrame):
-        _show(write_table(score(table, load_bundle(spark, model)), output, "scored"))
     else:
-        print(prediction_files.predict_csv_table(spark, table, model, output))
+        _show(write_table(score(table, load_bundle(spark, model)), output, "scored"))
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """score requests as they arrive in a folder"""
     build, table = _STREAMS[options.stream]
     bundle = load_bundle(spark, options.model)
-    job = build(read_feed(spark, options.feed, table), bundle, options.output)
+    if table == "incoming_applications":
+        feed = read_applications(spark, options.feed, bundle.features, options.columns)
+    else:
+        feed = read_feed(spark, options.feed, table)
+    job = build(feed, bundle, options.output)
     if options.once:
         _show(job.drain())
     else:

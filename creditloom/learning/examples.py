@@ -15,7 +15,7 @@ from creditloom.operators.preprocessor import Preprocessor
 from creditloom.operators.sampling import ClassSizes, Folds, class_sizes, training_copies
 from creditloom.schema import FeatureColumns, Layout, require_columns
 from creditloom.session import concurrently
-from creditloom.sources.storage import materialize
+from creditloom.sources.storage import Workspace, materialize
 
 ROWS_PER_PARTITION = 2_000_000
 RESERVED_NAMES = ("label", "fold", "copies")
@@ -37,7 +37,8 @@ class TrainingSets:
     """Several training sets over one stored copy of the rows.
 
     `rows` has the key, the raw features, `label`, `fold` and `copies`, an array that says how often
-    the row occurs in the set that goes with each entry of `held_out`.
+    the row occurs in the set that goes with each entry of `held_out`. Use it as a context manager:
+    forests that are trained on it keep their nodes in `work`, and must be saved before it closes.
     """
 
     rows: DataFrame
@@ -48,6 +49,13 @@ class TrainingSets:
     held_out: tuple[int | None, ...]
     sizes: ClassSizes
     resampled: bool
+    work: Workspace
+
+    def __enter__(self) -> "TrainingSets":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.work.close()
 
     def encoded(self) -> DataFrame:
         return self.preprocessor.encode(self.rows)
@@ -77,13 +85,14 @@ def prepare(
     folds: Folds,
     held_out: Sequence[int | None],
     balance: bool = True,
+    fitted: Preprocessor | None = None,
 ) -> TrainingSets:
-    """Fit the preprocessor on all rows and build a training set per entry of `held_out`.
+    """Build a training set per entry of `held_out`, and fit the preprocessor unless it is `fitted`.
 
     With `balance`, the sets are oversampled if the table as a whole is imbalanced. Each label needs
     a row for every fold.
     """
-    return _prepare(table, layout, folds, held_out, balance, per_fold=False)[0]
+    return _prepare(table, layout, folds, held_out, balance, per_fold=False, given=fitted)[0]
 
 
 def prepare_per_fold(
@@ -100,6 +109,7 @@ def _prepare(
     held_out: Sequence[int | None],
     balance: bool,
     per_fold: bool,
+    given: Preprocessor | None = None,
 ) -> list[TrainingSets]:
     spark, key, features = table.sparkSession, layout.key, layout.features(table)
     rows = labelled(table, layout, features.names)
@@ -120,13 +130,16 @@ def _prepare(
     def sets(stored: DataFrame, preprocessor: Preprocessor, own: Sequence) -> TrainingSets:
         if not preprocessor.features:
             raise ValueError("The table has no numeric or text feature with a value")
+        work = Workspace(spark, "training")
         return TrainingSets(
-            stored, key, features, preprocessor, folds, tuple(own), sizes, resampled
+            stored, key, features, preprocessor, folds, tuple(own), sizes, resampled, work
         )
 
     if not per_fold:
-        stored, preprocessor = concurrently(spark, store, lambda: fit_preprocessor(rows, features))
-        return [sets(stored, preprocessor, held_out)]
+        stored, whole = concurrently(
+            spark, store, lambda: given or fit_preprocessor(rows, features)
+        )
+        return [sets(stored, whole, held_out)]
     stored = store()
     fitted = fit_preprocessors(stored, features, [F.col("fold") != fold for fold in held_out])
     return [

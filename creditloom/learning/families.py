@@ -1,7 +1,7 @@
 """The five model families: their untuned settings and the grids that tuning searches."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 from typing import ClassVar, NamedTuple
 
@@ -63,6 +63,16 @@ class Plugin:
 Settings = Logistic | Forest | Boosting | Plugin
 
 
+def described(settings: Settings) -> dict[str, object]:
+    """The settings as plain values by name. An unlimited depth is None."""
+    if isinstance(settings, Plugin):
+        parameters = settings.estimator.extractParamMap().items()
+        return {parameter.name: str(value) for parameter, value in parameters}
+    values = asdict(settings)
+    values.pop("family", None)
+    return values | {"max_depth": None} if values.get("max_depth") == DEEPEST else values
+
+
 class Family(NamedTuple):
     """An untuned model and its grid, whose candidates count from 1."""
 

@@ -25,7 +25,6 @@ from creditloom.learning.examples import Fit, TrainingSets
 from creditloom.learning.families import Forest
 from creditloom.learning.gini import CutChooser, children, may_split, new_level
 from creditloom.learning.trees import leaf_values
-from creditloom.sources.storage import new_folder
 
 # A subtree has at most this many rows, and at most this share of its training set.
 SUBTREE_ROWS = 2_000_000
@@ -60,7 +59,6 @@ def fit_forests(
     sets: TrainingSets, fits: Sequence[Fit], subtree_rows: int = SUBTREE_ROWS
 ) -> dict[Fit, StoredTrees]:
     """Grow one forest per training set. Fits with fewer or shallower trees are cut from it."""
-    spark = sets.rows.sparkSession
     held_out = list(dict.fromkeys(fit.held_out for fit in fits))
     n_trees = max(fit.settings.n_trees for fit in fits)
     max_depth = max(fit.settings.max_depth for fit in fits)
@@ -69,7 +67,7 @@ def fit_forests(
     limit = min(subtree_rows, SUBTREE_SHARE * n_rows, subtrees.MAX_WEIGHT - 1)
     trunk_size = min(_TRUNK_NODES_PER_SUBTREE * n_rows / max(limit, 1), 2 ** (max_depth + 1))
     trees = range(len(held_out) * n_trees)
-    bins, path = find_bins(sets), new_folder(spark, "forest")
+    bins, path = find_bins(sets), sets.work.new_path()
 
     with Blocks(sets, len(trees), bins.coder, with_keys=True) as blocks:
         # Trees are independent, so the larger their trunks are, the fewer grow at a time.
@@ -81,7 +79,7 @@ def fit_forests(
                 f"int(tree div {n_trees}) AS forest_no",
             )
             nodes.write.mode("append").partitionBy("forest_no").parquet(path)
-    grown = spark.read.schema(nodes.schema).parquet(path)
+    grown = nodes.sparkSession.read.schema(nodes.schema).parquet(path)
 
     def model(fit: Fit) -> StoredTrees:
         forest = grown.where(F.col("forest_no") == held_out.index(fit.held_out))

@@ -1,12 +1,13 @@
 """Regularised logistic regression by Newton's method, for many models in the same passes.
 
 Each Newton step is solved by conjugate gradients, whose products with the Hessian take a pass over
-the category indexes. Neither the indicators nor the Hessian are ever formed, so the cost per row does
-not depend on the vocabularies.
+the category indexes. Neither the indicators nor the Hessian are ever formed, so the cost per row
+does not depend on the vocabularies.
 
-The preconditioner pools each feature's categories into a bounded number of groups. It uses the exact
-Hessian between groups, which captures the collinear indicators, and the diagonal within them. Where
-every category is a group of its own, that is the Hessian itself and a step needs no further pass.
+The preconditioner pools each feature's categories into a bounded number of groups. It uses the
+exact Hessian between groups, which captures the collinear indicators, and the diagonal within them.
+Where every category is a group of its own, that is the Hessian itself and a step needs no further
+pass.
 """
 
 from collections.abc import Callable, Generator, Sequence
@@ -30,22 +31,25 @@ TOLERANCE = 1e-12
 _FORCING = 1e-2
 _COEFFICIENTS_PER_PASS = 2_000_000
 
-# A solver asks for the derivatives at some coefficients or, given a direction too, for the Hessian's
-# product with it, and is sent the sums over all rows.
+# A solver asks for the derivatives at some coefficients or, given a direction too, for the
+# Hessian's product with it, and is sent the sums over all rows.
 Question = tuple[np.ndarray, np.ndarray | None]
 Solver = Generator[Question, list[np.ndarray], LinearModel]
 
 
 class _Design:
-    """The coefficients of encoded rows: the intercept, the numbers, then each feature's categories."""
+    """The order of coefficients: the intercept, the numbers, then each feature's categories."""
 
     def __init__(self, encoding: Encoding):
         self.encoding, self.n_dense = encoding, 1 + encoding.n_numerics
         sizes = np.array(encoding.vocabulary_sizes, int)
-        fitting = [n for n in range(1, CATEGORY_GROUPS) if sizes.clip(max=n).sum() <= CATEGORY_GROUPS]
+        fitting = [
+            n for n in range(1, CATEGORY_GROUPS) if sizes.clip(max=n).sum() <= CATEGORY_GROUPS
+        ]
         self.n_groups = sizes.clip(max=max(fitting, default=1))
         self.slots, self.groups = self._spans(sizes), self._spans(self.n_groups)
-        pooled = [own.start + np.arange(size) % n for own, size, n in zip(self.groups, sizes, self.n_groups)]
+        features = zip(self.groups, sizes, self.n_groups)
+        pooled = [own.start + np.arange(size) % n for own, size, n in features]
         self.group_of = np.concatenate([np.arange(self.n_dense), *pooled])
         self.width, self.pooled_width = len(self.group_of), self.group_of.max() + 1
 
@@ -67,7 +71,9 @@ class _Rows:
         self._groups = self._indexes % design.n_groups[:, None]
 
     def times(self, coefficients: np.ndarray) -> np.ndarray:
-        chosen = (coefficients[own].take(index) for own, index in zip(self._design.slots, self._indexes))
+        chosen = (
+            coefficients[own].take(index) for own, index in zip(self._design.slots, self._indexes)
+        )
         return sum(chosen, coefficients[: len(self._dense)] @ self._dense)
 
     def column_sums(self, weights: np.ndarray) -> np.ndarray:
@@ -85,7 +91,8 @@ class _Rows:
             products[: design.n_dense, own] = [np.bincount(group, each, n) for each in weighted]
             products[own, own] = np.diag(products[0, own])
         for (own, group, n), (other, other_group, m) in combinations(features, 2):
-            products[own, other] = np.bincount(group * m + other_group, weights, n * m).reshape(n, m)
+            pairs = group * m + other_group
+            products[own, other] = np.bincount(pairs, weights, n * m).reshape(n, m)
         return products
 
 
@@ -105,8 +112,9 @@ def fit_logistic(sets: TrainingSets, fits: Sequence[Fit]) -> dict[Fit, LinearMod
                 n_passes[fit] += 1
                 if n_passes[fit] > MAX_PASSES:
                     raise ArithmeticError(f"{fit.settings} did not converge in {MAX_PASSES} passes")
+                answer = list(islice(sums, 4 if direction is None else 1))
                 try:
-                    questions[fit] = solvers[fit].send(list(islice(sums, 4 if direction is None else 1)))
+                    questions[fit] = solvers[fit].send(answer)
                 except StopIteration as finished:
                     models[fit] = finished.value
                     del questions[fit]
@@ -126,7 +134,8 @@ def _minimize(settings: Logistic, design: _Design) -> Solver:
             coefficients = coefficients + step
             continue
         best, slope = float(objective), c * gradient + penalized * coefficients
-        pooled = c * (upper + np.triu(upper, 1).T) + np.diag(np.bincount(design.group_of, penalized))
+        pooled = c * (upper + np.triu(upper, 1).T)
+        pooled += np.diag(np.bincount(design.group_of, penalized))
         precondition = _preconditioner(design, pooled, c * diagonal + penalized)
 
         step = direction = precondition(slope)

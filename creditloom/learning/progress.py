@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.values import named
@@ -15,6 +16,18 @@ from creditloom.learning.trees import NODE
 from creditloom.sources import storage
 
 
+def content_hash(rows: DataFrame) -> int | None:
+    """A hash of all rows of a table with a unique key, whatever their order."""
+    # Spark's hash passes over nulls, so their places are hashed too.
+    texts = [named(name).cast("string") for name in rows.columns]
+    return rows.agg(F.bit_xor(F.xxhash64(*texts, *map(F.isnull, texts)))).first()[0]
+
+
+def fingerprint(*values: object) -> str:
+    """A folder name that stands for the printed form of the values."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+
+
 class Progress:
     """A log of one run's trees, in a subfolder named after a fingerprint of its rows and settings.
 
@@ -25,9 +38,8 @@ class Progress:
     def __init__(self, sets: TrainingSets, fits: Sequence[Fit], folder: str):
         self._spark = sets.rows.sparkSession
         self._encoding = sets.preprocessor.encoding
-        content = sets.rows.agg(F.bit_xor(F.xxhash64(*map(named, sets.rows.columns)))).first()[0]
-        identity = repr((content, sets.sizes, sets.features, sets.held_out, list(fits)))
-        self._folder = f"{folder}/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+        identity = content_hash(sets.rows), sets.sizes, sets.features, sets.held_out, list(fits)
+        self._folder = f"{folder}/{fingerprint(*identity)}"
         self._last_entry: str | None = None
         self._n_saved = [0] * len(fits)
 

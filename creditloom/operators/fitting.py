@@ -177,13 +177,17 @@ def fit_preprocessors(
         found = commonest[subset, name]
         if len(found) <= SHORT_VOCABULARY:
             return CategoryEncoding(name, found[0], len(found), tuple(sorted(found)))
-        stored = store_vocabulary(counts.where((F.col("subset") == subset) & (F.col("feature") == name)))
+        stored = store_vocabulary(
+            counts.where((F.col("subset") == subset) & (F.col("feature") == name))
+        )
         return CategoryEncoding(name, found[0], stored.count(), stored)
 
     return [
         Preprocessor(
             numerics,
-            tuple(encoder(subset, name) for name in features.categoricals if commonest[subset, name]),
+            tuple(
+                encoder(subset, name) for name in features.categoricals if commonest[subset, name]
+            ),
         )
         for subset, numerics in enumerate(scalings)
     ]
@@ -195,7 +199,7 @@ def fit_preprocessor(table: DataFrame, features: FeatureColumns) -> Preprocessor
 
 
 def store_vocabulary(categories: DataFrame, order: str = "category") -> DataFrame:
-    """One feature's `category` and `index`, as a table in the shared folder whose size Spark knows."""
+    """One feature's `category` and `index`, as a stored table whose size Spark knows."""
     placed = numbered(with_sorted_ranges(categories, [order]), [], [order], "place")
     indexed = placed.select("category", (F.col("place") - 1).cast("int").alias("index"))
     return write_table(indexed, new_folder(categories.sparkSession, "vocabulary"), "categories")

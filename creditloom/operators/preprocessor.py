@@ -53,7 +53,9 @@ class CategoryEncoding:
         """Each `category` with its `index`, which counts from 0."""
         if isinstance(self.categories, DataFrame):
             return self.categories
-        return local_table(spark, zip(self.categories, range(self.size)), "category string, index int")
+        return local_table(
+            spark, zip(self.categories, range(self.size)), "category string, index int"
+        )
 
     def look_up(self, rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
         """The rows, perhaps with a working column `name`, and each one's index; -1 if unknown."""
@@ -110,10 +112,14 @@ class Preprocessor:
         numerics = enumerate(scaling.feature for scaling in self.numerics)
         first_slots = accumulate(self.encoding.vocabulary_sizes, initial=len(self.numerics))
         indicators = [
-            each.table(spark).select(F.col("index") + first, F.concat(F.lit(f"{each.feature}_"), "category"))
+            each.table(spark).select(
+                F.col("index") + first, F.concat(F.lit(f"{each.feature}_"), "category")
+            )
             for each, first in zip(self.categoricals, first_slots)
         ]
-        return reduce(DataFrame.union, indicators, local_table(spark, numerics, "slot int, slot_name string"))
+        return reduce(
+            DataFrame.union, indicators, local_table(spark, numerics, "slot int, slot_name string")
+        )
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the columns of `encoding`."""
@@ -127,7 +133,9 @@ class Preprocessor:
     def unknown_values(self, names: Sequence[str]) -> dict[str, Column]:
         """For each named feature of encoded rows, whether its value is present but no category."""
         columns = dict(zip(self.features, map(F.col, self.encoding.columns)))
-        return {name: named(name).isNotNull() & (columns.get(name, F.lit(-1)) < 0) for name in names}
+        return {
+            name: named(name).isNotNull() & (columns.get(name, F.lit(-1)) < 0) for name in names
+        }
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the full vector as `features`, and `n_unknown`, the count of unknown categories."""

@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.decisions import decision
-from creditloom.functions.values import row_array
-from creditloom.schema import require_columns
+from creditloom.functions.decisions import decision, is_approved
+from creditloom.functions.values import row_array, text_array
+from creditloom.schema import LOAN_OUTPUTS, Outputs, require_columns
 from creditloom.sources.bundles import Bundle
 
-PREDICTION = "loan_status_pred"
-PROBABILITY = "probability_approved"
+PREDICTION = LOAN_OUTPUTS.prediction
+PROBABILITY = LOAN_OUTPUTS.probability
+
+_PUSH_DECIMALS = 9
 
 
 def with_probability(
@@ -31,9 +33,57 @@ def with_probability(
     return scored.drop(*bundle.preprocessor.encoding.columns)
 
 
-def score(rows: DataFrame, bundle: Bundle, where: Column | None = None) -> DataFrame:
-    """Add the predicted status and its probability; nulls for rows that do not meet `where`."""
-    return _decided(with_probability(rows, bundle, "_probability", where), ["_probability"])
+def score(
+    rows: DataFrame, bundle: Bundle, where: Column | None = None, outputs: Outputs | None = None
+) -> DataFrame:
+    """Add the prediction and its probability; nulls for rows that do not meet `where`.
+
+    They are named and worded by `outputs`, by default those that the bundle was trained with.
+    """
+    scored = with_probability(rows, bundle, "_probability", where)
+    return _decided(scored, ["_probability"], outputs or bundle.outputs)
+
+
+def explain(rows: DataFrame, bundle: Bundle) -> DataFrame:
+    """`score` with the reasons: `probabilities_without` and `main_reason`.
+
+    The first lists, in feature order, the probability with that feature alone made missing. A
+    feature's push is how far its value moved the probability towards the decision. The main reason
+    is the first feature with the greatest push, and null if none pushed that way.
+    """
+    require_columns(rows, bundle.features.names)
+    fitted, classifier = bundle.preprocessor, bundle.classifier
+    all_missing = rows.sparkSession.range(1).withColumns(
+        dict.fromkeys(fitted.features, F.lit(None))
+    )
+    fills = fitted.encode(all_missing).first()
+
+    probability = F.col("_probability")
+    rows = classifier.with_probability(fitted.encode(rows), "_probability", F.lit(True))
+    without = dict.fromkeys(bundle.features.names, probability)
+    for feature, column in zip(fitted.features, fitted.encoding.columns):
+        # Only rows whose value differs from the fill need scoring again.
+        blanked = rows.withColumns({"_given": F.col(column), column: F.lit(fills[column])})
+        rows = classifier.with_probability(
+            blanked, f"_without{column}", F.col("_given") != F.col(column)
+        )
+        rows = rows.withColumn(column, F.col("_given"))
+        without[feature] = F.coalesce(f"_without{column}", probability)
+
+    towards = F.when(is_approved(probability), 1).otherwise(-1)
+    pushes = F.transform(
+        "probabilities_without", lambda p: F.round(towards * (probability - p), _PUSH_DECIMALS)
+    )
+    strongest = F.array_position("_pushes", F.array_max("_pushes")).cast("int")
+    reason = F.when(F.array_max("_pushes") > 0, F.element_at(text_array(list(without)), strongest))
+    explained = (
+        rows.withColumn("probabilities_without", F.array(*without.values()))
+        .withColumn("_pushes", pushes)
+        .withColumn("main_reason", reason)
+        .drop("_given", "_pushes", *fitted.encoding.columns)
+        .drop(*[f"_without{column}" for column in fitted.encoding.columns])
+    )
+    return _decided(explained, ["_probability"], bundle.outputs)
 
 
 def score_with_each(rows: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str]) -> DataFrame:
@@ -59,11 +109,12 @@ def score_as_of(rows: DataFrame, bundles: Sequence[Bundle], time: str) -> DataFr
     outputs = [f"_probability{no}" for no in range(len(bundles))]
     for bundle, output in zip(bundles, outputs):
         rows = with_probability(rows, bundle, output, F.col("bundle_id") == bundle.bundle_id)
-    return _decided(rows, outputs)
+    return _decided(rows, outputs, LOAN_OUTPUTS)
 
 
-def _decided(rows: DataFrame, probabilities: Sequence[str]) -> DataFrame:
+def _decided(rows: DataFrame, probabilities: Sequence[str], outputs: Outputs) -> DataFrame:
     """Replace columns of which at most one is set by the decision and its probability."""
     probability = F.coalesce(*probabilities, F.lit(None).cast("double"))
-    added = {PREDICTION: decision(probability), PROBABILITY: probability}
+    predicted = decision(probability, outputs.positive, outputs.negative)
+    added = {outputs.prediction: predicted, outputs.probability: probability}
     return rows.withColumns(added).drop(*probabilities)

@@ -6,6 +6,7 @@ second shuffle of the text.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,7 +127,8 @@ def score_uploads(chunks: DataFrame, bundle: Bundle, texts: Sequence[str] = ())
         .where(accepted | (F.col("offset") == 0))
         .withColumns({name: F.when(accepted, F.col(name)) for name in ("header", "lines")})
     )
-    return score(_typed_records(wanted, bundle.features, texts), bundle, accepted).select(
+    outputs = replace(bundle.outputs, prediction=PREDICTION, probability=PROBABILITY)
+    return score(_typed_records(wanted, bundle.features, texts), bundle, accepted, outputs).select(
         "upload_id",
         F.zeroifnull("record_no").alias("record_no"),
         "error",

@@ -64,7 +64,9 @@ def validate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = read_table(spark, data_dir, "form_entries")
     return (
         fitted.encode(typed_input.parse_form_entries(entries, LOAN_FEATURES))
-        .withColumn("unknown_fields", names_where(fitted.unknown_values(LOAN_FEATURES.categoricals)))
+        .withColumn(
+            "unknown_fields", names_where(fitted.unknown_values(LOAN_FEATURES.categoricals))
+        )
         .withColumn("is_valid", F.isnull("invalid_fields") & F.isnull("unknown_fields"))
         .select("entry_id", "is_valid", "invalid_fields", "unknown_fields", *LOAN_FEATURES.names)
     )

@@ -1,11 +1,13 @@
 """Scoring CSV files and writing the predictions as CSV."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.values import named
 from creditloom.operators import scoring, typed_input, uploads
 from creditloom.operators.ranges import first_rows
-from creditloom.operators.scoring import PREDICTION, PROBABILITY
 from creditloom.schema import LOAN_ID
 from creditloom.sources import csv_files
 from creditloom.sources.bundles import Bundle, load_bundle
@@ -22,18 +24,26 @@ def predict_folder(
 
 
 def predict_csv_table(
-    spark: SparkSession, csv_path: str, model_dir: str, output_dir: str, multi_line: bool = True
+    spark: SparkSession, csv_path: str, model_dir: str, output_dir: str | None = None
 ) -> str:
-    """Score CSV of one layout and any size; return the path of `scored.csv` in `output_dir`.
+    """Score CSV of one layout and any size, and return the path of `<stem>_predictions.csv`.
 
-    A record with bad numbers is not scored and lists them in `invalid_fields`. If no field holds a
-    line break, `multi_line=False` lets many tasks share one large file.
+    That replaces an earlier one in `output_dir`. By default it goes beside the input, where nothing
+    is ever replaced. It has the input's text, then `invalid_fields`, which lists a record's bad
+    numbers, and the answer to each record that has none.
     """
     bundle = load_bundle(spark, model_dir)
-    texts = csv_files.read_csv_texts(spark, csv_path, multi_line)
-    checked = typed_input.parse_form_entries(texts, bundle.features)
-    scored = scoring.score(checked, bundle, F.isnull("invalid_fields"))
-    return csv_files.write_csv(scored, output_dir, "scored")
+    texts = csv_files.read_csv_texts(spark, csv_path)
+    checked = typed_input.parse_form_entries(
+        texts.withColumn("_input", F.struct("*")), bundle.features
+    )
+    answer = map(named, ["invalid_fields", bundle.outputs.prediction, bundle.outputs.probability])
+    scored = scoring.score(checked, bundle, F.isnull("invalid_fields")).select("_input.*", *answer)
+    input_dir, file_name = posixpath.split(csv_path.rstrip("/"))
+    name = f"{posixpath.splitext(file_name)[0]}_predictions"
+    return csv_files.write_csv(
+        scored, output_dir or input_dir or ".", name, replace=bool(output_dir)
+    )
 
 
 def predict_files(
@@ -55,12 +65,11 @@ def predict_files(
 
     place = ["branch_id", "output_name"]
     output_name = uploads.output_name(F.col("file_name"))
-    named = checked.where(accepted).withColumn("output_name", output_name)
-    latest = first_rows(named, place, [F.desc("sent_at"), F.desc("upload_id")], 1)
+    contenders = checked.where(accepted).withColumn("output_name", output_name)
+    latest = first_rows(contenders, place, [F.desc("sent_at"), F.desc("upload_id")], 1)
     records = uploads.read_records(
         chunks, latest.select("upload_id", "offsets", *place), bundle.features, [id_column]
     )
-    predictions = scoring.score(records, bundle).select(
-        *place, "record_no", "upload_id", id_column, PREDICTION, PROBABILITY
-    )
-    return csv_files.write_prediction_files(predictions, output_dir)
+    answer = map(named, [id_column, bundle.outputs.prediction, bundle.outputs.probability])
+    predictions = scoring.score(records, bundle).select(*place, "record_no", "upload_id", *answer)
+    return csv_files.write_prediction_files(predictions, latest.select(place), output_dir)

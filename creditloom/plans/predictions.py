@@ -2,10 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.decisions import is_approved, percentage_text, verdict
+from creditloom.functions.values import named
 from creditloom.operators import scoring, typed_input, uploads
 from creditloom.operators.ranges import first_rows
 from creditloom.operators.scoring import PREDICTION, PROBABILITY
@@ -14,7 +15,7 @@ from creditloom.schema import LOAN_ID
 from creditloom.sources.bundles import Bundle, current_bundle
 from creditloom.sources.csv_files import write_upload_copies
 from creditloom.sources.storage import new_folder
-from creditloom.sources.tables import read_spread, read_table, write_table
+from creditloom.sources.tables import read_table, write_table
 
 
 def score_applications(
@@ -22,10 +23,21 @@ def score_applications(
 ) -> DataFrame:
     """Store all incoming applications, unchanged, with their predictions beside them."""
     bundle = _current(spark, data_dir)
-    scored = scoring.score(read_spread(spark, data_dir, "incoming_applications"), bundle)
+    scored = scoring.score(read_table(spark, data_dir, "incoming_applications"), bundle)
     return write_table(scored, output_dir or new_folder(spark, "scored"), "scored_applications")
 
 
+def decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application's answer, its probability without each feature, and its main reason."""
+    bundle = _current(spark, data_dir)
+    incoming = read_table(spark, data_dir, "incoming_applications")
+    # Redelivered rows are equal throughout. They go first, since each row is scored many times.
+    applications = incoming.drop("branch_id", "sent_at", LOAN_ID).distinct()
+    return scoring.explain(applications, bundle).select(
+        "application_id", PREDICTION, PROBABILITY, "probabilities_without", "main_reason"
+    )
+
+
 def preview_results(spark: SparkSession, data_dir: str, n_rows: int = 20) -> DataFrame:
     """Each office's first applications with their predictions. Only those rows are scored."""
     bundle = _current(spark, data_dir)
@@ -39,7 +51,7 @@ def preview_results(spark: SparkSession, data_dir: str, n_rows: int = 20) -> Dat
 def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every typed line, or the error that kept it from being scored."""
     bundle = _current(spark, data_dir)
-    return answer_records(read_spread(spark, data_dir, "text_records"), bundle).select(
+    return answer_records(read_table(spark, data_dir, "text_records"), bundle).select(
         "record_id", "error", "error_field", PREDICTION, PROBABILITY, "probability_text"
     )
 
@@ -112,21 +124,21 @@ def intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_records(lines: DataFrame, bundle: Bundle) -> DataFrame:
     """Parse, score and word the answer to each `record_text`."""
     parsed = typed_input.parse_records(lines, "record_text", bundle.features)
-    return _worded(scoring.score(parsed, bundle, F.isnull("error")))
+    return _worded(parsed, bundle, F.isnull("error"))
 
 
 def answer_form_entries(entries: DataFrame, bundle: Bundle) -> DataFrame:
     """Check, score and word the answer to each form entry."""
     parsed = typed_input.parse_form_entries(entries, bundle.features)
-    return _worded(scoring.score(parsed, bundle, F.isnull("invalid_fields")))
+    return _worded(parsed, bundle, F.isnull("invalid_fields"))
 
 
 def _current(spark: SparkSession, data_dir: str) -> Bundle:
     return current_bundle(read_table(spark, data_dir, "model_bundles"))
 
 
-def _worded(scored: DataFrame) -> DataFrame:
-    probability = F.col(PROBABILITY)
-    return scored.withColumns(
+def _worded(rows: DataFrame, bundle: Bundle, where: Column) -> DataFrame:
+    probability = named(bundle.outputs.probability)
+    return scoring.score(rows, bundle, where).withColumns(
         {"verdict": verdict(probability), "probability_text": percentage_text(probability)}
     )

@@ -2,6 +2,7 @@
 
 from creditloom.plans.shared_sql import (
     ACCEPTED_RECORDS,
+    FEATURES,
     PARSED_FORMS,
     PARSED_RECORDS,
     PARSED_UPLOADS,
@@ -9,6 +10,7 @@ from creditloom.plans.shared_sql import (
     VERDICT,
     each,
     scored,
+    text_list,
 )
 
 _PERCENTAGE = "printf('%.2f%%', score * 100) AS probability_text"
@@ -17,6 +19,24 @@ SCORE_APPLICATIONS = f"""
     WITH RECURSIVE {scored("SELECT * FROM incoming_applications")}
     SELECT * EXCLUDE (bundle_id, family, age, request_no, score), {PREDICTION} FROM scored"""
 
+_VARIANTS = f"""
+    SELECT DISTINCT application_id, blank_no,
+           {each(f"if({text_list(FEATURES)}[blank_no] = '$name', NULL, $name) AS $name")}
+    FROM incoming_applications, range({len(FEATURES) + 1}) AS blanks (blank_no)"""
+
+DECISION_REASONS = f"""
+    WITH RECURSIVE {scored(_VARIANTS)},
+    pushes AS (
+        SELECT application_id, whole.score, blanked.blank_no, blanked.score AS score_without,
+               round(if(whole.score > 0.5, 1, -1) * (whole.score - blanked.score), 9) AS push
+        FROM scored whole JOIN scored blanked USING (application_id)
+        WHERE whole.blank_no = 0 AND blanked.blank_no > 0)
+    SELECT application_id, {PREDICTION},
+           list(score_without ORDER BY blank_no) AS probabilities_without,
+           first({text_list(FEATURES)}[blank_no] ORDER BY push DESC, blank_no)
+               FILTER (push > 0) AS main_reason
+    FROM pushes GROUP BY application_id, score"""
+
 _FIRST_ROWS = """
     SELECT *, row_number() OVER (PARTITION BY branch_id
                                  ORDER BY sent_at, application_id)::INT AS row_no

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.scoring import PREDICTION, PROBABILITY
 from creditloom.plans.evaluation import MODEL, labelled_scores
-from creditloom.schema import LOAN_FEATURES
+from creditloom.schema import LOAN_FEATURES, LOAN_ID
 from creditloom.sources.bundles import Bundle, current_bundle
 from creditloom.sources.storage import new_folder
 from creditloom.sources.tables import read_table
@@ -19,7 +19,7 @@ from creditloom.streaming.feeds import replay_table
 def score_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score applications as they arrive and append the predictions to a table."""
     inputs = _scoring_inputs(spark, data_dir, "incoming_applications", output_dir)
-    return jobs.append_predictions(*inputs).drain()
+    return jobs.append_predictions(*inputs, keep=["application_id", LOAN_ID]).drain()
 
 
 def stream_score_records(

@@ -15,19 +15,16 @@ from creditloom.learning import validation
 from creditloom.learning.examples import Fit, TrainingSets, labelled, prepare, prepare_per_fold
 from creditloom.learning.families import LOGISTIC, REGISTRY, Settings
 from creditloom.operators import importance, metrics, scoring, selection
-from creditloom.operators.sampling import N_FOLDS, ORDERED_FOLDS, SHUFFLED_FOLDS, UNSPLIT, Folds
+from creditloom.operators.sampling import ORDERED_FOLDS, SHUFFLED_FOLDS, UNSPLIT, Folds
 from creditloom.operators.scoring import PREDICTION, PROBABILITY
-from creditloom.plans.workflow import tune
+from creditloom.plans.workflow import ALL_ROWS, EACH_FOLD, Contest, fit_bundle
 from creditloom.schema import LOAN_FEATURES, LOAN_LAYOUT
 from creditloom.session import concurrently
-from creditloom.sources.bundles import Bundle, load_bundle, save_bundle
+from creditloom.sources.bundles import load_bundle, save_bundle
 from creditloom.sources.csv_files import read_csv, write_csv
 from creditloom.sources.storage import new_folder
 from creditloom.sources.tables import local_table, read_table, write_table
 
-ALL_ROWS = (None,)
-EACH_FOLD = tuple(range(N_FOLDS))
-
 
 def load_training_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -45,21 +42,25 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sets = _prepare(spark, data_dir, UNSPLIT, ALL_ROWS, balance=False)
     models = validation.fit_models(sets, LOGISTIC.grid)
-    names = ["intercept", *(slot.name for slot in sets.preprocessor.slots)]
-    rows = []
-    for candidate, settings in enumerate(LOGISTIC.grid, 1):
-        model = models[Fit(settings)]
-        for slot, (name, weight) in enumerate(zip(names, [model.intercept, *model.weights]), -1):
-            rows.append((candidate, slot, name, weight, model.objective))
-    columns = "candidate int, slot int, slot_name string, weight double, objective double"
-    return local_table(spark, rows, columns)
+    fitted = (models[Fit(settings)] for settings in LOGISTIC.grid)
+    rows = [
+        (no, [each.intercept, *each.weights], each.objective) for no, each in enumerate(fitted, 1)
+    ]
+    weights = local_table(spark, rows, "candidate int, weights array<double>, objective double")
+    intercept = local_table(spark, [(-1, "intercept")], "slot int, slot_name string")
+    names = intercept.union(sets.preprocessor.slot_names(spark))
+    return (
+        weights.select("candidate", "objective", F.posexplode("weights").alias("place", "weight"))
+        .join(names, F.col("slot") == F.col("place") - 1)
+        .select("candidate", "slot", "slot_name", "weight", "objective")
+    )
 
 
 def fit_classifier(spark: SparkSession, data_dir: str, family: str = "logistic") -> DataFrame:
     """Train a family's untuned model on all rows and score the incoming applications with it."""
-    sets = _prepare(spark, data_dir, UNSPLIT, ALL_ROWS)
-    bundle = _fit_bundle(sets, REGISTRY[family].untuned)
-    scored = scoring.score(read_table(spark, data_dir, "incoming_applications"), bundle)
+    with _prepare(spark, data_dir, UNSPLIT, ALL_ROWS) as sets:
+        bundle = fit_bundle(sets, REGISTRY[family].untuned)
+        scored = scoring.score(read_table(spark, data_dir, "incoming_applications"), bundle)
     resampled = F.lit(sets.resampled).alias("resampled")
     return scored.select("application_id", resampled, PROBABILITY, PREDICTION)
 
@@ -70,7 +71,7 @@ def retrain_save_and_score(
     """Fit the logistic model on each row once, save it, and score with the copy loaded afresh."""
     folder = output_dir or new_folder(spark, "model")
     sets = _prepare(spark, data_dir, UNSPLIT, ALL_ROWS, balance=False)
-    save_bundle(spark, _fit_bundle(sets, LOGISTIC.untuned), folder)
+    save_bundle(spark, fit_bundle(sets, LOGISTIC.untuned), folder)
     incoming = read_table(spark, data_dir, "incoming_applications")
     scored = scoring.score(incoming, load_bundle(spark, folder))
     return scored.select("application_id", PREDICTION, PROBABILITY)
@@ -107,8 +108,8 @@ def hold_out(
 ) -> DataFrame:
     """Train on four random folds, save the model, and score all five with the loaded copy."""
     folder = output_dir or new_folder(spark, "model")
-    sets = _prepare(spark, data_dir, SHUFFLED_FOLDS, [0])
-    save_bundle(spark, _fit_bundle(sets, settings), folder)
+    with _prepare(spark, data_dir, SHUFFLED_FOLDS, [0]) as sets:
+        save_bundle(spark, fit_bundle(sets, settings), folder)
     scored = scoring.with_probability(sets.rows, load_bundle(spark, folder), "probability")
     return scored.select(sets.key, "label", (F.col("fold") == 0).alias("held_out"), "probability")
 
@@ -122,7 +123,7 @@ def boosting_loss_by_round(
     """
     sets = _prepare(spark, data_dir, UNSPLIT, ALL_ROWS, balance=False)
     folder = output_dir or new_folder(spark, "boosting")
-    bundle = _fit_bundle(sets, REGISTRY["depthwise"].untuned, folder)
+    bundle = fit_bundle(sets, REGISTRY["depthwise"].untuned, folder)
     return bundle.classifier.staged_log_loss(sets.encoded())
 
 
@@ -136,7 +137,7 @@ def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 slots that a shallow depthwise model, trained on all rows, leans on most."""
     sets = _prepare(spark, data_dir, SHUFFLED_FOLDS, ALL_ROWS)
-    bundle = _fit_bundle(sets, REGISTRY["depthwise"].grid[0])
+    bundle = fit_bundle(sets, REGISTRY["depthwise"].grid[0])
     return importance.model_importances(spark, bundle).drop("family")
 
 
@@ -144,10 +145,10 @@ def cross_validate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "logistic"
 ) -> DataFrame:
     """Every row's probability from the model that did not see its fold. Writes `fold_metrics`."""
-    sets = _prepare(spark, data_dir, SHUFFLED_FOLDS, EACH_FOLD)
     candidates = validation.untuned([REGISTRY[family]])
-    models = validation.fit_models(sets, candidates.values())
-    scores = validation.held_out_scores(sets, models, candidates)
+    with _prepare(spark, data_dir, SHUFFLED_FOLDS, EACH_FOLD) as sets:
+        models = validation.fit_models(sets, candidates.values())
+        scores = validation.held_out_scores(sets, models, candidates)
     folder = output_dir or new_folder(spark, "validation")
     write_table(metrics.evaluate(scores, ["fold"]), folder, "fold_metrics")
     predicted = is_approved(F.col("score")).cast("int").alias("predicted")
@@ -186,10 +187,10 @@ def cross_validate_refit(spark: SparkSession, data_dir: str, family: str = "logi
 def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five untuned families on the same folds, fold by fold. Writes `model_comparison`."""
     folder = output_dir or new_folder(spark, "comparison")
-    sets = _prepare(spark, data_dir, SHUFFLED_FOLDS, EACH_FOLD)
     candidates = validation.untuned(REGISTRY.values())
-    models = validation.fit_models(sets, candidates.values(), f"{folder}/progress")
-    measured = validation.fold_metrics(sets, models, candidates)
+    with _prepare(spark, data_dir, SHUFFLED_FOLDS, EACH_FOLD) as sets:
+        models = validation.fit_models(sets, candidates.values(), f"{folder}/progress")
+        measured = validation.fold_metrics(sets, models, candidates)
     per_fold = write_table(measured, folder, "fold_metrics")
     write_table(selection.mean_over_folds(per_fold, ["family"]), folder, "model_comparison")
     return per_fold.select("family", "fold", *metrics.COUNTS, "roc_auc")
@@ -234,16 +235,11 @@ def _prepare(
     return prepare(applications, LOAN_LAYOUT, folds, held_out, balance)
 
 
-def _fit_bundle(sets: TrainingSets, settings: Settings, progress_dir: str | None = None) -> Bundle:
-    (classifier,) = validation.fit_models(sets, [settings], progress_dir).values()
-    return Bundle(sets.features, sets.preprocessor, classifier)
-
-
 def _in_sample_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    sets = _prepare(spark, data_dir, SHUFFLED_FOLDS, ALL_ROWS)
     candidates = validation.untuned(REGISTRY.values())
-    models = validation.fit_models(sets, candidates.values())
-    return validation.in_sample_scores(sets, models, candidates)
+    with _prepare(spark, data_dir, SHUFFLED_FOLDS, ALL_ROWS) as sets:
+        models = validation.fit_models(sets, candidates.values())
+        return validation.in_sample_scores(sets, models, candidates)
 
 
 def _grid_search(
@@ -252,13 +248,13 @@ def _grid_search(
     """Tune one family and save its winner. `shown` gives the type of each setting to report."""
     folder = output_dir or new_folder(spark, "model")
     applications = read_table(spark, data_dir, "loan_applications")
-    means, bundles = tune(applications, [REGISTRY[family]], f"{folder}/progress")
-    rows = []
-    for row in selection.rank_candidates(means, []).collect():
+    contest, rows = Contest(applications, LOAN_LAYOUT, f"{folder}/progress"), []
+    for row in selection.rank_candidates(contest.tune([REGISTRY[family]]), []).collect():
+        settings = REGISTRY[family].grid[row.candidate - 1]
         if row.is_best:
-            save_bundle(spark, bundles[family, row.candidate], folder)
-        settings = [getattr(REGISTRY[family].grid[row.candidate - 1], name) for name in shown]
-        rows.append((row.candidate, *settings, row.mean_auc, row.is_best))
+            contest.save_refitted(settings, row.candidate, folder)
+        values = [getattr(settings, name) for name in shown]
+        rows.append((row.candidate, *values, row.mean_auc, row.is_best))
     described = ", ".join(f"{name} {data_type}" for name, data_type in shown.items())
     columns = f"candidate int, {described}, mean_auc double, is_best boolean"
     return local_table(spark, sorted(rows), columns)

@@ -1,40 +1,43 @@
 """The whole training job and its stages, for any table with a two-valued target."""
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.values import finite, label_of
 from creditloom.learning import validation
-from creditloom.learning.classifiers import Classifier
-from creditloom.learning.examples import Fit, TrainingSets, prepare
-from creditloom.learning.families import REGISTRY, Family
+from creditloom.learning.examples import TrainingSets, prepare
+from creditloom.learning.families import REGISTRY, Family, Settings, described
+from creditloom.learning.progress import content_hash, fingerprint
 from creditloom.operators import metrics, profile, selection
+from creditloom.operators.fitting import fit_preprocessor
 from creditloom.operators.importance import model_importances
-from creditloom.operators.sampling import N_FOLDS, ORDERED_FOLDS, SHUFFLED_FOLDS
-from creditloom.schema import LOAN_LAYOUT, Layout, require_columns
+from creditloom.operators.preprocessor import Preprocessor
+from creditloom.operators.sampling import N_FOLDS, ORDERED_FOLDS, SHUFFLED_FOLDS, Folds
+from creditloom.schema import LOAN_LAYOUT, LOAN_OUTPUTS, Layout, Outputs, require_columns
 from creditloom.session import concurrently
-from creditloom.sources.bundles import Bundle, save_bundle
+from creditloom.sources import storage
+from creditloom.sources.bundles import Bundle, load_bundle, save_bundle
 from creditloom.sources.csv_files import read_csv
-from creditloom.sources.storage import materialize, new_folder
-from creditloom.sources.tables import read_table, write_table, write_tables
+from creditloom.sources.storage import Workspace, materialize, new_folder
+from creditloom.sources.tables import local_table, read_table, write_tables
+from creditloom.streaming.jobs import append_predictions
 
-# A model per fold, and one more on all rows, trained in the same passes.
-FOLDS_AND_ALL_ROWS = (*range(N_FOLDS), None)
-
-
-class Contest(NamedTuple):
-    """Cross-validated means per model, and each model refitted on all rows."""
-
-    means: DataFrame
-    bundles: dict[tuple[str, int], Bundle]
+ALL_ROWS = (None,)
+EACH_FOLD = tuple(range(N_FOLDS))
+# The settings that the registered grids vary.
+GRID_SETTINGS = {
+    "c": "double", "penalize_intercept": "boolean", "max_depth": "int", "n_trees": "int"
+}
 
 
 def train_workflow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run `train` on the decided applications, into the subfolders `report` and `model`."""
-    folder = output_dir or new_folder(spark, "training")
+    folder = output_dir or new_folder(spark, "workflow")
     applications = read_table(spark, data_dir, "loan_applications")
     return train(spark, applications, f"{folder}/report", f"{folder}/model")
 
@@ -45,35 +48,45 @@ def train(
     report_dir: str,
     model_dir: str,
     layout: Layout = LOAN_LAYOUT,
-    families: Sequence[Family] = tuple(REGISTRY.values()),
+    families: Sequence[Family] | None = None,
+    outputs: Outputs = LOAN_OUTPUTS,
 ) -> DataFrame:
     """Profile the data, compare the families, tune the best two, then explain and save the winner.
 
-    `source` is a table or the path of header CSV. Returns a row per family with its cross-validated
-    metrics and how tuning went. After a stop, run it again with the same folders: boosting resumes
-    from its saved trees, and the earlier bundle stays in use until the new one is whole.
+    `source` is a table or the path of header CSV, and `families` are by default all registered
+    ones. The saved bundle states its settings and answers by `outputs`. Returns a row per family
+    with its cross-validated metrics and how tuning went; the report's `grid_scores` gives all
+    settings tried.
+
+    After a stop, run it again with the same folders. Finished stages are not repeated, boosting
+    resumes from its saved trees, and the earlier bundle stays in use until the new one is whole.
     """
-    table = training_table(spark, source, layout)
-    write_profile(table, report_dir, layout)
-    compared = compare(table, families, report_dir, layout)
+    families = families or list(REGISTRY.values())
     names = [family.name for family in families]
-    places = selection.rank_families(compared.means, [], names)
-    first = places.where(F.col("family_place") <= selection.N_FINALISTS)
-    finalists = {row.family for row in first.collect()}
-    tunable = [family for family in families if family.name in finalists and family.grid]
-
-    means, bundles = compared
-    if tunable:
-        tuned = tune(table, tunable, f"{report_dir}/progress", layout)
-        means, bundles = means.union(tuned.means), bundles | tuned.bundles
-    winner = selection.select_model(selection.rank_families(means, [], names), []).first()
-    bundle = bundles[winner.family, winner.candidate]
-
-    grid_scores = selection.rank_candidates(means, [])
-    best = grid_scores.where("is_best").selectExpr(
-        "family", "candidate AS best_candidate", "mean_auc AS tuned_auc"
-    )
-    comparison = places.join(best, "family", "left").select(
+    with Workspace(spark, "training-set") as work:
+        table = training_table(spark, source, layout, work)
+        write_profile(table, report_dir, layout)
+        contest = Contest(table, layout, f"{report_dir}/progress")
+        report = contest.compare(families)
+        means = report.pop("means")
+        places = selection.rank_families(means, [], names)
+        first = places.where(F.col("family_place") <= selection.N_FINALISTS)
+        finalists = {row.family for row in first.collect()}
+        tunable = [family for family in families if family.name in finalists and family.grid]
+        if tunable:
+            means = means.union(contest.tune(tunable))
+
+        winner = selection.select_model(selection.rank_families(means, [], names), []).first()
+        candidates = validation.untuned(families) | validation.grids(tunable)
+        settings = candidates[winner.family, winner.candidate]
+        contest.save_refitted(settings, winner.candidate, model_dir, outputs)
+
+    tried = [(*name, json.dumps(described(each))) for name, each in candidates.items()]
+    tried = local_table(spark, tried, "family string, candidate int, settings string")
+    report["grid_scores"] = selection.rank_candidates(means, []).join(tried, list(validation.MODEL))
+    best = report["grid_scores"].where("is_best")
+    best = best.selectExpr("family", "candidate AS best_candidate", "mean_auc AS tuned_auc")
+    report["model_comparison"] = places.join(best, "family", "left").select(
         "family",
         *metrics.RATES,
         F.col("mean_auc").alias("roc_auc"),
@@ -82,26 +95,50 @@ def train(
         "tuned_auc",
         (F.col("family") == winner.family).alias("selected"),
     )
-    tables = {
-        "model_comparison": comparison,
-        "grid_scores": grid_scores,
-        "feature_importance": model_importances(spark, bundle),
-    }
-    written = write_tables(tables, report_dir)
-    save_bundle(spark, bundle, model_dir)
-    return written["model_comparison"]
+    report["feature_importance"] = model_importances(spark, load_bundle(spark, model_dir))
+    return write_tables(report, report_dir)["model_comparison"]
+
+
+def train_and_score_feed(
+    source: DataFrame | str,
+    feed: DataFrame,
+    folder: str,
+    layout: Layout = LOAN_LAYOUT,
+    outputs: Outputs = LOAN_OUTPUTS,
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """Run `train`, then score a stream with nothing but the saved winner until it is drained.
+
+    Returns the columns `keep` and the answer for each row of the feed, with the winner's `family`,
+    `candidate` and `GRID_SETTINGS`. Run again on the same folder, the job goes on with the model
+    that has answered the feed so far.
+    """
+    spark, report_dir, model_dir = feed.sparkSession, f"{folder}/report", f"{folder}/model"
+    if not storage.is_committed(spark, report_dir):
+        train(spark, source, report_dir, model_dir, layout, outputs=outputs)
+        storage.commit(spark, report_dir)
+    bundle = load_bundle(spark, model_dir)
+    stated = {"family": bundle.classifier.family, **bundle.settings}
+    types = {"family": "string", "candidate": "int", **GRID_SETTINGS}
+    predictions = append_predictions(feed, bundle, folder, keep).drain()
+    return predictions.withColumns(
+        {name: F.lit(stated.get(name)).cast(types[name]) for name in types}
+    )
 
 
-def training_table(spark: SparkSession, source: DataFrame | str, layout: Layout) -> DataFrame:
-    """A table or header CSV, ready to train on. Rows without a key are numbered as read."""
-    table = read_csv(spark, source, texts=[layout.target]) if isinstance(source, str) else source
+def training_table(
+    spark: SparkSession, source: DataFrame | str, layout: Layout, work: Workspace
+) -> DataFrame:
+    """A table or header CSV, ready to train on. Rows without a key are numbered in their order."""
+    is_csv = isinstance(source, str)
+    table = read_csv(spark, source, texts=[layout.target], key=layout.key) if is_csv else source
     require_columns(table, [layout.target])
     if layout.key not in table.columns:
         table = table.withColumn(layout.key, F.monotonically_increasing_id())
-    elif not isinstance(source, str):
+    elif not is_csv:
         return table
     # Stored once, the text is not parsed again for every scan and the numbering cannot change.
-    return write_table(table, new_folder(spark, "training-set"), "rows")
+    return work.store(table)
 
 
 def write_profile(table: DataFrame, report_dir: str, layout: Layout = LOAN_LAYOUT) -> DataFrame:
@@ -141,44 +178,84 @@ def correlations(table: DataFrame, layout: Layout = LOAN_LAYOUT) -> DataFrame:
     return profile.correlation_matrix(table, variables)
 
 
-def compare(
-    table: DataFrame, families: Sequence[Family], report_dir: str, layout: Layout = LOAN_LAYOUT
-) -> Contest:
-    """Cross-validate the untuned families on the same shuffled folds.
+def fit_bundle(sets: TrainingSets, settings: Settings, progress_dir: str | None = None) -> Bundle:
+    """Train one model on the only training set."""
+    (classifier,) = validation.fit_models(sets, [settings], progress_dir).values()
+    return Bundle(sets.features, sets.preprocessor, classifier, settings=described(settings))
+
+
+@dataclass(frozen=True)
+class Contest:
+    """The stages of choosing a model for a table. They share one preprocessor.
 
-    Also writes `confusion_matrices` and `roc_curves`, which are in-sample: each family is fitted on
-    all rows and measured on those same rows.
+    A finished stage keeps its tables in `progress_dir`, under a fingerprint of the rows and
+    settings.
     """
-    sets = prepare(table, layout, SHUFFLED_FOLDS, FOLDS_AND_ALL_ROWS)
-    candidates = validation.untuned(families)
-    models = validation.fit_models(sets, candidates.values(), f"{report_dir}/progress")
-    in_sample = validation.in_sample_scores(sets, models, candidates)
-    diagnostics = {
-        "confusion_matrices": metrics.confusion_matrix(in_sample, ["family"]),
-        "roc_curves": metrics.roc_curve(in_sample, ["family"]),
-    }
-    write_tables(diagnostics, report_dir)
-    return _contest(sets, models, candidates)
 
+    table: DataFrame
+    layout: Layout
+    progress_dir: str
 
-def tune(
-    table: DataFrame,
-    families: Sequence[Family],
-    progress_dir: str | None = None,
-    layout: Layout = LOAN_LAYOUT,
-) -> Contest:
-    """Cross-validate every candidate in the families' grids on the same unshuffled folds."""
-    sets = prepare(table, layout, ORDERED_FOLDS, FOLDS_AND_ALL_ROWS)
-    candidates = validation.grids(families)
-    models = validation.fit_models(sets, candidates.values(), progress_dir)
-    return _contest(sets, models, candidates)
-
-
-def _contest(
-    sets: TrainingSets, models: Mapping[Fit, Classifier], candidates: validation.Candidates
-) -> Contest:
-    bundles = {
-        name: Bundle(sets.features, sets.preprocessor, models[Fit(settings)])
-        for name, settings in candidates.items()
-    }
-    return Contest(validation.leaderboard(sets, models, candidates), bundles)
+    def compare(self, families: Sequence[Family]) -> dict[str, DataFrame]:
+        """The `means` of the untuned families over the same shuffled folds.
+
+        With them come `confusion_matrices` and `roc_curves`, which are in-sample: each family is
+        also fitted on all rows, in the same passes, and measured on those same rows.
+        """
+        candidates = validation.untuned(families)
+
+        def run(folder: str) -> None:
+            with self._sets(SHUFFLED_FOLDS, EACH_FOLD + ALL_ROWS) as sets:
+                models = validation.fit_models(sets, candidates.values(), self.progress_dir)
+                in_sample = validation.in_sample_scores(sets, models, candidates)
+                tables = {
+                    "means": validation.leaderboard(sets, models, candidates),
+                    "confusion_matrices": metrics.confusion_matrix(in_sample, ["family"]),
+                    "roc_curves": metrics.roc_curve(in_sample, ["family"]),
+                }
+                write_tables(tables, folder)
+
+        return self._once(run, candidates, ["means", "confusion_matrices", "roc_curves"])
+
+    def tune(self, families: Sequence[Family]) -> DataFrame:
+        """The means of every candidate in the families' grids over the same unshuffled folds."""
+        candidates = validation.grids(families)
+
+        def run(folder: str) -> None:
+            with self._sets(ORDERED_FOLDS, EACH_FOLD) as sets:
+                models = validation.fit_models(sets, candidates.values(), self.progress_dir)
+                write_tables({"means": validation.leaderboard(sets, models, candidates)}, folder)
+
+        return self._once(run, candidates, ["means"])["means"]
+
+    def save_refitted(
+        self, settings: Settings, candidate: int, model_dir: str, outputs: Outputs = LOAN_OUTPUTS
+    ) -> None:
+        """Fit the winner on all rows, and make it the bundle of `model_dir`."""
+        with self._sets(ORDERED_FOLDS, ALL_ROWS) as sets:
+            bundle = fit_bundle(sets, settings, self.progress_dir)
+            bundle = replace(
+                bundle, outputs=outputs, settings={"candidate": candidate, **bundle.settings}
+            )
+            save_bundle(self.table.sparkSession, bundle, model_dir)
+
+    @cached_property
+    def _preprocessor(self) -> Preprocessor:
+        return fit_preprocessor(self.table, self.layout.features(self.table))
+
+    @cached_property
+    def _identity(self) -> tuple:
+        return content_hash(self.table), self.table.dtypes, self.layout
+
+    def _sets(self, folds: Folds, held_out: Sequence[int | None]) -> TrainingSets:
+        return prepare(self.table, self.layout, folds, held_out, fitted=self._preprocessor)
+
+    def _once(
+        self, run: Callable[[str], None], candidates: Mapping, names: Sequence[str]
+    ) -> dict[str, DataFrame]:
+        spark = self.table.sparkSession
+        folder = f"{self.progress_dir}/stage-{fingerprint(self._identity, candidates)}"
+        if not storage.is_committed(spark, folder):
+            run(folder)
+            storage.commit(spark, folder)
+        return {name: read_table(spark, folder, name) for name in names}

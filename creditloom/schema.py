@@ -65,7 +65,18 @@ class Layout:
         )
 
 
+@dataclass(frozen=True)
+class Outputs:
+    """How a model answers: its two columns, and the predicted values for label 1 and label 0."""
+
+    prediction: str = "loan_status_pred"
+    probability: str = "probability_approved"
+    positive: str = "Y"
+    negative: str = "N"
+
+
 LOAN_LAYOUT = Layout()
+LOAN_OUTPUTS = Outputs()
 LOAN_ID = "loan_id"
 LOAN_FEATURES = FeatureColumns(
     numerics=(

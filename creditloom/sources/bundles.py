@@ -5,9 +5,10 @@ Each save adds a version to the folder and commits it last. Readers take the new
 version, so they never see half a bundle and nothing has to be deleted.
 """
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass, field
 from datetime import datetime
 from functools import reduce
 
@@ -33,7 +34,7 @@ from creditloom.operators.preprocessor import (
     NumericScaling,
     Preprocessor,
 )
-from creditloom.schema import FeatureColumns
+from creditloom.schema import LOAN_OUTPUTS, FeatureColumns, Outputs
 from creditloom.session import concurrently
 from creditloom.sources import storage
 from creditloom.sources.tables import local_table, table_path, write_tables
@@ -46,8 +47,11 @@ _TABLES = {
         "feature_no int, feature_role string, feature string, fill_value double, center double,"
         " spread double, fill_category string, n_categories bigint"
     ),
-    "preprocessor/categories": "feature string, category string",
-    "classifier/model": "family string, intercept double, weights array<double>, in_mllib boolean",
+    "preprocessor/categories": "feature string, category string, index int",
+    "classifier/model": (
+        "family string, intercept double, weights array<double>, in_mllib boolean,"
+        " outputs string, settings string"
+    ),
     "classifier/nodes": f"{NODE_COLUMNS}, subtree_no int",
     "feature_columns/names": "numerics array<string>, categoricals array<string>",
 }
@@ -65,13 +69,18 @@ class MissingArtifactsError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Bundle:
-    """All that scoring needs. Only bundles from a table have an id and a time."""
+    """All that scoring needs.
+
+    Bundles from a table have an id and a time. Those trained here state their model's `settings`.
+    """
 
     features: FeatureColumns
     preprocessor: Preprocessor
     classifier: Classifier
     bundle_id: int | None = None
     saved_at: datetime | None = None
+    outputs: Outputs = LOAN_OUTPUTS
+    settings: Mapping[str, object] = field(default_factory=dict)
 
 
 def is_complete() -> Column:
@@ -109,8 +118,8 @@ def complete_bundles(
 ) -> list[Bundle]:
     """The complete bundles of a table, or only the `last` ones, oldest first.
 
-    At most `max_nodes` nodes are collected in all. The trees of the bundles beyond that, the largest
-    ones, are left in the table, and so are long vocabularies.
+    At most `max_nodes` nodes are collected in all. The trees of the bundles beyond that, the
+    largest ones, are left in the table, and so are long vocabularies.
     """
     nodes = F.col("classifier.nodes")
     chosen = bundles.where(is_complete()) if last is None else _newest_first(bundles).limit(last)
@@ -169,7 +178,8 @@ def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
     in_mllib = isinstance(classifier, MllibClassifier)
     if in_mllib:
         classifier.model.save(f"{version}/{_MLLIB_MODEL}")
-    model = (classifier.family, classifier.intercept, classifier.weights, in_mllib)
+    described = json.dumps(asdict(bundle.outputs)), json.dumps(dict(bundle.settings))
+    model = (classifier.family, classifier.intercept, classifier.weights, in_mllib, *described)
     tables = {
         "classifier/model": local_table(spark, [model], _TABLES["classifier/model"]),
         "classifier/nodes": _in_subtrees(classifier.node_table(spark)),
@@ -197,7 +207,13 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
         nodes = tables["classifier/nodes"]
         stored = StoredTrees(model.family, encoding, model.intercept, nodes)
         classifier = stored.collected() if stored.fits_broadcast else stored
-    return Bundle(_feature_columns(names), preprocessor, classifier)
+    return Bundle(
+        _feature_columns(names),
+        preprocessor,
+        classifier,
+        outputs=Outputs(**json.loads(model.outputs or "{}")),
+        settings=json.loads(model.settings or "{}"),
+    )
 
 
 def missing_artifacts(spark: SparkSession, folder: str) -> list[str]:
@@ -228,7 +244,8 @@ def _newest_first(bundles: DataFrame) -> DataFrame:
 
 def _largest_affordable(bundles: DataFrame, max_nodes: int) -> int:
     """The greatest size such that all bundles up to that size have at most `max_nodes` together."""
-    sizes = bundles.groupBy(F.zeroifnull(F.array_size("classifier.nodes.node_no"))).count().collect()
+    n_nodes = F.zeroifnull(F.array_size("classifier.nodes.node_no"))
+    sizes = bundles.groupBy(n_nodes).count().collect()
     for size, n_bundles in sorted(sizes):
         max_nodes -= size * n_bundles
         if max_nodes < 0:
@@ -295,7 +312,9 @@ def _preprocessor_tables(spark: SparkSession, preprocessor: Preprocessor) -> Pre
     features = [("numeric", *astuple(scaling), None, None) for scaling in preprocessor.numerics]
     short, long = [], []
     for each in preprocessor.categoricals:
-        features.append(("categorical", each.feature, None, None, None, each.fill_category, each.size))
+        features.append(
+            ("categorical", each.feature, None, None, None, each.fill_category, each.size)
+        )
         if isinstance(each.categories, DataFrame):
             long.append(each.categories.select(F.lit(each.feature), "category", "index"))
         else:
@@ -321,7 +340,9 @@ def _collect_preprocessor(tables: Mapping[str, DataFrame]) -> Preprocessor:
         if row.feature in short:
             vocabulary = tuple(each.category for each in listed if each.feature == row.feature)
         else:
-            vocabulary = store_vocabulary(categories.where(F.col("feature") == row.feature), "order")
+            vocabulary = store_vocabulary(
+                categories.where(F.col("feature") == row.feature), "order"
+            )
         return CategoryEncoding(row.feature, row.fill_category, row.n_categories, vocabulary)
 
     return Preprocessor(

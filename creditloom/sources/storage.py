@@ -52,17 +52,23 @@ class Workspace:
     def __enter__(self) -> "Workspace":
         return self
 
-    def __exit__(self, *failure) -> None:
+    def __exit__(self, *_) -> None:
+        self.close()
+
+    def close(self) -> None:
         file_system, location = _locate(self._spark, self._folder)
         file_system.delete(location, True)
 
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as a table, safe from a lost executor.
 
         Unlike a checkpoint, a table can be read by column and has a known size. Spark broadcasts it
         only if that size is small, and otherwise splits the hot keys of a join with it.
         """
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.options(**COMPACT_PARQUET).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

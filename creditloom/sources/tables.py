@@ -1,6 +1,5 @@
 """Parquet tables, and small tables of statistics."""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
@@ -10,11 +9,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.session import concurrently
-from creditloom.sources import storage
-
-# In bytes of Parquet: the least that is worth a task, and the least that Spark gives one by itself.
-_SMALLEST_SHARE = 2**17
-_SMALLEST_SPLIT = 2**22
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,20 +20,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for jobs that do much work per row.
-
-    A table of a few megabytes is scanned by one or two tasks, so it is dealt out to the idle cores.
-    Larger tables have enough splits of their own and are never shuffled.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    size = storage.size_in_bytes(spark, table_path(data_dir, name))
-    n_tasks = min(cores, size // _SMALLEST_SHARE)
-    return rows.repartition(n_tasks) if n_tasks > 2 * math.ceil(size / _SMALLEST_SPLIT) else rows
-
-
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store the rows as `<folder>/<name>.parquet` and return them as read from there.
 

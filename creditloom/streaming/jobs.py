@@ -2,11 +2,12 @@
 
 Each job keeps its tables and its checkpoint in one folder. Started again on that folder, it goes on
 where it stopped, without losing or doubling a row. Rows may be arbitrarily late, so no job sets a
-watermark; state is kept on disk by RocksDB.
+watermark; state is kept on disk by RocksDB. Rows are scored batch by batch, so a stream can use any
+bundle that a table can, however large its forest or its vocabularies.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,15 +17,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from creditloom.functions.decisions import is_approved, verdict
+from creditloom.functions.values import named
 from creditloom.operators import uploads
 from creditloom.operators.group_profile import group_moments
 from creditloom.operators.metrics import COUNTS, RATES, confusion_matrix, with_rates
 from creditloom.operators.scoring import PREDICTION, PROBABILITY, score
 from creditloom.operators.typed_input import parse_records
-from creditloom.schema import LOAN_ID
+from creditloom.schema import LOAN_ID, LOAN_OUTPUTS, require_columns
 from creditloom.session import task_count
 from creditloom.sources.bundles import Bundle
-from creditloom.streaming.sinks import AppendTable, KeyedTable
+from creditloom.streaming.sinks import AppendTable, KeyedTable, SummedTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,12 +65,18 @@ class StreamJob:
         return self.result()
 
 
-def append_predictions(applications: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
-    """Score every arriving row, redelivered or not, and append the prediction to a table."""
-    spark, path = applications.sparkSession, f"{folder}/predictions"
-    scored = score(applications, bundle).select("application_id", LOAN_ID, PREDICTION, PROBABILITY)
-    writer = scored.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(scored.schema).parquet(path))
+def append_predictions(
+    applications: DataFrame, bundle: Bundle, folder: str, keep: Sequence[str] | None = None
+) -> StreamJob:
+    """Score every arriving row, redelivered or not, and append the prediction to a table.
+
+    It stands beside the columns `keep`, by default all that are not features.
+    """
+    if keep is None:
+        keep = [name for name in applications.columns if name not in bundle.features.names]
+    schema = _answered(applications, keep, bundle)
+    table = AppendTable(applications.sparkSession, f"{folder}/predictions", schema)
+    return _scoring_into(table, applications, bundle, folder, lambda batch: score(batch, bundle))
 
 
 def answer_records(records: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
@@ -79,23 +87,24 @@ def answer_records(records: DataFrame, bundle: Bundle, folder: str) -> StreamJob
     spark, is_valid = records.sparkSession, F.isnull("error")
     lines = _first_deliveries(records.select("record_id", "record_text"), "record_id")
     parsed = parse_records(lines, "record_text", bundle.features)
-    scored = score(parsed, bundle, is_valid).withColumn("verdict", verdict(F.col(PROBABILITY)))
-    answer_columns = ["record_id", PREDICTION, PROBABILITY, "verdict"]
+    answer_schema = _answered(parsed, ["record_id"], bundle).add("verdict", "string")
     error_columns = ["record_id", "record_text", "error", "error_field", "error_value"]
-    answers = AppendTable(spark, f"{folder}/answers", scored.select(answer_columns).schema)
-    quarantine = AppendTable(spark, f"{folder}/quarantine", scored.select(error_columns).schema)
+    answers = AppendTable(spark, f"{folder}/answers", answer_schema)
+    quarantine = AppendTable(spark, f"{folder}/quarantine", parsed.select(error_columns).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         try:
-            answers.write(batch.persist().where(is_valid), batch_id)
-            quarantine.write(batch.where(~is_valid), batch_id)
+            quarantine.write(batch.persist().where(~is_valid), batch_id)
+            scored = score(batch.where(is_valid), bundle)
+            in_words = verdict(named(bundle.outputs.probability))
+            answers.write(scored.withColumn("verdict", in_words), batch_id)
         finally:
             batch.unpersist()
 
     return StreamJob(
         spark,
         folder,
-        scored.select(*answer_columns, *error_columns[1:]).writeStream.foreachBatch(write),
+        parsed.writeStream.foreachBatch(write),
         lambda: answers.read().unionByName(quarantine.read(), allowMissingColumns=True),
     )
 
@@ -140,27 +149,36 @@ def latest_decisions(applications: DataFrame, bundle: Bundle, folder: str) -> St
 
     The table itself decides which row is the last, so the stream needs no state.
     """
-    decisions = score(applications.where(F.isnotnull(LOAN_ID)), bundle).select(
-        LOAN_ID, "application_id", "branch_id", "sent_at", PREDICTION, PROBABILITY
-    )
-    return _upserting(decisions, folder, "decisions", [LOAN_ID], ["sent_at", "application_id"])
+    schema = _answered(applications, [LOAN_ID, "application_id", "branch_id", "sent_at"], bundle)
+    order = ["sent_at", "application_id"]
+    table = KeyedTable(applications.sparkSession, f"{folder}/decisions", schema, [LOAN_ID], order)
+    with_loan = applications.where(F.isnotnull(LOAN_ID))
+    return _scoring_into(table, with_loan, bundle, folder, lambda batch: score(batch, bundle))
 
 
 def daily_approvals(applications: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
     """Keep counts of scored and approved applications per office and day, each application once."""
-    scored = score(applications, bundle).select(
-        "application_id", "branch_id", F.to_date("sent_at").alias("sent_day"), PROBABILITY
+    key = ["branch_id", "sent_day"]
+    schema = StructType.fromDDL(
+        "branch_id bigint, sent_day date, n_applications bigint, n_approved bigint,"
+        " probability_sum double"
     )
-    totals = (
-        _first_deliveries(scored, "application_id")
-        .groupBy("branch_id", "sent_day")
-        .agg(
+    table = SummedTable(applications.sparkSession, f"{folder}/totals", schema, key)
+
+    def totals(batch: DataFrame) -> DataFrame:
+        scored = score(batch, bundle, outputs=LOAN_OUTPUTS)
+        return scored.groupBy("branch_id", F.to_date("sent_at").alias("sent_day")).agg(
             F.count("*").alias("n_applications"),
             F.count_if(is_approved(F.col(PROBABILITY))).alias("n_approved"),
-            F.avg(PROBABILITY).alias("mean_probability"),
+            F.sum(PROBABILITY).alias("probability_sum"),
         )
-    )
-    return _upserting(totals, folder, "totals", ["branch_id", "sent_day"])
+
+    def result() -> DataFrame:
+        mean = F.col("probability_sum") / F.col("n_applications")
+        return table.read().withColumn("mean_probability", mean).drop("probability_sum")
+
+    first = _first_deliveries(applications.drop(LOAN_ID), "application_id")
+    return replace(_scoring_into(table, first, bundle, folder, totals), result=result)
 
 
 def weekly_profile(applications: DataFrame, names: Sequence[str], folder: str) -> StreamJob:
@@ -191,9 +209,26 @@ def _first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
 
 
-def _upserting(
-    rows: DataFrame, folder: str, name: str, key: Sequence[str], order: Sequence[str] = ()
+def _answered(rows: DataFrame, keep: Sequence[str], bundle: Bundle) -> StructType:
+    """The schema of some columns followed by the bundle's answer."""
+    kept = StructType([rows.schema[name] for name in keep])
+    return kept.add(bundle.outputs.prediction, "string").add(bundle.outputs.probability, "double")
+
+
+def _scoring_into(
+    table: AppendTable,
+    rows: DataFrame,
+    bundle: Bundle,
+    folder: str,
+    answer: Callable[[DataFrame], DataFrame],
 ) -> StreamJob:
-    table = KeyedTable(rows.sparkSession, f"{folder}/{name}", rows.schema, key, order)
+    """A job that writes the answer to each batch. It fails at once if features are absent."""
+    require_columns(rows, bundle.features.names)
+    writer = rows.writeStream.foreachBatch(lambda batch, no: table.write(answer(batch), no))
+    return StreamJob(rows.sparkSession, folder, writer, table.read)
+
+
+def _upserting(rows: DataFrame, folder: str, name: str, key: Sequence[str]) -> StreamJob:
+    table = KeyedTable(rows.sparkSession, f"{folder}/{name}", rows.schema, key)
     writer = rows.writeStream.outputMode("update").foreachBatch(table.write)
     return StreamJob(rows.sparkSession, folder, writer, table.read)

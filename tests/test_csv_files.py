@@ -5,9 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from creditloom.plans import intake, prediction_files, predictions
+from creditloom.learning.examples import labelled
+from creditloom.operators.sampling import ORDERED_FOLDS, SHUFFLED_FOLDS, assign_folds
+from creditloom.plans import intake, prediction_files, predictions, workflow
+from creditloom.schema import LOAN_LAYOUT
 from creditloom.sources import csv_files
 from creditloom.sources.bundles import MissingArtifactsError, current_bundle, save_bundle
+from creditloom.sources.storage import Workspace
 from creditloom.sources.tables import read_table
 from tests.awkward_tables import HEADER, RECORD
 from tests.support import assert_same_rows, tuples
@@ -64,7 +68,9 @@ def test_a_folder_is_scored_file_by_file_and_a_rerun_replaces(spark, model_dir,
     ]
 
     second = {"july.csv": f"loan_id,{HEADER}\nL9,{RECORD}", "may + june.csv": '"'}
-    assert predict("second", second) == {"may + june_predictions.csv": 2, "july_predictions.csv": 1}
+    assert predict("second", second) == {"july_predictions.csv": 1}
+    (earlier,) = (tmp_path / "out/predictions/branch_id=0").glob("file=may*")
+    assert len(read_only_file(earlier)) == 3
     july = tmp_path / "out/predictions/branch_id=0/file=july_predictions.csv"
     header, record = read_only_file(july)
     assert header[-3:] == ["loan_id", "loan_status_pred", "probability_approved"]
@@ -78,13 +84,45 @@ def test_nothing_is_written_without_a_bundle(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_csv_table_withholds_only_its_bad_records(spark, model_dir, tmp_path):
-    text = f"{HEADER}\n{RECORD}\n{RECORD.replace('135', '12k')}"
-    folder = write_files(tmp_path / "in", {"a.csv": text})
-    path = prediction_files.predict_csv_table(spark, folder, model_dir, str(tmp_path), False)
+def test_a_csv_table_keeps_its_text_and_withholds_only_bad_records(spark, model_dir, tmp_path):
+    records = [RECORD.replace("135", amount) for amount in ("12000000", "12k")]
+    folder = write_files(tmp_path / "in", {"a.v2.csv": "\n".join([HEADER, *records])})
+    path = prediction_files.predict_csv_table(spark, f"{folder}/a.v2.csv", model_dir)
+    assert path == f"{folder}/a.v2_predictions.csv"
     header, good, bad = read_only_file(Path(path))
     assert header[-3:] == ["invalid_fields", "loan_status_pred", "probability_approved"]
+    assert [",".join(line[:-3]) for line in (header, good, bad)] == [HEADER, *records]
     assert 0 < float(good[-1]) < 1 and bad[-3:] == ["loan_amount", "", ""]
+    with pytest.raises(FileExistsError):
+        prediction_files.predict_csv_table(spark, f"{folder}/a.v2.csv", model_dir)
+
+
+@pytest.mark.parametrize("folds", [SHUFFLED_FOLDS, ORDERED_FOLDS], ids=["shuffled", "ordered"])
+def test_csv_and_parquet_give_equal_folds_even_with_huge_keys(spark, tmp_path, folds):
+    table = spark.range(400).selectExpr(
+        f"id + id % 2 * {2**60} AS row_id", "if(id % 3 = 0, 'N', 'Y') AS loan_status"
+    )
+    with Workspace(spark, "test") as work:
+        path = csv_files.write_csv(table, str(tmp_path), "export")
+        both = table, workflow.training_table(spark, path, LOAN_LAYOUT, work)
+        assert_same_rows(*[assign_folds(labelled(t, LOAN_LAYOUT), "row_id", folds) for t in both])
+
+
+@pytest.mark.parametrize("note", ['5" pipe', '"a ""b"", c"', '"two\nlines"'])
+def test_a_large_file_is_split_unless_fields_span_lines_and_keeps_its_order(spark, tmp_path, note):
+    def text(numbers: range) -> str:
+        return "\n".join(["no,note", *[f"{no},{note}" for no in numbers]])
+
+    texts = {"a.csv": text(range(1, 100)), "b.csv": text(range(100, 3000))}
+    folder = write_files(tmp_path / "in", texts)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        n_tasks = csv_files.read_csv_texts(spark, f"{folder}/b.csv").rdd.getNumPartitions()
+        rows = csv_files.read_csv(spark, folder, key="row_id").orderBy("row_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert (n_tasks == 1) == ("\n" in note)
+    assert [(row.row_id, row.no) for row in rows] == [(no, no) for no in range(1, 3000)]
 
 
 def test_accepted_uploads_come_back_with_their_own_columns(spark, awkward_dir, tmp_path):

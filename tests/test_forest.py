@@ -70,7 +70,9 @@ def test_the_forest_is_the_same_wherever_it_was_grown(training_sets, forests, mo
         assert_same_rows(*[grown[fit].nodes.drop("subtree_no") for grown in (all_trunk, forests)])
 
 
-def test_the_forest_is_the_same_however_its_rows_are_partitioned(training_sets, forests, monkeypatch):
+def test_the_forest_is_the_same_however_its_rows_are_partitioned(
+    training_sets, forests, monkeypatch
+):
     monkeypatch.setattr(blocks, "VISITS_PER_TASK", 1)
     expected = score(training_sets, forests[DEEP]).toArrow()
     for n_partitions in (2, 4, 16):

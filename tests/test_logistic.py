@@ -58,15 +58,21 @@ def test_narrow_and_wide_vectors_share_few_passes(spark, monkeypatch, sizes, mos
     label = x + sum(draw.normal(size=3000)[own] / 2 for own in codes) > draw.logistic(size=3000)
     columns = {f"c{no}": [f"{code:03}" for code in own] for no, own in enumerate(codes)}
     columns |= {"row_id": range(3000), "x": x, "loan_status": np.where(label, "Y", "N")}
-    sets = prepare(spark.createDataFrame(pd.DataFrame(columns)), LOAN_LAYOUT, UNSPLIT, [None], False)
+    sets = prepare(
+        spark.createDataFrame(pd.DataFrame(columns)), LOAN_LAYOUT, UNSPLIT, [None], False
+    )
 
     passes, total = [], Blocks.total
     monkeypatch.setattr(Blocks, "total", lambda *arguments: passes.append(1) or total(*arguments))
     models = fit_logistic(sets, [Fit(settings) for settings in LOGISTIC.grid])
     assert len(passes) <= most_passes
-    dense = np.column_stack([(x - x.mean()) / x.std(), *(np.eye(n)[own] for n, own in zip(sizes, codes))])
+    dense = np.column_stack(
+        [(x - x.mean()) / x.std(), *(np.eye(n)[own] for n, own in zip(sizes, codes))]
+    )
     for settings in (LOGISTIC.grid[1], LOGISTIC.grid[4]):
-        model, (beta, objective) = models[Fit(settings)], solve_logistic(dense, label, **vars(settings))
+        model, (beta, objective) = models[Fit(settings)], solve_logistic(
+            dense, label, **vars(settings)
+        )
         assert [*model.weights, model.intercept] == pytest.approx(beta, abs=1e-4)
         assert model.objective == pytest.approx(objective)
 

@@ -77,6 +77,7 @@ EXPECTED = {
     intake.parse_records: intake_sql.PARSE_RECORDS,
     intake.validate_fields: intake_sql.VALIDATE_FIELDS,
     predictions.score_applications: predictions_sql.SCORE_APPLICATIONS,
+    predictions.decision_reasons: predictions_sql.DECISION_REASONS,
     predictions.preview_results: predictions_sql.PREVIEW_RESULTS,
     predictions.score_records: predictions_sql.SCORE_RECORDS,
     predictions.score_form_entries: predictions_sql.SCORE_FORM_ENTRIES,

@@ -1,16 +1,16 @@
 """Streams give the same result however they are batched, stopped and replayed."""
 
 import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.sql.types import StructType
 
 from creditloom.plans import evaluation, streams, streams_sql
 from creditloom.schema import LOAN_FEATURES
-from creditloom.sources import storage
-from creditloom.sources.bundles import current_bundle
+from creditloom.sources import bundles, storage
 from creditloom.sources.tables import local_table, read_table, table_path
-from creditloom.streaming import jobs, sinks
+from creditloom.streaming import feeds, jobs, sinks
 from creditloom.streaming.feeds import read_feed
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -34,10 +34,23 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def bundle(spark, awkward_dir):
+    """The current bundle, as if neither its trees nor its longest vocabulary could be collected."""
+    table = read_table(spark, awkward_dir, "model_bundles")
+    longest = max(bundles.current_bundle(table).preprocessor.encoding.vocabulary_sizes)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bundles, "SHORT_VOCABULARY", longest - 1)
+        (large,) = bundles.complete_bundles(table, last=1, max_nodes=10)
+    limit = sum(large.classifier.tree_sizes.values()) * 2 // 3
+    return replace(large, classifier=replace(large.classifier, max_broadcast_nodes=limit))
+
+
 @pytest.mark.parametrize("build", JOBS, ids=lambda build: build.__name__)
-def test_a_job_resumes_after_a_crash_between_output_and_commit(spark, awkward_dir, tmp_path, build):
+def test_a_job_with_a_large_model_resumes_after_a_crash(
+    spark, awkward_dir, bundle, tmp_path, build
+):
     table, sql = JOBS[build]
-    bundle = current_bundle(read_table(spark, awkward_dir, "model_bundles"))
     read_table(spark, awkward_dir, table).repartition(2).write.parquet(str(tmp_path / "all"))
     early, late = (tmp_path / "all").glob("part-*")
     (tmp_path / "feed").mkdir()
@@ -65,6 +78,21 @@ def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, small_d
     assert spark.conf.getAll == settings
 
 
+def test_batches_are_bounded_by_bytes_and_their_sums_survive_compaction(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(feeds, "BATCH_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
+    incoming = read_table(spark, small_dir, "incoming_applications")
+    incoming.repartition(5).write.parquet(str(tmp_path / "feed"))
+    small = bundles.current_bundle(read_table(spark, small_dir, "model_bundles"))
+    feed = read_feed(spark, str(tmp_path / "feed"), "incoming_applications")
+    totals = jobs.daily_approvals(feed, small, str(tmp_path)).drain()
+    assert_same_rows(totals, run_sql(small_dir, streams_sql.DAILY_APPROVALS))
+    assert len(list((tmp_path / "totals").glob("batch-*"))) == 5
+    assert list((tmp_path / "totals").glob("snapshot-*"))
+
+
 def test_a_keyed_table_compacts_and_hides_unfinished_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
     columns = "key string, version int"

@@ -1,7 +1,7 @@
 """The jobs that train trees, measured by held-out accuracy.
 
-They run with a few trees by default. `pytest -m slow` runs them at their full size, on more rows
-and against a higher bar.
+Each family is trained at its full size. Jobs that train many models have a few trees by default,
+and `pytest -m slow` runs them at their full size too, on more rows and against a higher bar.
 """
 
 import math
@@ -53,7 +53,7 @@ def setup(request, small_dir, medium_dir) -> Setup:
     return Setup(small_dir, False)
 
 
-@pytest.mark.parametrize(
+each_family = pytest.mark.parametrize(
     "job",
     [
         training.random_forest,
@@ -62,7 +62,11 @@ def setup(request, small_dir, medium_dir) -> Setup:
         training.boosting_leafwise,
     ],
 )
-def test_a_family_generalises_to_its_held_out_fifth(spark, setup, job):
+
+
+@each_family
+def test_a_family_generalises_to_its_held_out_fifth(spark, medium_dir, job):
+    setup = Setup(medium_dir, is_full_size=True)
     scored = job(spark, setup.data_dir).toPandas()
     assert sorted(scored["row_id"]) == sorted(setup.rows["row_id"])
     assert scored["probability"].between(0, 1).all()
@@ -72,11 +76,12 @@ def test_a_family_generalises_to_its_held_out_fifth(spark, setup, job):
     assert auc(held_out["label"], held_out["probability"]) > setup.bar
 
 
-def test_nothing_is_learned_from_shuffled_labels(spark, setup, tmp_path):
-    rows = setup.rows.drop(columns="label")
+@each_family
+def test_nothing_is_learned_from_shuffled_labels(spark, setup, medium_dir, tmp_path, job):
+    rows = replace(setup, data_dir=medium_dir).rows.drop(columns="label")
     rows["loan_status"] = np.random.default_rng(5).permutation(rows["loan_status"])
     rows.to_parquet(tmp_path / "loan_applications.parquet")
-    held_out = training.random_forest(spark, str(tmp_path)).where("held_out").toPandas()
+    held_out = job(spark, str(tmp_path)).where("held_out").toPandas()
     assert auc(held_out["label"], held_out["probability"]) < 0.6
 
 
@@ -146,9 +151,8 @@ def test_the_tree_grid_is_searched_and_its_winner_saved(spark, setup, tmp_path):
     assert nodes.where("node_no = 0").count() == best.n_trees
 
 
-@pytest.mark.slow
-def test_the_whole_workflow_at_full_size(spark, medium_dir):
-    ranked = workflow.train_workflow(spark, medium_dir).orderBy("auc_rank").toPandas()
+def test_the_whole_workflow_selects_the_best_tuned_family(spark, setup):
+    ranked = workflow.train_workflow(spark, setup.data_dir).orderBy("auc_rank").toPandas()
     assert sorted(ranked["family"]) == sorted(REGISTRY)
-    assert ranked[["roc_auc", "tuned_auc"]].min(axis=None) > Setup(medium_dir, True).bar
+    assert ranked[["roc_auc", "tuned_auc"]].min(axis=None) > setup.bar
     assert ranked.index[ranked["selected"]].tolist() == [ranked["tuned_auc"].idxmax()]

@@ -1,5 +1,6 @@
 """The whole training job and the command line, on a made-up table that is not about loans."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -9,12 +10,13 @@ from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.ml.tuning import ParamGridBuilder
 
 from creditloom import cli
+from creditloom.learning import validation
 from creditloom.learning.families import DEPTHWISE, LOGISTIC, Family, Forest, family
 from creditloom.learning.mllib import mllib_family
 from creditloom.operators.scoring import PROBABILITY, score
 from creditloom.plans import workflow
 from creditloom.schema import FeatureColumns, Layout, MissingColumnsError
-from creditloom.sources.bundles import load_bundle
+from creditloom.sources.bundles import load_bundle, missing_artifacts
 from creditloom.sources.tables import read_table
 from tests.support import auc
 
@@ -75,6 +77,29 @@ def test_training_from_csv_tunes_the_best_two_and_saves_the_winner(spark, tmp_pa
     assert report("feature_importance").set_index("place")["slot_name"][1] == "Age"
 
 
+def test_a_stopped_run_is_completed_without_repeating_finished_stages(spark, tmp_path, monkeypatch):
+    table = spark.createDataFrame(members(300, 6).assign(row_id=range(300)))
+    families = [family(Forest(n_trees=3), max_depth=(1, 6))]
+    fitted, fit_models = [], validation.fit_models
+
+    def stop_at_the_first_tuning(sets, settings, progress_dir):
+        fitted.append(len(settings) * len(sets.held_out))
+        if len(fitted) == 2:
+            raise InterruptedError
+        return fit_models(sets, settings, progress_dir)
+
+    monkeypatch.setattr(validation, "fit_models", stop_at_the_first_tuning)
+    with pytest.raises(InterruptedError):
+        train(spark, table, tmp_path, families)
+    assert missing_artifacts(spark, f"{tmp_path}/model")
+    assert train(spark, table, tmp_path, families)["best_candidate"].tolist() == [2]
+    assert fitted == [6, 10, 10, 1]
+    settings = load_bundle(spark, f"{tmp_path}/model").settings
+    assert settings == {"candidate": 2, "n_trees": 3, "max_depth": 6}
+    best = read_table(spark, f"{tmp_path}/report", "grid_scores").where("is_best").first()
+    assert json.loads(best.settings) == {"n_trees": 3, "max_depth": 6}
+
+
 def test_mllib_estimators_compete_and_can_win(spark, tmp_path):
     tree = DecisionTreeClassifier(maxDepth=2)
     families = [
@@ -108,6 +133,7 @@ def test_command_line_from_training_to_prediction(spark, tmp_path, capsys):
     assert status == 1 and "preprocessor, classifier, feature_columns" in printed
 
     layout = ["--target", "Stays", "--positive", "1", "--ignore", "Member ID"]
+    layout += ["--negative", "0", "--prediction-column", "Will.Stay", "--probability-column", "P"]
     folders = ["--report", str(tmp_path / "report"), "--model", model]
     assert run("train", source, *folders, "--families", "logistic", *layout)[0] == 0
     assert "feature order: Age" in run("check", "--model", model)[1]
@@ -117,6 +143,21 @@ def test_command_line_from_training_to_prediction(spark, tmp_path, capsys):
     _, printed = run("predict", "--model", model, "--files", source, *output)
     assert "members_predictions.csv" in printed
 
+    assert run("predict", "--model", model, "--table", source)[0] == 0
+    (part,) = (tmp_path / "members_predictions.csv").glob("part-*")
+    beside = pd.read_csv(part).set_index("Member ID").sort_index()
+    assert (beside["Will.Stay"] == (beside["P"] > 0.5)).all()
+
+    feed, live = str(tmp_path / "feed"), str(tmp_path / "live")
+    follow = ["--model", model, "--output", live, "--columns", "`Member ID` string", "--once"]
+    spark.createDataFrame(members(200, 5)).write.parquet(feed)
+    spark.createDataFrame(members(5, 5)).drop("Age").write.parquet(f"{feed}-lacking")
+    assert "absent: Age" in run("follow", "predictions", f"{feed}-lacking", *follow)[1]
+    assert run("follow", "predictions", feed, *follow)[0] == 0
+    followed = spark.read.parquet(f"{live}/predictions/batch-*").toPandas().sort_values("Member ID")
+    assert followed.columns.tolist() == ["Member ID", "Will.Stay", "P"]
+    assert followed["P"].tolist() == pytest.approx(beside["P"].tolist())
+
 
 def test_command_line_runs_a_ready_made_job(spark, small_dir, tmp_path):
     assert cli.main(["run", "imbalance_check", small_dir, "--output", str(tmp_path)]) == 0
