@@ -180,6 +180,8 @@ class StoredTrees:
             nodes = self.nodes.where(F.col("tree_no").between(first, last))
             if self.tree_sizes[first] > self.max_broadcast_nodes:
                 rows = self._add_large_tree(rows, nodes, output)
+                # Each batch stores the rows, and with them the work of a large tree before it.
+                rows = materialize(rows) if last == max(self.tree_sizes) else rows
             else:
                 trees = self._collect(nodes)
                 rows = materialize(

@@ -26,11 +26,11 @@ def predict_folder(
 def predict_csv_table(
     spark: SparkSession, csv_path: str, model_dir: str, output_dir: str | None = None
 ) -> str:
-    """Score CSV of one layout and any size, and return the path of `<stem>_predictions.csv`.
+    """Score CSV of one layout and any size, and return the path of the result.
 
-    That replaces an earlier one in `output_dir`. By default it goes beside the input, where nothing
-    is ever replaced. It has the input's text, then `invalid_fields`, which lists a record's bad
-    numbers, and the answer to each record that has none.
+    That is `scored.csv` in `output_dir` or, by default, `<stem>_predictions.csv` beside the input,
+    which must not exist yet. It has the input's text, then `invalid_fields`, which lists a record's
+    bad numbers, and the answer to each record that has none.
     """
     bundle = load_bundle(spark, model_dir)
     texts = csv_files.read_csv_texts(spark, csv_path)
@@ -39,11 +39,11 @@ def predict_csv_table(
     )
     answer = map(named, ["invalid_fields", bundle.outputs.prediction, bundle.outputs.probability])
     scored = scoring.score(checked, bundle, F.isnull("invalid_fields")).select("_input.*", *answer)
+    if output_dir:
+        return csv_files.write_csv(scored, output_dir, "scored")
     input_dir, file_name = posixpath.split(csv_path.rstrip("/"))
     name = f"{posixpath.splitext(file_name)[0]}_predictions"
-    return csv_files.write_csv(
-        scored, output_dir or input_dir or ".", name, replace=bool(output_dir)
-    )
+    return csv_files.write_csv(scored, input_dir or ".", name, replace=False)
 
 
 def predict_files(

@@ -162,8 +162,9 @@ def cross_validate_refit(spark: SparkSession, data_dir: str, family: str = "logi
     candidates = validation.untuned([REGISTRY[family]])
 
     def validate(sets: TrainingSets) -> DataFrame:
-        models = validation.fit_models(sets, candidates.values())
-        return validation.held_out_scores(sets, models, candidates)
+        with sets:
+            models = validation.fit_models(sets, candidates.values())
+            return validation.held_out_scores(sets, models, candidates)
 
     scores = reduce(DataFrame.union, concurrently(spark, *[partial(validate, s) for s in per_fold]))
     shapes = local_table(
