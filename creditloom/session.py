@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the cost of building one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Folds, batches and iterations repeat their plans, whose code need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 CONCURRENT_ACTIONS = 6
 
