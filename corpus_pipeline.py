@@ -5,6 +5,7 @@ the last return the columns of `documents`, with `n_chars` brought up to date wh
 texts.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from creditloom.llm.packing import number_sequences
 from creditloom.llm.pii import find_personal_data, redacted
 from creditloom.llm.quality import quality_score
 from creditloom.llm.queries import MIN_QUALITY, packed_pieces, quality_model
+from creditloom.session import get_spark
 from creditloom.sources import storage
 from creditloom.sources.tables import read_table
 
@@ -96,3 +98,12 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="folder for the stages; a rerun resumes there")
+    options = parser.parse_args()
+    sequences = run(get_spark(), options.data_dir, options.output_dir)
+    sequences.groupBy("length").count().orderBy("length").show()
