@@ -36,7 +36,7 @@ Block = SimpleNamespace
 class Blocks:
     """The rows of some training sets, block by block. Use it as a context manager.
 
-    A block has `features` (feature by row, as `convert` leaves them), `label`, `copies` (set by
+    A block has `features` (what `convert` makes of feature by row), `label`, `copies` (set by
     row) and a `state` dictionary that `update` replaces. `with_keys` adds `keys`, a hash of each
     row's key. `visits` estimates how often one pass handles each row.
     """

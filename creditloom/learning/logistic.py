@@ -11,6 +11,7 @@ pass.
 """
 
 from collections.abc import Callable, Generator, Sequence
+from functools import partial
 from itertools import combinations, islice
 
 import numpy as np
@@ -38,63 +39,54 @@ Solver = Generator[Question, list[np.ndarray], LinearModel]
 
 
 class _Design:
-    """The order of coefficients: the intercept, the numbers, then each feature's categories."""
+    """The design matrix of a block that `_in_cells` has converted, without its indicator columns.
+
+    The order of coefficients is the intercept, the numbers, then each feature's categories.
+    """
 
     def __init__(self, encoding: Encoding):
         self.encoding, self.n_dense = encoding, 1 + encoding.n_numerics
         sizes = np.array(encoding.vocabulary_sizes, int)
-        fitting = [
-            n for n in range(1, CATEGORY_GROUPS) if sizes.clip(max=n).sum() <= CATEGORY_GROUPS
-        ]
-        self.n_groups = sizes.clip(max=max(fitting, default=1))
-        self.slots, self.groups = self._spans(sizes), self._spans(self.n_groups)
-        features = zip(self.groups, sizes, self.n_groups)
+        fitting = [n for n in range(1, CATEGORY_GROUPS) if sum(sizes.clip(0, n)) <= CATEGORY_GROUPS]
+        self._n_groups = sizes.clip(0, max(fitting, default=1))
+        self._slots, self._groups = self._spans(sizes), self._spans(self._n_groups)
+        features = zip(self._groups, sizes, self._n_groups)
         pooled = [own.start + np.arange(size) % n for own, size, n in features]
         self.group_of = np.concatenate([np.arange(self.n_dense), *pooled])
         self.width, self.pooled_width = len(self.group_of), self.group_of.max() + 1
 
-    def _spans(self, sizes: np.ndarray) -> list[slice]:
-        ends = self.n_dense + np.cumsum(sizes)
-        return [slice(end - size, end) for size, end in zip(sizes, ends)]
-
-
-class _Rows:
-    """A block as a design matrix whose indicator columns are given by their indexes."""
-
-    def __init__(self, block: Block, design: _Design):
-        self._design = design
-        numbers, indexes = np.split(block.features, [design.encoding.n_numerics])
-        self._dense = np.vstack([np.ones(len(block.label)), numbers])
-        self._indexes = indexes.astype(np.intp)
-        # Only held-out rows, which weigh nothing, can have the index -1 of an unknown category.
-        np.maximum(self._indexes, 0, out=self._indexes)
-        self._groups = self._indexes % design.n_groups[:, None]
-
-    def times(self, coefficients: np.ndarray) -> np.ndarray:
-        chosen = (
-            coefficients[own].take(index) for own, index in zip(self._design.slots, self._indexes)
-        )
-        return sum(chosen, coefficients[: len(self._dense)] @ self._dense)
+    def times(self, block: Block, coefficients: np.ndarray) -> np.ndarray:
+        dense, cell, indexes = block.features
+        chosen = (coefficients[own].take(index) for own, index in zip(self._slots, indexes))
+        by_cell = sum(chosen, np.zeros(indexes.shape[1]))
+        return coefficients[: self.n_dense] @ dense + by_cell.take(cell)
 
-    def column_sums(self, weights: np.ndarray) -> np.ndarray:
-        sizes = self._design.encoding.vocabulary_sizes
-        counted = [np.bincount(index, weights, size) for index, size in zip(self._indexes, sizes)]
-        return np.concatenate([self._dense @ weights, *counted])
+    def column_sums(self, block: Block, weights: np.ndarray) -> np.ndarray:
+        dense, cell, indexes = block.features
+        by_cell, sizes = np.bincount(cell, weights), self.encoding.vocabulary_sizes
+        counted = [np.bincount(index, by_cell, size) for index, size in zip(indexes, sizes)]
+        return np.concatenate([dense @ weights, *counted])
 
-    def pooled_products(self, weights: np.ndarray) -> np.ndarray:
+    def pooled_products(self, block: Block, weights: np.ndarray) -> np.ndarray:
         """The upper triangle of the weighted products between all columns, pooled by group."""
-        design, weighted = self._design, self._dense * weights
-        products = np.zeros((design.pooled_width, design.pooled_width))
-        products[: design.n_dense, : design.n_dense] = np.triu(weighted @ self._dense.T)
-        features = list(zip(design.groups, self._groups, design.n_groups))
+        dense, cell, indexes = block.features
+        weighted = dense * weights
+        by_cell = [np.bincount(cell, each) for each in weighted]
+        products = np.zeros((self.pooled_width, self.pooled_width))
+        products[: self.n_dense, : self.n_dense] = np.triu(weighted @ dense.T)
+        features = list(zip(self._groups, indexes % self._n_groups[:, None], self._n_groups))
         for own, group, n in features:
-            products[: design.n_dense, own] = [np.bincount(group, each, n) for each in weighted]
+            products[: self.n_dense, own] = [np.bincount(group, each, n) for each in by_cell]
             products[own, own] = np.diag(products[0, own])
         for (own, group, n), (other, other_group, m) in combinations(features, 2):
             pairs = group * m + other_group
-            products[own, other] = np.bincount(pairs, weights, n * m).reshape(n, m)
+            products[own, other] = np.bincount(pairs, by_cell[0], n * m).reshape(n, m)
         return products
 
+    def _spans(self, sizes: np.ndarray) -> list[slice]:
+        ends = self.n_dense + np.cumsum(sizes)
+        return [slice(end - size, end) for size, end in zip(sizes, ends)]
+
 
 def fit_logistic(sets: TrainingSets, fits: Sequence[Fit]) -> dict[Fit, LinearModel]:
     """Minimise each fit's objective on its training set, or fail if one does not converge."""
@@ -102,7 +94,7 @@ def fit_logistic(sets: TrainingSets, fits: Sequence[Fit]) -> dict[Fit, LinearMod
     solvers = {fit: _minimize(fit.settings, design) for fit in fits}
     questions = {fit: next(solver) for fit, solver in solvers.items()}
     n_passes = dict.fromkeys(fits, 0)
-    with Blocks(sets, visits=2 * len(fits)) as blocks:
+    with Blocks(sets, 2 * len(fits), partial(_in_cells, design.encoding.n_numerics)) as blocks:
         while questions:
             # Very wide models take turns, so that a task's answer stays small.
             asked = list(islice(questions, max(1, _COEFFICIENTS_PER_PASS // design.width)))
@@ -172,17 +164,28 @@ def _preconditioner(
     return apply
 
 
+def _in_cells(n_numerics: int, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The dense columns, each row's cell, and each cell's category indexes.
+
+    Rows with the same categories share a cell, and sums are taken by cell first.
+    """
+    numbers, indexes = np.split(features, [n_numerics])
+    # Only held-out rows, which weigh nothing, can have the index -1 of an unknown category.
+    distinct, cell = np.unique(indexes.clip(0).astype(np.int32), axis=1, return_inverse=True)
+    return np.vstack([np.ones(features.shape[1]), numbers]), cell.ravel(), distinct
+
+
 def _answers(block: Block, design: _Design, points: list[tuple]) -> list[np.ndarray]:
     """A block's share of each answer: four arrays of derivatives, or one Hessian product."""
-    rows, sums = _Rows(block, design), []
+    sums = []
     for set_no, coefficients, direction in points:
-        copies, margin = block.copies[set_no], rows.times(coefficients)
+        copies, margin = block.copies[set_no], design.times(block, coefficients)
         p = sigmoid(margin)
         curvature = copies * p * (1 - p)
         if direction is None:
             sums.append(copies @ (np.logaddexp(0, margin) - block.label * margin))
-            sums.append(rows.column_sums(copies * (p - block.label)))
-            sums += [rows.column_sums(curvature), rows.pooled_products(curvature)]
+            sums.append(design.column_sums(block, copies * (p - block.label)))
+            sums += [design.column_sums(block, curvature), design.pooled_products(block, curvature)]
         else:
-            sums.append(rows.column_sums(curvature * rows.times(direction)))
+            sums.append(design.column_sums(block, curvature * design.times(block, direction)))
     return sums
