@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,6 +51,23 @@ def map_values(
     return given.mapInArrow(apply, schema)
 
 
+def per_worker[T](spark: SparkSession, build: Callable[..., T], *definition) -> Callable[[], T]:
+    """A function that gives tasks `build(*definition)`, built once by each Python worker.
+
+    The definition, such as a vocabulary, is broadcast. A worker keeps a broadcast value for as long
+    as its tasks use it, and with it what was built from it.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def built() -> T:
+        state = shared.value
+        if "built" not in state:
+            state["built"] = build(*state["definition"])
+        return state["built"]
+
+    return built
+
+
 def document_key(id_col: str, text_col: str) -> list[Column]:
     """The columns of `DOCUMENT_KEY`. The digest tells apart texts whose id is null or repeated."""
     return [F.xxhash64(text_col).alias("digest"), F.col(id_col).alias("doc_id")]

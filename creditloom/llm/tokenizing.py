@@ -2,26 +2,23 @@
 
 import os
 import re
-from array import array
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from creditloom.functions.text import WHITE_SPACE
-from creditloom.llm.documents import map_values, whole_text
+from creditloom.llm.arrays import from_lists, offsets_from, to_binary
+from creditloom.llm.documents import map_values, per_worker, whole_text
+from creditloom.llm.word_cache import WordCache
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
-REMEMBERED_WORDS = 1_300_000
-LONGEST_REMEMBERED_WORD = 32
 
-_WORDS = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
-# Latin-1 letters, up to the end of the word or to an ASCII character that is no letter.
-_PLAIN_START = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])")
-_PROBE = "It's a  Probe:\n\nÉté, naïve Straße\t1234 x2 (don't) \r\n we'll.\nΟΔΟΣ 中文 é end. "
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PROBE = "It's a  Probe:\n\nÉté, naïve Straße\t1234 x2 (don't) \r\n we'll.\nΟΔΟΣ 中文 a_b end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,63 +40,54 @@ def tokenize(
     The tokenizer is read where the job starts, so executors need no copy of the file.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    end = end_id.to_bytes(ID_BYTES, "little")
+    encoder = per_worker(docs.sparkSession, TextEncoder, definition)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        # A worker keeps a broadcast value from task to task, and with it the words it has seen.
-        state = shared.value
-        if "encoder" not in state:
-            state["encoder"] = WordEncoder(state["definition"])
-        encode_text = state["encoder"].encode
-        return [pa.array([encode_text(text) + end for text in texts.to_pylist()], pa.binary())]
+        ids, lengths = from_lists(encoder().encode(texts))
+        ended = np.insert(ids.astype(ID_TYPE), lengths.cumsum(), end_id)
+        return [to_binary(ended, offsets_from(lengths + 1))]
 
     doc_id = F.col(id_col).alias("doc_id")
     return map_values(docs, [doc_id], [whole_text(text_col)], encode, "ids binary")
 
 
-class WordEncoder(dict):
-    """Encodes a text word by word, and maps the words it has met to their ids.
+class TextEncoder:
+    """A tokenizer behind a `WordCache`.
 
-    Byte-level tokenizers never merge across the start of white space, and nine words in ten are
-    repeats. A tokenizer that gives a probe text other ids this way is handed whole texts instead.
+    One that has added words, or that gives a probe text other ids this way, gets whole texts
+    instead.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model_tokens = self._tokenizer.model.tokenize
-        self._spelling = self._learn_spelling()
-        self.by_word = bool(self._spelling) and self._joined(_PROBE) == self._whole(_PROBE)
-
-    def encode(self, text: str) -> bytes:
-        return self._joined(text) if self.by_word else self._whole(text)
-
-    def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN_START.match(word)
-        if plain is None:
-            ids = self._whole(word)
-        elif plain.end() < len(word):
-            ids = self[plain[0]] + self[word[plain.end() :]]
-        else:
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._cache, self._spelling = WordCache(self._encode_words), self._learn_spelling()
+        self.by_word = (
+            bool(self._spelling)
+            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and self._cache.encode(pa.array([_PROBE])).to_pylist() == [self._ids(_PROBE)]
+        )
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self.by_word:
+            return self._cache.encode(texts)
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        ids, offsets, model_tokens = [], [0], self._tokenizer.model.tokenize
+        for word in words:
             # A run of letters needs no splitting, which is most of the tokenizer's work.
-            tokens = self._model_tokens(word.translate(self._spelling))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            if len(self) >= REMEMBERED_WORDS:
-                # Frequent words turn up early, so the latest one is the one to forget.
-                self.popitem()
-            self[word] = ids
-        return ids
-
-    def _joined(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _WORDS.findall(text)))
-
-    def _whole(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            if _LATIN_WORD.fullmatch(word):
+                ids += [token.id for token in model_tokens(word.translate(self._spelling))]
+            else:
+                ids += self._ids(word)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn_spelling(self) -> list[str]:
         """How each Latin-1 character reaches the model; nothing if texts are not split first."""

@@ -2,13 +2,15 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import pre_tokenizers
 
-from creditloom.llm import tokenizing
-from creditloom.llm.tokenizing import WordEncoder, tokenize, tokenizer_file
+from creditloom.functions.text import WHITE_SPACE
+from creditloom.llm import word_cache
+from creditloom.llm.tokenizing import TextEncoder, tokenize, tokenizer_file
 from tests.llm.corpora import documents, library_ids, library_tokenizer, odd_rows, prose
 from tests.support import tuples
 
@@ -22,34 +24,57 @@ def tokenizer(request):
     return library_tokenizer(request.param)
 
 
-def test_any_text_gets_the_ids_of_the_library(tokenizer):
-    encoder = WordEncoder(tokenizer.to_str())
+def assert_library_ids(encoder: TextEncoder, tokenizer, texts: list[str]) -> None:
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_any_texts_get_the_ids_of_the_library(tokenizer):
+    encoder = TextEncoder(tokenizer.to_str())
     assert encoder.by_word
+    any_text = st.lists(TRICKY | st.characters(codec="utf-8"), max_size=12).map("".join)
 
     @settings(max_examples=1500, deadline=None, database=None)
-    @given(st.lists(TRICKY | st.characters(codec="utf-8"), max_size=12).map("".join))
-    def agrees(text):
-        assert encoder.encode(text) == library_ids(tokenizer, text)
+    @given(st.lists(any_text, max_size=3))
+    def agrees(texts):
+        assert_library_ids(encoder, tokenizer, texts)
 
     agrees()
-    latin = " ".join(f"{chr(code)}a{chr(code)}" for code in range(0x250))
-    assert encoder.encode(latin) == library_ids(tokenizer, latin)
+    latin = [f" {chr(code)}a{chr(code)} a{chr(code)}{chr(code)}" for code in range(0x250)]
+    spaces = [f"a{one}{other}  b{one}\n\nc" for one in WHITE_SPACE for other in WHITE_SPACE]
+    long_words = [start * n + end for start in "a\0" for n in (22, 23, 24, 25) for end in ("", "b")]
+    for _ in range(2):
+        assert_library_ids(encoder, tokenizer, latin + spaces + long_words)
+
+
+def test_a_tiny_cache_forgets_words_but_not_their_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(word_cache, "SLOT_BITS", 4)
+    monkeypatch.setattr(word_cache, "REMEMBERED_IDS", 500)
+    encoder = TextEncoder(tokenizer.to_str())
+    for n_words in (20, 30, 2000, 20, 30):
+        assert_library_ids(encoder, tokenizer, [prose(n_words, 1)])
+
+
+def test_a_word_is_encoded_only_once():
+    asked = []
 
+    def lengths(words: list[str]) -> pa.ListArray:
+        asked.extend(words)
+        return pa.array([[len(word)] for word in words], pa.list_(pa.int32()))
 
-def test_the_memory_of_words_is_bounded(tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
-    encoder, text = WordEncoder(tokenizer.to_str()), prose(2000, 1)
-    assert encoder.encode(text) == library_ids(tokenizer, text)
-    assert len(encoder) == 50
+    cache = word_cache.WordCache(lengths)
+    assert cache.encode(pa.array(["to be, be", ""])).to_pylist() == [[2, 3, 1, 3], []]
+    assert cache.encode(pa.array(["to be  free"])).to_pylist() == [[2, 3, 6]]
+    assert asked == ["to", " be", ",", "  free"]
 
 
 @pytest.mark.parametrize("splitter", [None, pre_tokenizers.ByteLevel(add_prefix_space=True)])
 def test_a_tokenizer_that_splits_otherwise_gets_whole_texts(splitter):
     tokenizer = library_tokenizer("byte_bpe_50k.json")
     tokenizer.pre_tokenizer = splitter
-    encoder, text = WordEncoder(tokenizer.to_str()), prose(100, 2)
+    encoder = TextEncoder(tokenizer.to_str())
     assert not encoder.by_word
-    assert encoder.encode(text) == library_ids(tokenizer, text)
+    assert_library_ids(encoder, tokenizer, [prose(100, 2), ""])
 
 
 def test_every_odd_row_is_encoded_whole(spark):
