@@ -5,22 +5,13 @@ of equal length form a bucket, and every piece is a sequence of its own. So no s
 documents, and a batch drawn from one bucket needs neither padding nor an attention mask.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from creditloom.llm.arrays import from_binary, offsets_from, to_binary
-from creditloom.llm.documents import small_batches
-from creditloom.llm.tokenizing import ID_TYPE
+from creditloom.llm.tokenizing import ID_BYTES
 from creditloom.operators.ranges import RANGE, numbered, range_count, with_value_ranges
 from creditloom.sources.storage import COMPACT_PARQUET
 
-_PIECE = "start long, length long, doc_tokens long, ids binary"
-
 
 def decompose(tokenized: DataFrame, max_length: int = 1024) -> DataFrame:
     """Cut the `ids` of `tokenize` into pieces: `doc_id, start, length, doc_tokens, ids`.
@@ -32,25 +23,22 @@ def decompose(tokenized: DataFrame, max_length: int = 1024) -> DataFrame:
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
-    bucket_lengths = max_length >> np.arange(max_length.bit_length())
-    given = tokenized.select("doc_id", F.coalesce("ids", F.lit(b"")))
-    schema = StructType([given.schema[0], *StructType.fromDDL(_PIECE)])
-    names = schema.names
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            ids, doc_offsets = from_binary(batch[1], ID_TYPE)
-            doc_tokens = np.diff(doc_offsets)
-            n_pieces = doc_tokens[:, None] // bucket_lengths
-            n_pieces[:, 1:] &= 1
-            lengths = np.repeat(np.tile(bucket_lengths, len(batch)), n_pieces.ravel())
-            doc = np.repeat(np.arange(len(batch)), n_pieces.sum(axis=1))
-            offsets = offsets_from(lengths)
-            starts = offsets[:-1] - doc_offsets[doc]
-            pieces = [starts, lengths, doc_tokens[doc], to_binary(ids, offsets)]
-            yield pa.record_batch([batch[0].take(doc), *pieces], names)
-
-    return given.mapInArrow(cut, schema)
+    n_tokens, slot = F.col("doc_tokens"), F.col("slot")
+    n_full = F.floor(n_tokens / max_length)
+    # A document has a slot for each full sequence, then one for each shorter power of two.
+    slots = F.sequence(F.lit(0), n_full + max_length.bit_length() - 1)
+    halvings = F.greatest(slot - n_full + 1, F.lit(0)).cast("int")
+    length = F.call_function("shiftright", F.lit(max_length), halvings).cast("long")
+    start = F.when(slot < n_full, slot * length).otherwise(n_tokens.bitwiseAND(-2 * length))
+    ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
+    return (
+        tokenized.select("doc_id", "ids")
+        .withColumn("doc_tokens", (F.length("ids") / ID_BYTES).cast("long"))
+        .withColumn("slot", F.explode(slots))
+        .where((slot < n_full) | (n_tokens.bitwiseAND(length) > 0))
+        .select("doc_id", start, length, n_tokens, ids)
+        .toDF("doc_id", "start", "length", "doc_tokens", "ids")
+    )
 
 
 def pack(tokenized: DataFrame, folder: str, max_length: int = 1024) -> DataFrame:
@@ -67,8 +55,8 @@ def pack(tokenized: DataFrame, folder: str, max_length: int = 1024) -> DataFrame
 def number_sequences(pieces: DataFrame) -> DataFrame:
     """Add `sequence_id` and `offset`, which is 0 because a piece fills its sequence.
 
-    Sequences count from 0 without gaps: the longest bucket first, then by `doc_id` and `start`.
-    Each bucket is therefore one run of ids, from which a data loader can cut its batches.
+    Sequences count from 0 without gaps: the longest bucket first, then by the integer `doc_id` and
+    `start`. Each bucket is therefore one run of ids, from which a data loader can cut its batches.
     """
     ranged = with_value_ranges(pieces, F.coalesce("doc_id", F.lit(float("-inf"))))
     # Most tokens are in the longest bucket, so buckets are numbered range by range.
