@@ -68,9 +68,12 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *definition) ->
     return built
 
 
-def document_key(id_col: str, text_col: str) -> list[Column]:
-    """The columns of `DOCUMENT_KEY`. The digest tells apart texts whose id is null or repeated."""
-    return [F.xxhash64(text_col).alias("digest"), F.col(id_col).alias("doc_id")]
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The `DOCUMENT_KEY` and `text`. The digest tells apart texts whose id is null or repeated.
+
+    Take these before exploding a text, or it is hashed again for each of its parts.
+    """
+    return docs.select(F.xxhash64(text_col), id_col, text_col).toDF(*DOCUMENT_KEY, "text")
 
 
 def unused_name() -> str:
@@ -91,7 +94,7 @@ def with_findings(
     """
     name = unused_name()
     joined = F.col(name)
-    digest, doc_id = document_key(id_col, text_col)
+    digest, doc_id = F.xxhash64(text_col), F.col(id_col)
     same_document = (digest == joined["digest"]) & doc_id.eqNullSafe(joined["doc_id"])
     return (
         docs.join(findings.select(F.struct("*").alias(name)), same_document, "left")

@@ -8,7 +8,7 @@ a longer passage goes as a whole, while one common line between fresh ones is le
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.documents import DOCUMENT_KEY, document_key, using, with_findings
+from creditloom.llm.documents import DOCUMENT_KEY, keyed_texts, using, with_findings
 from creditloom.sources.storage import Workspace, materialize
 
 _HASHES = ("hash", "second_hash")
@@ -34,10 +34,10 @@ def remove_repeated_lines(
     """
     if window_lines < 1:
         raise ValueError(f"A window needs at least one line, not {window_lines}")
-    lines = F.split(F.col(text_col), "\n")
-    own_windows = using(_filled_lines(lines), lambda filled: _windows(filled, window_lines))
+    texts = keyed_texts(docs, id_col, text_col)
+    own_windows = using(_filled_lines("text"), lambda filled: _windows(filled, window_lines))
     with Workspace(docs.sparkSession, "line-windows") as work:
-        windows = work.store(docs.select(*document_key(id_col, text_col), F.inline(own_windows)))
+        windows = work.store(texts.select(*DOCUMENT_KEY, F.inline(own_windows)))
         place = F.struct("doc_id", "digest", "first")
         seen = windows.groupBy(*_HASHES).agg(F.min(place).alias("origin"), F.count("*").alias("n"))
         repeated = work.store(seen.where(F.col("n") > 1).drop("n"))
@@ -46,7 +46,8 @@ def remove_repeated_lines(
         runs = materialize(later.groupBy(*DOCUMENT_KEY).agg(using(covered, _merged).alias("found")))
 
     def cleaned(removed: Column) -> dict[str, Column]:
-        remaining = F.array_join(using(lines, lambda whole: _outside(whole, removed)), "\n")
+        kept = using(F.split(text_col, "\n"), lambda lines: _outside(lines, removed))
+        remaining = F.array_join(kept, "\n")
         n_removed = F.aggregate(
             removed, F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1
         )
@@ -58,13 +59,14 @@ def remove_repeated_lines(
     return with_findings(docs, runs, id_col, text_col, cleaned)
 
 
-def _filled_lines(lines: Column) -> Column:
+def _filled_lines(text_col: str) -> Column:
     """The number and trimmed content of each line that is not blank."""
 
     def numbered(line: Column, number: Column) -> Column:
         return F.struct(number.alias("number"), F.btrim(line, F.lit(" \t\r")).alias("content"))
 
-    return F.filter(F.transform(lines, numbered), lambda line: line["content"] != "")
+    lines = F.transform(F.split(text_col, "\n"), numbered)
+    return F.filter(lines, lambda line: line["content"] != "")
 
 
 def _windows(filled: Column, window_lines: int) -> Column:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.llm.documents import DOCUMENT_KEY, document_key, with_findings
+from creditloom.llm.documents import DOCUMENT_KEY, keyed_texts, with_findings
 from creditloom.llm.label_model import fit_span_classifier
 from creditloom.llm.pii_labelers import CONTEXT_CHARS, KINDS, LABELERS, Kind
 from creditloom.sources.storage import Workspace, materialize
@@ -89,14 +89,14 @@ def candidate_spans(
     docs: DataFrame, kinds: Sequence[Kind] = KINDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Each kind's leftmost non-overlapping matches, with `start`, `end`, votes and traits."""
-    text = F.col(text_col)
+    text = F.col("text")
     by_hint = groupby(sorted(kinds, key=lambda kind: kind.hint), lambda kind: kind.hint)
     searches = [
         F.when(text.rlike(hint), F.concat(*[_matches(text, kind) for kind in alike]))
         for hint, alike in by_hint
     ]
     found = F.posexplode(F.flatten(F.array_compact(F.array(*searches)))).alias("number", "match")
-    matches = docs.select(*document_key(id_col, text_col), found)
+    matches = keyed_texts(docs, id_col, text_col).select(*DOCUMENT_KEY, found)
     matches = matches.select(*DOCUMENT_KEY, "number", "match.*").dropna(subset="span")
 
     span, before = F.col("span"), F.col("before")
