@@ -92,14 +92,17 @@ def with_findings(
 
     `findings` holds the `DOCUMENT_KEY` and an array `found`, which is empty for other documents.
     """
-    name = unused_name()
-    joined = F.col(name)
-    digest, doc_id = F.xxhash64(text_col), F.col(id_col)
-    same_document = (digest == joined["digest"]) & doc_id.eqNullSafe(joined["doc_id"])
+    digest_name, findings_name = unused_name(), unused_name()
+    doc_id, joined = F.col(id_col), F.col(findings_name)
+    same_document = (F.col(digest_name) == joined["digest"]) & doc_id.eqNullSafe(joined["doc_id"])
+    # With the digest taken first, texts are shuffled only if the result needs them. A hash join
+    # then streams them past the narrow findings, where a merge join would sort them.
+    narrow = findings.select(F.struct("*").alias(findings_name)).hint("shuffle_hash")
     return (
-        docs.join(findings.select(F.struct("*").alias(name)), same_document, "left")
+        docs.withColumn(digest_name, F.xxhash64(text_col))
+        .join(narrow, same_document, "left")
         .withColumns(dict(derive(F.coalesce(joined["found"], F.array()))))
-        .drop(name)
+        .drop(digest_name, findings_name)
     )
 
 
