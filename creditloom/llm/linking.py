@@ -1,8 +1,8 @@
 """The distributed half of a similarity self-join by locality-sensitive hashing.
 
 1. Items are sketched into one bucket key per hash table, and exact copies collapse into one item.
-2. A bucket with several items belongs to the neighbourhood of its smallest id. Similar items meet
-   in many tables but in few neighbourhoods, so their content is shipped only a few times.
+2. A bucket with several items belongs to the neighbourhood of its smallest id, and neighbourhoods
+   that mostly overlap merge. Similar items meet in many tables, but are shipped about once.
 3. A large neighbourhood is cut into blocks, and each pair of blocks is a tile of bounded size.
 4. A candidate pair is verified in just one tile: where the first bucket it shares belongs.
 5. Tiles return link counts and a spanning forest, never pairs. Connected components do the rest.
@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import from_binary, portions, spanned
@@ -155,7 +155,20 @@ def _neighbourhoods(distinct: DataFrame, work: Workspace) -> DataFrame:
     shared = work.store(buckets.where(F.col("home") < F.col("last")).drop("last"))
     members = entries.join(shared, "bucket").groupBy("id", "home")
     members = members.agg(F.bit_or(F.expr("shiftleft(1L, table)")).alias("tables"))
-    return work.store(members.join(distinct.drop("fingerprint"), "id"))
+    return work.store(_merged(work.store(members), work).join(distinct.drop("fingerprint"), "id"))
+
+
+def _merged(members: DataFrame, work: Workspace) -> DataFrame:
+    """Move each neighbourhood into the one that is the first of more than half its members."""
+    first = F.min("home").over(Window.partitionBy("id")).alias("target")
+    overlaps = members.select("home", first).groupBy("home", "target").count()
+    majority = F.when(2 * F.max("count") > F.sum("count"), F.max_by("target", "count"))
+    moves = overlaps.groupBy("home").agg(majority.alias("target"))
+    return (
+        members.join(work.store(moves.where(F.col("target") < F.col("home"))), "home", "left")
+        .groupBy("id", F.coalesce("target", "home").alias("home"))
+        .agg(F.bit_or("tables").alias("tables"))
+    )
 
 
 def _tiles(members: DataFrame, items: DataFrame, work: Workspace) -> GroupedData:

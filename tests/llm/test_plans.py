@@ -22,6 +22,8 @@ def test_a_job_of_dataframe_functions_runs_no_python(spark, small_dir, monkeypat
     )
     plans.append(plan_of(job(spark, small_dir)))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
+    # A text that is carried along with each of its parts makes long documents quadratic.
+    assert not re.search(r"Generate .*, \[[^]]*text#[^]]*\], false, \[", "".join(plans))
 
 
 @pytest.mark.parametrize("job", [queries.quality_scores, queries.byte_bpe_round_trip])
@@ -44,4 +46,4 @@ def test_no_tile_holds_a_whole_group_of_copies(spark, monkeypatch):
     texts = [text] * 3000 + [f"{text} {no}" for no in range(600)]
     found = jaccard_join(documents(spark, list(enumerate(texts))))
     assert found.select("n_links", "class_id").distinct().collect() == [(3599, 0)]
-    assert max(sizes) < 260
+    assert max(sizes) < 260 and sum(sizes) == 601 * 7
