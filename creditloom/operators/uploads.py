@@ -113,6 +113,26 @@ def read_records(
     return records.where(F.isnotnull("record_no"))
 
 
+def read_or_refuse(
+    chunks: DataFrame,
+    files: DataFrame,
+    is_wanted: Column,
+    features: FeatureColumns,
+    texts: Sequence[str] = (),
+) -> DataFrame:
+    """`read_records` of the wanted files, and one row without a `record_no` for each other file.
+
+    A wanted file without records gets such a row too. Records and refusals thus come from one plan,
+    in which the text is cut and shuffled once.
+    """
+    wanted = (
+        _join_files(chunks, files)
+        .where(is_wanted | (F.col("offset") == 0))
+        .withColumns({name: F.when(is_wanted, F.col(name)) for name in ("header", "lines")})
+    )
+    return _typed_records(wanted, features, texts)
+
+
 def score_uploads(chunks: DataFrame, bundle: Bundle, texts: Sequence[str] = ()) -> DataFrame:
     """The scored records of accepted files, and one row with the `error` for each other file.
 
@@ -122,13 +142,9 @@ def score_uploads(chunks: DataFrame, bundle: Bundle, texts: Sequence[str] = ())
         "upload_id", "offsets", F.nullif("status", F.lit(ACCEPTED)).alias("error")
     )
     accepted = F.isnull("error")
-    wanted = (
-        _join_files(chunks, files)
-        .where(accepted | (F.col("offset") == 0))
-        .withColumns({name: F.when(accepted, F.col(name)) for name in ("header", "lines")})
-    )
+    records = read_or_refuse(chunks, files, accepted, bundle.features, texts)
     outputs = replace(bundle.outputs, prediction=PREDICTION, probability=PROBABILITY)
-    return score(_typed_records(wanted, bundle.features, texts), bundle, accepted, outputs).select(
+    return score(records, bundle, accepted, outputs).select(
         "upload_id",
         F.zeroifnull("record_no").alias("record_no"),
         "error",

@@ -26,11 +26,13 @@ def read_csv_uploads(
     """
     chunks = _chunks(spark, data_dir)
     checked = uploads.check_uploads(chunks, FeatureColumns())
-    files = materialize(checked.select("upload_id", "is_broken", "offsets"))
-    broken = files.where("is_broken").select("upload_id")
+    files = checked.select("upload_id", "is_broken", "offsets")
+    rows = uploads.read_or_refuse(chunks, files, ~F.col("is_broken"), LOAN_FEATURES, [LOAN_ID])
+    columns = ["upload_id", "record_no", LOAN_ID, *LOAN_FEATURES.names, "n_bad_numbers"]
+    loaded = materialize(rows.select(*columns, "is_broken"))
+    broken = loaded.where("is_broken").select("upload_id")
     write_table(broken, output_dir or new_folder(spark, "uploads"), "broken_files")
-    records = uploads.read_records(chunks, files.where("NOT is_broken"), LOAN_FEATURES, [LOAN_ID])
-    return records.select("upload_id", "record_no", LOAN_ID, *LOAN_FEATURES.names, "n_bad_numbers")
+    return loaded.where(F.isnotnull("record_no")).select(columns)
 
 
 def preview_uploads(spark: SparkSession, data_dir: str, n_records: int = 10) -> DataFrame:

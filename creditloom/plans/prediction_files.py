@@ -55,21 +55,25 @@ def predict_files(
     table `rejected_files` gives the reason and all absent columns for each file that was refused.
     """
     chunks = uploads.split_uploads(files)
-    checked = uploads.check_uploads(chunks, bundle.features)
+    # In a struct, the findings cannot clash with a feature or an output that is called `status`.
+    verdict = F.struct(F.col("status").alias("reason"), "missing_columns").alias("_verdict")
+    verdicts = uploads.check_uploads(chunks, bundle.features)
+    verdicts = verdicts.select("upload_id", "offsets", verdict)
+    accepted = F.col("_verdict.reason") == uploads.ACCEPTED
+    rows = uploads.read_or_refuse(chunks, verdicts, accepted, bundle.features, [id_column])
+    answer = [*map(named, [id_column, bundle.outputs.prediction, bundle.outputs.probability])]
+    scored = scoring.score(rows, bundle, accepted)
+    scored = materialize(scored.select("upload_id", "_verdict", "record_no", *answer))
+
+    checked = scored.where(F.zeroifnull("record_no") <= 1).select("upload_id", "_verdict")
     checked = materialize(checked.join(files.drop("csv_text"), "upload_id"))
-    accepted = F.col("status") == uploads.ACCEPTED
-    rejected = checked.where(~accepted).select(
-        "upload_id", "branch_id", "file_name", F.col("status").alias("reason"), "missing_columns"
-    )
+    rejected = checked.where(~accepted).select("upload_id", "branch_id", "file_name", "_verdict.*")
     write_table(rejected, output_dir, "rejected_files")
 
     place = ["branch_id", "output_name"]
     output_name = uploads.output_name(F.col("file_name"))
     contenders = checked.where(accepted).withColumn("output_name", output_name)
     latest = first_rows(contenders, place, [F.desc("sent_at"), F.desc("upload_id")], 1)
-    records = uploads.read_records(
-        chunks, latest.select("upload_id", "offsets", *place), bundle.features, [id_column]
-    )
-    answer = map(named, [id_column, bundle.outputs.prediction, bundle.outputs.probability])
-    predictions = scoring.score(records, bundle).select(*place, "record_no", "upload_id", *answer)
+    predictions = scored.join(latest.select("upload_id", *place), "upload_id")
+    predictions = predictions.select(*place, "record_no", "upload_id", *answer)
     return csv_files.write_prediction_files(predictions, latest.select(place), output_dir)

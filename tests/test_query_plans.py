@@ -6,9 +6,18 @@ from types import SimpleNamespace
 import pytest
 
 from creditloom.operators import uploads
-from creditloom.plans import evaluation, features, predictions, profiling, saved_models, splits
+from creditloom.plans import (
+    evaluation,
+    features,
+    intake,
+    prediction_files,
+    predictions,
+    profiling,
+    saved_models,
+    splits,
+)
 from creditloom.sources.bundles import current_bundle
-from creditloom.sources.storage import shared_folder
+from creditloom.sources.storage import materialize, shared_folder
 from creditloom.sources.tables import read_table
 
 
@@ -57,6 +66,20 @@ def test_uploads_are_cut_and_shuffled_once_for_checking_and_scoring(spark, small
     assert final_plan(uploads.score_uploads(chunks, bundle)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    ("module", "job"),
+    [(intake, intake.read_csv_uploads), (prediction_files, predictions.predict_csv_files)],
+)
+def test_records_and_refused_files_come_from_one_scan(spark, small_dir, monkeypatch, module, job):
+    plans = []
+    monkeypatch.setattr(
+        module, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows)
+    )
+    plans.append(final_plan(job(spark, small_dir)))
+    assert "record_no" in plans[0]
+    assert len(re.findall(r"ReadSchema: \S*csv_text", "".join(plans))) == 1
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "EqualTo(candidate,0)" in final_plan(evaluation.top_models(spark, small_dir))
     assert "LessThan(loan_amount," in final_plan(profiling.outlier_rows(spark, small_dir))
