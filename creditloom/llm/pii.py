@@ -6,6 +6,7 @@ soft labels train a span classifier for each kind (`label_model`). The classifie
 expression.
 """
 
+import codecs
 from collections.abc import Sequence
 from functools import reduce
 from itertools import groupby
@@ -15,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.llm.documents import DOCUMENT_KEY, keyed_texts, with_findings
+from creditloom.llm.documents import DOCUMENT_KEY, keyed_texts, using, with_findings
 from creditloom.llm.label_model import fit_span_classifier
 from creditloom.llm.pii_labelers import CONTEXT_CHARS, KINDS, LABELERS, Kind
 from creditloom.sources.storage import Workspace, materialize
@@ -72,17 +73,25 @@ def find_personal_data(
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, as in `[EMAIL]`.
 
-    Overlapping spans become one mark, that of the first. A null text stays null.
+    Overlapping spans become one mark, that of the first. A null text stays null. The time is linear
+    in the length of the text, however many spans it has.
     """
 
-    def up_to_mark(span: Column) -> Column:
-        kept = F.substring(text, span["covered"] + 1, span["start"] - span["covered"])
-        mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.when(span["start"] >= span["covered"], F.concat(kept, mark))
+    # Finding a position in UTF-8 means reading up to it, so the pieces are cut from UTF-32.
+    def marked(wide: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            code_points = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), code_points), "UTF-32")
 
-    rest = F.substr(text, F.array_max(spans["end"]) + 1)
-    marked = F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
-    return F.when(F.size(spans) > 0, marked).otherwise(text)
+        def up_to_mark(span: Column) -> Column:
+            kept = piece(span["covered"], span["start"])
+            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= span["covered"], F.concat(kept, mark))
+
+        rest = piece(F.array_max(spans["end"]), F.shiftright(F.length(wide), 2))
+        return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
+
+    return F.when(F.size(spans) > 0, using(F.encode(text, "UTF-32"), marked)).otherwise(text)
 
 
 def candidate_spans(

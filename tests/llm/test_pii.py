@@ -109,6 +109,13 @@ def test_long_runs_repeated_rows_and_missing_ids(spark):
     )
 
 
+def test_a_long_text_with_very_many_spans_keeps_every_other_character(spark):
+    line = "\ufeffé😀\x00 " + "ka lo " * 8 + "{}\ufeff\n"
+    assert redactions(spark, [(1, line.format("a@b.c") * 30_000)]) == [
+        (1, line.format("[EMAIL]") * 30_000)
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert redactions(spark, []) == []
 
