@@ -4,6 +4,9 @@ Vectors are lists of integer term weights. The index cuts them into blocks of co
 keeps, per block, each term's largest and smallest weight and a forward index of its vectors. A
 query sums those extremes into an upper bound per block, visits blocks from the highest bound down,
 and stops once a bound falls below its k-th best score.
+
+Blocks are dealt into shards. A query first searches the shard that holds its own id, and takes the
+k-th best score from there to all others. A shard without a block that can reach it scores nothing.
 """
 
 import math
@@ -15,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import from_lists, padded
-from creditloom.session import concurrently
 from creditloom.sources.storage import materialize
 
 # A task searches about this many vectors for about this many queries.
@@ -27,6 +29,7 @@ _MAX_SQUARED_LENGTH = 9e18
 _ROUNDING = 1e-12
 _NO_SCORE = -np.iinfo(np.int64).max
 _BLOCK = "ids array<long>, maxima array<long>, minima array<long>, item_type string, forward binary"
+_HITS = "query_id long, vec_id long, score long"
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -84,37 +87,41 @@ def search(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    queries = materialize(_one_per_id(_usable(queries, id_col, vector_col)))
-    indexed = index.agg(F.sum(F.size("ids")))
-    n_queries, (n_vectors,) = concurrently(index.sparkSession, queries.count, indexed.first)
+    n_vectors = index.agg(F.sum(F.size("ids"))).first()[0]
     n_shards = math.ceil((n_vectors or 1) / SHARD_VECTORS)
-    n_batches = math.ceil((n_queries or 1) / BATCH_QUERIES)
-
-    def one_of(n: int, key: Column) -> Column:
-        return F.pmod(F.hash(key), F.lit(n))
+    blocks = index.withColumn("shard", _one_of(n_shards, F.col("ids")[0]))
+    homes = blocks.select(F.explode("ids").alias("id"), F.col("shard").alias("home"))
+    queries = _one_per_id(_usable(queries, id_col, vector_col))
+    queries = materialize(queries.join(homes, "id", "left"))
+    n_batches = math.ceil((queries.count() or 1) / BATCH_QUERIES)
 
-    def each_of(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    def search_tile(asked: pa.Table, blocks: pa.Table) -> pa.Table:
+    def search_tile(asked: pa.Table, searched: pa.Table) -> pa.Table:
         hits = [np.zeros((3, 0), np.int64)]
-        if len(asked) and len(blocks):
-            shard = Shard(blocks)
+        if len(asked) and len(searched):
+            shard = Shard(searched)
             for some in asked.combine_chunks().to_batches(_QUERIES_AT_ONCE):
                 weights = padded(*from_lists(some["weights"]), shard.n_terms)[:, : shard.n_terms]
-                hits.append(shard.best(some["id"].to_numpy(), weights, k, skip_own_id))
+                floors = some["floor"].fill_null(_NO_SCORE).to_numpy()
+                hits.append(shard.best(some["id"].to_numpy(), weights, k, skip_own_id, floors))
         return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
 
-    asked = queries.select(
-        "*", each_of(n_shards).alias("shard"), one_of(n_batches, F.col("id")).alias("batch")
-    )
-    blocks = index.select(
-        "*", one_of(n_shards, F.col("ids")[0]).alias("shard"), each_of(n_batches).alias("batch")
+    def hits_by(tile: list[str], asked: DataFrame, searched: DataFrame) -> DataFrame:
+        return asked.groupBy(tile).cogroup(searched.groupBy(tile)).applyInArrow(search_tile, _HITS)
+
+    at_home = queries.dropna(subset="home").withColumnRenamed("home", "shard")
+    at_home = at_home.withColumn("floor", F.lit(_NO_SCORE))
+    first_hits = materialize(hits_by(["shard"], at_home, blocks))
+    kth_best = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    elsewhere = (
+        queries.join(first_hits.groupBy(F.col("query_id").alias("id")).agg(kth_best), "id", "left")
+        .withColumn("batch", _one_of(n_batches, F.col("id")))
+        .withColumn("shard", _each_of(n_shards))
+        .where(~F.col("shard").eqNullSafe(F.col("home")))
     )
-    tiles = asked.groupBy("shard", "batch").cogroup(blocks.groupBy("shard", "batch"))
+    per_batch = blocks.withColumn("batch", _each_of(n_batches))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
+        first_hits.unionByName(hits_by(["shard", "batch"], elsewhere, per_batch))
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -138,8 +145,18 @@ class Shard:
             weights = np.frombuffer(content, item_types[block]).reshape(sizes[block], -1)
             self._forward[block, : len(weights), : weights.shape[1]] = weights
 
-    def best(self, ids: np.ndarray, weights: np.ndarray, k: int, skip_own_id: bool) -> np.ndarray:
-        """Three rows: query id, vector id and score of each query's best `k` here."""
+    def best(
+        self,
+        ids: np.ndarray,
+        weights: np.ndarray,
+        k: int,
+        skip_own_id: bool,
+        floors: np.ndarray | int = _NO_SCORE,
+    ) -> np.ndarray:
+        """Three rows: query id, vector id and score of each query's best `k` here.
+
+        A query's floor is a score that `k` vectors reach elsewhere. Nothing below it is looked for.
+        """
         # A negative query weight gains most from a term's smallest weight.
         bounds = weights.clip(min=0) @ self._maxima.T + weights.clip(max=0) @ self._minima.T
         reach = np.abs(weights).sum(axis=1, keepdims=True) * max(self._largest, 1)
@@ -149,9 +166,9 @@ class Shard:
 
         top_scores = np.full((len(ids), k), _NO_SCORE)
         top_ids = np.zeros((len(ids), k), np.int64)
-        searching = np.arange(len(ids))
+        searching, to_reach = np.arange(len(ids)), np.full(len(ids), floors)
         for next_blocks in order.T:
-            promising = bounds[searching, next_blocks[searching]] >= top_scores[searching, -1]
+            promising = bounds[searching, next_blocks[searching]] >= to_reach[searching]
             searching = searching[promising]
             if not len(searching):
                 break
@@ -161,14 +178,15 @@ class Shard:
             own = skip_own_id & (self._ids[blocks] == ids[searching, None])
             scores = np.where(self._empty[blocks] | own, _NO_SCORE, products.astype(np.int64))
 
-            improving = scores.max(axis=1) >= top_scores[searching, -1]
+            improving = scores.max(axis=1) >= to_reach[searching]
             rows = searching[improving]
             scores = np.hstack([top_scores[rows], scores[improving]])
             found = np.hstack([top_ids[rows], self._ids[blocks[improving]]])
             kept = np.lexsort((found, -scores))[:, :k]
             top_scores[rows] = np.take_along_axis(scores, kept, axis=1)
             top_ids[rows] = np.take_along_axis(found, kept, axis=1)
-        query, place = np.nonzero(top_scores != _NO_SCORE)
+            to_reach[rows] = np.maximum(to_reach[rows], top_scores[rows, -1])
+        query, place = np.nonzero((top_scores != _NO_SCORE) & (top_scores >= to_reach[:, None]))
         return np.stack([ids[query], top_ids[query, place], top_scores[query, place]])
 
 
@@ -183,5 +201,13 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
 
 
+def _one_of(n: int, key: Column) -> Column:
+    return F.pmod(F.hash(key), F.lit(n))
+
+
+def _each_of(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
 def _one_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.min("weights").alias("weights"))

@@ -48,6 +48,24 @@ def test_clustered_vectors_are_found_in_few_blocks(spark):
     assert shard.n_visits < 0.2 * len(index) * len(queries)
 
 
+def test_a_floor_from_elsewhere_spares_a_shard_of_other_clusters(spark):
+    random = np.random.default_rng(3)
+    weights = 100 * np.eye(16, dtype=int).repeat(64, axis=0) + random.integers(4, size=(1024, 16))
+    others = list(enumerate(weights.tolist()))[64:]
+    shard, queries = top_k.Shard(top_k.build_index(table(spark, others)).toArrow()), np.arange(8)
+    floors = np.sort(weights[queries] @ weights[:64].T)[:, -5]
+    assert shard.best(queries, weights[queries], 5, False, floors).size == shard.n_visits == 0
+
+
+def test_queries_from_outside_the_index_and_a_k_beyond_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "SHARD_VECTORS", 8)
+    vectors = dict(enumerate(np.random.default_rng(4).integers(-9, 9, (61, 3)).tolist()))
+    indexed = dict(list(vectors.items())[:60])
+    index = top_k.build_index(table(spark, list(indexed.items())), block_size=2)
+    found = top_k.search(index, table(spark, [(no, vectors[no]) for no in (7, 60)]), k=30)
+    assert sorted(tuples(found)) == brute_force(indexed, [7], 30) + brute_force(vectors, [60], 30)
+
+
 @pytest.mark.parametrize("n_vectors", [0, 1, 3])
 def test_a_query_with_few_candidates_gets_them_all(spark, n_vectors):
     vectors = {no: [no + 1, -no] for no in range(n_vectors)}
