@@ -41,7 +41,7 @@ def near_duplicate_vectors(
     tables = SignTables(threshold, recall, n_bits)
     label = F.col(label_col).cast("string") if label_col else F.lit("")
     content = F.struct(label.alias("label"), F.col(vector_col).alias("vector"))
-    links = link_similar(vectors, F.col(id_col), content, tables.sketch, tables.links)
+    links = link_similar(vectors, F.col(id_col), content, tables)
     links = links.toDF("vec_id", "n_links", "component_id")
     return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
@@ -76,6 +76,11 @@ class SignTables:
         binary = pa.binary()
         return [pa.array(fingerprints, binary), pa.array(dimensions), pa.array(keys, binary)]
 
+    def is_near(self, content: pa.StructArray, centre: int, radius: float) -> np.ndarray:
+        """Which vectors are within `radius` links of one of them, by their angle."""
+        cosines = _cosines(content, np.arange(len(content)), np.full(len(content), centre))
+        return cosines >= math.cos(radius * math.acos(self._threshold))
+
     def links(self, tile: Tile) -> Pairs:
         """The pairs that share a bucket of the tile and pass the exact test."""
         items, tables = tile.entries()
@@ -84,14 +89,7 @@ class SignTables:
         order = np.argsort(buckets)
         ends = np.searchsorted(buckets[order], buckets[order], "right")
         left, right = tile.candidates(items[order], np.arange(1, len(items) + 1), ends)
-
-        lists = tile.content.field("vector")
-        vectors, dimensions = _rescaled(_matrix(lists)), from_lists(lists)[1]
-        labels = tile.content.field("label").dictionary_encode().indices.to_numpy()
-        lengths = np.linalg.norm(vectors, axis=1)
-        cosines = by_pair(vectors, left, right, np.vecdot) / (lengths[left] * lengths[right])
-        alike = (labels[left] == labels[right]) & (dimensions[left] == dimensions[right])
-        linked = alike & (cosines >= self._threshold)
+        linked = _cosines(tile.content, left, right) >= self._threshold
         return left[linked], right[linked]
 
     def _signs(self, vectors: np.ndarray) -> np.ndarray:
@@ -102,6 +100,17 @@ class SignTables:
         return np.column_stack([(vectors @ table > 0) @ bits for table in normals])
 
 
+def _cosines(content: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine of each pair, or -1 where its labels or dimensions differ."""
+    lists = content.field("vector")
+    vectors, dimensions = _rescaled(_matrix(lists)), from_lists(lists)[1]
+    labels = content.field("label").dictionary_encode().indices.to_numpy()
+    lengths = np.linalg.norm(vectors, axis=1)
+    cosines = by_pair(vectors, left, right, np.vecdot) / (lengths[left] * lengths[right])
+    alike = (labels[left] == labels[right]) & (dimensions[left] == dimensions[right])
+    return np.where(alike, cosines, -1)
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     values, dimensions = from_lists(lists)
     return padded(values.astype(float), dimensions, width=1)

@@ -38,26 +38,28 @@ def jaccard_join(
     depth: int = 8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """`doc_id, n_links, class_id, kept` for each document.
 
     Two documents are linked if the similarity of their sets of shingles is at least `threshold`.
     There are no false links, and exact copies are always linked. `class_id` is the smallest id
-    reachable by links, and that document is the one `kept`.
+    reachable by links, and that document is the one `kept`. Without `count_links` there is no
+    `n_links`, and large groups of near copies need far fewer comparisons.
 
     Words are lower-cased and split at white space, over the whole text. A text shorter than a
     shingle is one shingle. Null and blank texts link with nothing. Rows without an id are left out,
     and rows that share one count once. An empty table gives no rows; other columns are ignored.
     """
     forest = LshForest(threshold, shingle_words, recall, n_trees, depth)
-    links = link_similar(docs, F.col(id_col), whole_text(text_col), forest.sketch, forest.links)
-    kept = F.col("id") == F.col("class_id")
-    return links.select(F.col("id").alias("doc_id"), "n_links", "class_id", kept.alias("kept"))
+    links = link_similar(docs, F.col(id_col), whole_text(text_col), forest, count_links)
+    links = links.withColumnRenamed("id", "doc_id")
+    return links.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     """The documents, all columns unchanged, without those that `jaccard_join` does not keep."""
-    dropped = jaccard_join(docs, id_col=id_col, **settings).where(~F.col("kept"))
+    dropped = jaccard_join(docs, id_col=id_col, count_links=False, **settings).where(~F.col("kept"))
     return docs.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti")
 
 
@@ -116,6 +118,12 @@ class LshForest:
         binary = pa.binary()
         return [pa.array(fingerprints, binary), pa.array(sizes), pa.array(subtrees, binary)]
 
+    def is_near(self, texts: pa.Array, centre: int, radius: float) -> np.ndarray:
+        """Which texts are within `radius` links of one of them, by their Jaccard distance."""
+        sets = ShingleSets(texts.to_pylist(), self._shingle_words)
+        similarity = sets.similarity(np.arange(len(texts)), np.full(len(texts), centre))
+        return 1 - similarity <= radius * (1 - self._threshold)
+
     def links(self, tile: Tile) -> Pairs:
         """Climb the tries of a tile from the leaves, and verify the pairs that meet."""
         texts = tile.content.to_pylist()

@@ -3,15 +3,19 @@
 1. Items are sketched into one bucket key per hash table, and exact copies collapse into one item.
 2. A bucket with several items belongs to the neighbourhood of its smallest id, and neighbourhoods
    that mostly overlap merge. Similar items meet in many tables, but are shipped about once.
-3. A large neighbourhood is cut into blocks, and each pair of blocks is a tile of bounded size.
-4. A candidate pair is verified in just one tile: where the first bucket it shares belongs.
-5. Tiles return link counts and a spanning forest, never pairs. Connected components do the rest.
-
-No bucket is capped or dropped. Counting the links within a group of distinct near copies takes
-time quadratic in its size, but that time is spread over tiles.
+3. The members of a large neighbourhood are measured against its most central one. Those within half
+   a link's length of it form a clique: by the triangle inequality, all their pairs are links.
+4. The other members are cut into blocks. Two blocks, or one of them and a block of the clique, make
+   a tile of bounded size.
+5. A candidate pair is verified in just one tile: where the first bucket it shares belongs.
+6. Tiles return link counts and a spanning forest, never pairs. Connected components do the rest.
+
+No bucket is capped or dropped. A clique costs time linear in its size. Counting the links among
+near copies that are too loose for one takes quadratic time, which is spread over tiles.
 """
 
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +26,16 @@ from creditloom.llm.arrays import from_binary, portions, spanned
 from creditloom.llm.components import connected_components
 from creditloom.llm.documents import map_values
 from creditloom.sources.storage import Workspace, materialize
+from creditloom.sources.tables import local_table
 
 MAX_TABLES = 63
 BLOCK_ITEMS = 512
 BLOCK_WEIGHT = 2**20
+# As a share of the longest link. It is a little under half, so that rounding makes no false link.
+CLIQUE_RADIUS = 0.499999
 
 _SKETCH = "fingerprint binary, weight long, keys binary"
+_LINKS = "id long, root long, n_links long"
 _CELLS_AT_ONCE = 2**19
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -44,7 +52,8 @@ class Tile:
         self.keys = from_binary(rows["keys"].combine_chunks(), np.int64)[0].reshape(len(rows), -1)
         self._here = rows["tables"].to_numpy()[:, None] >> np.arange(self.keys.shape[1]) & 1 == 1
 
-        self._open = self.ids[:, None] < self.ids
+        cliques = rows["clique"].to_numpy()
+        self._open = (self.ids[:, None] < self.ids) & (cliques[:, None] != cliques)
         if rows["low_block"][0] != rows["high_block"][0]:
             blocks = rows["block"].to_numpy()
             self._open &= blocks[:, None] != blocks
@@ -60,7 +69,7 @@ class Tile:
     def candidates(self, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Pairs:
         """Pair each `items[p]` with `items[starts[p]:ends[p]]`.
 
-        Pairs that were returned before, or that another tile verifies, are left out.
+        Pairs that were returned before, lie in one clique or are another tile's are left out.
         """
         met, lengths = np.zeros_like(self._open), ends - starts
         for some in portions(lengths, _CELLS_AT_ONCE):
@@ -89,6 +98,22 @@ class Tile:
         return pa.table(columns, ["id", "root", "n_links"])
 
 
+class Hashing(Protocol):
+    """What the join must know about one kind of content, whose distance is a metric."""
+
+    def sketch(self, content: pa.Array) -> Sequence[pa.Array]:
+        """Each item's fingerprint, weight in memory, and eight bytes of bucket key per table.
+
+        Only exact copies share a fingerprint. An item without one links with nothing.
+        """
+
+    def is_near(self, content: pa.Array, centre: int, radius: float) -> np.ndarray:
+        """Which items are at most `radius` times the longest link away from the one at `centre`."""
+
+    def links(self, tile: Tile) -> Pairs:
+        """The linked pairs among a tile's candidates."""
+
+
 def by_pair(
     matrix: np.ndarray,
     left: np.ndarray,
@@ -102,40 +127,39 @@ def by_pair(
 
 
 def link_similar(
-    rows: DataFrame,
-    item_id: Column,
-    content: Column,
-    sketch: Callable[[pa.Array], Sequence[pa.Array]],
-    verify: Callable[[Tile], Pairs],
+    rows: DataFrame, item_id: Column, content: Column, hashing: Hashing, count_links: bool = True
 ) -> DataFrame:
     """`id`, `n_links` and `class_id`, the smallest id reachable by links, for each distinct id.
 
-    `sketch` gives each content a fingerprint that only exact copies share, its weight in memory,
-    and eight bytes of bucket key per table. A null fingerprint links with nothing. `verify` returns
-    the linked pairs among a tile's candidates. Rows without an id are left out, and of rows that
-    share one, the content with the smallest hash counts.
+    Rows without an id are left out, and of rows that share one, the content with the smallest hash
+    counts. Without `count_links` there is no `n_links`. The classes are the same, but cheaper: any
+    two items that link with one centre share a class and need not be compared.
     """
     items = rows.select(item_id.cast("long").alias("id"), content.alias("content"))
     items = items.where(F.col("id").isNotNull()).withColumn("version", F.xxhash64("content"))
+    radius = CLIQUE_RADIUS if count_links else 2 * CLIQUE_RADIUS
+
+    def link_tile(members: pa.Table) -> pa.Table:
+        tile = Tile(members)
+        return tile.summary(*hashing.links(tile))
+
     with Workspace(rows.sparkSession, "links") as work:
-        sketches = map_values(items, ["id", "version"], ["content"], sketch, _SKETCH)
-        sketches = work.store(_first_per(sketches, "id").drop("copies"))
-        distinct = work.store(_first_per(sketches.dropna(subset="fingerprint"), "fingerprint"))
-
-        def link_tile(members: pa.Table) -> pa.Table:
-            tile = Tile(members)
-            return tile.summary(*verify(tile))
-
-        tiles = _tiles(_neighbourhoods(distinct, work), items, work)
-        found = work.store(tiles.applyInArrow(link_tile, "id long, root long, n_links long"))
-        classes = work.store(_classes(distinct, found, work))
-        return materialize(
-            sketches.join(classes, "fingerprint", "left").select(
-                "id",
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                F.coalesce("class_id", "id").alias("class_id"),
-            )
-        )
+        sketches = map_values(items, ["id", "version"], ["content"], hashing.sketch, _SKETCH)
+        sketches = work.store(_first_per(sketches, "id"))
+        # The repeats of a row would all go to the same block, however many there are.
+        if not sketches.where(F.col("copies") > 1).isEmpty():
+            items = items.dropDuplicates(["id", "version"])
+        linkable = sketches.drop("copies").dropna(subset="fingerprint")
+        distinct = work.store(_first_per(linkable, "fingerprint"))
+
+        members = _neighbourhoods(distinct, work)
+        cliques = _cliques(members, items, hashing, radius, work)
+        verified = work.store(_tiles(members, cliques, items, work).applyInArrow(link_tile, _LINKS))
+        classes = work.store(_classes(distinct, verified.unionByName(cliques), work))
+        n_links = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
+        class_id = F.coalesce("class_id", "id").alias("class_id")
+        classified = sketches.join(classes, "fingerprint", "left")
+        return materialize(classified.select("id", *n_links, class_id))
 
 
 def _first_per(sketches: DataFrame, key: str) -> DataFrame:
@@ -145,16 +169,20 @@ def _first_per(sketches: DataFrame, key: str) -> DataFrame:
 
 
 def _neighbourhoods(distinct: DataFrame, work: Workspace) -> DataFrame:
-    """A row per item and neighbourhood (`home`), with a bit for each table that sends it there."""
+    """A row per item and neighbourhood (`home`), with a bit for each table that sends it there.
+
+    `collisions` adds up the sizes of those buckets, and is highest for the most typical members.
+    """
     tables = F.sequence(F.lit(0), (F.length("keys") / 8).cast("int") - 1)
     entries = distinct.select("id", "keys", F.explode(tables).alias("table"))
     key = F.substring("keys", 8 * F.col("table") + 1, F.lit(8))
     entries = entries.select("id", "table", F.xxhash64("table", key).alias("bucket"))
 
-    buckets = entries.groupBy("bucket").agg(F.min("id").alias("home"), F.max("id").alias("last"))
-    shared = work.store(buckets.where(F.col("home") < F.col("last")).drop("last"))
+    buckets = entries.groupBy("bucket").agg(F.min("id").alias("home"), F.count("*").alias("size"))
+    shared = work.store(buckets.where(F.col("size") > 1))
+    table_bits = F.bit_or(F.expr("shiftleft(1L, table)")).alias("tables")
     members = entries.join(shared, "bucket").groupBy("id", "home")
-    members = members.agg(F.bit_or(F.expr("shiftleft(1L, table)")).alias("tables"))
+    members = members.agg(table_bits, F.sum("size").alias("collisions"))
     return work.store(_merged(work.store(members), work).join(distinct.drop("fingerprint"), "id"))
 
 
@@ -167,28 +195,93 @@ def _merged(members: DataFrame, work: Workspace) -> DataFrame:
     return (
         members.join(work.store(moves.where(F.col("target") < F.col("home"))), "home", "left")
         .groupBy("id", F.coalesce("target", "home").alias("home"))
-        .agg(F.bit_or("tables").alias("tables"))
+        .agg(F.bit_or("tables").alias("tables"), F.sum("collisions").alias("collisions"))
     )
 
 
-def _tiles(members: DataFrame, items: DataFrame, work: Workspace) -> GroupedData:
-    """The members with their content, grouped by tile."""
-    fill = F.greatest(F.count("*") / BLOCK_ITEMS, F.sum("weight") / BLOCK_WEIGHT)
-    sizes = members.groupBy("home").agg(F.least(F.ceil(fill), F.count("*")).alias("n_blocks"))
+def _cliques(
+    members: DataFrame, items: DataFrame, hashing: Hashing, radius: float, work: Workspace
+) -> DataFrame:
+    """The items within `radius` of a large neighbourhood's centre, as `id, root, n_links`.
+
+    An item is measured only in the neighbourhood where it collides most, so cliques are disjoint.
+    """
+    sizes = members.groupBy("home").agg(_n_blocks(F.count("*"), F.sum("weight")).alias("n_blocks"))
     large = work.store(sizes.where(F.col("n_blocks") > 1))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    if large.isEmpty():
+        return local_table(members.sparkSession, [], _LINKS)
+    fullest = F.max(F.struct("collisions", "home", "n_blocks")).alias("fullest")
+    crowd = members.join(large, "home").groupBy("id", "version", "copies").agg(fullest)
+    crowd = work.store(crowd.select("id", "version", "copies", "fullest.*"))
+    centres = crowd.groupBy("home").agg(F.max_by("id", F.struct("collisions", "id")).alias("root"))
+
+    def near_centre(block: pa.Table) -> pa.Table:
+        centre = block["id"].index(block["root"][0]).as_py()
+        is_near = hashing.is_near(block["content"].combine_chunks(), centre, radius)
+        return block.select(["id", "root", "copies"]).filter(is_near)
+
+    every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    own_block = F.array(_block(F.col("n_blocks")))
+    blocks = F.when(F.col("id") == F.col("root"), every_block).otherwise(own_block)
+    near = work.store(
+        work.store(crowd.join(centres, "home"))
+        .join(items, ["id", "version"])
+        .select("id", "root", "copies", "content", F.explode(blocks).alias("block"))
+        .groupBy("root", "block")
+        .applyInArrow(near_centre, "id long, root long, copies long")
+        .distinct()
+    )
+    totals = near.groupBy("root").agg(F.sum("copies").alias("total"))
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return work.store(near.join(totals, "root").select("id", "root", n_links).where("n_links > 0"))
+
+
+def _tiles(
+    members: DataFrame, cliques: DataFrame, items: DataFrame, work: Workspace
+) -> GroupedData:
+    """The members with their content, grouped by tile. Blocks of the core never meet each other."""
+    members = members.join(cliques.select("id", "root"), "id", "left")
+    layouts = _layouts(members).where((F.col("n_outer") > 1) | (F.col("n_core") > 0))
+    n_outer, n_core = F.coalesce("n_outer", F.lit(1)), F.zeroifnull("n_core")
+    in_core = F.col("root") == F.col("core")
+    block = F.when(in_core, n_outer + _block(n_core)).otherwise(_block(n_outer))
+    n_partners = F.when(in_core, n_outer).otherwise(n_outer + n_core)
     return (
-        members.join(large, "home", "left")
+        members.join(work.store(layouts), "home", "left")
+        .where(n_outer > 0)
+        .withColumns({"block": block, "n_partners": n_partners, "clique": F.coalesce("root", "id")})
         .join(items, ["id", "version"])
-        .withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .drop("version", "weight", "n_blocks", "other")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+        .select(
+            *("home", "id", "content", "copies", "keys", "tables", "block", "clique"),
+            F.least("block", "other").alias("low_block"),
+            F.greatest("block", "other").alias("high_block"),
+        )
         .groupBy("home", "low_block", "high_block")
     )
 
 
+def _layouts(members: DataFrame) -> DataFrame:
+    """Each neighbourhood's largest clique (`core`), and the blocks that it and the rest fill."""
+    parts = members.groupBy("home", "root")
+    parts = parts.agg(F.count("*").alias("size"), F.sum("weight").alias("weight"))
+    core = F.max(F.when(F.isnotnull("root"), F.struct("size", "weight", "root")))
+    size, weight = F.zeroifnull(core["size"]), F.zeroifnull(core["weight"])
+    return parts.groupBy("home").agg(
+        core["root"].alias("core"),
+        _n_blocks(size, weight).alias("n_core"),
+        _n_blocks(F.sum("size") - size, F.sum("weight") - weight).alias("n_outer"),
+    )
+
+
+def _n_blocks(size: Column, weight: Column) -> Column:
+    return F.least(F.ceil(F.greatest(size / BLOCK_ITEMS, weight / BLOCK_WEIGHT)), size)
+
+
+def _block(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), n_blocks)
+
+
 def _classes(distinct: DataFrame, found: DataFrame, work: Workspace) -> DataFrame:
     """`n_links` and `class_id` for each fingerprint that has copies or links."""
     components = connected_components(found.select("id", "root"), work)

@@ -45,7 +45,8 @@ def edited(text: str, n_edits: int, seed: int) -> str:
     return " ".join(words)
 
 
-def test_texts_are_linked_as_by_brute_force_across_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_texts_are_linked_as_by_brute_force_across_tiles(spark, monkeypatch, count_links):
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 25)
     crowd, chain, long = prose(150, 1), prose(400, 2).split(), prose(30_000, 3)
     texts = [
@@ -59,8 +60,10 @@ def test_texts_are_linked_as_by_brute_force_across_tiles(spark, monkeypatch):
     ]
     texts = dict(zip(random.Random(1).sample(range(-100, 900), len(texts)), texts))
     rows = [*texts.items(), *list(texts.items())[:5], (None, crowd)]
-    found = jaccard_join(documents(spark, rows))
-    assert sorted(tuples(found)) == classes_of(texts, similar_texts(texts))
+    expected = classes_of(texts, similar_texts(texts))
+    if not count_links:
+        expected = [(doc_id, class_id, kept) for doc_id, _, class_id, kept in expected]
+    assert sorted(tuples(jaccard_join(documents(spark, rows), count_links=count_links))) == expected
 
 
 def test_pairs_at_the_threshold_meet_as_often_as_promised():

@@ -2,11 +2,14 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from creditloom.llm import linking, queries
-from creditloom.llm.jaccard_join import jaccard_join
+from creditloom.llm.embedding_dedup import near_duplicate_vectors
+from creditloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from creditloom.sources.storage import Workspace
+from creditloom.sources.tables import local_table
 from tests.llm.corpora import documents, prose
 
 
@@ -32,7 +35,9 @@ def test_scoring_and_encoding_need_no_shuffle(spark, small_dir, job):
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
-def test_no_tile_holds_a_whole_group_of_copies(spark, monkeypatch):
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """The rows of each tile that a similarity join makes, with blocks of about 100."""
     sizes, tiles = [], linking._tiles
 
     def measured(*arguments):
@@ -42,8 +47,37 @@ def test_no_tile_holds_a_whole_group_of_copies(spark, monkeypatch):
 
     monkeypatch.setattr(linking, "_tiles", measured)
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 100)
+    return sizes
+
+
+def test_no_tile_holds_a_whole_group_of_copies(spark, monkeypatch, tile_sizes):
+    monkeypatch.setattr(linking, "CLIQUE_RADIUS", 0)
+    text = prose(100, 1)
+    rows = list(enumerate([text] * 3000 + [f"{text} {no}" for no in range(600)]))
+    found = jaccard_join(documents(spark, rows + rows[-1:] * 1000))
+    assert found.select("n_links", "class_id").distinct().collect() == [(3599, 0)]
+    assert max(tile_sizes) < 260 and sum(tile_sizes) == 601 * 7
+
+
+def test_a_tight_group_of_texts_is_linked_without_tiles(spark, tile_sizes):
     text = prose(100, 1)
     texts = [text] * 3000 + [f"{text} {no}" for no in range(600)]
     found = jaccard_join(documents(spark, list(enumerate(texts))))
     assert found.select("n_links", "class_id").distinct().collect() == [(3599, 0)]
-    assert max(sizes) < 260 and sum(sizes) == 601 * 7
+    assert tile_sizes == []
+
+
+def test_a_tight_group_of_vectors_is_linked_without_tiles(spark, tile_sizes):
+    vectors = 1 + np.random.default_rng(1).normal(size=(600, 16)) * 0.02
+    rows = local_table(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(rows)
+    assert found.select("n_links", "component_id").distinct().collect() == [(599, 0)]
+    assert tile_sizes == []
+
+
+def test_a_loose_group_needs_no_tiles_where_links_are_not_counted(spark, tile_sizes):
+    text = prose(100, 1)
+    texts = [f"{text} {prose(15, seed)}" for seed in range(2, 600)] + [text]
+    kept = drop_near_duplicates(documents(spark, list(enumerate(texts))))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert tile_sizes == []
