@@ -205,6 +205,7 @@ def _cliques(
     """The items within `radius` of a large neighbourhood's centre, as `id, root, n_links`.
 
     An item is measured only in the neighbourhood where it collides most, so cliques are disjoint.
+    Aggregates are stored before they are joined back, or Spark could not split a large group.
     """
     sizes = members.groupBy("home").agg(_n_blocks(F.count("*"), F.sum("weight")).alias("n_blocks"))
     large = work.store(sizes.where(F.col("n_blocks") > 1))
@@ -224,14 +225,14 @@ def _cliques(
     own_block = F.array(_block(F.col("n_blocks")))
     blocks = F.when(F.col("id") == F.col("root"), every_block).otherwise(own_block)
     near = work.store(
-        work.store(crowd.join(centres, "home"))
+        work.store(crowd.join(work.store(centres), "home"))
         .join(items, ["id", "version"])
         .select("id", "root", "copies", "content", F.explode(blocks).alias("block"))
         .groupBy("root", "block")
         .applyInArrow(near_centre, "id long, root long, copies long")
         .distinct()
     )
-    totals = near.groupBy("root").agg(F.sum("copies").alias("total"))
+    totals = work.store(near.groupBy("root").agg(F.sum("copies").alias("total")))
     n_links = (F.col("total") - F.col("copies")).alias("n_links")
     return work.store(near.join(totals, "root").select("id", "root", n_links).where("n_links > 0"))
 

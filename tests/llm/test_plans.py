@@ -1,6 +1,8 @@
 """The properties of physical plans that the operators' cost at scale rests on."""
 
 import re
+from collections.abc import Iterator
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -17,12 +19,51 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [queries.line_dedup, queries.url_verdicts, queries.personal_data])
-def test_a_job_of_dataframe_functions_runs_no_python(spark, small_dir, monkeypatch, job):
-    plans, store = [], Workspace.store
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """The plan of each intermediate table that a job stores."""
+    stored, store = [], Workspace.store
     monkeypatch.setattr(
-        Workspace, "store", lambda work, rows: plans.append(plan_of(rows)) or store(work, rows)
+        Workspace, "store", lambda work, rows: stored.append(plan_of(rows)) or store(work, rows)
     )
+    return stored
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan joins as for tables that are all too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def join_inputs(plan: str) -> Iterator[tuple[str, str]]:
+    """The first key of each shuffled join, with the operator that feeds either of its sides."""
+    nodes = [(len(indent), node) for indent, node in re.findall(r"(?m)^([ :+-]*)(\w.*)", plan)]
+    for place, (depth, node) in enumerate(nodes):
+        if join := re.match(r"(?:SortMerge|ShuffledHash)Join \[(\w+)", node):
+            below = list(takewhile(lambda each: each[0] > depth, nodes[place + 1 :]))
+            for side, (side_depth, top) in enumerate(below):
+                if side_depth == below[0][0]:
+                    yield join[1], below[side + top.startswith("Sort ")][1].split()[0]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [queries.near_duplicate_texts, queries.line_dedup, queries.url_verdicts, queries.personal_data],
+)
+def test_every_join_on_a_key_that_may_be_hot_can_be_split(
+    spark, small_dir, monkeypatch, plans, without_broadcasts, job
+):
+    monkeypatch.setattr(linking, "BLOCK_ITEMS", 1)
+    plans.append(plan_of(job(spark, small_dir)))
+    # Spark splits a skewed partition only if both sides come straight from their shuffles.
+    inputs = [each for plan in plans for each in join_inputs(plan) if each[0] != "id"]
+    assert inputs and [each for each in inputs if each[1] != "Exchange"] == []
+
+
+@pytest.mark.parametrize("job", [queries.line_dedup, queries.url_verdicts, queries.personal_data])
+def test_a_job_of_dataframe_functions_runs_no_python(spark, small_dir, plans, job):
     plans.append(plan_of(job(spark, small_dir)))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
     # A text that is carried along with each of its parts makes long documents quadratic.
