@@ -3,12 +3,15 @@
 The distinct pieces of a batch of texts are bucketed by length, one matrix row each. In every round
 each row merges its leftmost pair of lowest rank and closes the gap, so the matrix gets one column
 narrower. Rows with nothing left to merge drop out. Pairs are looked up in a hash table.
+
+Each worker remembers the ids that the matrices gave its words, and merges only new ones.
 """
 
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cached_property
 from itertools import count
 from pathlib import Path
 
@@ -19,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import from_binary, from_lists, offsets_from, padded, spanned, to_binary
-from creditloom.llm.documents import map_values, whole_text
+from creditloom.llm.documents import map_values, per_worker, whole_text
+from creditloom.llm.word_cache import WordCache
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,9 +79,8 @@ class ByteBpe:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
-        self._ranks = dict(ranks)
-        self._pattern = regex.compile(pattern)
-        self._pairs = PairTable(ranks)
+        self.ranks, self.pattern = dict(ranks), pattern
+        self._splitter = regex.compile(pattern)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._padding = max(ranks.values()) + 1
         by_rank = {rank: token for token, rank in ranks.items()}
@@ -94,7 +97,7 @@ class ByteBpe:
         numbers: dict[str, int] = defaultdict(count().__next__)
         uses, text_offsets = [], [0]
         for text in texts:
-            uses += map(numbers.__getitem__, self._pattern.findall(text))
+            uses += map(numbers.__getitem__, self._splitter.findall(text))
             text_offsets.append(len(uses))
         distinct = self._encode_pieces([piece.encode() for piece in numbers])
         used = distinct.take(np.array(uses, np.int64))
@@ -109,13 +112,17 @@ class ByteBpe:
         content, offsets = from_binary(tokens)
         return to_binary(content, offsets[offsets_from(lengths)])
 
+    @cached_property
+    def _pairs(self) -> PairTable:
+        return PairTable(self.ranks)
+
     def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
         content, offsets = from_binary(pa.array(pieces, pa.binary()))
         starts, lengths = offsets[:-1], np.diff(offsets)
         # A piece's merged ids overwrite the start of its unmerged ones.
         ids, n_ids = self._byte_ids[content], np.ones(len(pieces), np.int64)
 
-        whole = np.array([self._ranks.get(piece, -1) for piece in pieces], np.int32)
+        whole = np.array([self.ranks.get(piece, -1) for piece in pieces], np.int32)
         ids[starts[whole >= 0]] = whole[whole >= 0]
         buckets = np.where(whole >= 0, -1, np.searchsorted(BUCKET_WIDTHS, lengths))
         for bucket in range(len(BUCKET_WIDTHS)):
@@ -164,7 +171,7 @@ class ByteBpe:
         def offer(cut: int) -> None:
             if 0 < cut < size:
                 start, end = start_of[cut], end_of[cut]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
+                if (rank := self.ranks.get(piece[start:end])) is not None:
                     heapq.heappush(waiting, (rank, start, cut, end))
 
         for cut in range(size):
@@ -176,7 +183,18 @@ class ByteBpe:
                 end_of[start], start_of[end] = end, start
                 offer(start)
                 offer(end)
-        return [self._ranks[piece[start:end]] for start, end in end_of.items()]
+        return [self.ranks[piece[start:end]] for start, end in end_of.items()]
+
+
+def text_encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to their ids, which remembers words if no piece can cross one.
+
+    That is known only of `SPLIT_PATTERN`.
+    """
+    vocabulary = ByteBpe(ranks, pattern)
+    if pattern == SPLIT_PATTERN:
+        return WordCache(vocabulary.encode).encode
+    return lambda texts: vocabulary.encode(texts.to_pylist())
 
 
 def encode_documents(
@@ -188,9 +206,10 @@ def encode_documents(
     leftmost merges first. Every row gives one row, also if its id is null or repeated, so an empty
     table gives none. Other columns are ignored.
     """
+    encoder = per_worker(docs.sparkSession, text_encoder, vocabulary.ranks, vocabulary.pattern)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        return [vocabulary.encode(texts.to_pylist())]
+        return [encoder()(texts)]
 
     doc_id = F.col(id_col).alias("doc_id")
     return map_values(docs, [doc_id], [whole_text(text_col)], encode, "ids array<int>")

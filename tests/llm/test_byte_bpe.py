@@ -18,6 +18,7 @@ from creditloom.llm.byte_bpe import (
     ByteBpe,
     decode_documents,
     encode_documents,
+    text_encoder,
 )
 from creditloom.llm.tokenizing import tokenizer_file
 from creditloom.sources.tables import read_table
@@ -44,6 +45,7 @@ def english():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_any_texts_get_the_ids_of_tiktoken_and_come_back(name):
     vocabulary, library = both(name)
+    remembering = text_encoder(vocabulary.ranks, vocabulary.pattern)
     letters = st.sampled_from([*" \n'stdaeé1!\x1c\x85\u00a0"]) | st.characters(
         exclude_categories=["Cs", "Cn"]
     )
@@ -54,6 +56,7 @@ def test_any_texts_get_the_ids_of_tiktoken_and_come_back(name):
         ids = vocabulary.encode(texts)
         assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
         assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
+        assert remembering(pa.array(texts, pa.string())).to_pylist() == ids.to_pylist()
 
     agrees()
 
@@ -75,6 +78,11 @@ def test_of_equal_pairs_the_leftmost_merges_first():
     ]
 
 
+def test_the_pieces_of_another_pattern_may_cross_words():
+    by_line = text_encoder(SINGLE_BYTES | {b"a ": 256, b"a b": 257}, r".+|\n")
+    assert by_line(pa.array(["a b\na c"])).to_pylist() == [[257, 10, 256, 99]]
+
+
 def test_incomplete_vocabularies_and_unknown_ids_are_refused():
     with pytest.raises(ValueError, match="256 bytes"):
         ByteBpe({b"a": 0})
