@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.llm.arrays import portions
+from creditloom.operators.ranges import with_value_ranges
 
 PORTION_BYTES = 2**21
 DOCUMENT_KEY = ("digest", "doc_id")
@@ -76,6 +77,17 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.xxhash64(text_col), id_col, text_col).toDF(*DOCUMENT_KEY, "text")
 
 
+def with_document_ranges(rows: DataFrame, size_col: str) -> DataFrame:
+    """Add ranges that ascend with the integer `doc_id`, nulls first, and then with a size.
+
+    The size spreads the rows of a placeholder id, or of none, over many ranges.
+    """
+    # Staying under a half, the fraction never rounds a huge id up to its neighbour.
+    fraction = F.log2(F.col(size_col) + 1) / 128
+    before_all_ids = (fraction - 2) * 2.0**64
+    return with_value_ranges(rows, F.coalesce(F.col("doc_id") + fraction, before_all_ids))
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with any of the user's."""
     return f"working_{uuid.uuid4().hex}"

@@ -8,8 +8,9 @@ documents, and a batch drawn from one bucket needs neither padding nor an attent
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.llm.documents import with_document_ranges
 from creditloom.llm.tokenizing import ID_BYTES
-from creditloom.operators.ranges import RANGE, numbered, range_count, with_value_ranges
+from creditloom.operators.ranges import RANGE, numbered, range_count
 from creditloom.sources.storage import COMPACT_PARQUET
 
 
@@ -55,14 +56,15 @@ def pack(tokenized: DataFrame, folder: str, max_length: int = 1024) -> DataFrame
 def number_sequences(pieces: DataFrame) -> DataFrame:
     """Add `sequence_id` and `offset`, which is 0 because a piece fills its sequence.
 
-    Sequences count from 0 without gaps: the longest bucket first, then by the integer `doc_id` and
-    `start`. Each bucket is therefore one run of ids, from which a data loader can cut its batches.
+    Sequences count from 0 without gaps: the longest bucket first, then by the integer `doc_id`,
+    `doc_tokens` and `start`. Each bucket is therefore one run of ids, from which a data loader can
+    cut its batches.
     """
-    ranged = with_value_ranges(pieces, F.coalesce("doc_id", F.lit(float("-inf"))))
+    ranged = with_document_ranges(pieces, "doc_tokens")
     # Most tokens are in the longest bucket, so buckets are numbered range by range.
     bucket = F.bit_count(F.col("length") - 1)
     ranges_per_bucket = range_count(pieces.sparkSession) + 1
     ranged = ranged.withColumn(RANGE, F.col(RANGE) - bucket * ranges_per_bucket)
-    return numbered(ranged, [], ["doc_id", "start"], "sequence_id").withColumns(
+    return numbered(ranged, [], ["doc_id", "doc_tokens", "start"], "sequence_id").withColumns(
         {"sequence_id": F.col("sequence_id") - 1, "offset": F.lit(0).cast("long")}
     )

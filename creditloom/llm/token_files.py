@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import from_binary, offsets_from, spanned, to_binary
-from creditloom.llm.documents import map_values, small_batches
+from creditloom.llm.documents import map_values, small_batches, with_document_ranges
 from creditloom.llm.tokenizing import ID_BYTES, ID_TYPE
-from creditloom.operators.ranges import RANGE, running_totals, with_value_ranges
+from creditloom.operators.ranges import RANGE, running_totals
 from creditloom.sources import storage
 from creditloom.sources.tables import local_table
 
@@ -75,7 +75,7 @@ def write_token_files(tokenized: DataFrame, folder: str) -> None:
 
         # Documents are coded before they are shuffled into order, when they are smallest.
         encode = _encoder(np.array([token_id for _, token_id, _ in ranked], np.int64))
-        ranged = with_value_ranges(rows, F.coalesce("doc_id", F.lit(float("-inf"))))
+        ranged = with_document_ranges(rows, "n_tokens")
         coded = ranged.select(RANGE, "doc_id", "n_tokens", encode("ids").alias("coded"))
         placed = running_totals(coded, [], ["doc_id", "n_tokens", "coded"], ["n_tokens"])
         start = (F.col("n_tokens_upto") - F.col("n_tokens")).alias("start")

@@ -41,6 +41,16 @@ def test_buckets_are_folders_and_runs_of_sequence_ids(spark, tmp_path):
     assert folders == {f"length={n}" for n in (1, 2, 4, 8, 32, 64)}
 
 
+def test_documents_that_share_an_id_are_numbered_by_size(spark):
+    doc_ids = [None, -(2**63), -(2**53) - 1, -(2**53), 0, 2**53, 2**53 + 1]
+    sizes = [(doc_id, size) for doc_id in doc_ids for size in range(1, 30)]
+    pieces = decompose(tokenized(spark, sizes[::-1]).repartition(3), max_length=1)
+    sequences = number_sequences(pieces).orderBy("sequence_id")
+    assert tuples(sequences.select("doc_id", "doc_tokens", "start")) == [
+        (doc_id, size, start) for doc_id, size in sizes for start in range(size)
+    ]
+
+
 def test_an_empty_table_gives_no_sequences(spark, tmp_path):
     assert number_sequences(pack(tokenized(spark, []), str(tmp_path / "out"))).collect() == []
 

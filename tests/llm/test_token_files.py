@@ -74,6 +74,16 @@ def test_odd_rows_round_trip_in_order(spark, tmp_path):
     assert (stored[3]["control"], stored[3]["data"]) == (bytes(250), bytes(1000))
 
 
+@pytest.mark.parametrize("placeholder", [None, -1])
+def test_documents_without_an_id_of_their_own_fill_many_shards(spark, tmp_path, placeholder):
+    in_order = [(placeholder, as_bytes(range(size))) for size in range(1, 1000)]
+    in_order += [(doc_id, as_bytes([1])) for doc_id in range(1000)]
+    write(spark, in_order[::-1], tmp_path)
+    found = read_token_files(spark, str(tmp_path))
+    assert tuples(found.orderBy("start").select("doc_id", "ids")) == in_order
+    assert max(size for _, size in tuples(found.groupBy("shard").count())) < 300
+
+
 def test_an_empty_table_round_trips_but_unfinished_files_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_token_files(spark, str(tmp_path))
