@@ -21,7 +21,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import from_binary, from_lists, offsets_from, padded, spanned, to_binary
+from creditloom.llm.arrays import (
+    from_binary,
+    from_lists,
+    offsets_from,
+    padded,
+    portions,
+    spanned,
+    to_binary,
+)
 from creditloom.llm.documents import map_values, per_worker, whole_text
 from creditloom.llm.word_cache import WordCache
 
@@ -29,6 +37,7 @@ from creditloom.llm.word_cache import WordCache
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 
+_IDS_AT_ONCE = 2**18
 _NO_MERGE = np.iinfo(np.int32).max
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -223,7 +232,9 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """
 
     @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        return vocabulary.decode(ids)
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in columns:
+            for rows in portions(from_lists(ids)[1], _IDS_AT_ONCE):
+                yield vocabulary.decode(ids[rows])
 
     return encoded.withColumn("decoded", decode("ids"))
