@@ -207,10 +207,17 @@ def text_encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Array
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: ByteBpe, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    vocabulary: ByteBpe,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    round_trip: bool = False,
 ) -> DataFrame:
     """`doc_id` and `ids`, the array of each whole text's tokens, without any shuffle.
 
+    `round_trip` adds `decoded` as `decode_documents` would, but without a second Python worker for
+    each task.
+
     Null and empty texts give no ids. Texts and pieces may be of any length. Of equal pairs the
     leftmost merges first. Every row gives one row, also if its id is null or repeated, so an empty
     table gives none. Other columns are ignored.
@@ -218,10 +225,12 @@ def encode_documents(
     encoder = per_worker(docs.sparkSession, text_encoder, vocabulary.ranks, vocabulary.pattern)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        return [encoder()(texts)]
+        ids = encoder()(texts)
+        return [ids, vocabulary.decode(ids)] if round_trip else [ids]
 
     doc_id = F.col(id_col).alias("doc_id")
-    return map_values(docs, [doc_id], [whole_text(text_col)], encode, "ids array<int>")
+    outputs = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
+    return map_values(docs, [doc_id], [whole_text(text_col)], encode, outputs)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm import top_k
 from creditloom.llm.boosted_trees import FlatTrees
-from creditloom.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from creditloom.llm.byte_bpe import ByteBpe, encode_documents
 from creditloom.llm.embedding_dedup import near_duplicate_vectors
 from creditloom.llm.jaccard_join import jaccard_join
 from creditloom.llm.line_dedup import remove_repeated_lines
@@ -94,8 +94,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     vocabulary = ByteBpe.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_documents(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

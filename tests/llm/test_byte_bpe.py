@@ -94,12 +94,14 @@ def test_incomplete_vocabularies_and_unknown_ids_are_refused():
 def test_odd_rows_and_empty_tables_round_trip(spark, english):
     vocabulary, library = english
     for rows in (odd_rows(), []):
-        encoded = encode_documents(documents(spark, rows), vocabulary)
-        found = tuples(decode_documents(encoded, vocabulary))
-        assert Counter((doc_id, tuple(ids), decoded) for doc_id, ids, decoded in found) == Counter(
+        docs = documents(spark, rows)
+        expected = Counter(
             (doc_id, tuple(library.encode_ordinary(text or "")), (text or "").encode())
             for doc_id, text in rows
         )
+        in_two_steps = decode_documents(encode_documents(docs, vocabulary), vocabulary)
+        for found in (in_two_steps, encode_documents(docs, vocabulary, round_trip=True)):
+            assert Counter((key, tuple(ids), text) for key, ids, text in tuples(found)) == expected
 
 
 def test_the_job_digests_the_ids_of_tiktoken(spark, small_dir, english):

@@ -71,9 +71,9 @@ def test_a_job_of_dataframe_functions_runs_no_python(spark, small_dir, plans, jo
 
 
 @pytest.mark.parametrize("job", [queries.quality_scores, queries.byte_bpe_round_trip])
-def test_scoring_and_encoding_need_no_shuffle(spark, small_dir, job):
+def test_scoring_and_encoding_need_one_python_step_and_no_shuffle(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
-    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan and len(re.findall("EvalPython|MapInArrow", plan)) == 1
 
 
 @pytest.fixture
