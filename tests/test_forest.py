@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.learning import blocks, classifiers, draws, forest
+from creditloom.learning import blocks, classifiers, draws, forest, tiles
 from creditloom.learning.bins import find_bins
 from creditloom.learning.examples import Fit
 from creditloom.learning.families import Forest
@@ -115,3 +115,15 @@ def test_a_forest_knows_its_training_rows_but_not_the_held_out_ones(training_set
     seen, held_out = rows[rows["fold"] != 0], rows[rows["fold"] == 0]
     assert auc(seen["label"], seen["score"]) > 0.99
     assert 0.7 < auc(held_out["label"], held_out["score"]) < 0.9
+
+
+def test_a_large_forest_is_scored_without_collecting_it(training_sets, forests, monkeypatch):
+    expected = score(training_sets, forests[DEEP]).toArrow()
+    limit = 2 * max(forests[DEEP].tree_sizes.values())
+    large = replace(forests[DEEP], max_broadcast_nodes=limit)
+    monkeypatch.delattr(classifiers.StoredTrees, "_collect")
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(tiles, "FOREST_PARTS", 2)
+    assert_same_rows(score(training_sets, large), expected)
+    unscored = large.with_probability(training_sets.encoded(), "score", F.lit(False))
+    assert unscored.where("score IS NULL").count() == len(expected)
