@@ -117,3 +117,16 @@ def test_partial_sums_can_be_added_up_by_executors(training_sets, monkeypatch):
     with blocks.Blocks(training_sets, visits=10_000) as cached:
         (copies,) = cached.total(lambda block: [block.copies.sum(axis=1)])
     assert copies.tolist() == [sum(training_sets.training_sizes(fold)) for fold in (0, None)]
+
+
+def test_rows_are_routed_only_through_splits_that_lead_to_a_histogram(training_sets, monkeypatch):
+    routers, router = [], boosting._Booster.router
+    monkeypatch.setattr(
+        boosting._Booster, "router", lambda self: routers.append(router(self)) or routers[-1]
+    )
+    boosting.fit_boosting(training_sets, [Fit(replace(LEAFWISE.untuned, n_trees=1))])
+    assert len(routers) > 4
+    for tree in routers:
+        is_dead_end = (tree["left"] == 0) & (tree["value"] < 0)
+        left = tree["left"][tree["left"] > 0]
+        assert not (is_dead_end[left] & is_dead_end[left + 1]).any()
