@@ -32,6 +32,19 @@ def tuples(frame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def shuffled(frame, metric: str) -> int:
+    """Run the frame's plan, and add up one of Spark's metrics over all its shuffles."""
+
+    def total(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(no)) for no in range(node.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def auc(label, score) -> float:
     label, ranks = np.asarray(label) == 1, pd.Series(np.asarray(score)).rank().to_numpy()
     n_pos, n_neg = label.sum(), (~label).sum()
