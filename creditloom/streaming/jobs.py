Score before dropping redeliveries in stream_daily_approvals

Symptom: stream_daily_approvals wrote and read 140 MB of shuffle for 43 MB of applications.
Evidence: 119 MB of it carried all eleven features to the tasks that remember the ids, although the totals need only the office, the day and the probability.
Fix: Score rows where they are read and shuffle four columns, thinning out copies in the same Python pass; models whose trees or vocabularies stay in tables still score batch by batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 599 s, shuffle 1.36 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3079 -> 2698 s, shuffle 8.13 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 68 -> 65 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 649 -> 526 s, shuffle 1.33 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -2,13 +2,14 @@
 
 Each job keeps its tables and its checkpoint in one folder. Started again on that folder, it goes on
 where it stopped, without losing or doubling a row. Rows may be arbitrarily late, so no job sets a
-watermark; state is kept on disk by RocksDB. Rows are scored batch by batch, so a stream can use any
-bundle that a table can, however large its forest or its vocabularies.
+watermark; state is kept on disk by RocksDB. Rows can be scored batch by batch, so a stream can use
+any bundle that a table can, however large its forest or its vocabularies.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from creditloom.functions.values import named
 from creditloom.operators import uploads
 from creditloom.operators.group_profile import group_moments
 from creditloom.operators.metrics import COUNTS, RATES, confusion_matrix, with_rates
-from creditloom.operators.scoring import PREDICTION, PROBABILITY, score
+from creditloom.operators.scoring import PREDICTION, PROBABILITY, score, scores_in_place
 from creditloom.operators.typed_input import parse_records
 from creditloom.schema import LOAN_ID, LOAN_OUTPUTS, require_columns
 from creditloom.session import task_count
@@ -76,7 +77,8 @@ def append_predictions(
         keep = [name for name in applications.columns if name not in bundle.features.names]
     schema = _answered(applications, keep, bundle)
     table = AppendTable(applications.sparkSession, f"{folder}/predictions", schema)
-    return _scoring_into(table, applications, bundle, folder, lambda batch: score(batch, bundle))
+    features = bundle.features.names
+    return _scoring_into(table, applications, features, folder, lambda batch: score(batch, bundle))
 
 
 def answer_records(records: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
@@ -153,7 +155,8 @@ def latest_decisions(applications: DataFrame, bundle: Bundle, folder: str) -> St
     order = ["sent_at", "application_id"]
     table = KeyedTable(applications.sparkSession, f"{folder}/decisions", schema, [LOAN_ID], order)
     with_loan = applications.where(F.isnotnull(LOAN_ID))
-    return _scoring_into(table, with_loan, bundle, folder, lambda batch: score(batch, bundle))
+    features = bundle.features.names
+    return _scoring_into(table, with_loan, features, folder, lambda batch: score(batch, bundle))
 
 
 def daily_approvals(applications: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
@@ -165,9 +168,13 @@ def daily_approvals(applications: DataFrame, bundle: Bundle, folder: str) -> Str
     )
     table = SummedTable(applications.sparkSession, f"{folder}/totals", schema, key)
 
+    def scored(rows: DataFrame) -> DataFrame:
+        day = F.to_date("sent_at").alias("sent_day")
+        answered = score(rows, bundle, outputs=LOAN_OUTPUTS)
+        return answered.select("application_id", "branch_id", day, PROBABILITY)
+
     def totals(batch: DataFrame) -> DataFrame:
-        scored = score(batch, bundle, outputs=LOAN_OUTPUTS)
-        return scored.groupBy("branch_id", F.to_date("sent_at").alias("sent_day")).agg(
+        return batch.groupBy(key).agg(
             F.count("*").alias("n_applications"),
             F.count_if(is_approved(F.col(PROBABILITY))).alias("n_approved"),
             F.sum(PROBABILITY).alias("probability_sum"),
@@ -177,8 +184,15 @@ def daily_approvals(applications: DataFrame, bundle: Bundle, folder: str) -> Str
         mean = F.col("probability_sum") / F.col("n_applications")
         return table.read().withColumn("mean_probability", mean).drop("probability_sum")
 
-    first = _first_deliveries(applications.drop(LOAN_ID), "application_id")
-    return replace(_scoring_into(table, first, bundle, folder, totals), result=result)
+    rows = applications.drop(LOAN_ID)
+    if scores_in_place(bundle):
+        # A probability is far less to shuffle than the features behind it.
+        first = _first_deliveries(scored(rows), "application_id")
+        job = _scoring_into(table, first, [], folder, totals)
+    else:
+        first, features = _first_deliveries(rows, "application_id"), bundle.features.names
+        job = _scoring_into(table, first, features, folder, lambda batch: totals(scored(batch)))
+    return replace(job, result=result)
 
 
 def weekly_profile(applications: DataFrame, names: Sequence[str], folder: str) -> StreamJob:
@@ -202,11 +216,13 @@ def _first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     out where they are read, so that one endlessly redelivered row cannot flood that task.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), np.arange(len(keys)))
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+    # The mark depends on where Arrow batches end. As a column, it shares the trees' Python worker.
+    marked = rows.withColumn("_is_first", is_first.asNondeterministic()(key))
+    return marked.where("_is_first").drop("_is_first").dropDuplicates([key])
 
 
 def _answered(rows: DataFrame, keep: Sequence[str], bundle: Bundle) -> StructType:
@@ -218,12 +234,12 @@ def _answered(rows: DataFrame, keep: Sequence[str], bundle: Bundle) -> StructTyp
 def _scoring_into(
     table: AppendTable,
     rows: DataFrame,
-    bundle: Bundle,
+    features: Sequence[str],
     folder: str,
     answer: Callable[[DataFrame], DataFrame],
 ) -> StreamJob:
-    """A job that writes the answer to each batch. It fails at once if features are absent."""
-    require_columns(rows, bundle.features.names)
+    """A job that writes the answer to each batch. It fails at once if `features` are absent."""
+    require_columns(rows, features)
     writer = rows.writeStream.foreachBatch(lambda batch, no: table.write(answer(batch), no))
     return StreamJob(rows.sparkSession, folder, writer, table.read)
 

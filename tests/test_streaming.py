@@ -2,12 +2,13 @@
 
 import shutil
 from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql.types import StructType
 
 from creditloom.plans import evaluation, streams, streams_sql
-from creditloom.schema import LOAN_FEATURES
+from creditloom.schema import LOAN_FEATURES, MissingColumnsError
 from creditloom.sources import bundles, storage
 from creditloom.sources.tables import local_table, read_table, table_path
 from creditloom.streaming import feeds, jobs, sinks
@@ -46,6 +47,21 @@ def bundle(spark, awkward_dir):
     return replace(large, classifier=replace(large.classifier, max_broadcast_nodes=limit))
 
 
+@pytest.fixture(scope="module")
+def small_bundle(spark, awkward_dir):
+    """The same model, held in memory."""
+    return bundles.current_bundle(read_table(spark, awkward_dir, "model_bundles"))
+
+
+def deliver(spark, folder, applications: list[tuple]):
+    """Add a file of applications with only an id, an office and a time, and return the feed."""
+    blanks = [None] * (1 + len(LOAN_FEATURES.names))
+    rows = [(*application, *blanks) for application in applications]
+    table = local_table(spark, rows, feeds.SCHEMAS["incoming_applications"])
+    table.coalesce(1).write.parquet(f"{folder}/feed", "append")
+    return read_feed(spark, f"{folder}/feed", "incoming_applications")
+
+
 @pytest.mark.parametrize("build", JOBS, ids=lambda build: build.__name__)
 def test_a_job_with_a_large_model_resumes_after_a_crash(
     spark, awkward_dir, bundle, tmp_path, build
@@ -66,6 +82,44 @@ def test_a_job_with_a_large_model_resumes_after_a_crash(
     assert_same_rows(deliver_and_drain(late).select(expected.column_names), expected)
 
 
+def test_daily_approvals_shuffle_neither_features_nor_copies(spark, small_bundle, tmp_path):
+    sent_at = datetime(2025, 1, 6)
+    feed = deliver(spark, tmp_path, [(no, 1, sent_at) for no in (1, 2, None)] * 500)
+    query = jobs.daily_approvals(feed, small_bundle, str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+    plan = query._jsq.streamingQuery().lastExecution().executedPlan()
+    exchange = plan.child()
+    columns = ["application_id", "branch_id", "sent_day", "probability_approved"]
+    assert list(exchange.schema().fieldNames()) == columns
+    assert exchange.metrics().apply("shuffleRecordsWritten").value() == 3
+    assert plan.toString().count("Arrow") == 1
+
+
+@pytest.mark.parametrize(
+    "models", [("small_bundle",) * 2, ("small_bundle", "bundle"), ("bundle", "small_bundle")]
+)
+def test_daily_approvals_count_the_first_row_of_an_id_across_a_crash(
+    spark, request, tmp_path, models
+):
+    before, after = map(request.getfixturevalue, models)
+    monday, tuesday = datetime(2025, 1, 6, 23, 59), datetime(2025, 1, 7)
+    early = [(1, 1, monday), (1, 2, tuesday), (None, 1, monday), (None, 3, monday), (2, None, None)]
+    late = [(1, 4, monday), (None, 5, tuesday), (2, None, None), (3, 1, monday), (4, 1, None)]
+    jobs.daily_approvals(deliver(spark, tmp_path, early), before, str(tmp_path)).drain()
+    for commit in (tmp_path / "checkpoint" / "commits").iterdir():
+        commit.unlink()
+    totals = jobs.daily_approvals(deliver(spark, tmp_path, late), after, str(tmp_path)).drain()
+    counts = {(row.branch_id, row.sent_day): row.n_applications for row in totals.collect()}
+    assert counts == {(1, date(2025, 1, 6)): 3, (None, None): 1, (1, None): 1}
+
+
+@pytest.mark.parametrize("model", ["small_bundle", "bundle"])
+def test_daily_approvals_fail_at_once_without_a_feature(spark, request, tmp_path, model):
+    feed = deliver(spark, tmp_path, []).drop("married")
+    with pytest.raises(MissingColumnsError, match="married"):
+        jobs.daily_approvals(feed, request.getfixturevalue(model), str(tmp_path))
+
+
 def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, small_dir, tmp_path):
     scores = read_table(spark, small_dir, "validation_scores")
     scores.repartition(6).write.parquet(table_path(str(tmp_path), "validation_scores"))
