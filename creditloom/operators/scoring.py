Shuffle categories as indexes in decision_reasons

Symptom: decision_reasons wrote and read 97 MB of shuffle for 43 MB of applications.
Evidence: All of it came from the one exchange that drops redelivered rows, which carried six category texts in every row.
Fix: Drop redeliveries with each category as its index in the model's vocabulary; only unknown texts still travel, so exactly the same rows count as copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 712 -> 683 s, shuffle 0.99 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 37 -> 46 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 3318 -> 3094 s, shuffle 5.92 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 40 -> 47 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 562 -> 716 s, shuffle 0.99 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 28 -> 46 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.decisions import decision, is_approved
-from creditloom.functions.values import row_array, text_array
+from creditloom.functions.values import named, row_array, text_array
 from creditloom.learning.classifiers import LinearModel, TreeEnsemble
 from creditloom.schema import LOAN_OUTPUTS, Outputs, require_columns
 from creditloom.sources.bundles import Bundle
@@ -54,6 +54,27 @@ def scores_in_place(bundle: Bundle) -> bool:
     return isinstance(bundle.classifier, LinearModel | TreeEnsemble) and not joins
 
 
+def distinct_inputs(rows: DataFrame, bundle: Bundle) -> DataFrame:
+    """The distinct rows, for scoring only: an unknown category comes back as another unknown one.
+
+    Categories of short vocabularies are shuffled as indexes, which take less room than their texts.
+    """
+    require_columns(rows, bundle.features.names)
+    indexes, texts, unknown = {}, {}, []
+    for each in bundle.preprocessor.categoricals:
+        name, categories = each.feature, each.categories
+        if isinstance(categories, DataFrame):
+            continue
+        text = named(name).cast("string")
+        indexes[name] = (F.array_position(text_array(categories), text) - 1).cast("int")
+        unknown.append(F.when(indexes[name] < 0, text))
+        # The text for index -1 is longer than any category, and so is none of them.
+        texts[name] = F.get(text_array([f"none of {categories}", *categories]), named(name) + 1)
+    # This keeps rows apart that differ only in unknown texts. The lengths tell where each one ends.
+    indexes["_unknown"] = F.concat_ws(",", *map(F.octet_length, unknown), *unknown)
+    return rows.withColumns(indexes).distinct().withColumns(texts).drop("_unknown")
+
+
 def explain(rows: DataFrame, bundle: Bundle) -> DataFrame:
     """`score` with the reasons: `probabilities_without` and `main_reason`.
 

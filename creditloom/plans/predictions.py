@@ -32,7 +32,7 @@ def decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = _current(spark, data_dir)
     incoming = read_table(spark, data_dir, "incoming_applications")
     # Redelivered rows are equal throughout. They go first, since each row is scored many times.
-    applications = incoming.drop("branch_id", "sent_at", LOAN_ID).distinct()
+    applications = scoring.distinct_inputs(incoming.drop("branch_id", "sent_at", LOAN_ID), bundle)
     return scoring.explain(applications, bundle).select(
         "application_id", PREDICTION, PROBABILITY, "probabilities_without", "main_reason"
     )
